@@ -9,8 +9,8 @@ from orderlens.frames import side_by_side, small_table, stack
 from orderlens.functions.measures import money_total
 from orderlens.jobs import studies
 from orderlens.jobs.ingest import EXPORT_FILES, ingest_raw
-from orderlens.jobs.models import analytics_namespace, materialize_models
-from orderlens.jobs.quality import QUALITY_NAMESPACE, run_gate
+from orderlens.jobs.models import Models, analytics_namespace, materialize_models
+from orderlens.jobs.quality import QUALITY_NAMESPACE, GateVerdict, run_gate
 from orderlens.operators.sellers import breach_concentration
 from orderlens.session import run_together
 from orderlens.sources.raw import RawTables
@@ -28,26 +28,11 @@ def run_warehouse(
     loaded = ingest_raw(spark, data_dir, warehouse, files=files)
     raw = RawTables(loaded.__getitem__)
     models = materialize_models(raw, analytics_namespace(spark, warehouse))
-    obt, bridge = models.orders_obt, models.first_order_categories
-    verdict = run_gate(
-        raw,
-        obt,
-        models.items_atomic,
-        models.user_first_order,
-        bridge,
-        models.user_metrics,
-        Namespace.named(spark, warehouse, QUALITY_NAMESPACE),
-    )
-    delivery, repurchase, categories, sellers = run_together(
-        spark,
-        lambda: studies.delivery_study(obt, f"{warehouse}/delivery_study"),
-        lambda: studies.repurchase_study(models.user_rfm, f"{warehouse}/repurchase_study"),
-        lambda: studies.category_study(models.user_metrics, bridge, f"{warehouse}/category_study"),
-        lambda: studies.seller_study(obt, raw.items, raw.sellers, f"{warehouse}/seller_study"),
-    )
+    verdict = check_models(spark, raw, models, warehouse)
+    delivery, repurchase, categories, sellers = run_studies(spark, raw, models, warehouse)
     headline = side_by_side(
         stack(table.select() for table in loaded.values()).selectExpr("count(*) AS raw_rows"),
-        obt.agg(F.count("*").alias("orders"), money_total("gmv").alias("gmv")),
+        models.orders_obt.agg(F.count("*").alias("orders"), money_total("gmv").alias("gmv")),
         small_table(
             spark,
             [(len(verdict.failures), len(verdict.warnings), verdict.passed)],
@@ -59,3 +44,32 @@ def run_warehouse(
         breach_concentration(sellers).select("active_sellers", "bad_sellers", "exposure"),
     )
     return Namespace.named(spark, warehouse, "summary").write("headline", headline)
+
+
+def check_models(
+    spark: SparkSession, raw: RawTables, models: Models, warehouse: str
+) -> GateVerdict:
+    """Run the quality gate on the stored models, and record its checks in the warehouse."""
+    return run_gate(
+        raw,
+        models.orders_obt,
+        models.items_atomic,
+        models.user_first_order,
+        models.first_order_categories,
+        models.user_metrics,
+        Namespace.named(spark, warehouse, QUALITY_NAMESPACE),
+    )
+
+
+def run_studies(
+    spark: SparkSession, raw: RawTables, models: Models, warehouse: str
+) -> list[DataFrame]:
+    """Run the delivery, repurchase, category and seller studies, each into its own namespace."""
+    obt, bridge = models.orders_obt, models.first_order_categories
+    return run_together(
+        spark,
+        lambda: studies.delivery_study(obt, f"{warehouse}/delivery_study"),
+        lambda: studies.repurchase_study(models.user_rfm, f"{warehouse}/repurchase_study"),
+        lambda: studies.category_study(models.user_metrics, bridge, f"{warehouse}/category_study"),
+        lambda: studies.seller_study(obt, raw.items, raw.sellers, f"{warehouse}/seller_study"),
+    )

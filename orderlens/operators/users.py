@@ -108,7 +108,7 @@ def user_metrics(
 
 def user_primary_state(obt: DataFrame) -> DataFrame:
     """The state of each known user's latest order that has one."""
-    latest = obt.dropna(subset=["user_id", "customer_state"]).groupBy("user_id").agg(_latest_state())
+    latest = obt.groupBy("user_id").agg(_latest_state()).where("latest IS NOT NULL")
     return latest.selectExpr("user_id", "latest.customer_state AS primary_state")
 
 
@@ -222,7 +222,8 @@ def _first_order(*carried: str) -> Column:
 def _latest_state() -> Column:
     # An order without a purchase time counts as the latest.
     in_order = F.struct(F.isnull("purchase_ts"), "purchase_ts", "order_id", "customer_state")
-    return F.max(F.when(F.isnotnull("customer_state"), in_order)).alias("latest")
+    tells_home = F.expr("user_id IS NOT NULL AND customer_state IS NOT NULL")
+    return F.max(F.when(tells_home, in_order)).alias("latest")
 
 
 def _repurchase_flags(end: Column, days: int) -> list[Column]:

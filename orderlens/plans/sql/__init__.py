@@ -1,13 +1,12 @@
 """What each query returns, stated independently as plain DuckDB SQL over the raw tables.
 
-The tests hold the Spark queries against these statements. A file that builds on others names
-them in its first line, as ``-- uses: a, b``.
+The tests hold the Spark queries against these statements. Two header lines tie files together:
+``-- uses: a, b`` names the statements that a file builds on, and ``-- raw_orders: c`` has the
+file and all that it uses read the statement ``c`` in place of the exported orders.
 """
 
 from importlib import resources
 
-_USES = "-- uses:"
-
 
 def names() -> list[str]:
     """The names of all statements."""
@@ -17,15 +16,26 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One runnable statement, with everything it builds on as common table expressions."""
-    parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in _in_dependency_order(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
-
-
-def _in_dependency_order(name: str) -> list[str]:
-    first_line = _text(name).partition("\n")[0]
-    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    before = (part for other in used for part in _in_dependency_order(other.strip()))
-    return list(dict.fromkeys([*before, name]))
+    parts = {"raw_orders": statement(source) for source in _header(name, "raw_orders")}
+    parts |= _used_by(name) | {name: _text(name)}
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}\n"
+
+
+def _used_by(name: str) -> dict[str, str]:
+    parts = {}
+    for used in _header(name, "uses"):
+        if _header(used, "raw_orders"):
+            parts[used] = statement(used)
+        else:
+            parts |= _used_by(used) | {used: _text(used)}
+    return parts
+
+
+def _header(name: str, key: str) -> list[str]:
+    prefix = f"-- {key}: "
+    lines = (line for line in _text(name).splitlines() if line.startswith(prefix))
+    return [entry for line in lines for entry in line.removeprefix(prefix).split(", ")]
 
 
 def _text(name: str) -> str:
