@@ -6,6 +6,7 @@ its order's deadline has passed by now. The outcome is then certain whether or n
 arrived, so slow and lost orders are not left out in favour of those that came quickly.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,15 @@ from orderlens.functions.times import days_between
 from orderlens.operators.orders import with_buyer, with_milestones
 from orderlens.operators.stats.evaluation import forecast_quality
 from orderlens.operators.stats.features import Scaling
-from orderlens.operators.stats.logistic import logit_fit, logit_score
+from orderlens.operators.stats.logistic import FitError, logit_fit, logit_score
 from orderlens.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 WITH_SELLER = "with_seller"
 WITH_CARRIER = "with_carrier"
 
+_EVENTS = {"bought": "purchase_ts", "shipped": "carrier_ts", "arrived": "delivered_ts"}
 _LANDMARK_DAYS = 7
 # A seller's or route's pace counts as much as the overall one after this many orders.
 _PRIOR_ORDERS = 10
@@ -41,10 +45,19 @@ _FEATURES = {
 }
 
 
+def present_moment(orders: DataFrame, updates: DataFrame) -> datetime:
+    """The time of the latest update, or without any that of the latest purchase."""
+    (latest,) = updates.agg(F.max("changed_at")).first()
+    return latest or with_milestones(orders).agg(F.max("purchase_ts")).first()[0] or datetime.max
+
+
 def order_journeys(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame
+    orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame, now: datetime
 ) -> DataFrame:
-    """Open and delivered orders with their milestones, their route and the seller due last."""
+    """Open and delivered orders with their milestones, their route and the seller due last.
+
+    What is on record has happened, so a milestone dated after ``now`` is moved back to it.
+    """
     last_due = F.max(F.struct(read_time("shipping_limit_date"), "seller_id"))
     lead_sellers = (
         items.where("seller_id IS NOT NULL")
@@ -52,20 +65,11 @@ def order_journeys(
         .agg(last_due["seller_id"].alias("seller_id"))
     )
     has_arrived = (F.col("order_status") == rules.DELIVERED) & F.isnotnull("delivered_ts")
+    times = [F.when(F.isnotnull(t), F.least(t, _moment(now))).alias(t) for t in _EVENTS.values()]
     return (
         with_buyer(with_milestones(orders).where(rules.is_open() | has_arrived), customers)
-        .join(lead_sellers, "order_id", "left")
-        .join(sellers, "seller_id", "left")
-        .select(
-            "order_id",
-            "seller_id",
-            "seller_state",
-            "customer_state",
-            "purchase_ts",
-            "carrier_ts",
-            "delivered_ts",
-            "estimated_ts",
-        )
+        .join(lead_sellers.join(sellers, "seller_id", "left"), "order_id", "left")
+        .select("order_id", "seller_id", "seller_state", "customer_state", *times, "estimated_ts")
     )
 
 
@@ -76,24 +80,16 @@ def severe_delay_forecast(journeys: DataFrame, now: datetime, weeks: int = 52) -
     chance is 1) or ``no_estimate`` (the order is taken to have the usual time left). Runs Spark
     jobs and reads its input several times; pass stored ``order_journeys``.
     """
-    moment = F.expr(f"TIMESTAMP_NTZ '{now.isoformat()}'")
-    snapshots = materialize(_snapshots(_with_paces(_as_known_at(journeys, moment)), weeks))
-    training = snapshots.where("is_severe IS NOT NULL AND days_left > 0")
-    scaling = Scaling.fit(training, list(_FEATURES))
-    features = [f"z_{name}" for name, deviation in scaling.deviations.items() if deviation]
-
-    def prepared(rows: DataFrame) -> DataFrame:
-        return scaling.apply(rows).fillna(0.0, features)
-
-    model = logit_fit(prepared(training), "is_severe", features, "stage")
+    snapshots = materialize(_snapshots(_with_paces(_as_known_at(journeys, now)), weeks))
     basis = (
         F.when(F.isnull("days_left"), "no_estimate")
         .when(F.col("days_left") <= 0, "past_deadline")
         .otherwise("model")
     )
-    return logit_score(prepared(snapshots.where("landmark = 0")), model).select(
+    history = snapshots.where("is_severe IS NOT NULL AND days_left > 0")
+    return _scored(snapshots.where("landmark = 0"), history).select(
         "order_id",
-        moment.alias("as_of"),
+        _moment(now).alias("as_of"),
         "stage",
         "estimated_ts",
         "days_in_stage",
@@ -108,23 +104,42 @@ def forecast_backtest(journeys: DataFrame, then: datetime, now: datetime) -> Dat
 
     Only orders whose outcome was open then and is certain now count.
     """
-    known = _as_known_at(journeys, F.expr(f"TIMESTAMP_NTZ '{now.isoformat()}'"))
     judged = (
         severe_delay_forecast(journeys, then)
         .where("basis = 'model'")
-        .join(known.select("order_id", "is_severe"), "order_id")
+        .join(_as_known_at(journeys, now).select("order_id", "is_severe"), "order_id")
     )
     quality = forecast_quality(judged, "is_severe", "severe_delay_probability", ["stage"])
     return quality.withColumnsRenamed({"n": "orders", "observed_rate": "severe_rate"})
 
 
-def _as_known_at(journeys: DataFrame, moment: Column) -> DataFrame:
+def _scored(present: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``probability``. With too little history for a model it is the smoothed overall rate."""
+    scaling = Scaling.fit(history, list(_FEATURES))
+    features = [f"z_{name}" for name, deviation in scaling.deviations.items() if deviation]
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        return scaling.apply(rows).fillna(0.0, features)
+
+    try:
+        model = logit_fit(prepared(history), "is_severe", features, "stage")
+    except FitError as error:
+        logger.warning("The forecast falls back on the overall rate of severe delays: %s", error)
+        overall = history.selectExpr("(count_if(is_severe = 1) + 1) / (count(*) + 2)")
+        return present.withColumn("probability", overall.scalar())
+    return logit_score(prepared(present), model)
+
+
+def _moment(time: datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def _as_known_at(journeys: DataFrame, moment: datetime) -> DataFrame:
     """Journeys as of a moment, their events in days from it. Later events are not known yet."""
-    events = {"bought": "purchase_ts", "shipped": "carrier_ts", "arrived": "delivered_ts"}
-    days = {event: days_between("moment", time) for event, time in events.items()}
+    days = {event: days_between("moment", time) for event, time in _EVENTS.items()}
     deadline = F.col("deadline")
     return (
-        journeys.withColumn("moment", moment)
+        journeys.withColumn("moment", _moment(moment))
         .where("purchase_ts IS NULL OR purchase_ts <= moment")
         .withColumns({event: F.when(day <= 0, day) for event, day in days.items()})
         .withColumn("deadline", days_between("moment", "estimated_ts") + rules.SEVERE_AFTER_DAYS)

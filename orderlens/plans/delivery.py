@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.frames import labelled, stack
 from orderlens.jobs import studies
@@ -117,9 +116,8 @@ def in_transit_forecast_backtest(
 
 
 def _journeys_and_present(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime]:
-    """The present is the time of the latest update, or of the latest purchase without a feed."""
     raw = RawTables.in_folder(spark, data_dir)
+    now = forecast.present_moment(raw.orders, raw.updates)
     current = current_orders(raw.orders, raw.updates)
-    journeys = materialize(forecast.order_journeys(current, raw.customers, raw.items, raw.sellers))
-    (last_update,) = raw.updates.agg(F.max("changed_at")).first()
-    return journeys, last_update or journeys.agg(F.max("purchase_ts")).first()[0]
+    journeys = forecast.order_journeys(current, raw.customers, raw.items, raw.sellers, now)
+    return materialize(journeys), now

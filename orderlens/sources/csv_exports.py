@@ -1,15 +1,14 @@
 """CSV exports read as text, with every file split over many tasks however large it is.
 
 Spark's CSV reader splits a file only if each record is one line. In multi-line mode it gives
-the whole file to one task, and rewrites CRLF inside quoted text. So exports with one record
-per line go to that reader, and in the others the lines of each record are rejoined first.
+the whole file to one task, and rewrites CRLF inside quoted text. So an export goes to that reader
+if every line is a sound record; otherwise the lines of each record are rejoined in parallel.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.sources.csv_records import (
     MISSING_VALUE_MARKS,
@@ -18,57 +17,50 @@ from orderlens.sources.csv_records import (
     parse_records,
 )
 
-_DIALECT = {"header": True, "escape": '"', "unescapedQuoteHandling": "RAISE_ERROR"}
-_RECORD = "_record"
+# Characters that Spark's reader would take for the end of a line, or would drop.
+_MISREAD_CHARACTERS = r"[\r\x00\uFEFF]"
 
 
 def read_raw_csv(
     spark: SparkSession,
     path: str,
     null_tokens: Sequence[str] = MISSING_VALUE_MARKS,
-    multi_line: bool | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of them with one header each, with all columns as text.
 
     Values keep their leading zeros, spaces and line breaks. Empty fields and ``null_tokens``
-    become null and short records are padded. A malformed record fails the job that reads it.
-    ``multi_line`` says whether quoted text may span lines; if omitted, one more scan finds out.
+    become null and short records are padded. A malformed record fails the job that reads it, and
+    without ``multi_line`` so does a line break in a value. Scans the lines once when called.
     """
-    names = spark.read.options(**_DIALECT).csv(path).columns
+    table = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    names = table.columns
     if not names:
         raise ValueError(f"{path} has no header")
     lines = _lines(spark, path)
-    if multi_line is None:
-        multi_line = not lines.where("unbalanced = 1").isEmpty()
-    if multi_line:
-        return _read_rejoined(lines, names, null_tokens)
-    return blank_missing_values(_read_line_by_line(spark, path, names), names, null_tokens)
-
-
-def _read_line_by_line(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    # Spark calls short and long records corrupt alike; only the long ones are.
-    schema = StructType([StructField(name, StringType()) for name in (*names, _RECORD)])
-    rows = spark.read.options(**_DIALECT).csv(
-        path, schema, enforceSchema=False, columnNameOfCorruptRecord=_RECORD
-    )
-    return rows.where(_passes_or_fails(names)).drop(_RECORD)
-
-
-def _read_rejoined(lines: DataFrame, names: list[str], null_tokens: Sequence[str]) -> DataFrame:
-    record = F.col(_RECORD)
-    same_header = F.replace(record, F.lit('"')) == ",".join(names).replace('"', "")
-    is_data = (
-        F.when(~F.col("is_header"), _passes_or_fails(names))
-        .when(same_header, False)
+    is_irregular = ~is_well_formed("record", len(names)) | F.col("record").rlike(_MISREAD_CHARACTERS)
+    if _as_records(lines).where(is_irregular).isEmpty():
+        return blank_missing_values(table, names, null_tokens)
+    records = _as_records(_rejoin(lines)).where(_is_data_or_fails(names, multi_line))
+    return parse_records(records.select("record"), "record", names, null_tokens)
+
+
+def _is_data_or_fails(names: list[str], multi_line: bool) -> Column:
+    record = F.col("record")
+    is_malformed = ~is_well_formed("record", len(names))
+    if not multi_line:
+        is_malformed |= record.contains("\n")
+    return (
+        F.when(is_malformed, F.raise_error(F.concat(F.lit("Malformed CSV record: "), record)))
+        .when(~F.col("is_header"), True)
+        .when(F.replace(record, F.lit('"')) == ",".join(names).replace('"', ""), False)
         .otherwise(F.raise_error(F.concat(F.lit("CSV header differs between files: "), record)))
     )
-    records = _rejoin(lines).where(is_data).select(_RECORD)
-    return parse_records(records, _RECORD, names, null_tokens)
 
 
-def _passes_or_fails(names: list[str]) -> Column:
-    failure = F.raise_error(F.concat(F.lit("Malformed CSV record: "), _RECORD))
-    return F.when(~is_well_formed(_RECORD, len(names)), failure).otherwise(True)
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Lines without the carriage return of a CRLF ending; blank ones are no records."""
+    return lines.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where("record <> ''")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -117,11 +109,6 @@ def _rejoin(lines: DataFrame) -> DataFrame:
         counted.where(is_fragment)
         .groupBy("file", F.expr("(seen + 1) div 2"))
         .agg(F.array_join(fragments["line"], "\n").alias("line"), F.max("is_header").alias("top"))
+        .select("line", "top")
     )
-    return (
-        counted.where(~is_fragment)
-        .select("line", "is_header")
-        .union(rejoined.select("line", "top"))
-        .select(F.regexp_replace("line", r"\r\z", "").alias(_RECORD), "is_header")
-        .where(F.col(_RECORD) != "")
-    )
+    return counted.where(~is_fragment).select("line", "is_header").union(rejoined)

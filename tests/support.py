@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with what DuckDB computes."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlens.plans.sql import statement
-from orderlens.sources.raw import SCHEMAS
+from orderlens.sources.raw import EXPORT_COLUMNS, SCHEMAS
 
 START = datetime(2023, 1, 2, 12)
 
@@ -121,3 +122,14 @@ def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return type(found) is type(wanted) and found == wanted
+
+
+def write_exports(data_dir: str, folder: Path) -> str:
+    """A marketplace's eight exports as CSV files, written by Python's own ``csv`` module."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, columns in EXPORT_COLUMNS.items():
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, columns)
+            writer.writeheader()
+            writer.writerows(pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
+    return str(folder)
