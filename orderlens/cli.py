@@ -27,8 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     """Run all phases, from the CSV exports to the headline figures."""
-    headline = warehouse.run_warehouse(_spark(), options.exports, options.warehouse, _files(options))
-    headline.show(vertical=True, truncate=False)
+    figures = warehouse.run_warehouse(_spark(), options.exports, options.warehouse, _files(options))
+    figures.show(vertical=True, truncate=False)
 
 
 def _ingest(options: argparse.Namespace) -> None:

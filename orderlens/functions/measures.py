@@ -1,7 +1,9 @@
 """Flags, ratios and totals with one consistent treatment of nulls and empty groups."""
 
 import json
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +17,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one condition holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of an amount, 0 if there is nothing to add."""
     return F.zeroifnull(F.sum(amount)).cast(TOTAL_TYPE)

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import orders, users
-from orderlens.operators.quality.model_reports import dq_user_metrics_report
 from orderlens.session import run_together
 from orderlens.sources.raw import RawTables
 from orderlens.sources.tables import Namespace
@@ -88,16 +87,16 @@ def store_first_order_categories(
 
 
 def store_user_metrics(obt: DataFrame, analytics: Namespace) -> DataFrame:
-    """Replace the stored user model."""
-    return analytics.write("user_metrics", users.user_metrics(obt))
+    """Replace the stored user model, and log its rows beside the order model's known users."""
+    stored, (known,) = run_together(
+        analytics.spark,
+        lambda: analytics.write("user_metrics", users.user_metrics(obt)),
+        obt.selectExpr("count(DISTINCT user_id)").first,
+    )
+    logger.info("The user model has %d rows for %d known users", stored.count(), known)
+    return stored
 
 
 def store_user_rfm(metrics: DataFrame, analytics: Namespace) -> DataFrame:
     """Replace the stored user scores."""
     return analytics.write("user_rfm", users.user_rfm(metrics))
-
-
-def report_user_counts(metrics: DataFrame, obt: DataFrame) -> None:
-    """Log the user model's rows beside the order model's users; the null user adds one row."""
-    rows, known = dq_user_metrics_report(metrics, obt).select("metrics_rows", "obt_users").first()
-    logger.info("The user model has %d rows for %d known users in the order model", rows, known)

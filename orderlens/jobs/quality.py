@@ -55,7 +55,7 @@ def run_gate(
     metrics: DataFrame,
     quality: Namespace,
 ) -> GateVerdict:
-    """Run every check on the given models, store the results as ``dq_gate`` and judge them."""
+    """Run every check on the given models, store them as ``dq_gate`` and give the verdict."""
     line_key, _ = _GRAINS["items_atomic"]
     reports = [
         model_reports.dq_obt_report(obt, raw.orders, raw.payments),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.frames import join_null_safe, stack
 from orderlens.functions.measures import flag
+from orderlens.functions.times import date_of
 from orderlens.jobs.models import order_model
 from orderlens.operators import orders, users
 from orderlens.operators.changes import latest_updates, not_superseded
@@ -75,8 +76,8 @@ def refresh_user_model(metrics: KeyedTable, obt: DataFrame, changes: OrderChange
     ``obt`` is the order model *before* the changes: only it knows whom an order was taken from.
     So refresh the users first, and a rerun after a stop at any point ends with the same tables.
     """
-    current = changes.applied_to(obt)
-    end = users.latest_purchase_date(current)
+    (last_day,) = changes.applied_to(obt).agg(F.max(date_of("purchase_ts")).cast("string")).first()
+    end = F.lit(last_day).cast("date")
     is_outdated = F.col("eligible_repurchase_90d") != flag(users.window_has_closed(end))
     affected = [
         obt.join(changes.order_ids, "order_id", "left_semi"),
@@ -84,7 +85,7 @@ def refresh_user_model(metrics: KeyedTable, obt: DataFrame, changes: OrderChange
         metrics.read().where(is_outdated),
     ]
     user_ids = materialize(stack(rows.select("user_id") for rows in affected).distinct())
-    their_orders = join_null_safe(current, user_ids, ["user_id"], "left_semi")
+    their_orders = changes.applied_to(join_null_safe(obt, user_ids, ["user_id"], "left_semi"))
     rebuilt = materialize(users.user_metrics(their_orders, observed_until=end))
     metrics.upsert(rebuilt, deleted=join_null_safe(user_ids, rebuilt, ["user_id"], "left_anti"))
 

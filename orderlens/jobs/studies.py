@@ -6,7 +6,6 @@ They read their inputs several times, so pass stored models.
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.frames import side_by_side
 from orderlens.functions import rules

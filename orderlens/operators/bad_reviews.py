@@ -25,7 +25,9 @@ CLASS_NAMES = ("Not Bad", "Bad Review")
 _FEATURES = {f"z_{name}": name for name in NUMBERS}
 
 
-def training_rows(obt: DataFrame, *keep: str, max_bad_score: int = rules.MAX_BAD_SCORE) -> DataFrame:
+def training_rows(
+    obt: DataFrame, *keep: str, max_bad_score: int = rules.MAX_BAD_SCORE
+) -> DataFrame:
     """Rated deliveries with their label, their raw features and the columns in ``keep``."""
     label = rules.bad_review(max_bad_score).alias(LABEL)
     numbers = (F.expr(f"double({name}) AS {name}") for name in NUMBERS)
@@ -72,9 +74,9 @@ class BadReviewModel:
         line = small_table(spark, [[json.dumps(asdict(self))]], "value string")
         line.write.mode("overwrite").text(path)
 
-    def score(self, orders: DataFrame, threshold: float = 0.5, in_sample: bool = False) -> DataFrame:
-        """Add each order's ``probability`` of a bad review and ``predicted``; see ``logit_score``."""
-        return logit_score(self.scaling.apply(orders), self.logit, threshold, in_sample)
+    def score(self, obt: DataFrame, threshold: float = 0.5, in_sample: bool = False) -> DataFrame:
+        """Add each order's ``probability`` and ``predicted``; see ``logit_score``."""
+        return logit_score(self.scaling.apply(obt), self.logit, threshold, in_sample)
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """Each term's coefficient, significance and odds ratio with its 95% interval."""

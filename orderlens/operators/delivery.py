@@ -135,7 +135,8 @@ def monthly_order_trend(obt: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(points), sum(scored)) AS mean_score"),
     )
     gmv = F.col("gmv").cast("double")
-    month_before = F.max(gmv).over(Window.orderBy(month_number("purchase_month")).rangeBetween(-1, -1))
+    calendar = Window.orderBy(month_number("purchase_month"))
+    month_before = F.max(gmv).over(calendar.rangeBetween(-1, -1))
     growth = F.when(month_before > 0, gmv / month_before - 1).alias("gmv_growth")
     return months.select(
         "purchase_month", "orders", "users", "new_users", "gmv", growth, "late_rate", "mean_score"

@@ -98,7 +98,8 @@ def dq_first_order_definition(first_order: DataFrame, obt: DataFrame) -> DataFra
         "count_if(first_order_id <> earliest_id) AS first_order_tie_break_mismatch",
     )
     actual = obt.selectExpr("order_id", "user_id AS buyer", "purchase_ts")
-    against_order = first_order.join(actual, F.expr("first_order_id = order_id"), "left").selectExpr(
+    with_actual = first_order.join(actual, F.expr("first_order_id = order_id"), "left")
+    against_order = with_actual.selectExpr(
         "count_if(order_id IS NULL) AS first_order_missing_in_obt",
         "count_if(user_id <> buyer OR first_purchase_ts <> purchase_ts) AS first_order_fk_mismatch",
     )
@@ -108,6 +109,7 @@ def dq_first_order_definition(first_order: DataFrame, obt: DataFrame) -> DataFra
 def dq_first_order_report(obt: DataFrame, first_order: DataFrame, bridge: DataFrame) -> DataFrame:
     """Thirteen counters on the first-order table and its category bridge."""
     pair = ["user_id", "category"]
+    links = checks.dq_orphans(bridge, first_order, "user_id")
     figures = side_by_side(
         checks.dq_key_coverage(first_order, obt, "user_id"),
         checks.dq_not_null(first_order, ["user_id", "first_order_id", "first_purchase_ts"]),
@@ -115,7 +117,7 @@ def dq_first_order_report(obt: DataFrame, first_order: DataFrame, bridge: DataFr
             checks.surplus_rows(pair).alias("surplus_pairs"),
             checks.incomplete_rows(pair).alias("incomplete_pairs"),
         ),
-        checks.dq_orphans(bridge, first_order, "user_id").select("orphan_rows", "childless_parents"),
+        links.select("orphan_rows", "childless_parents"),
         dq_first_order_definition(first_order, obt),
     )
     return figures.selectExpr(
@@ -141,7 +143,7 @@ def dq_user_metrics_report(metrics: DataFrame, obt: DataFrame) -> DataFrame:
         F.count("*").alias("metrics_rows"),
         count_total("frequency").alias("metrics_orders"),
         money_total("monetary").alias("metrics_gmv"),
-        F.expr("count_if(monetary_90d > monetary_365d OR monetary_365d > monetary_long) AS windows"),
+        F.expr("count_if(monetary_365d NOT BETWEEN monetary_90d AND monetary_long) AS windows"),
         F.expr(
             "count_if((eligible_repurchase_90d <=> 1) = (repurchase_within_90d IS NULL)) AS flags"
         ),

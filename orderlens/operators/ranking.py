@@ -5,10 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from orderlens.frames import join_null_safe, small_table
-from orderlens.functions.measures import flag
+from orderlens.frames import join_null_safe
+from orderlens.functions.measures import any_of, flag
 from orderlens.sources.scratch import materialize
 
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+
+# So many tied rows are still quicker to order in one task than in slices.
+MAX_TIES_PER_TASK = 100_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -26,26 +31,29 @@ def running_totals(
     sliced = materialize(
         rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id())
     )
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
+    so_far = {f"{w}_so_far": F.sum(w).over(in_slice.rowsBetween(_START, 0)) for w in weights}
+    if len(sliced.inputFiles()) == 1:
+        # Spark has found the rows few enough for one slice, so there is nothing to carry over.
+        totals = {f"{w}_total": F.sum(w).over(in_slice.rowsBetween(_START, _END)) for w in weights}
+        return sliced.coalesce(1).withColumns(so_far | totals).drop("_slice")
+
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
             *keys,
             "_slice",
-            *(F.zeroifnull(F.sum(w).over(earlier_slices)).alias(f"{w}_so_far") for w in weights),
-            *(F.sum(w).over(all_slices).alias(f"{w}_total") for w in weights),
+            *(F.sum(w).over(slices.rowsBetween(_START, -1)).alias(f"{w}_so_far") for w in weights),
+            *(F.sum(w).over(slices.rowsBetween(_START, _END)).alias(f"{w}_total") for w in weights),
         )
     )
-    within_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        join_null_safe(sliced, carried, [*keys, "_slice"])
+        .withColumns({name: F.zeroifnull(name) + own for name, own in so_far.items()})
+        .drop("_slice")
     )
-    totals = {f"{w}_so_far": F.col(f"{w}_so_far") + F.sum(w).over(within_slice) for w in weights}
-    return join_null_safe(sliced, offsets, [*keys, "_slice"]).withColumns(totals).drop("_slice")
 
 
 def with_row_number(
@@ -86,14 +94,22 @@ def with_tiles(rows: DataFrame, scores: Mapping[str, str], key: str, tiles: int
 def _tile_ends(values: DataFrame, key: str, tiles: int) -> list[Row]:
     """For each measure, the value and key of the last row in each tile but the top one."""
     histogram = values.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    last_rank = f"tile * (n_total div {tiles}) + least(tile, mod(n_total, {tiles}))"
     ends = (
         running_totals(histogram, ["value"], ["n"], ["measure"])
         .selectExpr("*", f"explode(sequence(1, {tiles - 1})) AS tile")
-        .selectExpr("*", f"tile * (n_total div {tiles}) + least(tile, n_total % {tiles}) AS rank")
+        .selectExpr("*", f"{last_rank} AS rank")
         .where("rank > n_so_far - n AND rank <= n_so_far")
-        .selectExpr("measure", "value", "rank - (n_so_far - n) AS place")
+        .selectExpr("measure", "value", "n", "rank - (n_so_far - n) AS place")
+        .collect()
     )
-    ends = F.broadcast(small_table(values.sparkSession, ends.collect(), ends.schema.toDDL()))
-    tied = values.join(ends, ["measure", "value"], "left_semi")
-    placed = with_row_number(tied, "place", [F.asc_nulls_last(key)], ["measure", "value"])
-    return placed.join(ends, ["measure", "value", "place"]).collect()
+    measure, value, place = map(F.col, ("measure", "value", "place"))
+    has_end_value = [(measure == end.measure) & (value == end.value) for end in ends]
+    tied, by_key = values.where(any_of(has_end_value)), F.asc_nulls_last(key)
+    if sum(end.n for end in ends) > MAX_TIES_PER_TASK:
+        placed = with_row_number(tied, "place", [by_key], ["measure", "value"])
+    else:
+        among_ties = Window.partitionBy("measure", "value").orderBy(by_key)
+        placed = tied.withColumn("place", F.row_number().over(among_ties))
+    is_end = any_of(has_value & (place == end.place) for has_value, end in zip(has_end_value, ends))
+    return placed.where(is_end).collect()

@@ -220,8 +220,7 @@ def seller_delay_effects(obt: DataFrame, items: DataFrame, penalty: float = 10.0
     """
     shipments = items.where("seller_id IS NOT NULL").select("order_id", "seller_id").distinct()
     timed = obt.where("total_fulfill_days IS NOT NULL AND customer_state IS NOT NULL")
-    sellers, states = two_way_effects(
-        shipments.join(timed, "order_id"), "total_fulfill_days", "seller_id", "customer_state", penalty
-    )
-    effects = stack([labelled(sellers, effect_kind="seller"), labelled(states, effect_kind="state")])
+    observed = shipments.join(timed, "order_id")
+    sides = two_way_effects(observed, "total_fulfill_days", "seller_id", "customer_state", penalty)
+    effects = stack(labelled(side, effect_kind=k) for side, k in zip(sides, ("seller", "state")))
     return effects.withColumnsRenamed({"key": "effect_key", "effect": "effect_days"})

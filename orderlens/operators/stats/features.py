@@ -48,8 +48,8 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def factor_levels(rows: DataFrame, column: str) -> list[str]:
     """The distinct non-null values of a text column, in byte order. Runs a Spark job."""
-    levels = collect_bounded(rows.select(column).dropna().distinct(), MAX_LEVELS, f"{column} levels")
-    return sorted(level for (level,) in levels)
+    levels = rows.select(column).dropna().distinct()
+    return sorted(level for (level,) in collect_bounded(levels, MAX_LEVELS, f"{column} levels"))
 
 
 def level_name(column: str, level: str) -> str:

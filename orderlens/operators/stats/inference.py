@@ -33,12 +33,13 @@ def welch_t_test(
         (varies(sides[0]) | varies(sides[1])).alias("varies"),
     )
     testable = F.expr("n_0 > 1 AND n_1 > 1 AND varies")
+    difference = F.expr("mean_0 - mean_1")
     variance = F.expr("var_0 / n_0 + var_1 / n_1")
     uncertainty = F.expr("pow(var_0 / n_0, 2) / (n_0 - 1) + pow(var_1 / n_1, 2) / (n_1 - 1)")
     return (
         moments.withColumns(
             {
-                "t_stat": F.when(testable, F.try_divide(F.expr("mean_0 - mean_1"), F.sqrt(variance))),
+                "t_stat": F.when(testable, F.try_divide(difference, F.sqrt(variance))),
                 "degrees_of_freedom": F.when(testable, F.try_divide(variance**2, uncertainty)),
             }
         )

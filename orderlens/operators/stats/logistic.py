@@ -6,9 +6,10 @@ solvers return some coefficients even when the likelihood has no maximum; this f
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +70,8 @@ class LogitModel:
         base = self.baseline
         rows = [(INTERCEPT, "", self.intercepts[base], self.level_errors[base])]
         for feature, slope in self.slopes.items():
-            rows.append(((terms or {}).get(feature, feature), "", slope, self.slope_errors[feature]))
+            term = (terms or {}).get(feature, feature)
+            rows.append((term, "", slope, self.slope_errors[feature]))
         for level in sorted(self.intercepts)[1:]:
             contrast = self.intercepts[level] - self.intercepts[base]
             rows.append((level_name(self.factor, level), level, contrast, self.level_errors[level]))
@@ -100,37 +102,42 @@ def logit_fit(
 ) -> LogitModel:
     """Fit a 0/1 ``label`` by maximum likelihood on the complete rows, or raise ``FitError``.
 
-    The input is read once per iteration, about seven times in all, so pass a stored table.
+    The input is read once per iteration, about six times in all, so pass a stored table.
     """
     design = rows.select(
         _level(factor).alias("level"),
         F.col(label).cast("int").alias("y"),
         *(F.expr(f"double(`{name}`) AS x{i}") for i, name in enumerate(features, 1)),
     ).dropna()
-    counts = collect_bounded(
-        design.groupBy("level").agg(F.count("*"), F.sum("y")), MAX_LEVELS, f"{factor} levels"
-    )
+    likelihood = _Likelihood(design)
+    at_zero = likelihood.at_zero()
+    counts = {level: sums.label_counts() for level, sums in at_zero.items()}
     # Commonest first, which is where a row's search for its level starts.
-    mixed = sorted(((lv, n, ones) for lv, n, ones in counts if 0 < ones < n), key=lambda c: -c[1])
-    if not mixed:
+    levels = sorted((lv for lv in counts if all(counts[lv])), key=lambda lv: -sum(counts[lv]))
+    if not levels:
         raise FitError("No level has both labels")
-    levels = [level for level, _, _ in mixed]
     start = np.zeros((len(levels), 1 + len(features)))
-    start[:, 0] = [math.log(ones / (n - ones)) for _, n, ones in mixed]
+    start[:, 0] = [math.log(counts[level][1] / counts[level][0]) for level in levels]
 
-    optimum, curvature, iterations = _maximise(_Likelihood(design, levels), start, max_iter)
+    optimum, curvature, iterations = _maximise(
+        lambda point: _Curvature(likelihood.at(levels, point)),
+        start,
+        _Curvature([at_zero[level].moved_to_own_rate() for level in levels]),
+        max_iter,
+    )
 
-    total, positives = sum(n for _, n, _ in counts), sum(ones for _, _, ones in counts)
+    label_totals = [sum(side) for side in zip(*counts.values())]
+    total = sum(label_totals)
     return LogitModel(
         factor=factor,
         slopes=dict(zip(features, optimum[0, 1:].tolist())),
         slope_errors=dict(zip(features, curvature.slope_errors().tolist())),
         intercepts=dict(zip(levels, optimum[:, 0].tolist())),
         level_errors=dict(zip(levels, curvature.level_errors(levels.index(min(levels))).tolist())),
-        left_out={level: ones // n for level, n, ones in counts if ones in (0, n)},
+        left_out={level: int(pair[1] > 0) for level, pair in counts.items() if not all(pair)},
         rows=total,
         log_likelihood=curvature.log_likelihood,
-        null_log_likelihood=sum(n * math.log(n / total) for n in (positives, total - positives)),
+        null_log_likelihood=sum(n * math.log(n / total) for n in label_totals),
         iterations=iterations,
     )
 
@@ -171,16 +178,35 @@ def _level(factor: str | None) -> Column:
     return F.lit("") if factor is None else F.col(factor)
 
 
-class _Curvature:
-    """The likelihood around one point, with the level intercepts eliminated.
+class _LevelSums(NamedTuple):
+    """One level's log-likelihood, gradient and negative Hessian: its intercept, then the slopes."""
 
-    ``score`` and ``information`` hold, per level, the gradient and negative Hessian for the
-    level's intercept followed by the slopes.
-    """
+    fit: float
+    score: np.ndarray
+    information: np.ndarray
+
+    def label_counts(self) -> tuple[int, int]:
+        """The zeros and ones, from sums taken at zero, where every probability is one half."""
+        half = 2 * self.information[0, 0]
+        return int(half - self.score[0]), int(half + self.score[0])
+
+    def moved_to_own_rate(self) -> "_LevelSums":
+        """From sums taken at zero, those at the level's own log-odds, which saves a scan."""
+        zeros, ones = self.label_counts()
+        rate, moments = ones / (zeros + ones), 4 * self.information
+        return _LevelSums(
+            fit=ones * math.log(rate) + zeros * math.log1p(-rate),
+            score=self.score + (0.5 - rate) * moments[0],
+            information=rate * (1 - rate) * moments,
+        )
+
+
+class _Curvature:
+    """The likelihood around one point, with the level intercepts eliminated."""
 
-    def __init__(self, log_likelihood: float, score: np.ndarray, information: np.ndarray):
-        self.log_likelihood = log_likelihood
-        self.score = score
+    def __init__(self, levels: Sequence[_LevelSums]):
+        fits, self.score, information = map(np.array, zip(*levels))
+        self.log_likelihood = float(fits.sum())
         self.level_weight = np.maximum(information[:, 0, 0], np.finfo(float).eps ** 4)
         self.level_centre = information[:, 0, 1:] / self.level_weight[:, None]
         uncentred = information[:, 1:, 1:].sum(axis=0)
@@ -213,48 +239,58 @@ class _Curvature:
 
 
 class _Likelihood:
-    """Measures the curvature at a point, a row of intercept and slopes per level, in one job."""
+    """Takes every level's sums over a table of ``level``, ``y`` and features, in one Spark job."""
 
-    def __init__(self, design: DataFrame, levels: list[str]):
+    def __init__(self, design: DataFrame):
         self._design = design
-        self._levels = levels
-        terms = ["1D", *design.columns[2:]]
-        self._upper = np.triu_indices(len(terms))
+        self._terms = ["1D", *design.columns[2:]]
+        self._upper = np.triu_indices(len(self._terms))
+
+    def at_zero(self) -> dict[str, _LevelSums]:
+        return self._sums({})
+
+    def at(self, levels: list[str], point: np.ndarray) -> list[_LevelSums]:
+        """``point`` has a row of intercept and slopes for each of ``levels``."""
+        sums = self._sums(dict(zip(levels, point.tolist())))
+        return [sums[level] for level in levels]
+
+    def _sums(self, coefficients: dict[str, list[float]]) -> dict[str, _LevelSums]:
+        terms = self._terms
         log_odds = " + ".join(f"point[{i}] * {term}" for i, term in enumerate(terms))
-        # In terms of the log-odds of the row's own label, nothing overflows or cancels.
-        self._margin = F.expr(f"(2 * y - 1) * ({log_odds})")
-        self._row_terms = {
-            "fit": F.expr("least(margin, 0D) - log1p(odds)"),
-            "residual": F.expr("(2 * y - 1) * if(margin > 0, odds, 1D) / (1 + odds)"),
-            "weight": F.expr("odds / ((1 + odds) * (1 + odds))"),
-        }
         score = ", ".join(f"sum(residual * {term})" for term in terms)
         curve = ", ".join(f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*self._upper))
-        self._sums = [F.sum("fit"), F.expr(f"array({score})"), F.expr(f"array({curve})")]
-
-    def __call__(self, point: np.ndarray) -> _Curvature:
-        by_level = look_up(dict(zip(self._levels, point.tolist())), "array<double>", "level")
-        measured = (
-            self._design.withColumn("point", by_level)
-            .withColumn("margin", self._margin)
-            .withColumn("odds", F.expr("exp(-abs(margin))"))
-            .withColumns(self._row_terms)
-            .groupBy("level")
-            .agg(*self._sums)
+        # In terms of the log-odds of the row's own label, nothing overflows or cancels.
+        rows = self._design.select(
+            "*",
+            look_up(coefficients, "array<double>", "level").alias("point"),
+            F.expr(f"(2 * y - 1) * coalesce({log_odds}, 0D) AS margin"),
+            F.expr("exp(-abs(margin)) AS odds"),
+            F.expr("(2 * y - 1) * if(margin > 0, odds, 1D) / (1 + odds) AS residual"),
+            F.expr("odds / ((1 + odds) * (1 + odds)) AS weight"),
+        )
+        by_level = rows.groupBy("level").agg(
+            F.expr("sum(least(margin, 0D) - log1p(odds))"),
+            F.expr(f"array({score})"),
+            F.expr(f"array({curve})"),
         )
-        sums = {level: values for level, *values in measured.collect()}
-        fit, score, upper = map(np.array, zip(*(sums[level] for level in self._levels)))
-        information = np.zeros((*point.shape, point.shape[1]))
-        row, column = self._upper
-        information[:, row, column] = information[:, column, row] = upper
-        return _Curvature(float(fit.sum()), score, information)
+        return {
+            level: _LevelSums(fit, np.array(gradient), self._symmetric(upper))
+            for level, fit, gradient, upper in collect_bounded(by_level, MAX_LEVELS, "levels")
+        }
+
+    def _symmetric(self, upper: list[float]) -> np.ndarray:
+        matrix = np.zeros((len(self._terms), len(self._terms)))
+        matrix[self._upper] = matrix.T[self._upper] = upper
+        return matrix
 
 
 def _maximise(
-    likelihood: _Likelihood, point: np.ndarray, max_iter: int
+    likelihood: Callable[[np.ndarray], _Curvature],
+    point: np.ndarray,
+    here: _Curvature,
+    max_iter: int,
 ) -> tuple[np.ndarray, _Curvature, int]:
-    """Newton's method, halving any step that would lower the likelihood."""
-    here = likelihood(point)
+    """Newton's method from ``point``, halving any step that would lower the likelihood."""
     scale = here.feature_scale
     length = 1.0
     for iteration in range(1, max_iter + 1):

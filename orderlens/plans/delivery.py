@@ -30,7 +30,7 @@ def delivery_experience_analysis(
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the order and user measures."""
-    columns = sorted({*studies.PROFILED_ORDER_COLUMNS, *users.HISTORY_COLUMNS})
+    columns = (*studies.PROFILED_ORDER_COLUMNS, *users.HISTORY_COLUMNS)
     obt = Marketplace(spark, data_dir).stored_orders(*columns)
     of_orders, of_users = run_together(
         spark,

@@ -53,7 +53,8 @@ class Marketplace:
     def stored_orders(self, *columns: str) -> DataFrame:
         """Some columns of the order model, computed now, for work that reads them repeatedly."""
         needs_buyer = {"user_id", "customer_state"}.intersection(columns)
-        return materialize((self.orders_obt if needs_buyer else self.order_facts).select(*columns))
+        model = self.orders_obt if needs_buyer else self.order_facts
+        return materialize(model.select(*dict.fromkeys(columns)))
 
     def stored_users(self, *columns: str) -> DataFrame:
         """Some columns of the user model, computed now, for work that reads them repeatedly."""

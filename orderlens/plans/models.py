@@ -82,9 +82,7 @@ def ltv_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the user model, and log its size beside the order model's users."""
     obt = Marketplace(spark, data_dir).stored_orders(*users.HISTORY_COLUMNS)
-    metrics = jobs.store_user_metrics(obt, _analytics(spark, target))
-    jobs.report_user_counts(metrics, obt)
-    return metrics
+    return jobs.store_user_metrics(obt, _analytics(spark, target))
 
 
 def user_rfm(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -134,7 +134,7 @@ def dq_stale_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a pass, warn or fail for each of the 24 model checks, and log the overall verdict."""
     market = Marketplace(spark, data_dir)
-    obt = market.stored_orders(*sorted({*model_reports.CHECKED_ORDER_COLUMNS, *users.HISTORY_COLUMNS}))
+    obt = market.stored_orders(*model_reports.CHECKED_ORDER_COLUMNS, *users.HISTORY_COLUMNS)
     verdict = jobs.run_gate(
         market.raw,
         obt,

@@ -7,7 +7,9 @@ WITH measures AS (
     UNION ALL
     SELECT 'user_rfm', *
     FROM (
-        SELECT COLUMNS(* EXCLUDE (user_id, primary_state, first_order_date, last_order_date))::DOUBLE
+        SELECT COLUMNS(
+            * EXCLUDE (user_id, primary_state, first_order_date, last_order_date)
+        )::DOUBLE
         FROM user_rfm
     )
     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))

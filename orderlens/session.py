@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows with one key compress very well, so a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Streams accept rows however late they come, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

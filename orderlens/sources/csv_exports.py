@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.measures import any_of
 from orderlens.sources.csv_records import (
     MISSING_VALUE_MARKS,
     blank_missing_values,
@@ -18,7 +19,7 @@ from orderlens.sources.csv_records import (
 )
 
 # Characters that Spark's reader would take for the end of a line, or would drop.
-_MISREAD_CHARACTERS = r"[\r\x00\uFEFF]"
+_MISREAD_CHARACTERS = "\r\N{NULL}\N{BYTE ORDER MARK}"
 
 
 def read_raw_csv(
@@ -38,7 +39,8 @@ def read_raw_csv(
     if not names:
         raise ValueError(f"{path} has no header")
     lines = _lines(spark, path)
-    is_irregular = ~is_well_formed("record", len(names)) | F.col("record").rlike(_MISREAD_CHARACTERS)
+    would_be_misread = any_of(map(F.col("record").contains, _MISREAD_CHARACTERS))
+    is_irregular = would_be_misread | ~is_well_formed("record", len(names))
     if _as_records(lines).where(is_irregular).isEmpty():
         return blank_missing_values(table, names, null_tokens)
     records = _as_records(_rejoin(lines)).where(_is_data_or_fails(names, multi_line))
@@ -60,7 +62,7 @@ def _is_data_or_fails(names: list[str], multi_line: bool) -> Column:
 
 def _as_records(lines: DataFrame) -> DataFrame:
     """Lines without the carriage return of a CRLF ending; blank ones are no records."""
-    return lines.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where("record <> ''")
+    return lines.withColumn("record", F.rtrim("line", F.lit("\r"))).where("record <> ''")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

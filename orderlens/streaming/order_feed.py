@@ -135,5 +135,5 @@ class BadReviewAlerts(Monitor):
             for child in (self._raw.items, self._raw.payments, self._raw.reviews)
         )
         scored = self._model.score(order_facts(changed, *children), self._threshold)
-        outcomes = order_ids.join(scored, "order_id", "left")
-        self._scores.upsert(outcomes.withColumn("is_alert", F.expr("predicted = 1")), version=version)
+        alerts = scored.withColumn("is_alert", F.expr("predicted = 1"))
+        self._scores.upsert(order_ids.join(alerts, "order_id", "left"), version=version)

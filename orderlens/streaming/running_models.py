@@ -29,7 +29,7 @@ class FulfillmentCliff(Monitor):
             .withColumn("delay_days", days_between("estimated_ts", "delivered_ts"))
             .select("order_id", rules.delivery_status("delay_days").alias("delivery_status"))
         )
-        self._scores = self._table("order_scores", ["order_id"], "order_id string, review_score int")
+        self._scores = self._table("scores", ["order_id"], "order_id string, review_score int")
         self._summary = self._table(
             "summary",
             ["delivery_status"],
@@ -52,16 +52,17 @@ class FulfillmentCliff(Monitor):
         )
         # Each changed order joins the count of its new score and leaves that of its old one.
         moves = changed.selectExpr(
-            "delivery_status", "stack(2, review_score, 1L, old_score, -1L) AS (review_score, orders)"
+            "delivery_status", "stack(2, review_score, 1L, old_score, -1L) (review_score, orders)"
         )
-        counted = self._summary.read(version - 1).select("delivery_status", F.inline("score_counts"))
+        so_far = self._summary.read(version - 1).select("delivery_status", F.inline("score_counts"))
         histogram = (
-            stack([counted, moves])
+            stack([so_far, moves])
             .groupBy("delivery_status", "review_score")
             .agg(F.sum("orders").alias("orders"))
             .where("orders > 0")
         )
-        self._upsert_all(version, {self._scores: changed, self._summary: summarize_scores(histogram)})
+        summary = summarize_scores(histogram)
+        self._upsert_all(version, {self._scores: changed, self._summary: summary})
 
 
 class SellerBreaches(Monitor):
@@ -141,12 +142,12 @@ class UserRepurchase(Monitor):
 
     def _store(self, batch: DataFrame, version: int) -> None:
         bought = with_buyer(batch, self._customers).where("user_id IS NOT NULL")
-        arrived = self._staged(bought.selectExpr("user_id", "day", "1L AS orders"))
+        arrived = self._staged(bought.selectExpr("user_id", "day", "1L AS n"))
         remembered = self._users.look_up(arrived, version - 1).selectExpr(
             "user_id",
-            "stack(3, first_order_date, orders, return_date, 0L, last_order_date, 0L) (day, orders)",
+            "stack(3, first_order_date, orders, return_date, 0L, last_order_date, 0L) AS (day, n)",
         )
         users = purchase_dates(
-            stack([remembered, arrived]), F.col("day"), F.sum("orders").alias("orders")
+            stack([remembered, arrived]), F.col("day"), F.sum("n").alias("orders")
         )
         self._users.upsert(users.withColumn("returned_90d", returned_within()), version=version)

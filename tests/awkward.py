@@ -30,9 +30,10 @@ ODD_TIMES = [
 ODD_MONEY = [None, "", "-5", "-0.5", "0", " 7.5 ", "007", "12,50", "1e2", "+3", "1.234", ".5", "5."]
 ODD_WHOLES = [None, "", "0", "-1", "10", " 3 ", "03", "4.0", "five", "+2", "1234567890", "٣"]
 STATES = ["AA"] * 8 + ["BB"] * 4 + ["CC", "CC", "aa", "AA ", "", "É", None]
-PAYMENT_TYPES = ["credit_card"] * 8 + ["voucher"] * 3 + ["gift card", "gift-card", "Voucher", "", None]
+PAYMENT_TYPES = ["card"] * 8 + ["voucher"] * 3 + ["gift card", "gift-card", "Voucher", "", None]
 STATUSES = ["delivered"] * 30 + ["created", "approved", "shipped", "canceled", "Delivered", None]
-CSV_FIELDS = ["", "5", " 4 ", "007", "NA", '"null"', "na", '"a,b"', '"x\r\ny"', '"""q"""', "c\\", '""']
+CSV_FIELDS = ["", "5", " 4 ", "007", "NA", '"null"', "na"]
+CSV_FIELDS += ['"a,b"', '"x\r\ny"', '"""q"""', "c\\", '""']
 BROKEN_CSV_FIELDS = ['"open', 'a"b', '"a"b', "a\nb", "a\r", ' "a"', ",,,,,,,"]
 
 
@@ -50,7 +51,7 @@ def awkward_tables(seed: int, order_count: int = 2500) -> dict[str, list[dict]]:
 
     return {
         "raw_orders": orders,
-        "raw_customers": [draw.customer(order_id) for order_id in order_ids if draw.random() < 0.97],
+        "raw_customers": [draw.customer(key) for key in order_ids if draw.random() < 0.97],
         "raw_order_items": children(draw.item, 2.5),
         "raw_order_payments": children(draw.payment, 1.8),
         "raw_order_reviews": children(draw.review, 1.8),
@@ -58,7 +59,9 @@ def awkward_tables(seed: int, order_count: int = 2500) -> dict[str, list[dict]]:
             {"product_id": f"p{n}", "product_category_name": draw.choice([*"abcdefg", "a ", None])}
             for n in range(55)
         ],
-        "raw_sellers": [{"seller_id": f"s{n}", "seller_state": draw.choice(STATES)} for n in range(56)],
+        "raw_sellers": [
+            {"seller_id": f"s{n}", "seller_state": draw.choice(STATES)} for n in range(56)
+        ],
         "category_translation": [
             {"product_category_name": local, "product_category_name_english": english}
             for local, english in zip("abcdef", ["toys", "toys", "unknown", None, "é", "Books"])

@@ -51,7 +51,8 @@ class ReviewModel(NamedTuple):
 def pair_auc(labels, scores) -> float:
     """The share of all pairs of a 1 and a 0 that the 1 wins, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return float((np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1).mean() / 2)
+    leads = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(leads) + 1).mean() / 2)
 
 
 def welch(first, second) -> tuple[float | None, ...]:

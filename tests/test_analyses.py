@@ -26,7 +26,8 @@ def seller_gaps(spark, *rows):
 def test_the_baseline_is_a_rate_over_users_and_small_samples_warn(spark, tmp_path, caplog):
     users = small_table(spark, [("back", 1, 1), ("gone", 1, 0), ("new", 0, None)], USERS)
     pairs = [("back", "a"), ("back", "b"), ("gone", "a"), ("new", "c")]
-    screen = category_study(users, small_table(spark, pairs, "user_id string, category string"), str(tmp_path))
+    bridge = small_table(spark, pairs, "user_id string, category string")
+    screen = category_study(users, bridge, str(tmp_path))
     found = keyed(screen, "category", "repurchase_rate_90d", "baseline_rate")
     assert found == {"a": (0.5, 0.5), "b": (1.0, 0.5)}
     assert "only 1 returning users" in caplog.text

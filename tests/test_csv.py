@@ -47,7 +47,8 @@ def read(spark, tmp_path):
 def test_files_cut_into_many_splits_read_back_exactly(read, configure, pieces, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     draw = random.Random(0)
-    rows = [["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in "abc"] for _ in range(600)]
+    fields = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(1800)]
+    rows = [fields[start : start + 3] for start in range(0, 1800, 3)]
     rows += [["a", "b", "c"], rows[0], ["longer than a split", "".join(pieces) * 100, ""]]
     files = (line_end.join(map(as_record, ["abc", *part])) for part in (rows[:200], rows[200:]))
     table = read(*files)
@@ -109,14 +110,16 @@ def test_any_text_survives_a_round_trip_through_a_record(spark, rows):
 def test_a_long_text_full_of_quotes_is_parsed_whole(spark):
     text = 'a"\n' * 100_000
     records = small_table(spark, [[as_record([text])], [as_record([text])[:-1]]], "text string")
-    assert parse_records(records.where(is_well_formed("text", 1)), "text", "a").collect() == [(text,)]
+    sound = records.where(is_well_formed("text", 1))
+    assert parse_records(sound, "text", "a").collect() == [(text,)]
 
 
 def test_every_rejected_file_is_named(spark, tmp_path, caplog):
     records = [("ok.csv", "r1,o1,5"), ("cut.csv", "r2,o2,4"), ("cut.csv", 'r3,o3,1,"never')]
     rows = [{"record_id": n, "file_name": f, "record_text": t} for n, (f, t) in enumerate(records)]
     data_dir = write_tables(tmp_path, review_csv_records=rows)
-    assert [row.review_id for row in storage.read_raw_csv(spark, data_dir, data_dir).collect()] == ["r1"]
+    accepted = storage.read_raw_csv(spark, data_dir, data_dir)
+    assert [row.review_id for row in accepted.collect()] == ["r1"]
     assert "cut.csv" in caplog.text
     rejected = Namespace.named(spark, data_dir, "quality").read("rejected_files")
     assert rejected.collect() == [("cut.csv", 1, 2)]

@@ -141,9 +141,9 @@ def test_delay_risk_monotone_fit(spark, market, rated):
 
 
 def test_approx_fulfillment_quantiles(spark, market):
-    measures = ["approve_hours", "handling_days", "shipping_days", "total_fulfill_days", "delay_days"]
+    spans = ["approve_hours", "handling_days", "shipping_days", "total_fulfill_days", "delay_days"]
     orders = sql_frame("orders_obt", market).fillna({"customer_state": "null"})
-    groups = orders.melt("customer_state", measures).dropna().groupby(["customer_state", "variable"])
+    groups = orders.melt("customer_state", spans).dropna().groupby(["customer_state", "variable"])
     found = delivery.approx_fulfillment_quantiles(spark, market).fillna("null").collect()
     assert len(found) == len(groups)
     for state, measure, n, *estimates in found:
@@ -156,9 +156,9 @@ def test_approx_fulfillment_quantiles(spark, market):
 
 def test_repurchase_diagnosis(spark, market, eligible):
     (found,) = retention.repurchase_diagnosis(spark, market).collect()
-    stated = [*sql_frame("repurchase_rate", market).iloc[0], *sql_frame("ltv_comparison", market).iloc[0]]
+    rate, value = (sql_frame(n, market).iloc[0] for n in ("repurchase_rate", "ltv_comparison"))
     delays = eligible.groupby("repurchase_within_90d").avg_delay_days
-    assert found[:11] == approx((*stated, *delays.count(), *delays.mean()))
+    assert found[:11] == approx((*rate, *value, *delays.count(), *delays.mean()))
     assert found[11:14] == delay_test(eligible)
     assert found.significant == (found.p_value < 0.05)
     assert retention.welch_t_test(spark, market).first()[:-1] == approx(found[7:-1])
@@ -182,7 +182,8 @@ def test_top_state_delay_ci(spark, market, eligible):
         assert delays.min() <= low <= high <= delays.max()
         if users >= 30:
             resampled = np.random.default_rng(0).choice(delays, (10_000, users)).mean(axis=1)
-            assert [low, high] == approx(np.quantile(resampled, [0.025, 0.975]), abs=delays.sem() / 2)
+            expected = np.quantile(resampled, [0.025, 0.975])
+            assert [low, high] == approx(expected, abs=delays.sem() / 2)
 
 
 def test_a_sample_larger_than_the_table_is_the_table(spark, market):

@@ -53,7 +53,7 @@ def test_it_ranks_and_is_calibrated_on_orders_it_has_not_seen_end(journeys):
 
 def test_nothing_after_the_moment_of_the_forecast_is_used(journeys):
     then = F.lit(str(THEN)).cast("timestamp_ntz")
-    past = {time: F.when(F.col(time) <= then, F.col(time)) for time in ("carrier_ts", "delivered_ts")}
+    past = {t: F.when(F.col(t) <= then, F.col(t)) for t in ("carrier_ts", "delivered_ts")}
     erased = journeys.where(F.col("purchase_ts") <= then).withColumns(past)
     assert_same_table(
         forecast.severe_delay_forecast(journeys, THEN), forecast.severe_delay_forecast(erased, THEN)

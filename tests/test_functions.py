@@ -22,9 +22,10 @@ def test_times_must_be_real_and_in_their_one_form(spark):
         "0001-01-01 00:00:00": datetime(1, 1, 1),
         "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
     }
-    unreadable = ["2023-02-29 10:00:00", "0000-01-01 00:00:00", "2023-01-05", "2023-01-05 10:00:00Z"]
+    unreadable = ["2023-02-29 10:00:00", "0000-01-01 00:00:00", "2023-01-05 10:00:00Z"]
+    unreadable += ["2023-01-05", "", None]
     assert converted(spark, parsing.read_time, readable) == list(readable.values())
-    assert set(converted(spark, parsing.read_time, [*unreadable, "", None])) == {None}
+    assert set(converted(spark, parsing.read_time, unreadable)) == {None}
 
 
 def test_money_is_exact_and_never_rounded(spark):

@@ -44,9 +44,10 @@ def test_only_orders_delivered_at_a_known_time_are_modelled(market):
 
 
 def test_several_children_do_not_multiply_an_order(market):
+    line = {"order_id": "o", "seller_id": "s", "price": "45", "freight_value": "5"}
     obt = market(
         raw_orders=[order("o")],
-        raw_order_items=[{"order_id": "o", "seller_id": "s", "price": "45", "freight_value": "5"}] * 2,
+        raw_order_items=[line, line],
         raw_order_payments=[payment("o", "80"), *[payment("o", "10", "voucher")] * 2],
         raw_order_reviews=[{"order_id": "o", "review_score": score} for score in ("10", "2", "5")],
     ).orders_obt
@@ -63,8 +64,8 @@ def test_delay_classes_include_their_upper_limit(market):
     def late_by(seconds: int) -> dict:
         return order(str(seconds), order_delivered_customer_date=time_text(10, seconds))
 
-    raw_orders = [*map(late_by, (0, 1, 259200, 259201))]
-    marketplace = market(raw_orders=[*raw_orders, order("none", order_estimated_delivery_date=None)])
+    unpromised = order("none", order_estimated_delivery_date=None)
+    marketplace = market(raw_orders=[*map(late_by, (0, 1, 259200, 259201)), unpromised])
     assert keyed(marketplace.order_facts, "order_id", "delivery_status") == {
         "0": "OnTime",
         "1": "Late_Small",
@@ -106,7 +107,8 @@ def test_the_bridge_holds_each_category_once(market):
         category_translation=[{"product_category_name": "a", "product_category_name_english": "A"}],
     )
     obt = marketplace.orders_obt
-    bridge = users.first_order_categories(users.user_first_order(obt), marketplace.items_atomic(obt))
+    atomic = marketplace.items_atomic(obt)
+    bridge = users.first_order_categories(users.user_first_order(obt), atomic)
     assert sorted(bridge.collect()) == [("u", "A"), ("u", "unknown")]
 
 
@@ -136,7 +138,8 @@ def test_windows_and_horizons_can_be_chosen(purchases):
 def test_unknown_buyers_are_one_user_with_only_a_lifetime_value(purchases):
     (row,) = purchases({None: [0, 5, 100]}).user_metrics.collect()
     assert (row.frequency, row.monetary_90d, row.monetary_long) == (3, 0, 30)
-    assert (row.primary_state, row.eligible_repurchase_90d, row.repurchase_within_90d) == (None, 1, 0)
+    assert (row.eligible_repurchase_90d, row.repurchase_within_90d) == (1, 0)
+    assert row.primary_state is None
 
 
 def test_home_state_is_that_of_the_latest_order_with_one(market):

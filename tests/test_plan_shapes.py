@@ -28,10 +28,10 @@ def scanned_columns(plan: str) -> list[list[str]]:
 
 def test_the_cliff_reads_two_tables_and_only_their_needed_columns(spark, typical_market):
     plan = plan_of(QUERIES["fulfillment_cliff"](spark, typical_market))
-    assert scanned_columns(plan) == [
-        ["order_id", "order_status", "order_delivered_customer_date", "order_estimated_delivery_date"],
-        ["order_id", "review_score"],
-    ]
+    times = ["order_delivered_customer_date", "order_estimated_delivery_date"]
+    of_orders, of_reviews = scanned_columns(plan)
+    assert of_orders == ["order_id", "order_status", *times]
+    assert of_reviews == ["order_id", "review_score"]
     assert "EqualTo(order_status,delivered)" in plan
 
 

@@ -96,6 +96,7 @@ def test_damage_to_the_order_model_shows(sound, damage, fired):
 
 
 ANN = "user_id = 'ann'"
+FIFTY_DAYS_LATER = "first_purchase_ts + INTERVAL 50 DAYS"
 TIE = "first_order_tie_break_mismatch"
 
 
@@ -108,7 +109,7 @@ TIE = "first_order_tie_break_mismatch"
         (changed(ANN, first_order_id="'9'"), {"first_order_missing_in_obt", TIE}),
         (changed(ANN, first_order_id="'4'"), {"first_order_fk_mismatch", TIE}),
         (
-            changed(ANN, first_order_id="'3'", first_purchase_ts="first_purchase_ts + INTERVAL 50 DAYS"),
+            changed(ANN, first_order_id="'3'", first_purchase_ts=FIFTY_DAYS_LATER),
             {"first_order_not_min_purchase_ts", TIE},
         ),
         (
@@ -166,7 +167,8 @@ def test_tolerances_can_be_chosen(spark):
 
 
 def test_null_is_a_value_in_a_pair_but_no_key_alone(spark):
-    pairs = small_table(spark, [("u", None), ("u", None), ("u", "a")], "user string, category string")
+    rows = [("u", None), ("u", None), ("u", "a")]
+    pairs = small_table(spark, rows, "user string, category string")
     assert checks.dq_unique(pairs, ["user", "category"]).first() == (1,)
     assert checks.dq_unique(pairs, ["category"]).first() == (0,)
 

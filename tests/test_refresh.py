@@ -16,7 +16,7 @@ from tests.support import (
 )
 
 
-def test_batches_out_of_order_repeated_and_interrupted(spark, awkward_market, tmp_path, monkeypatch):
+def test_batches_out_of_order_repeated_and_stopped(spark, awkward_market, tmp_path, monkeypatch):
     raw = RawTables.in_folder(spark, awkward_market)
     newer = raw.updates.where("update_id > 500")
     older = raw.updates.where("update_id <= 500")
@@ -60,7 +60,10 @@ def test_a_refresh_writes_only_the_changed_orders(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         raw_orders=[order(str(n)) for n in range(50)],
-        order_updates=[update(1, 0, order("0", order_status="canceled")), update(2, 0, order("new"))],
+        order_updates=[
+            update(1, 0, order("0", order_status="canceled")),
+            update(2, 0, order("new")),
+        ],
     )
     for _ in range(2):
         obt = plans.obt_incremental_refresh(spark, data_dir, data_dir)

@@ -53,7 +53,8 @@ def test_running_totals_equal_a_plain_window(rows):
 
 
 @pytest.mark.parametrize(("count", "tiles"), [(0, 5), (1, 5), (3, 5), (104, 5), (2999, 7)])
-def test_tiles_equal_ntile(rows, count, tiles):
+def test_tiles_equal_ntile_with_few_ties_and_with_many(rows, count, tiles, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_TIES_PER_TASK", 500)
     some = rows.limit(count).replace("r0", None)
     tile = F.ntile(tiles).over(Window.orderBy("x", F.asc_nulls_last("id")))
     assert_same_table(ranking.with_tiles(some, {"t": "x"}, "id", tiles), some.withColumn("t", tile))
@@ -216,7 +217,8 @@ def test_the_sweep_flags_strictly_above_each_threshold(spark):
     scored = small_table(spark, zip(labels, chances), "y int, p double")
     sweep = evaluation.threshold_sweep(scored, "y", "p")
     assert keyed(sweep, "threshold_pct", "flagged", "true_positives") == {
-        pct: ((chances > pct / 100).sum(), labels[chances > pct / 100].sum()) for pct in range(1, 100)
+        pct: ((chances > pct / 100).sum(), labels[chances > pct / 100].sum())
+        for pct in range(1, 100)
     }
 
 
@@ -232,7 +234,8 @@ def test_effects_converge_when_regions_barely_overlap(spark):
     exact = np.linalg.solve(design.T @ design + np.eye(18), design.T @ (values - values.mean()))
     sides = two_way_effects(table, "v", "m", "p", penalty=1)
     for side, expected in zip(sides, (exact[:12], exact[12:])):
-        assert keyed(side, "key", "effect") == approx(dict(zip(map(str, range(12)), expected)), abs=1e-5)
+        by_key = {str(key): effect for key, effect in enumerate(expected)}
+        assert keyed(side, "key", "effect") == approx(by_key, abs=1e-5)
     with pytest.raises(FitError):
         two_way_effects(table, "v", "m", "p", penalty=1, max_iter=1)
 

@@ -70,7 +70,8 @@ def as_loaded(typical_market, tmp_path_factory) -> str:
         for row in pq.read_table(f"{typical_market}/{name}.parquet").to_pylist():
             yield {c: v for c, v in row.items() if v not in ("", *MISSING_VALUE_MARKS)}
 
-    return write_tables(tmp_path_factory.mktemp("loaded"), **{t: blanked(t) for t in EXPORT_COLUMNS})
+    tables = {name: blanked(name) for name in EXPORT_COLUMNS}
+    return write_tables(tmp_path_factory.mktemp("loaded"), **tables)
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +111,7 @@ def test_the_headline_row(spark, finished, as_loaded):
         return sql_frame(name, as_loaded)
 
     (found,) = Namespace.named(spark, finished, "summary").read("headline").collect()
-    raw_rows = sum(pq.read_table(f"{as_loaded}/{table}.parquet").num_rows for table in EXPORT_COLUMNS)
+    raw_rows = sum(pq.read_table(f"{as_loaded}/{t}.parquet").num_rows for t in EXPORT_COLUMNS)
     statuses, obt = list(stated("dq_gate").status), stated("orders_obt")
     assert found[:3] == (raw_rows, len(obt), obt.gmv.sum())
     assert found[3:6] == (statuses.count("fail"), statuses.count("warn"), "fail" not in statuses)
