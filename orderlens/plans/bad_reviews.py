@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import bad_reviews
 from orderlens.operators.bad_reviews import FACTOR, LABEL, NUMBERS, BadReviewModel, training_rows
 from orderlens.operators.stats import evaluation, features
+from orderlens.operators.stats.logistic import INTERCEPT
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.scratch import materialize
 
@@ -31,6 +32,17 @@ def bad_review_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return BadReviewModel.fit(_training(spark, data_dir)).terms(spark)
 
 
+def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fit went: rows, likelihoods, iterations and the payment methods left out."""
+    return BadReviewModel.fit(_training(spark, data_dir)).logit.summary(spark)
+
+
+def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk factors of a bad review, strongest first, without the intercept."""
+    factors = bad_review_logit(spark, data_dir).where(f"term <> '{INTERCEPT}'")
+    return factors.select("term", "odds_ratio", "ci_low", "ci_high")
+
+
 def bad_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated order's fitted risk of a bad review, flagged above one half."""
     scores = _scores(spark, data_dir, "order_id")
