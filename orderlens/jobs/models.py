@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import orders, users
 from orderlens.session import run_together
 from orderlens.sources.raw import RawTables
+from orderlens.sources.scratch import releasing_scratch
 from orderlens.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
@@ -97,6 +98,7 @@ def store_user_metrics(obt: DataFrame, analytics: Namespace) -> DataFrame:
     return stored
 
 
+@releasing_scratch()
 def store_user_rfm(metrics: DataFrame, analytics: Namespace) -> DataFrame:
     """Replace the stored user scores."""
     return analytics.write("user_rfm", users.user_rfm(metrics))

@@ -16,7 +16,7 @@ from orderlens.operators import orders, users
 from orderlens.operators.changes import latest_updates, not_superseded
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.raw import RawTables
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, releasing_scratch
 
 
 def keyed_table(rows: DataFrame, folder: str, key: str) -> KeyedTable:
@@ -70,6 +70,7 @@ def refresh_order_model(obt: KeyedTable, changes: OrderChanges) -> None:
     obt.upsert(changes.rows, deleted=changes.order_ids.join(changes.rows, "order_id", "left_anti"))
 
 
+@releasing_scratch()
 def refresh_user_model(metrics: KeyedTable, obt: DataFrame, changes: OrderChanges) -> None:
     """Rebuild the users who gain or lose a changed order, or whose eligibility no longer holds.
 
@@ -100,6 +101,7 @@ class LiveWarehouse:
         metrics = users.user_metrics(self.orders_obt.read())
         self.user_metrics = keyed_table(metrics, f"{folder}/user_metrics", "user_id")
 
+    @releasing_scratch()
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch. Batches may come in any order, and one that stopped is applied again."""
         upsert_orders(self.orders, updates)

@@ -12,6 +12,7 @@ from orderlens.functions import rules
 from orderlens.operators import bad_reviews, categories, delivery, retention, sellers
 from orderlens.operators.stats.descriptive import numeric_profile
 from orderlens.session import run_together
+from orderlens.sources.scratch import releasing_scratch
 from orderlens.sources.tables import Namespace, refuse_empty
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ _MEDIAN_COLUMNS = {
 }
 
 
+@releasing_scratch()
 def delivery_study(obt: DataFrame, output_dir: str) -> DataFrame:
     """How lateness drives review scores; returns one row of in-sample headline figures.
 
@@ -81,6 +83,7 @@ def delivery_study(obt: DataFrame, output_dir: str) -> DataFrame:
     return out.write("headline", headline)
 
 
+@releasing_scratch()
 def repurchase_study(users: DataFrame, output_dir: str) -> DataFrame:
     """How rare repurchase is, and whether delays explain it; returns one row of headline figures.
 
@@ -127,6 +130,7 @@ def category_study(users: DataFrame, bridge: DataFrame, output_dir: str) -> Data
     return screen
 
 
+@releasing_scratch()
 def seller_study(
     obt: DataFrame, items: DataFrame, raw_sellers: DataFrame, output_dir: str
 ) -> DataFrame:

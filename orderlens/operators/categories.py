@@ -108,7 +108,7 @@ def product_repurchase_rates(obt: DataFrame, items: DataFrame) -> DataFrame:
 
     Runs Spark jobs and reads the orders several times; pass a stored table.
     """
-    firsts = materialize(eligible_first_orders(obt).withColumnRenamed("order_id", "first_order_id"))
+    firsts = materialize(eligible_first_orders(obt))
     age = F.datediff(date_of("purchase_ts"), "first_order_date")
     relevant_orders = (
         obt.join(firsts, "user_id")

@@ -30,6 +30,8 @@ WITH_CARRIER = "with_carrier"
 
 _EVENTS = {"bought": "purchase_ts", "shipped": "carrier_ts", "arrived": "delivered_ts"}
 _LANDMARK_DAYS = 7
+# An order is replayed from half a year before its deadline, so a mistyped year adds no centuries.
+_LEAD_DAYS = 182
 # A seller's or route's pace counts as much as the overall one after this many orders.
 _PRIOR_ORDERS = 10
 
@@ -73,20 +75,20 @@ def order_journeys(
     )
 
 
-def severe_delay_forecast(journeys: DataFrame, now: datetime, weeks: int = 52) -> DataFrame:
-    """Score the orders on their way at ``now``, learning from the ``weeks`` before it.
+def severe_delay_forecast(journeys: DataFrame, now: datetime) -> DataFrame:
+    """Score the orders on their way at ``now``, learning from all orders before it.
 
     Nothing that happened after ``now`` is used. ``basis`` is ``model``, ``past_deadline`` (the
     chance is 1) or ``no_estimate`` (the order is taken to have the usual time left). Runs Spark
     jobs and reads its input several times; pass stored ``order_journeys``.
     """
-    snapshots = materialize(_snapshots(_with_paces(_as_known_at(journeys, now)), weeks))
+    snapshots = materialize(_snapshots(_with_paces(_as_known_at(journeys, now))))
     basis = (
         F.when(F.isnull("days_left"), "no_estimate")
         .when(F.col("days_left") <= 0, "past_deadline")
         .otherwise("model")
     )
-    history = snapshots.where("is_severe IS NOT NULL AND days_left > 0")
+    history = snapshots.where("landmark > 0")
     return _scored(snapshots.where("landmark = 0"), history).select(
         "order_id",
         _moment(now).alias("as_of"),
@@ -172,13 +174,15 @@ def _with_paces(known: DataFrame) -> DataFrame:
     return paced
 
 
-def _snapshots(known: DataFrame, weeks: int) -> DataFrame:
-    """A row per order and landmark at which it was on its way; landmark 0 is the present."""
-    latest = f"if(arrived IS NULL, 0, floor(-arrived / {_LANDMARK_DAYS}) + 1)"
-    earliest = f"least({weeks}, coalesce(floor(-bought / {_LANDMARK_DAYS}), 0))"
-    landmarks = F.expr(f"CASE WHEN {latest} <= {earliest} THEN sequence({latest}, {earliest}) END")
+def _snapshots(known: DataFrame) -> DataFrame:
+    """A row per open order at landmark 0, the present, and per decided one at each earlier one."""
+    latest = f"floor(-least(arrived, deadline) / {_LANDMARK_DAYS}) + 1"
+    earliest = f"floor(-greatest(bought, deadline - {_LEAD_DAYS}) / {_LANDMARK_DAYS})"
+    was_seen = f"is_severe IS NOT NULL AND bought IS NOT NULL AND {latest} <= {earliest}"
+    present = "if(arrived IS NULL, array(0L), array())"
+    past = f"if({was_seen}, sequence({latest}, {earliest}), array())"
     return (
-        known.withColumn("landmark", F.explode(landmarks))
+        known.withColumn("landmark", F.explode(F.expr(f"concat({present}, {past})")))
         .withColumn("day", F.col("landmark") * -_LANDMARK_DAYS)
         .withColumn("is_shipped", F.expr("coalesce(shipped <= day, false)"))
         .withColumns(
@@ -188,7 +192,6 @@ def _snapshots(known: DataFrame, weeks: int) -> DataFrame:
                 "days_left": F.expr("deadline - day"),
             }
         )
-        .where("landmark = 0 OR days_left > 0")
         .selectExpr(
             "order_id",
             "landmark",

@@ -241,19 +241,16 @@ def user_value_clusters(users: DataFrame, k: int = 5) -> DataFrame:
 
     Clusters are numbered from 1 by ascending spend. Runs Spark jobs; pass a stored table.
     """
-    measures = (
-        user_models.with_recency(users)
-        .where("user_id IS NOT NULL AND last_order_date IS NOT NULL")
-        .selectExpr(
-            "user_id",
-            "recency_days AS recency",
-            "ln(frequency) AS frequency",
-            "log1p(greatest(double(monetary), 0D)) AS monetary",
-        )
+    # A standard score is the same whichever day recency is counted from.
+    measures = users.where("user_id IS NOT NULL AND last_order_date IS NOT NULL").selectExpr(
+        "user_id",
+        "-unix_date(last_order_date) AS recency",
+        "ln(frequency) AS frequency",
+        "log1p(greatest(double(monetary), 0D)) AS monetary",
     )
     names = measures.columns[1:]
     features = [f"z_{name}" for name in names]
-    points = standardize(materialize(measures), names).select("user_id", *features).fillna(0.0)
+    points = standardize(measures, names).select("user_id", *features).fillna(0.0)
     cluster, means = kmeans(points, features, k)
     spend_rank = (means[:, features.index("z_monetary")].argsort().argsort() + 1).tolist()
     return points.withColumn("cluster_no", F.get(F.lit(spend_rank).cast("array<int>"), cluster))

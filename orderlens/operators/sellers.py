@@ -175,6 +175,13 @@ def profit_sensitivity(
     )
 
 
+def profit_matrix(scenarios: DataFrame, recovery_pcts: Sequence[int] = RECOVERY_PCTS) -> DataFrame:
+    """``profit_sensitivity`` as a grid: a row per margin and a column per recovery rate."""
+    labels = [f"Recovery {pct}%" for pct in recovery_pcts]
+    grid = scenarios.groupBy("margin_pct", "margin_label").pivot("recovery_label", labels)
+    return grid.max("saved_profit").orderBy("margin_pct").drop("margin_pct")
+
+
 def seller_breach_trend(items: DataFrame, obt: DataFrame, months: int = 3) -> DataFrame:
     """Each seller's breach rate per purchase month and over the last ``months`` calendar months."""
     monthly = (

@@ -58,13 +58,19 @@ def level_name(column: str, level: str) -> str:
 
 
 def one_hot(rows: DataFrame, column: str, drop_first: bool = True) -> DataFrame:
-    """Add a 0/1 column per level, by default leaving out the first. Runs a Spark job."""
-    levels = factor_levels(rows, column)[int(drop_first) :]
-    names = [level_name(column, level) for level in levels]
-    if len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"Levels of {column} would share a column name; use indicator_array")
-    value = F.col(column)
-    return rows.withColumns({name: flag(value == level) for name, level in zip(names, levels)})
+    """Add a 0/1 column per level, by default leaving out the first. Runs a Spark job.
+
+    A name that is taken already, in any case, gets underscores added until it is not.
+    """
+    value, indicators = F.col(column), {}
+    taken = {name.lower() for name in rows.columns}
+    for level in factor_levels(rows, column)[int(drop_first) :]:
+        name = level_name(column, level)
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        indicators[name] = flag(value == level)
+    return rows.withColumns(indicators)
 
 
 def indicator_array(column: str, levels: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.distributions import poisson_weight, student_p_value, uniform_draw
@@ -77,26 +77,39 @@ def group_mean_ci(
     draws follow from ``row_id`` and the seed.
     """
     block = F.floor(uniform_draw(seed, row_id) * blocks).alias("block")
+    number = F.col(value).cast("double")
     resamples = (
         rows.dropna(subset=value)
         .groupBy(*keys, block)
-        .agg(F.count("*").alias("n"), F.sum(F.col(value).cast("double")).alias("total"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(number).alias("total"),
+            F.min(number).alias("lowest"),
+            F.max(number).alias("highest"),
+        )
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(n_boot))))
         .withColumn("draw", uniform_draw(seed, "block", "resample"))
         .withColumn("weight", poisson_weight("draw"))
         .groupBy(*keys, "resample")
         .agg(
             F.sum("n").alias("n"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
             F.expr("sum(total) / sum(n) AS mean"),
-            F.expr("try_divide(sum(weight * total), sum(weight * n)) AS resampled_mean"),
+            F.expr("try_divide(sum(weight * total), sum(weight * n)) AS resampled"),
         )
     )
-    tail = (1 - level) / 2
+
+    def end(share: float) -> Column:
+        """A percentile of the resampled means, kept from leaving the data by float error."""
+        percentile = F.percentile("resampled", share)
+        return F.least(F.greatest(percentile, F.min("lowest")), F.max("highest"))
+
     return resamples.groupBy(*keys).agg(
         F.max("n").alias("n"),
         F.max("mean").alias("mean"),
-        F.percentile("resampled_mean", tail).alias("ci_low"),
-        F.percentile("resampled_mean", 1 - tail).alias("ci_high"),
+        end((1 - level) / 2).alias("ci_low"),
+        end((1 + level) / 2).alias("ci_high"),
     )
 
 

@@ -114,14 +114,13 @@ def user_primary_state(obt: DataFrame) -> DataFrame:
 
 def user_order_summary(obt: DataFrame) -> DataFrame:
     """Per user: first and last order date, orders, GMV, mean delay and share of severe delays."""
-    return user_metrics(obt).select(
-        "user_id",
-        "first_order_date",
-        "last_order_date",
-        "frequency",
-        "monetary",
-        "avg_delay_days",
-        "severe_late_rate",
+    return obt.groupBy("user_id").agg(
+        F.min(date_of("purchase_ts")).alias("first_order_date"),
+        F.max(date_of("purchase_ts")).alias("last_order_date"),
+        F.count("*").alias("frequency"),
+        money_total("gmv").alias("monetary"),
+        F.avg("delay_days").alias("avg_delay_days"),
+        F.avg(flag(F.col("delivery_status") == rules.LATE_SEVERE)).alias("severe_late_rate"),
     )
 
 
@@ -151,24 +150,25 @@ def repurchase_window(obt: DataFrame, days: int = REPURCHASE_DAYS) -> DataFrame:
     return dated.select("user_id", *_repurchase_flags(latest_purchase_date(obt), days))
 
 
-def eligible_first_orders(obt: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Each known, eligible user with their repurchase flag and ``columns`` of their first order.
+def first_order_outcomes(obt: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Per user: the id, date and ``columns`` of their first order, and their repurchase flags.
 
     This is the user model joined to the first orders and to the order model, without the joins.
     """
-    known = obt.where("user_id IS NOT NULL")
-    return (
-        purchase_dates(known, date_of("purchase_ts"), _first_order(*columns))
-        .select(
-            "user_id",
-            "first_order_date",
-            *(f"first_order.{name}" for name in ("order_id", *columns)),
-            *_repurchase_flags(latest_purchase_date(obt), REPURCHASE_DAYS),
-        )
-        .transform(eligible_users)
+    return purchase_dates(obt, date_of("purchase_ts"), _first_order(*columns)).select(
+        "user_id",
+        F.col("first_order.order_id").alias("first_order_id"),
+        "first_order_date",
+        *(f"first_order.{name}" for name in columns),
+        *_repurchase_flags(latest_purchase_date(obt), REPURCHASE_DAYS),
     )
 
 
+def eligible_first_orders(obt: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``first_order_outcomes`` of the known users whose 90-day window has closed."""
+    return eligible_users(first_order_outcomes(obt, columns)).where("user_id IS NOT NULL")
+
+
 def eligible_users(users: DataFrame) -> DataFrame:
     """The users whose 90-day window has closed."""
     return users.where("eligible_repurchase_90d = 1")
@@ -189,27 +189,26 @@ def returned_within(days: int = REPURCHASE_DAYS) -> Column:
     return flag(F.datediff("return_date", "first_order_date") <= days)
 
 
-def with_recency(metrics: DataFrame) -> DataFrame:
-    """Add ``recency_days``, which is 1 for users who ordered on the last day on record."""
-    last_day = metrics.agg(F.max("last_order_date")).scalar()
-    return metrics.withColumn("recency_days", F.datediff(last_day, "last_order_date") + 1)
-
-
 def user_rfm(
     metrics: DataFrame, recency_edges: Sequence[int] = RECENCY_EDGES, tiles: int = 5
 ) -> DataFrame:
     """The user model with scores for recency, frequency, spend and each value horizon.
 
-    Amounts are scored in exact tiles over all users. Runs Spark jobs; pass a stored table.
+    Each amount that the table has is scored in exact tiles over all users. Runs Spark jobs; pass
+    a stored table.
     """
+    amounts = {score: name for score, name in AMOUNT_SCORES.items() if name in metrics.columns}
     edges_met = (flag(F.col("recency_days") <= edge) for edge in recency_edges)
-    scored = with_recency(with_tiles(metrics, AMOUNT_SCORES, "user_id", tiles))
+    last_day = metrics.agg(F.max("last_order_date")).scalar()
+    scored = with_tiles(metrics, amounts, "user_id", tiles).withColumn(
+        "recency_days", F.datediff(last_day, "last_order_date") + 1
+    )
     return scored.select(
         *metrics.columns,
         "recency_days",
         sum(edges_met, F.lit(1)).alias("r_score"),
         F.least("frequency", F.lit(MAX_FREQUENCY_SCORE)).cast("int").alias("f_score"),
-        *AMOUNT_SCORES,
+        *amounts,
         F.col("m_score").alias("ltvlong_score"),
     )
 

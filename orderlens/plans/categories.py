@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs import studies
 from orderlens.operators import categories, orders, users
 from orderlens.plans.marketplace import Marketplace
-from orderlens.sources.scratch import scratch_folder
+from orderlens.sources.scratch import materialize, scratch_folder
 
 
 def hook_category_screen(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Run and store the whole category study: which first categories bring users back."""
-    bridge, windows = _bridge_and_windows(spark, data_dir)
-    return studies.category_study(windows, bridge, target or scratch_folder(spark))
+    bridge, outcomes = _bridge_and_users(spark, data_dir)
+    return studies.category_study(outcomes, bridge, target or scratch_folder(spark))
 
 
 def category_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible users' first-order categories, each with whether the user returned."""
-    return categories.category_pool(*_bridge_and_windows(spark, data_dir))
+    return categories.category_pool(*_bridge_and_users(spark, data_dir))
 
 
 def category_repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.approx_distinct_buyers(market.orders_obt, market.categorized_lines)
 
 
-def _bridge_and_windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _bridge_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     market = Marketplace(spark, data_dir)
-    purchases = market.stored_purchases()
-    first_order = users.user_first_order(purchases)
-    bridge = users.first_order_categories(first_order, market.categorized_lines)
-    return bridge, users.repurchase_window(purchases)
+    outcomes = materialize(users.first_order_outcomes(market.delivered_orders))
+    return users.first_order_categories(outcomes, market.categorized_lines), outcomes

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs import studies
 from orderlens.operators import retention, users
 from orderlens.plans.marketplace import Marketplace
-from orderlens.sources.scratch import scratch_folder
+from orderlens.sources.scratch import materialize, scratch_folder
 
 
 def repurchase_diagnosis(
@@ -77,9 +77,7 @@ def repurchase_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and the money in every recency, frequency and spend cell."""
-    columns = ("user_id", "last_order_date", "frequency", *users.AMOUNT_SCORES.values())
-    metrics = Marketplace(spark, data_dir).stored_users(*columns)
-    return retention.rfm_segment_summary(users.user_rfm(metrics))
+    return retention.rfm_segment_summary(users.user_rfm(_rfm_measures(spark, data_dir)))
 
 
 def approx_value_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +88,9 @@ def approx_value_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five user segments learned from recency, frequency and spend."""
-    columns = ("user_id", "last_order_date", "frequency", "monetary")
-    return retention.user_value_clusters(Marketplace(spark, data_dir).stored_users(*columns))
+    return retention.user_value_clusters(_rfm_measures(spark, data_dir))
+
+
+def _rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = users.user_order_summary(Marketplace(spark, data_dir).orders_obt)
+    return materialize(summary.select("user_id", "last_order_date", "frequency", "monetary"))

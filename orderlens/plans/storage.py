@@ -19,18 +19,20 @@ from orderlens.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
 
+_FILES_NAMED_IN_LOG = 20
+
 
 def read_raw_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse the review CSV records as text, leaving out every file that has a malformed one.
 
-    The rejected files are stored as the table ``rejected_files`` and named in the log.
+    Every rejected file is named in the stored table ``rejected_files``.
     """
     records = RawTables.in_folder(spark, data_dir).review_records
     fields = EXPORT_COLUMNS["raw_order_reviews"]
     quality = Namespace.named(spark, target or scratch_folder(spark), QUALITY_NAMESPACE)
     rejected = quality.write("rejected_files", csv_records.rejected_files(records, len(fields)))
-    for name, malformed, first_bad_id in rejected.toLocalIterator():
-        logger.warning("Rejected %s: %d malformed, from record %d", name, malformed, first_bad_id)
+    if examples := ", ".join(row.file_name for row in rejected.take(_FILES_NAMED_IN_LOG)):
+        logger.warning("Rejected %s; the full list is %s", examples, quality.path("rejected_files"))
     accepted = records.join(rejected, "file_name", "left_anti").select(records.columns)
     return csv_records.parse_records(accepted, "record_text", fields)
 
@@ -69,12 +71,10 @@ def write_table_modes(spark: SparkSession, data_dir: str, target: str | None = N
 def write_clustered(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the order model by month, user and time; summarise it by month and delay class."""
     path = analytics_namespace(spark, target or scratch_folder(spark)).path("orders_obt_clustered")
-    stored = tables.write_clustered(
-        Marketplace(spark, data_dir).orders_obt,
-        path,
-        partition_by="purchase_month",
-        sort_by=["user_id", "purchase_ts", "order_id"],
-    )
+    obt = Marketplace(spark, data_dir).orders_obt
+    tables.write_clustered(obt, path, "purchase_month", ["user_id", "purchase_ts", "order_id"])
+    wanted = ["purchase_month", "delivery_status", "user_id", "gmv", "purchase_ts"]
+    stored = tables.read_table(spark, path, wanted, schema=obt.schema)
     return stored.groupBy("purchase_month", "delivery_status").agg(
         F.count("*").alias("orders"),
         F.count_distinct("user_id").alias("users"),

@@ -28,6 +28,7 @@ class OwnFolder:
     """A folder created by this run, the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)

@@ -1,8 +1,8 @@
 """Upserts and deletes on plain Parquet, at a cost that follows the change and not the table.
 
-A keyed table is a folder with a ``snapshot-N`` of all rows and the later ``changes-N``, each an
-ordinary Spark write. Readers see only the writes that finished, so a job that stops halfway
-leaves the table as it was. There may be one writer at a time.
+A keyed table is a folder of ordinary Spark writes: a ``snapshot-N`` of all rows, perhaps a
+``merged-N`` of the changes since then, and the later ``changes-N``. Readers see only the writes
+that finished, so a job that stops halfway leaves the table as it was. One job writes at a time.
 """
 
 from collections.abc import Sequence
@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.frames import join_null_safe
+from orderlens.frames import join_null_safe, small_table
 from orderlens.sources import filesystem
 
 _SNAPSHOT = "snapshot"
+_MERGED = "merged"
 _CHANGES = "changes"
 
+# All rows are rewritten only once the changes have reached this share of the snapshot.
+_REWRITE_AT_SHARE = 0.1
+
 
 class KeyedTable:
     """A stored table with one row per key, null being a key like any other.
 
-    After ``compact_after`` sets of changes they are folded into a new snapshot.
+    When there are ``compact_after`` sets of changes, they are combined.
     """
 
     def __init__(
@@ -41,7 +45,7 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the latest finished write, None before the first."""
-        return max((number for _, number in self._writes()), default=None)
+        return max((number for number, _ in self._writes()), default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0, unless the table exists already."""
@@ -88,9 +92,13 @@ class KeyedTable:
         snapshot, changes = self._parts(version)
         if len(changes) < self.compact_after:
             return
-        self._write(_SNAPSHOT, version, self._marked_live(self.read(version)))
-        # What was just folded stays, for readers in progress and for a batch that is run again.
-        needed = {*snapshot, *changes, self._path(_SNAPSHOT, version)}
+        if self._scan(changes).count() < _REWRITE_AT_SHARE * self._scan(snapshot).count():
+            kind, rows = _MERGED, self._newest(self._scan(changes))
+        else:
+            kind, rows = _SNAPSHOT, self._marked_live(self.read(version))
+        self._write(kind, version, rows)
+        # What was just combined stays, for readers in progress and for a batch that is run again.
+        needed = {*snapshot, *changes, self._path(kind, version)}
         for path in self._own_folders.keys() - needed:
             self._own_folders.pop(path).remove()
 
@@ -100,22 +108,30 @@ class KeyedTable:
             self._own_folders[path] = filesystem.OwnFolder(self.spark, path)
         rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(path, "overwrite")
 
-    def _writes(self) -> list[tuple[str, int]]:
+    def _writes(self) -> list[tuple[int, str]]:
         names = (name.split("-") for name in filesystem.finished_writes(self.spark, self.folder))
-        return [(kind, int(number)) for kind, number in names]
+        return [(int(number), kind) for kind, number in names]
 
     def _parts(self, as_of: int | None) -> tuple[list[str], list[str]]:
-        """The path of the latest snapshot, if any, and the paths of the changes after it."""
-        writes = [(kind, n) for kind, n in self._writes() if as_of is None or n <= as_of]
-        base = max((n for kind, n in writes if kind == _SNAPSHOT), default=-1)
-        changes = [self._path(kind, n) for kind, n in writes if n > base]
-        return [self._path(_SNAPSHOT, base)] if base >= 0 else [], changes
+        """The path of the latest snapshot, if any, and those that hold the changes after it."""
+        snapshot, changes = [], []
+        # Within a version, the names sort in the order in which the writes are made.
+        for version, kind in sorted(self._writes()):
+            if as_of is not None and version > as_of:
+                break
+            if kind == _SNAPSHOT:
+                snapshot, changes = [self._path(kind, version)], []
+            else:
+                changes = [*(changes if kind == _CHANGES else ()), self._path(kind, version)]
+        return snapshot, changes
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}-{version}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
+        if not paths:
+            return small_table(self.spark, [], stored.toDDL())
         return self.spark.read.schema(stored).parquet(*paths)
 
     def _newest(self, stored: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +12,12 @@ from orderlens.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_to_release: ContextVar[list[OwnFolder]] = ContextVar("to_release")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the cluster's checkpoint folder; it lasts as long as the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/orderlens-{uuid.uuid4().hex}"
-    OwnFolder(spark, path).remove_at_exit()
-    return path
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,11 +27,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     plans its joins from a measured size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = _new_folder(spark)
+    _to_release.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove what ``materialize`` stores in this block or function when it ends.
+
+    It is for jobs that write all their results, so that nothing reads those folders afterwards.
+    """
+    made: list[OwnFolder] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, f"{_shared_folder(spark).rstrip('/')}/orderlens-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

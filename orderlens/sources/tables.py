@@ -66,6 +66,22 @@ def write_clustered(
     return read_table(rows.sparkSession, target, rows.columns, schema=rows.schema)
 
 
+def write_bucketed(rows: DataFrame, target: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Store rows hashed by ``key`` as the catalog table ``table``, and return that table.
+
+    Joins and aggregations on the key then need no shuffle of it. A bucket is read by one task,
+    so this suits an evenly spread key, like the order model's ``order_id``.
+    """
+    (
+        rows.repartition(buckets, key)
+        .write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(table, format="parquet", path=target)
+    )
+    return rows.sparkSession.table(table)
+
+
 def read_table(
     spark: SparkSession,
     target: str,

@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Plans small tables like large ones: in many partitions, and with no broadcast joins.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,13 +53,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Plan small tables like large ones: in many partitions, and with no broadcast joins."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +62,12 @@ def typical_market() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_market() -> str:
+    """About 60,000 orders, enough to measure a forecast on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_market(tmp_path_factory) -> str:
     """A marketplace full of ties, nulls, hot keys and values at the edge of their form."""
@@ -72,3 +78,18 @@ def awkward_market(tmp_path_factory) -> str:
 def empty_market(tmp_path_factory) -> str:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["typical_market", "awkward_market"])
+def market(request) -> str:
+    """Each of the two marketplaces with rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def market_session(spark, market, awkward_market):
+    """A session for ``market``. The awkward one is planned as it would be on a cluster."""
+    session = spark.newSession()
+    for key, value in (CLUSTER_LIKE if market == awkward_market else {}).items():
+        session.conf.set(key, value)
+    return session

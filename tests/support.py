@@ -3,6 +3,8 @@
 import csv
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,11 +12,13 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from orderlens.plans.catalog import QUERIES
 from orderlens.plans.sql import statement
 from orderlens.sources.raw import EXPORT_COLUMNS, SCHEMAS
+from orderlens.sources.scratch import materialize
 
 START = datetime(2023, 1, 2, 12)
 
@@ -68,6 +72,27 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def running_ahead(spark: SparkSession, data_dir: str, names: Sequence[str], ahead: int = 5):
+    """Give a function from a query's name to its stored result, which also starts the next few.
+
+    On small tables a query leaves most cores idle, so this shortens a run through all of them.
+    """
+    started = {}
+
+    def result_of(name: str) -> DataFrame:
+        for upcoming in names[names.index(name) :][:ahead]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(run, upcoming)
+        return started[name].result()
+
+    def run(name: str) -> DataFrame:
+        return materialize(QUERIES[name](spark, data_dir))
+
+    with ThreadPoolExecutor(ahead) as pool:
+        yield result_of
+
+
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
     return run_sql(statement(name), data_dir)

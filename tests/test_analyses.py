@@ -84,6 +84,8 @@ def test_segments_need_strictly_more_than_each_limit(spark):
     assert sellers.profit_sensitivity(segments, [10], [15]).collect() == [
         (15, 10, "Margin 15%", "Recovery 10%", 1000, 15)
     ]
+    grid = sellers.profit_matrix(sellers.profit_sensitivity(segments)).collect()
+    assert len(grid) == 3 and grid[0] == ("Margin 10%", 5, 10, 15, 20, 25, 30)
 
 
 def test_heavy_breachers_among_more_sellers_than_the_sketch_can_track(spark):

@@ -5,15 +5,18 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from orderlens.plans import bad_reviews, categories, delivery, retention, sellers, streams
-from orderlens.plans.sql import statement
+from orderlens.plans.catalog import QUERIES
+from orderlens.plans.sql import names, statement
 from tests import brute_force
-from tests.support import assert_same_table, by_sql, frame, keyed, run_sql, sql_frame
+from tests.support import assert_same_table, by_sql, frame, keyed, run_sql, running_ahead, sql_frame
 
+UNSTATED = [name for name in QUERIES if name not in names()]
 
-@pytest.fixture(scope="module", params=["typical_market", "awkward_market"])
-def market(request) -> str:
-    return request.getfixturevalue(request.param)
+
+@pytest.fixture(scope="module")
+def result(market_session, market):
+    with running_ahead(market_session, market, UNSTATED) as result_of:
+        yield result_of
 
 
 @pytest.fixture(scope="module")
@@ -36,21 +39,16 @@ def delay_test(users: pd.DataFrame):
     return approx(brute_force.welch(*sides), abs=1e-7)
 
 
-def test_one_hot(spark, market, rated):
-    methods = sorted(set(rated.payment_method))[1:]
-    if len({m.lower().replace("-", " ") for m in methods}) < len(methods):
-        with pytest.raises(ValueError, match="share a column name"):
-            bad_reviews.one_hot(spark, market)
-        return
-    found = frame(bad_reviews.one_hot(spark, market))
+def test_one_hot(result, rated):
+    found = frame(result("one_hot"))
     assert sorted(found.order_id) == sorted(rated.order_id)
     expected = pd.get_dummies(found.payment_method, drop_first=True)
     np.testing.assert_array_equal(found.iloc[:, 2:], expected)
 
 
-def test_bad_review_logit(spark, market, rated):
+def test_bad_review_logit(result, rated):
     expected = brute_force.ReviewModel.fit(rated)
-    terms = frame(bad_reviews.bad_review_logit(spark, market))
+    terms = frame(result("bad_review_logit"))
     terms = terms.set_index(terms.payment_level.where(terms.payment_level != "", terms.term))
     assert len(terms) == len(expected.coefficients)
     terms = terms.loc[["const", *brute_force.NUMBERS, *expected.methods]]
@@ -59,34 +57,43 @@ def test_bad_review_logit(spark, market, rated):
     assert list(terms.ci_low) == approx(np.exp(expected.coefficients - 1.959964 * expected.errors))
 
 
-def test_bad_review_scores(spark, market, rated):
-    scores = keyed(bad_reviews.bad_review_scores(spark, market), "order_id", "probability")
+def test_fit_summary_and_ranked_odds_ratios(result, rated):
+    labels = rated.groupby("payment_method").bad_review.nunique()
+    summary = result("logit_fit").first()
+    assert summary.model_rows == len(rated)
+    assert summary.left_out_levels == list(labels[labels == 1].index)
+    expected = np.exp(brute_force.ReviewModel.fit(rated).coefficients[1:])
+    assert sorted(frame(result("odds_ratios")).odds_ratio) == approx(sorted(expected))
+
+
+def test_bad_review_scores(result, rated):
+    scores = keyed(result("bad_review_scores"), "order_id", "probability")
     assert scores == approx(dict(zip(rated.order_id, rated.chance)), abs=1e-9)
 
 
-def test_bad_review_roc(spark, market, rated):
+def test_bad_review_roc(result, rated):
     area = approx(brute_force.pair_auc(rated.bad_review, rated.chance))
-    assert bad_reviews.roc_auc(spark, market).first() == (area,)
-    curve = frame(bad_reviews.bad_review_roc_curve(spark, market)).sort_values("point_no")
+    assert result("roc_auc").first() == (area,)
+    curve = frame(result("bad_review_roc_curve")).sort_values("point_no")
     assert list(curve.point_no) == list(range(rated.chance.nunique() + 1))
     assert list(curve.threshold[1:]) == approx(sorted(set(rated.chance), reverse=True))
     assert np.trapezoid(curve.tpr, curve.fpr) == area
     assert list(curve.auc.unique()) == [area]
 
 
-def test_bad_review_classification(spark, market, rated):
+def test_bad_review_classification(result, rated):
     flagged, bad = rated.chance > 0.5, rated.bad_review == 1
-    report = bad_reviews.bad_review_classification_report(spark, market)
+    report = result("bad_review_classification_report")
     found = keyed(report, "class_name", "recall_score", "support", "accuracy")
     assert found["Bad Review"] == approx((flagged[bad].mean(), bad.sum(), (flagged == bad).mean()))
-    sweep = bad_reviews.bad_review_threshold_sweep(spark, market)
+    sweep = result("bad_review_threshold_sweep")
     assert keyed(sweep, "threshold_pct", "bad_orders", "flagged", "true_positives") == {
         pct: (bad.sum(), (rated.chance > pct / 100).sum(), (rated.chance[bad] > pct / 100).sum())
         for pct in range(1, 100)
     }
 
 
-def test_bad_review_holdout(spark, market, rated):
+def test_bad_review_holdout(result, rated):
     dated = rated.dropna(subset="purchase_ts")
     day = dated.purchase_ts.to_numpy().astype("datetime64[D]").astype(int)
     splits = {"train": dated[day.max() - day >= 90], "test": dated[day.max() - day < 90]}
@@ -97,23 +104,23 @@ def test_bad_review_holdout(spark, market, rated):
         brier, auc = np.square(chance - bad).mean(), brute_force.pair_auc(bad, chance)
         return approx((len(orders), bad.mean(), chance.mean(), brier, auc))
 
-    found = bad_reviews.bad_review_holdout(spark, market)
+    found = result("bad_review_holdout")
     assert keyed(found, *found.columns) == {name: figures(rows) for name, rows in splits.items()}
 
 
-def test_stream_bad_review_alerts(spark, market, rated):
+def test_stream_bad_review_alerts(result, market, rated):
     current = sql_frame("obt_incremental_refresh", market).dropna(subset="delay_days")
     changed = current[current.order_id.isin(sql_frame("latest_updates", market).order_id)]
     chances = brute_force.ReviewModel.fit(rated).predict(changed)
-    alerts = streams.stream_bad_review_alerts(spark, market)
+    alerts = result("stream_bad_review_alerts")
     assert keyed(alerts, *alerts.columns) == {
         order_id: (approx(delay), approx(chance), chance > 0.5)
         for order_id, delay, chance in zip(changed.order_id, changed.delay_days, chances)
     }
 
 
-def test_delivery_experience_analysis(spark, market, rated):
-    (found,) = delivery.delivery_experience_analysis(spark, market).collect()
+def test_delivery_experience_analysis(result, market, rated):
+    (found,) = result("delivery_experience_analysis").collect()
     bad = rated.bad_review == 1
     fit, null = (np.log(np.where(bad, p, 1 - p)).sum() for p in (rated.chance, bad.mean()))
     correlation = sql_frame("delay_score_correlation", market).drop(columns="pair_count")
@@ -133,18 +140,18 @@ def test_delivery_experience_analysis(spark, market, rated):
     )
 
 
-def test_delay_risk_monotone_fit(spark, market, rated):
+def test_delay_risk_monotone_fit(result, rated):
     hours = rated.groupby(np.ceil((rated.delay_days * 86400).round() / 3600)).bad_review
-    found = frame(delivery.delay_risk_monotone_fit(spark, market)).sort_values("delay_hour")
+    found = frame(result("delay_risk_monotone_fit")).sort_values("delay_hour")
     np.testing.assert_array_equal(found.iloc[:, :3], hours.agg(["count", "sum"]).reset_index())
     assert list(found.fitted_risk) == approx(brute_force.isotonic(hours.sum(), hours.count()))
 
 
-def test_approx_fulfillment_quantiles(spark, market):
+def test_approx_fulfillment_quantiles(result, market):
     spans = ["approve_hours", "handling_days", "shipping_days", "total_fulfill_days", "delay_days"]
     orders = sql_frame("orders_obt", market).fillna({"customer_state": "null"})
     groups = orders.melt("customer_state", spans).dropna().groupby(["customer_state", "variable"])
-    found = delivery.approx_fulfillment_quantiles(spark, market).fillna("null").collect()
+    found = result("approx_fulfillment_quantiles").fillna("null").collect()
     assert len(found) == len(groups)
     for state, measure, n, *estimates in found:
         values = groups.get_group((state, measure)).value
@@ -154,27 +161,27 @@ def test_approx_fulfillment_quantiles(spark, market):
             assert (values <= estimate).sum() >= (share - 0.001) * n - 1
 
 
-def test_repurchase_diagnosis(spark, market, eligible):
-    (found,) = retention.repurchase_diagnosis(spark, market).collect()
+def test_repurchase_diagnosis(result, market, eligible):
+    (found,) = result("repurchase_diagnosis").collect()
     rate, value = (sql_frame(n, market).iloc[0] for n in ("repurchase_rate", "ltv_comparison"))
     delays = eligible.groupby("repurchase_within_90d").avg_delay_days
     assert found[:11] == approx((*rate, *value, *delays.count(), *delays.mean()))
     assert found[11:14] == delay_test(eligible)
     assert found.significant == (found.p_value < 0.05)
-    assert retention.welch_t_test(spark, market).first()[:-1] == approx(found[7:-1])
+    assert result("welch_t_test").first()[:-1] == approx(found[7:-1])
 
 
-def test_state_delay_t_tests(spark, market, eligible):
-    tests = retention.state_delay_t_tests(spark, market)
+def test_state_delay_t_tests(result, eligible):
+    tests = result("state_delay_t_tests")
     assert keyed(tests, "primary_state", "t_stat", "degrees_of_freedom", "p_value") == {
         state: delay_test(users) for state, users in eligible.groupby("primary_state")
     }
 
 
-def test_top_state_delay_ci(spark, market, eligible):
+def test_top_state_delay_ci(result, market, eligible):
     top = eligible.merge(sql_frame("top_states", market))
     groups = top.groupby(["primary_state", "repurchase_within_90d", "state_users"]).avg_delay_days
-    found = retention.top_state_delay_ci(spark, market).collect()
+    found = result("top_state_delay_ci").collect()
     assert len(found) == len(groups)
     for *group, users, mean, low, high in found:
         delays = groups.get_group(tuple(group))
@@ -186,26 +193,26 @@ def test_top_state_delay_ci(spark, market, eligible):
             assert [low, high] == approx(expected, abs=delays.sem() / 2)
 
 
-def test_a_sample_larger_than_the_table_is_the_table(spark, market):
+def test_a_sample_larger_than_the_table_is_the_table(result, market):
     expected = by_sql("ltv_windows", market).drop_columns("monetary_365d")
-    assert_same_table(retention.ltv_sample(spark, market), expected)
+    assert_same_table(result("ltv_sample"), expected)
 
 
-def test_repurchase_logit(spark, market):
+def test_repurchase_logit(result, market):
     firsts = sql_frame("eligible_first_orders", market).dropna(subset="delay_days")
     numbers = firsts[brute_force.NUMBERS].astype(float)
     scores = (numbers - numbers.mean()) / numbers.std()
     design = np.column_stack([np.ones(len(firsts)), scores, firsts.is_voucher_user])
     estimates = zip(*brute_force.newton_logit(design, firsts.returned.to_numpy()))
     terms = ["const", *brute_force.NUMBERS, "is_voucher_user"]
-    found = retention.repurchase_logit(spark, market)
+    found = result("repurchase_logit")
     assert keyed(found, "term", "users", "coefficient", "std_error") == {
         term: approx((len(firsts), *estimate)) for term, estimate in zip(terms, estimates)
     }
 
 
-def test_approx_value_tiles(spark, market):
-    tiles = retention.approx_value_tiles(spark, market)
+def test_approx_value_tiles(result, market):
+    tiles = result("approx_value_tiles")
     amounts, scores = tiles.columns[1:4], tiles.columns[4:]
     users = by_sql("user_metrics", market).select(["user_id", *amounts])
     assert_same_table(tiles.drop(*scores), users)
@@ -217,9 +224,9 @@ def test_approx_value_tiles(spark, market):
         assert (values.rank(method="max") >= ((found[score] - 1) / 5 - 0.001) * n - 1).all()
 
 
-def test_user_value_clusters(spark, market):
+def test_user_value_clusters(result, market):
     users = sql_frame("user_rfm", market).dropna(subset=["user_id", "recency_days"])
-    found = frame(retention.user_value_clusters(spark, market)).merge(users, how="outer")
+    found = frame(result("user_value_clusters")).merge(users, how="outer")
     spend = np.log1p(found.monetary.astype(float).clip(lower=0))
     measures = np.column_stack([found.recency_days, np.log(found.frequency), spend])
     points = found[["z_recency", "z_frequency", "z_monetary"]]
@@ -234,7 +241,7 @@ def test_user_value_clusters(spark, market):
     assert own.sum() <= 1.05 * brute_force.best_kmeans_cost(points.to_numpy(), 5)
 
 
-def test_approx_distinct_buyers(spark, market):
+def test_approx_distinct_buyers(result, market):
     exact = run_sql(
         f"""SELECT ifnull(category, 'unknown') AS name, purchase_month, count(*) AS line_count,
             count(DISTINCT user_id) AS users
@@ -243,31 +250,51 @@ def test_approx_distinct_buyers(spark, market):
         GROUP BY CUBE (name, purchase_month)""",
         market,
     )
-    found = {row[:2]: row[2:] for row in categories.approx_distinct_buyers(spark, market).collect()}
+    found = {row[:2]: row[2:] for row in result("approx_distinct_buyers").collect()}
     assert found == {
         (name, month): (lines, approx(users, rel=0.05, abs=2))
         for name, month, lines, users in map(dict.values, exact.to_pylist())
     }
 
 
-def test_approx_heavy_breachers(spark, market):
+def test_approx_heavy_breachers(result, market):
     exact = sql_frame("stream_seller_breaches", market).set_index("seller_id").breaches
     total = exact.sum()
-    found = frame(sellers.approx_heavy_breachers(spark, market)).set_index("seller_id")
+    found = frame(result("approx_heavy_breachers")).set_index("seller_id")
     assert set(exact[exact > total / 1000].index) <= set(found.index)
     assert (exact[found.index] >= total / 2000).all()
     assert ((exact[found.index] - found.approx_breaches).abs() <= total / 2000).all()
     assert set(found.total_breaches) == {total}
 
 
-def test_seller_delay_effects(spark, market):
+def test_seller_delay_effects(result, market):
     shipments = sql_frame("seller_sla_audit", market)[["order_id", "seller_id"]].drop_duplicates()
     observed = shipments.merge(sql_frame("orders_obt", market))
     observed = observed[["seller_id", "customer_state", "total_fulfill_days"]].dropna()
     design = pd.get_dummies(observed.iloc[:, :2], prefix=["seller", "state"], dtype=float)
     days = observed.total_fulfill_days - observed.total_fulfill_days.mean()
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ days)
-    found = sellers.seller_delay_effects(spark, market).collect()
+    found = result("seller_delay_effects").collect()
     assert {f"{kind}_{key}": (n, effect) for kind, key, n, effect in found} == {
         name: (design[name].sum(), approx(effect, abs=1e-4)) for name, effect in zip(design, exact)
     }
+
+
+def test_every_open_order_gets_one_probability(result, market):
+    open_orders = run_sql(
+        f"""WITH raw_orders AS ({statement("orders_upsert")})
+        SELECT order_id FROM ({statement("typed_orders")})
+        WHERE order_status IN ('created', 'approved', 'shipped') AND delivered_ts IS NULL""",
+        market,
+    )
+    found = frame(result("in_transit_severe_delay_forecast"))
+    assert sorted(found.order_id) == sorted(open_orders["order_id"].to_pylist())
+    assert found.severe_delay_probability.between(0, 1).all()
+    assert set(found.query("days_left <= 0").severe_delay_probability) == {1}
+
+
+def test_the_forecast_is_calibrated_on_held_out_time(result):
+    for stage in result("in_transit_forecast_backtest").collect():
+        chance = stage.mean_probability
+        sampling_error = np.sqrt(chance * (1 - chance) / stage.orders)
+        assert stage.severe_rate == approx(chance, abs=3 * sampling_error)

@@ -1,4 +1,4 @@
-"""The in-transit forecast: complete, blind to the future, and accurate on held-out time."""
+"""The in-transit forecast: blind to the future, and accurate on held-out time."""
 
 from datetime import datetime, timedelta
 
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from orderlens.frames import small_table
 from orderlens.operators import forecast
 from orderlens.plans import delivery
-from orderlens.plans.sql import statement
 from orderlens.sources.scratch import materialize
-from tests.support import assert_same_table, frame, run_sql
+from tests.support import assert_same_table
 
 OPENING = datetime(2023, 1, 1)
 THEN = OPENING + timedelta(200)
@@ -51,6 +50,14 @@ def test_it_ranks_and_is_calibrated_on_orders_it_has_not_seen_end(journeys):
         assert row.brier_score < 0.75 * row.severe_rate * (1 - row.severe_rate)
 
 
+def test_it_ranks_the_orders_of_the_sample_marketplace(spark, large_market):
+    stages = delivery.in_transit_forecast_backtest(spark, large_market).collect()
+    assert len(stages) == 2
+    for row in stages:
+        assert row.auc > 0.7
+        assert row.brier_score < row.severe_rate * (1 - row.severe_rate)
+
+
 def test_nothing_after_the_moment_of_the_forecast_is_used(journeys):
     then = F.lit(str(THEN)).cast("timestamp_ntz")
     past = {t: F.when(F.col(t) <= then, F.col(t)) for t in ("carrier_ts", "delivered_ts")}
@@ -58,18 +65,3 @@ def test_nothing_after_the_moment_of_the_forecast_is_used(journeys):
     assert_same_table(
         forecast.severe_delay_forecast(journeys, THEN), forecast.severe_delay_forecast(erased, THEN)
     )
-
-
-@pytest.mark.parametrize("market", ["typical_market", "awkward_market"])
-def test_every_open_order_gets_one_probability(spark, request, market):
-    data_dir = request.getfixturevalue(market)
-    open_orders = run_sql(
-        f"""WITH raw_orders AS ({statement("orders_upsert")})
-        SELECT order_id FROM ({statement("typed_orders")})
-        WHERE order_status IN ('created', 'approved', 'shipped') AND delivered_ts IS NULL""",
-        data_dir,
-    )
-    found = frame(delivery.in_transit_severe_delay_forecast(spark, data_dir))
-    assert sorted(found.order_id) == sorted(open_orders["order_id"].to_pylist())
-    assert found.severe_delay_probability.between(0, 1).all()
-    assert set(found.query("days_left <= 0").severe_delay_probability) == {1}

@@ -8,6 +8,7 @@ import pytest
 
 from orderlens.plans.catalog import QUERIES
 from orderlens.plans.marketplace import Marketplace
+from orderlens.sources.tables import write_bucketed
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -42,6 +43,13 @@ def test_the_order_model_joins_its_rollups_on_one_partitioning(spark, typical_ma
     assert steps(plan, "Scan") == 5
 
 
+def test_a_bucketed_order_model_is_joined_without_shuffling_it(spark, typical_market, tmp_path):
+    market = Marketplace(spark, typical_market)
+    stored = write_bucketed(market.delivered_orders, str(tmp_path), "bucketed", "order_id", 8)
+    assert stored.count() == market.delivered_orders.count()
+    assert steps(plan_of(stored.join(market.raw.reviews, "order_id")), "Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

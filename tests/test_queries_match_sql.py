@@ -4,17 +4,17 @@ import pytest
 
 from orderlens.plans import sql
 from orderlens.plans.catalog import QUERIES
-from tests.support import assert_same_table, by_sql
+from tests.support import assert_same_table, by_sql, running_ahead
 
 STATED = [name for name in QUERIES if name in sql.names()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_typical_marketplace(spark, typical_market, name):
-    assert_same_table(QUERIES[name](spark, typical_market), by_sql(name, typical_market))
+@pytest.fixture(scope="module")
+def result(market_session, market):
+    with running_ahead(market_session, market, STATED) as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_awkward_marketplace(spark, awkward_market, name):
-    assert_same_table(QUERIES[name](spark, awkward_market), by_sql(name, awkward_market))
+def test_query_matches_its_sql(result, market, name):
+    assert_same_table(result(name), by_sql(name, market))

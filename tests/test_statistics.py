@@ -138,8 +138,8 @@ def test_indicators_leave_out_the_first_level(spark):
     arrays = table.withColumn("i", features.indicator_array("m", ["b c", "d-e"]))
     assert keyed(arrays, "m", "i") == {level: list(flags) for level, flags in expected.items()}
     assert table.select(features.indicator_array("m", [])).first() == ([],)
-    with pytest.raises(ValueError, match="share a column name"):
-        features.one_hot(small_table(spark, zip(["a", "b c", "b-c"]), "m string"), "m")
+    alike = features.one_hot(small_table(spark, zip(["A b", "a b", "a-b"]), "m string"), "m", False)
+    assert alike.columns == ["m", "m_A_b", "m_a_b_", "m_a_b__"]
 
 
 def test_too_many_rows_to_collect_fail_and_are_not_cut_off(spark):

@@ -116,6 +116,15 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
     assert (tmp_path / "snapshot-0").exists() and not (tmp_path / "changes-1").exists()
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["k"], PAIRS, compact_after=2)
+    table.create(pairs({str(n): 0 for n in range(100)}))
+    for n in range(1, 4):
+        table.upsert(pairs({"0": n}), deleted=pairs({str(n): 0}))
+    assert keyed(table.read(), "k", "v") == {"0": 3} | {str(n): 0 for n in range(4, 100)}
+    assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0"]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(5).withColumn("draw", F.rand()))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -124,6 +133,17 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert stored.count() == 5
 
 
+def test_a_job_releases_its_own_intermediate_results_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    kept = stored_file()
+    with scratch.releasing_scratch():
+        released = [stored_file(), *run_together(spark, stored_file)]
+        assert all(file.exists() for file in released)
+    assert kept.exists() and not any(file.exists() for file in released)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
