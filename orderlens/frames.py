@@ -1,14 +1,19 @@
 """Small ways of combining DataFrames that the rest of the library shares."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.functions.measures import look_up
+
+MAX_INLINED_ENTRIES = 256
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -43,6 +48,24 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(list(map(pa.array, columns)), struct.names), struct)
 
 
+def is_inlined(values: Mapping) -> bool:
+    """Whether a dictionary is small enough to be searched as a constant on every row."""
+    return len(values) <= MAX_INLINED_ENTRIES
+
+
+def with_looked_up(
+    rows: DataFrame, name: str, values: Mapping[str, Any], value_type: str, key: Column
+) -> DataFrame:
+    """Add the column ``name``: the entry of a dictionary under each row's key, or null.
+
+    A few entries become a constant. More become a table, which Spark joins as its size allows.
+    """
+    if is_inlined(values):
+        return rows.withColumn(name, look_up(values, value_type, key))
+    entries = small_table(rows.sparkSession, values.items(), f"_key string, {name} {value_type}")
+    return rows.join(entries, key == F.col("_key"), "left").drop("_key")
+
+
 def collect_bounded(rows: DataFrame, limit: int, description: str) -> list[Row]:
     """Collect rows that ought to be few. If they are not, fail; never return only some."""
     collected = rows.limit(limit + 1).collect()

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.frames import collect_bounded, small_table
+from orderlens.frames import collect_bounded, is_inlined, small_table, with_looked_up
 from orderlens.functions.measures import look_up
 from orderlens.operators.stats.features import MAX_LEVELS
 from orderlens.operators.stats.logistic import FitError
@@ -54,33 +54,28 @@ def two_way_effects(
 
     shrunk_count = F.col("observations") + penalty
     unadjusted = (F.col("own_total") - F.col("observations") * mean) / shrunk_count
+    explained = F.col("explained") / shrunk_count
 
-    def explained_by(effects: np.ndarray) -> Column:
-        """The part of a member's shrunk mean that the small factor's effects account for."""
-        known = dict(zip(levels, effects.tolist()))
+    def given(effects: np.ndarray) -> DataFrame:
+        return _with_explained(members, dict(zip(levels, effects.tolist())))
 
-        def add_cell(total: Column, cell: Column) -> Column:
-            return total + cell["n"] * look_up(known, "double", cell["level"])
-
-        return F.aggregate("cells", F.lit(0.0), add_cell) / shrunk_count
-
-    def sum_by_level(member_value: Column) -> np.ndarray:
+    def sum_by_level(table: DataFrame, member_value: Column) -> np.ndarray:
         """Add up a value of each member over the observations of each level."""
-        cells = members.withColumn("value", member_value).selectExpr("value", "inline(cells)")
+        cells = table.withColumn("value", member_value).selectExpr("value", "inline(cells)")
         added = dict(cells.groupBy("level").agg(F.expr("sum(n * value)")).collect())
         return np.array([added[level] for level in levels])
 
     # Each diagonal entry exceeds the rest of its row by at least the penalty, so an effect is
     # off by at most the largest residual over the penalty.
     effects = _conjugate_gradients(
-        multiply=lambda v: (counts + penalty) * v - sum_by_level(explained_by(v)),
-        target=sums - counts * mean - sum_by_level(unadjusted),
+        multiply=lambda v: (counts + penalty) * v - sum_by_level(given(v), explained),
+        target=sums - counts * mean - sum_by_level(members, unadjusted),
         diagonal=counts + penalty,
         max_residual=tolerance * penalty,
         max_iter=max_iter,
     )
     return (
-        members.select("key", "observations", (unadjusted - explained_by(effects)).alias("effect")),
+        given(effects).select("key", "observations", (unadjusted - explained).alias("effect")),
         small_table(
             rows.sparkSession,
             zip(levels, counts.tolist(), effects.tolist()),
@@ -89,6 +84,19 @@ def two_way_effects(
     )
 
 
+def _with_explained(members: DataFrame, effects: dict[str, float]) -> DataFrame:
+    """Add ``explained``: the small factor's effects, summed over each member's observations."""
+
+    def add_cell(total: Column, cell: Column) -> Column:
+        return total + cell["n"] * look_up(effects, "double", cell["level"])
+
+    if is_inlined(effects):
+        return members.withColumn("explained", F.aggregate("cells", F.lit(0.0), add_cell))
+    cells = members.selectExpr("key", "inline(cells)")
+    cells = with_looked_up(cells, "effect", effects, "double", F.col("level"))
+    return members.join(cells.groupBy("key").agg(F.expr("sum(n * effect) AS explained")), "key")
+
+
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,

@@ -11,7 +11,7 @@ from orderlens.frames import collect_bounded
 from orderlens.functions.measures import flag, varies
 
 # Each level becomes a column or a coefficient; a column with more is an id, not a factor.
-MAX_LEVELS = 10_000
+MAX_LEVELS = 250_000
 
 
 @dataclass(frozen=True)

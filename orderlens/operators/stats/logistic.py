@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.frames import collect_bounded, small_table
+from orderlens.frames import collect_bounded, small_table, with_looked_up
 from orderlens.functions.distributions import normal_p_value
-from orderlens.functions.measures import flag, look_up
+from orderlens.functions.measures import flag
 from orderlens.operators.stats.features import MAX_LEVELS, level_name
 
 INTERCEPT = "const"
@@ -150,15 +150,18 @@ def logit_score(
     A level without an intercept counts as the baseline. For the rows that the model was fitted
     on, ``in_sample`` gives a left-out level its one label instead, the limit of its fit.
     """
-    level = _level(model.factor)
-    baseline = F.lit(model.intercepts[model.baseline])
-    intercept = F.coalesce(look_up(model.intercepts, "double", level), baseline)
-    log_odds = sum((F.col(name) * slope for name, slope in model.slopes.items()), intercept)
-    probability = 1 / (1 + F.exp(-log_odds))
+    intercepts = model.intercepts
     if in_sample:
-        probability = F.coalesce(look_up(model.left_out, "double", level), probability)
-    scored = rows.withColumn("probability", probability)
-    return scored.withColumn("predicted", flag(F.col("probability") > threshold))
+        certain = {lv: math.inf if label else -math.inf for lv, label in model.left_out.items()}
+        intercepts = intercepts | certain
+    intercept = F.coalesce("_intercept", F.lit(model.intercepts[model.baseline]))
+    log_odds = sum((F.col(name) * slope for name, slope in model.slopes.items()), intercept)
+    return (
+        with_looked_up(rows, "_intercept", intercepts, "double", _level(model.factor))
+        .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        .withColumn("predicted", flag(F.col("probability") > threshold))
+        .drop("_intercept")
+    )
 
 
 def odds_ratios(coefficients: DataFrame, level: float = 0.95) -> DataFrame:
@@ -259,14 +262,14 @@ class _Likelihood:
         log_odds = " + ".join(f"point[{i}] * {term}" for i, term in enumerate(terms))
         score = ", ".join(f"sum(residual * {term})" for term in terms)
         curve = ", ".join(f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*self._upper))
+        rows = with_looked_up(self._design, "point", coefficients, "array<double>", F.col("level"))
         # In terms of the log-odds of the row's own label, nothing overflows or cancels.
-        rows = self._design.select(
+        rows = rows.selectExpr(
             "*",
-            look_up(coefficients, "array<double>", "level").alias("point"),
-            F.expr(f"(2 * y - 1) * coalesce({log_odds}, 0D) AS margin"),
-            F.expr("exp(-abs(margin)) AS odds"),
-            F.expr("(2 * y - 1) * if(margin > 0, odds, 1D) / (1 + odds) AS residual"),
-            F.expr("odds / ((1 + odds) * (1 + odds)) AS weight"),
+            f"(2 * y - 1) * coalesce({log_odds}, 0D) AS margin",
+            "exp(-abs(margin)) AS odds",
+            "(2 * y - 1) * if(margin > 0, odds, 1D) / (1 + odds) AS residual",
+            "odds / ((1 + odds) * (1 + odds)) AS weight",
         )
         by_level = rows.groupBy("level").agg(
             F.expr("sum(least(margin, 0D) - log1p(odds))"),

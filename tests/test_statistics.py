@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pytest import approx
 
-from orderlens.frames import collect_bounded, small_table
+from orderlens.frames import MAX_INLINED_ENTRIES, collect_bounded, small_table
 from orderlens.operators import ranking
 from orderlens.operators.stats import descriptive, evaluation, features, inference
 from orderlens.operators.stats.clustering import kmeans
@@ -170,6 +170,18 @@ def test_levels_with_one_label_leave_the_fit(rows):
     assert_same_table(logit_score(marked, model).drop("g"), as_baseline)
 
 
+def test_a_factor_with_hundreds_of_levels(spark, rows, sample):
+    model = logit_fit(rows.withColumn("g", F.expr("right(id, 3)")), "label", ["x"], "g")
+    assert len(model.intercepts) > MAX_INLINED_ENTRIES
+    kept = sample[sample.id.str[-3:].isin(model.intercepts)]
+    scored = logit_score(rows.withColumn("g", F.expr("right(id, 3)")), model, in_sample=True)
+    # At the optimum the residuals cancel within each level and against each feature.
+    residuals = frame(scored).assign(residual=lambda found: found.label - found.probability)
+    assert residuals.groupby("g").residual.sum().abs().max() < 1e-9
+    assert residuals.residual @ residuals.x == approx(0, abs=1e-9)
+    assert (residuals.residual != 0).sum() == len(kept)
+
+
 @pytest.mark.parametrize(
     "feature", ["7", "2 * x + 1", "label + x / 100", "int(label = 1 AND y = 5)", "NULL"]
 )
@@ -222,7 +234,9 @@ def test_the_sweep_flags_strictly_above_each_threshold(spark):
     }
 
 
-def test_effects_converge_when_regions_barely_overlap(spark):
+@pytest.mark.parametrize("max_inlined", [0, MAX_INLINED_ENTRIES])
+def test_effects_converge_when_regions_barely_overlap(spark, monkeypatch, max_inlined):
+    monkeypatch.setattr("orderlens.frames.MAX_INLINED_ENTRIES", max_inlined)
     random = np.random.default_rng(5)
     members = random.integers(0, 12, 20_000)
     places = np.where(random.random(20_000) < 0.001, 0, members // 2)
