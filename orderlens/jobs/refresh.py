@@ -48,17 +48,21 @@ class OrderChanges:
     rows: DataFrame
 
     @classmethod
-    def derive(cls, changed: DataFrame, raw: RawTables, columns: list[str]) -> "OrderChanges":
-        """Model ``changed``, the current raw rows of some orders, keeping only ``columns``."""
+    def derive(
+        cls, changed: DataFrame, customers: DataFrame, **children: DataFrame
+    ) -> "OrderChanges":
+        """Model ``changed``, the current raw rows of some orders; see ``orders_obt``."""
         changed = materialize(changed)
-        order_ids = changed.select("order_id")
-        children = (
-            child.join(order_ids, "order_id", "left_semi")
-            for child in (raw.items, raw.payments, raw.reviews)
-        )
-        buyers = raw.customers.join(changed.select("customer_id").distinct(), "customer_id", "semi")
-        rows = orders.orders_obt(changed, buyers, *children).select(columns)
-        return cls(order_ids, materialize(rows))
+        buyers = customers.join(changed.select("customer_id").distinct(), "customer_id", "semi")
+        own = {name: orders.of_orders(rows, changed) for name, rows in children.items()}
+        rows = orders.orders_obt(changed, buyers, **own)
+        return cls(changed.select("order_id"), materialize(rows))
+
+    @classmethod
+    def derive_whole(cls, changed: DataFrame, raw: RawTables) -> "OrderChanges":
+        """``derive`` with every column of the order model."""
+        children = {"items": raw.items, "payments": raw.payments, "reviews": raw.reviews}
+        return cls.derive(changed, raw.customers, **children)
 
     def applied_to(self, obt: DataFrame) -> DataFrame:
         """The order model as it will be after these changes."""
@@ -105,7 +109,6 @@ class LiveWarehouse:
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch. Batches may come in any order, and one that stopped is applied again."""
         upsert_orders(self.orders, updates)
-        changed = self.orders.look_up(updates)
-        changes = OrderChanges.derive(changed, self._raw, self.orders_obt.schema.names)
+        changes = OrderChanges.derive_whole(self.orders.look_up(updates), self._raw)
         refresh_user_model(self.user_metrics, self.orders_obt.read(), changes)
         refresh_order_model(self.orders_obt, changes)

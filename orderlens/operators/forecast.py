@@ -106,12 +106,12 @@ def forecast_backtest(journeys: DataFrame, then: datetime, now: datetime) -> Dat
 
     Only orders whose outcome was open then and is certain now count.
     """
-    judged = (
+    decided = (
         severe_delay_forecast(journeys, then)
         .where("basis = 'model'")
         .join(_as_known_at(journeys, now).select("order_id", "is_severe"), "order_id")
     )
-    quality = forecast_quality(judged, "is_severe", "severe_delay_probability", ["stage"])
+    quality = forecast_quality(decided, "is_severe", "severe_delay_probability", ["stage"])
     return quality.withColumnsRenamed({"n": "orders", "observed_rate": "severe_rate"})
 
 
@@ -139,13 +139,14 @@ def _moment(time: datetime) -> Column:
 def _as_known_at(journeys: DataFrame, moment: datetime) -> DataFrame:
     """Journeys as of a moment, their events in days from it. Later events are not known yet."""
     days = {event: days_between("moment", time) for event, time in _EVENTS.items()}
-    deadline = F.col("deadline")
+    delay = days_between("estimated_ts", "delivered_ts")
+    was_in_time = F.isnotnull("arrived") & (delay <= rules.SEVERE_AFTER_DAYS)
     return (
         journeys.withColumn("moment", _moment(moment))
         .where("purchase_ts IS NULL OR purchase_ts <= moment")
         .withColumns({event: F.when(day <= 0, day) for event, day in days.items()})
         .withColumn("deadline", days_between("moment", "estimated_ts") + rules.SEVERE_AFTER_DAYS)
-        .withColumn("is_severe", F.when(deadline <= 0, 1 - flag(F.col("arrived") <= deadline)))
+        .withColumn("is_severe", F.when(F.col("deadline") <= 0, 1 - flag(was_in_time)))
     )
 
 

@@ -1,11 +1,10 @@
 """The order model and the line model.
 
 Lines, payments and reviews are each reduced to one row per order before they meet the orders.
-That rules out fan-out, and it shrinks an order with very many lines before any shuffle. Since
-the rollups are unique by their join key, Spark drops those that a query takes no column from.
+That rules out fan-out, and it shrinks an order with very many lines before any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import rules
@@ -28,7 +27,10 @@ SPANS = ("approve_hours", "handling_days", "shipping_days", "total_fulfill_days"
 # What each line takes over from its order.
 EXPERIENCE = ("review_score", "has_review", "delay_days")
 
-_FACT_COLUMNS = (
+_MODEL_COLUMNS = (
+    "user_id",
+    "order_id",
+    "customer_state",
     *MILESTONES,
     *SPANS,
     "delivery_status",
@@ -103,70 +105,50 @@ def order_review_rollup(reviews: DataFrame) -> DataFrame:
 
 def orders_obt(
     orders: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
+    customers: DataFrame | None = None,
+    items: DataFrame | None = None,
+    payments: DataFrame | None = None,
+    reviews: DataFrame | None = None,
     severe_after_days: float = rules.SEVERE_AFTER_DAYS,
 ) -> DataFrame:
     """The order model ("one big table"): a wide row per delivered order.
 
     It holds the buyer, the milestones and the spans between them, the delay class, and the
     basket, payments and review. Missing counts and amounts are 0; a missing score stays null.
+    Leave a table out, and the model comes without its join and its columns.
     """
-    delivered = with_buyer(deliveries(orders), customers)
-    facts = _with_facts(delivered, items, payments, reviews, severe_after_days)
-    return facts.selectExpr("user_id", "order_id", "customer_state", *_FACT_COLUMNS)
+    model = deliveries(orders)
+    derived = {
+        "approve_hours": hours_between("purchase_ts", "approved_ts"),
+        "handling_days": days_between("approved_ts", "carrier_ts"),
+        "shipping_days": days_between("carrier_ts", "delivered_ts"),
+        "total_fulfill_days": days_between("purchase_ts", "delivered_ts"),
+        "delay_days": days_between("estimated_ts", "delivered_ts"),
+        "purchase_month": month_label("purchase_ts"),
+        "purchase_dow": iso_weekday("purchase_ts"),
+    }
+    if customers is not None:
+        model = with_buyer(model, customers)
+    if items is not None:
+        model = model.join(order_item_rollup(items), "order_id", "left")
+        derived |= _zero_if_missing("bigint", "items_cnt", "sellers_cnt")
+        derived |= _zero_if_missing(TOTAL_TYPE, "items_value", "freight_value")
+    if payments is not None:
+        model = model.join(order_payment_rollup(payments), "order_id", "left")
+        derived |= _zero_if_missing("int", "is_voucher_user") | _zero_if_missing(TOTAL_TYPE, "gmv")
+        derived["payment_method"] = rules.or_unknown("payment_method")
+    if items is not None and payments is not None:
+        # All of these are derived in one step, so the ratios still know missing from 0.
+        derived["freight_ratio"] = F.expr("if(gmv > 0, double(freight_value) / double(gmv), 0D)")
+        derived["avg_item_price"] = F.expr("double(gmv) / items_cnt")
+    if reviews is not None:
+        model = model.join(order_review_rollup(reviews), "order_id", "left")
+        derived["has_review"] = flag(F.isnotnull("review_score"))
 
-
-def order_facts(
-    orders: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
-    severe_after_days: float = rules.SEVERE_AFTER_DAYS,
-) -> DataFrame:
-    """The order model without its buyer columns, which saves the join with the customers."""
-    facts = _with_facts(deliveries(orders), items, payments, reviews, severe_after_days)
-    return facts.selectExpr("order_id", *_FACT_COLUMNS)
-
-
-def _with_facts(
-    delivered: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
-    severe_after_days: float,
-) -> DataFrame:
-    joined = (
-        delivered.join(order_item_rollup(items), "order_id", "left")
-        .join(order_payment_rollup(payments), "order_id", "left")
-        .join(order_review_rollup(reviews), "order_id", "left")
-    )
-    # Every expression sees the rollups as joined, so the two ratios know missing from 0.
-    measured = joined.withColumns(
-        {
-            "approve_hours": hours_between("purchase_ts", "approved_ts"),
-            "handling_days": days_between("approved_ts", "carrier_ts"),
-            "shipping_days": days_between("carrier_ts", "delivered_ts"),
-            "total_fulfill_days": days_between("purchase_ts", "delivered_ts"),
-            "delay_days": days_between("estimated_ts", "delivered_ts"),
-            "freight_ratio": F.expr("if(gmv > 0, double(freight_value) / double(gmv), 0D)"),
-            "avg_item_price": F.expr("double(gmv) / items_cnt"),
-            "items_cnt": F.zeroifnull("items_cnt"),
-            "sellers_cnt": F.zeroifnull("sellers_cnt"),
-            "items_value": F.zeroifnull("items_value").cast(TOTAL_TYPE),
-            "freight_value": F.zeroifnull("freight_value").cast(TOTAL_TYPE),
-            "is_voucher_user": F.zeroifnull("is_voucher_user"),
-            "gmv": F.zeroifnull("gmv").cast(TOTAL_TYPE),
-            "payment_method": rules.or_unknown("payment_method"),
-            "has_review": flag(F.isnotnull("review_score")),
-            "purchase_month": month_label("purchase_ts"),
-            "purchase_dow": iso_weekday("purchase_ts"),
-        }
-    )
     status = rules.delivery_status("delay_days", severe_after_days)
-    return measured.withColumn("delivery_status", status)
+    model = model.withColumns(derived).withColumn("delivery_status", status)
+    present = set(model.columns)
+    return model.selectExpr(*(name for name in _MODEL_COLUMNS if name in present))
 
 
 def with_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -180,18 +162,29 @@ def with_category(items: DataFrame, products: DataFrame, translation: DataFrame)
 def items_atomic(
     items: DataFrame, obt: DataFrame, products: DataFrame, translation: DataFrame
 ) -> DataFrame:
-    """The line model: each line of a delivered order with its category, review and delay."""
+    """The line model: each line of a delivered order with its category, review and delay.
+
+    Pass a stored order model; Spark can then split the join of an order with very many lines.
+    """
+    lines = items.select(
+        "order_id",
+        read_whole("order_item_id").alias("order_item_id"),
+        "product_id",
+        "seller_id",
+        read_money("price").alias("price"),
+    )
     return (
-        with_category(items, products, translation)
+        with_category(lines, products, translation)
         .join(obt.select("order_id", *EXPERIENCE), "order_id")
-        .select(
-            "order_id",
-            read_whole("order_item_id").alias("order_item_id"),
-            "product_id",
-            "seller_id",
-            read_money("price").alias("price"),
-            "category",
-            *EXPERIENCE,
-            flag(F.col("delay_days") > 0).alias("is_late"),
-        )
+        .select(*lines.columns, "category", *EXPERIENCE)
+        .withColumn("is_late", flag(F.col("delay_days") > 0))
     )
+
+
+def of_orders(children: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows that belong to some few orders, so that only they are rolled up and joined."""
+    return children.join(orders.select("order_id"), "order_id", "left_semi")
+
+
+def _zero_if_missing(data_type: str, *names: str) -> dict[str, Column]:
+    return {name: F.expr(f"CAST(coalesce({name}, 0) AS {data_type})") for name in names}

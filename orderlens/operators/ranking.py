@@ -36,7 +36,7 @@ def running_totals(
     if len(sliced.inputFiles()) == 1:
         # Spark has found the rows few enough for one slice, so there is nothing to carry over.
         totals = {f"{w}_total": F.sum(w).over(in_slice.rowsBetween(_START, _END)) for w in weights}
-        return sliced.coalesce(1).withColumns(so_far | totals).drop("_slice")
+        return sliced.withColumns(so_far | totals).drop("_slice")
 
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (

@@ -43,15 +43,13 @@ def seller_sla_audit(items: DataFrame, obt: DataFrame, keep: Sequence[str] = ())
 
     A missing time is no breach. ``keep`` names further columns of the order to carry along.
     """
-    lines = items.join(obt.select("order_id", "carrier_ts", *keep), "order_id").select(
+    lines = items.select(
         "order_id",
         read_whole("order_item_id").alias("order_item_id"),
         "seller_id",
         read_money("price").alias("price"),
         read_time("shipping_limit_date").alias("shipping_limit_date"),
-        "carrier_ts",
-        *keep,
-    )
+    ).join(obt.select("order_id", "carrier_ts", *keep), "order_id")
     return lines.withColumn("is_sla_breach", flag(F.expr("carrier_ts > shipping_limit_date")))
 
 

@@ -12,13 +12,13 @@ from orderlens.sources.scratch import materialize
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's four numbers for each rated order, beside their standard scores."""
-    training = training_rows(Marketplace(spark, data_dir).order_facts, "order_id")
+    training = training_rows(_orders(spark, data_dir), "order_id")
     return features.standardize(materialize(training.select("order_id", *NUMBERS)), NUMBERS)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 0/1 column for each payment mix but the first, for each rated order."""
-    training = training_rows(Marketplace(spark, data_dir).order_facts, "order_id")
+    training = training_rows(_orders(spark, data_dir), "order_id")
     return features.one_hot(materialize(training.select("order_id", FACTOR)), FACTOR)
 
 
@@ -71,12 +71,16 @@ def bad_review_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_review_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model on the last 90 days of orders, which it was not fitted on, and on the rest."""
-    dated = Marketplace(spark, data_dir).order_facts.where("purchase_ts IS NOT NULL")
+    dated = _orders(spark, data_dir).where("purchase_ts IS NOT NULL")
     return bad_reviews.holdout(materialize(training_rows(dated, "purchase_ts")))
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Marketplace(spark, data_dir).orders_with("items", "payments", "reviews")
+
+
 def _training(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return materialize(training_rows(Marketplace(spark, data_dir).order_facts, *keep))
+    return materialize(training_rows(_orders(spark, data_dir), *keep))
 
 
 def _scores(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

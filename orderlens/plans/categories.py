@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import studies
-from orderlens.operators import categories, orders, users
+from orderlens.operators import categories, users
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.scratch import materialize, scratch_folder
 
@@ -39,29 +39,30 @@ def category_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, lateness and review scores per category."""
     market = Marketplace(spark, data_dir)
-    obt = market.stored_orders("order_id", *orders.EXPERIENCE)
+    obt = materialize(market.order_experience)
     return categories.category_experience(market.items_atomic(obt))
 
 
 def product_repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: how many of its first-time buyers return, and how many buy it again."""
     market = Marketplace(spark, data_dir)
-    return categories.product_repurchase_rates(market.stored_purchases(), market.raw.items)
+    return categories.product_repurchase_rates(materialize(market.purchases), market.raw.items)
 
 
 def next_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that returning users buy next, by the category they began with."""
     market = Marketplace(spark, data_dir)
-    return categories.next_category_transitions(market.delivered_orders, market.categorized_lines)
+    return categories.next_category_transitions(market.purchases, market.categorized_lines)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per category and month, and over all of either."""
     market = Marketplace(spark, data_dir)
-    return categories.approx_distinct_buyers(market.orders_obt, market.categorized_lines)
+    obt = market.orders_with("customers")
+    return categories.approx_distinct_buyers(obt, market.categorized_lines)
 
 
 def _bridge_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     market = Marketplace(spark, data_dir)
-    outcomes = materialize(users.first_order_outcomes(market.delivered_orders))
+    outcomes = materialize(users.first_order_outcomes(market.purchases))
     return users.first_order_categories(outcomes, market.categorized_lines), outcomes

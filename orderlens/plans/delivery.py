@@ -17,21 +17,23 @@ from orderlens.sources.scratch import materialize, scratch_folder
 
 def fulfillment_cliff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall from on-time to slightly late to severely late deliveries."""
-    return delivery.fulfillment_cliff(Marketplace(spark, data_dir).order_facts)
+    return delivery.fulfillment_cliff(Marketplace(spark, data_dir).orders_with("reviews"))
 
 
 def delivery_experience_analysis(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Run and store the whole delivery study; return its headline figures."""
-    obt = Marketplace(spark, data_dir).stored_orders(*studies.DELIVERY_STUDY_COLUMNS)
-    return studies.delivery_study(obt, target or scratch_folder(spark))
+    obt = Marketplace(spark, data_dir).orders_with("items", "payments", "reviews")
+    stored = materialize(obt.select(*studies.DELIVERY_STUDY_COLUMNS))
+    return studies.delivery_study(stored, target or scratch_folder(spark))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the order and user measures."""
-    columns = (*studies.PROFILED_ORDER_COLUMNS, *users.HISTORY_COLUMNS)
-    obt = Marketplace(spark, data_dir).stored_orders(*columns)
+    columns = sorted({*studies.PROFILED_ORDER_COLUMNS, *users.HISTORY_COLUMNS})
+    model = Marketplace(spark, data_dir).orders_with("customers", "payments", "reviews")
+    obt = materialize(model.select(columns))
     of_orders, of_users = run_together(
         spark,
         lambda: descriptive.numeric_profile(obt, studies.PROFILED_ORDER_COLUMNS),
@@ -44,62 +46,66 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of delivered orders that have a review score."""
-    return delivery.review_coverage(Marketplace(spark, data_dir).order_facts)
+    return delivery.review_coverage(Marketplace(spark, data_dir).orders_with("reviews"))
 
 
 def delay_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review coverage, and how days late and review score move together."""
-    obt = Marketplace(spark, data_dir).stored_orders("delay_days", "review_score")
+    obt = materialize(Marketplace(spark, data_dir).order_experience.drop("order_id"))
     return delivery.delay_score_correlation(obt)
 
 
 def pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation of score with the signed delay, in which earliness counts too."""
-    facts = Marketplace(spark, data_dir).order_facts
-    return descriptive.pearson(facts, "delay_days", "review_score")
+    obt = Marketplace(spark, data_dir).orders_with("reviews")
+    return descriptive.pearson(obt, "delay_days", "review_score")
 
 
 def spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of score with the signed delay, in which earliness counts too."""
-    obt = Marketplace(spark, data_dir).stored_orders("delay_days", "review_score")
+    obt = materialize(Marketplace(spark, data_dir).order_experience.drop("order_id"))
     return descriptive.spearman(obt, "delay_days", "review_score")
 
 
 def delay_day_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores by day of delay, and each day's worth as a cut-off for bad reviews."""
-    return delivery.delay_day_score_curve(Marketplace(spark, data_dir).order_facts)
+    return delivery.delay_day_score_curve(Marketplace(spark, data_dir).orders_with("reviews"))
 
 
 def delay_risk_monotone_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad-review risk as a never-falling function of the hour of delay."""
-    return delivery.delay_risk_monotone_fit(Marketplace(spark, data_dir).order_facts)
+    return delivery.delay_risk_monotone_fit(Marketplace(spark, data_dir).orders_with("reviews"))
 
 
 def monthly_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, money, lateness and scores, month over month."""
-    return delivery.monthly_order_trend(Marketplace(spark, data_dir).orders_obt)
+    obt = Marketplace(spark, data_dir).orders_with("customers", "payments", "reviews")
+    return delivery.monthly_order_trend(obt)
 
 
 def weekday_handling_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether orders placed at the weekend take sellers longer to hand over."""
-    return delivery.weekday_handling_speed(Marketplace(spark, data_dir).order_facts)
+    return delivery.weekday_handling_speed(Marketplace(spark, data_dir).orders_with())
 
 
 def route_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval, handling and shipping times on each route between two states."""
     market = Marketplace(spark, data_dir)
-    return delivery.route_fulfillment(market.orders_obt, market.raw.items, market.raw.sellers)
+    obt = market.orders_with("customers")
+    return delivery.route_fulfillment(obt, market.raw.items, market.raw.sellers)
 
 
 def late_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late deliveries began with a seller's missed deadline."""
     market = Marketplace(spark, data_dir)
-    return delivery.late_order_attribution(market.order_facts, market.raw.items)
+    obt = market.orders_with("payments", "reviews")
+    return delivery.late_order_attribution(obt, market.raw.items)
 
 
 def approx_fulfillment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of each fulfilment stage per customer state."""
-    return delivery.approx_fulfillment_quantiles(Marketplace(spark, data_dir).orders_obt)
+    obt = Marketplace(spark, data_dir).orders_with("customers")
+    return delivery.approx_fulfillment_quantiles(obt)
 
 
 def in_transit_severe_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,59 +3,62 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.jobs.models import order_model
 from orderlens.operators import orders, users
 from orderlens.sources.raw import RawTables
-from orderlens.sources.scratch import materialize
 
 
 class Marketplace:
-    """Spark prunes each of these plans to the columns, joins and tables that a query uses."""
+    """The models, and the slices of them that can be had from fewer tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.raw = RawTables.in_folder(spark, data_dir)
 
     @cached_property
-    def delivered_orders(self) -> DataFrame:
-        """Who bought each delivered order, and its milestones."""
-        return orders.delivered_orders(self.raw.orders, self.raw.customers)
+    def orders_obt(self) -> DataFrame:
+        """The whole order model."""
+        return order_model(self.raw)
+
+    def orders_with(self, *parts: str) -> DataFrame:
+        """The order model with some of ``customers``, ``items``, ``payments`` and ``reviews``."""
+        return orders.orders_obt(self.raw.orders, **{p: getattr(self.raw, p) for p in parts})
 
     @cached_property
-    def order_facts(self) -> DataFrame:
-        """The order model without the buyer."""
-        raw = self.raw
-        return orders.order_facts(raw.orders, raw.items, raw.payments, raw.reviews)
+    def purchases(self) -> DataFrame:
+        """Who bought each delivered order, and when."""
+        delivered = orders.delivered_orders(self.raw.orders, self.raw.customers)
+        return delivered.select("order_id", "user_id", "purchase_ts")
 
     @cached_property
-    def orders_obt(self) -> DataFrame:
-        """The order model."""
-        return order_model(self.raw)
+    def order_history(self) -> DataFrame:
+        """What the user model takes from the order model."""
+        return self.orders_with("customers", "payments").select(*users.HISTORY_COLUMNS)
+
+    @cached_property
+    def order_experience(self) -> DataFrame:
+        """What the line model takes from the order model."""
+        return self.orders_with("reviews").select("order_id", *orders.EXPERIENCE)
 
     @cached_property
     def categorized_lines(self) -> DataFrame:
         """The raw lines of all orders with their English category."""
         return orders.with_category(self.raw.items, self.raw.products, self.raw.translation)
 
-    @cached_property
-    def user_metrics(self) -> DataFrame:
-        """The user model."""
-        return users.user_metrics(self.orders_obt)
-
     def items_atomic(self, obt: DataFrame) -> DataFrame:
         """The line model on top of the given order model."""
         return orders.items_atomic(self.raw.items, obt, self.raw.products, self.raw.translation)
 
-    def stored_purchases(self) -> DataFrame:
-        """Who bought each delivered order and when, computed now."""
-        return materialize(self.delivered_orders.select("order_id", "user_id", "purchase_ts"))
-
-    def stored_orders(self, *columns: str) -> DataFrame:
-        """Some columns of the order model, computed now, for work that reads them repeatedly."""
-        needs_buyer = {"user_id", "customer_state"}.intersection(columns)
-        model = self.orders_obt if needs_buyer else self.order_facts
-        return materialize(model.select(*dict.fromkeys(columns)))
+    @cached_property
+    def user_metrics(self) -> DataFrame:
+        """The whole user model."""
+        return users.user_metrics(self.order_history)
 
-    def stored_users(self, *columns: str) -> DataFrame:
-        """Some columns of the user model, computed now, for work that reads them repeatedly."""
-        return materialize(self.user_metrics.select(*columns))
+    @cached_property
+    def user_delays(self) -> DataFrame:
+        """Each user's state, mean delay and repurchase flags, which need no payments."""
+        unpriced = self.orders_with("customers").withColumn("gmv", F.lit(0))
+        flags = ("eligible_repurchase_90d", "repurchase_within_90d")
+        metrics = users.user_metrics(unpriced)
+        return metrics.select("user_id", "primary_state", "avg_delay_days", *flags)

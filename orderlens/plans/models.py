@@ -7,13 +7,14 @@ from orderlens.jobs.quality import model_inventory
 from orderlens.operators import orders, users
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.raw import RawTables
-from orderlens.sources.scratch import scratch_folder
+from orderlens.sources.scratch import materialize, scratch_folder
 from orderlens.sources.tables import Namespace
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders with their buyer and their five milestones."""
-    return Marketplace(spark, data_dir).delivered_orders
+    raw = RawTables.in_folder(spark, data_dir)
+    return orders.delivered_orders(raw.orders, raw.customers)
 
 
 def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +40,14 @@ def orders_obt(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def items_atomic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the line model: each delivered line with category, review and delay."""
     market = Marketplace(spark, data_dir)
-    obt = market.stored_orders("order_id", *orders.EXPERIENCE)
+    obt = materialize(market.order_experience)
     return jobs.store_items_atomic(market.raw, obt, _analytics(spark, target))
 
 
 def user_first_order(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store each user's first delivered order."""
-    delivered = Marketplace(spark, data_dir).delivered_orders
-    return jobs.store_user_first_order(delivered, _analytics(spark, target))
+    purchases = Marketplace(spark, data_dir).purchases
+    return jobs.store_user_first_order(purchases, _analytics(spark, target))
 
 
 def first_order_categories(
@@ -54,40 +55,40 @@ def first_order_categories(
 ) -> DataFrame:
     """Build and store the bridge from users to the categories of their first order."""
     market = Marketplace(spark, data_dir)
-    first_order = users.user_first_order(market.delivered_orders)
+    first_order = users.user_first_order(market.purchases)
     analytics = _analytics(spark, target)
     return jobs.store_first_order_categories(first_order, market.categorized_lines, analytics)
 
 
 def user_primary_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's home state: that of their latest order."""
-    return users.user_primary_state(Marketplace(spark, data_dir).delivered_orders)
+    return users.user_primary_state(delivered_orders(spark, data_dir))
 
 
 def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's order dates, order count, spend and delays."""
-    return users.user_order_summary(Marketplace(spark, data_dir).orders_obt)
+    return users.user_order_summary(Marketplace(spark, data_dir).order_history)
 
 
 def repurchase_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user's 90-day window has closed, and whether they bought again in it."""
-    return users.repurchase_window(Marketplace(spark, data_dir).delivered_orders)
+    return users.repurchase_window(Marketplace(spark, data_dir).purchases)
 
 
 def ltv_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's value over 90 days, 365 days and their lifetime."""
-    return users.ltv_windows(Marketplace(spark, data_dir).orders_obt)
+    return users.ltv_windows(Marketplace(spark, data_dir).order_history)
 
 
 def user_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the user model, and log its size beside the order model's users."""
-    obt = Marketplace(spark, data_dir).stored_orders(*users.HISTORY_COLUMNS)
+    obt = materialize(Marketplace(spark, data_dir).order_history)
     return jobs.store_user_metrics(obt, _analytics(spark, target))
 
 
 def user_rfm(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store every user's recency, frequency, spend and lifetime-value scores."""
-    metrics = Marketplace(spark, data_dir).stored_users("*")
+    metrics = materialize(Marketplace(spark, data_dir).user_metrics)
     return jobs.store_user_rfm(metrics, _analytics(spark, target))
 
 

@@ -49,7 +49,8 @@ def dq_milestone_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_payment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders whose payments differ from prices plus freight by over a cent."""
-    return model_reports.dq_payment_mismatch(Marketplace(spark, data_dir).order_facts)
+    obt = Marketplace(spark, data_dir).orders_with("items", "payments")
+    return model_reports.dq_payment_mismatch(obt)
 
 
 def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,42 +62,43 @@ def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order model's GMV beside the raw payments of the same orders."""
     market = Marketplace(spark, data_dir)
-    return model_reports.order_amount(market.order_facts, market.raw.payments)
+    return model_reports.order_amount(market.order_history, market.raw.payments)
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the line model whose number is used twice in their order."""
     market = Marketplace(spark, data_dir)
-    return checks.dq_unique(market.items_atomic(market.order_facts), ["order_id", "order_item_id"])
+    atomic = market.items_atomic(market.order_experience)
+    return checks.dq_unique(atomic, ["order_id", "order_item_id"])
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that lack the user, purchase time or delay which the studies need."""
     required = ["user_id", "purchase_ts", "delay_days"]
-    return checks.dq_not_null(Marketplace(spark, data_dir).orders_obt, required)
+    return checks.dq_not_null(Marketplace(spark, data_dir).orders_with("customers"), required)
 
 
 def dq_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose review score lies outside the rating scale."""
-    facts = Marketplace(spark, data_dir).order_facts
-    return checks.dq_domain(facts, "review_score", REVIEW_SCALE, nullable=True)
+    obt = Marketplace(spark, data_dir).orders_with("reviews")
+    return checks.dq_domain(obt, "review_score", REVIEW_SCALE, nullable=True)
 
 
 def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose review flag or delay class contradicts their score or delay."""
-    facts = Marketplace(spark, data_dir).order_facts
-    return checks.dq_consistency(facts, model_reports.order_contradictions())
+    obt = Marketplace(spark, data_dir).orders_with("reviews")
+    return checks.dq_consistency(obt, model_reports.order_contradictions())
 
 
 def dq_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the first-order table has exactly one row per user of the order model."""
-    delivered = Marketplace(spark, data_dir).delivered_orders
-    return checks.dq_key_coverage(users.user_first_order(delivered), delivered, "user_id")
+    purchases = Marketplace(spark, data_dir).purchases
+    return checks.dq_key_coverage(users.user_first_order(purchases), purchases, "user_id")
 
 
 def dq_first_order_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     """First orders that don't exist, aren't the user's own, or aren't the earliest."""
-    purchases = Marketplace(spark, data_dir).stored_purchases()
+    purchases = materialize(Marketplace(spark, data_dir).purchases)
     first_order = materialize(users.user_first_order(purchases))
     return model_reports.dq_first_order_definition(first_order, purchases)
 
@@ -104,20 +106,20 @@ def dq_first_order_definition(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_obt_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve counters that hold the order model against its sources and against itself."""
     market = Marketplace(spark, data_dir)
-    obt = market.stored_orders(*model_reports.CHECKED_ORDER_COLUMNS)
+    obt = materialize(_checked_orders(market).select(*model_reports.CHECKED_ORDER_COLUMNS))
     return model_reports.dq_obt_report(obt, market.raw.orders, market.raw.payments)
 
 
 def dq_first_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen counters on the first-order table and its category bridge."""
     market = Marketplace(spark, data_dir)
-    purchases = market.stored_purchases()
+    purchases = materialize(market.purchases)
     return model_reports.dq_first_order_report(purchases, *_first_order_tables(market, purchases))
 
 
 def dq_user_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the user model keeps every user, order and cent, and agrees with itself."""
-    obt = Marketplace(spark, data_dir).stored_orders(*users.HISTORY_COLUMNS)
+    obt = materialize(Marketplace(spark, data_dir).order_history)
     return model_reports.dq_user_metrics_report(users.user_metrics(obt), obt)
 
 
@@ -134,7 +136,8 @@ def dq_stale_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a pass, warn or fail for each of the 24 model checks, and log the overall verdict."""
     market = Marketplace(spark, data_dir)
-    obt = market.stored_orders(*model_reports.CHECKED_ORDER_COLUMNS, *users.HISTORY_COLUMNS)
+    columns = sorted({*model_reports.CHECKED_ORDER_COLUMNS, *users.HISTORY_COLUMNS})
+    obt = materialize(_checked_orders(market).select(columns))
     verdict = jobs.run_gate(
         market.raw,
         obt,
@@ -146,6 +149,10 @@ def dq_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> Da
     return verdict.checks
 
 
+def _checked_orders(market: Marketplace) -> DataFrame:
+    return market.orders_with("customers", "payments", "reviews")
+
+
 def _first_order_tables(market: Marketplace, obt: DataFrame) -> tuple[DataFrame, DataFrame]:
     first_order = materialize(users.user_first_order(obt))
     bridge = users.first_order_categories(first_order, market.categorized_lines)

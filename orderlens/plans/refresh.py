@@ -8,7 +8,7 @@ from orderlens.operators.changes import latest_updates, time_slices
 from orderlens.plans.marketplace import Marketplace
 from orderlens.session import run_together
 from orderlens.sources.raw import RawTables
-from orderlens.sources.scratch import scratch_folder
+from orderlens.sources.scratch import materialize, scratch_folder
 
 
 def orders_upsert(
@@ -32,7 +32,7 @@ def obt_incremental_refresh(
     table, changes = run_together(
         spark,
         lambda: refresh.keyed_table(obt, folder, "order_id"),
-        lambda: refresh.OrderChanges.derive(latest_updates(raw.updates), raw, obt.columns),
+        lambda: refresh.OrderChanges.derive_whole(latest_updates(raw.updates), raw),
     )
     refresh.refresh_order_model(table, changes)
     return table.read()
@@ -43,12 +43,12 @@ def user_metrics_incremental_refresh(
 ) -> DataFrame:
     """Store the user model and refresh it, rebuilding only the users that the changes affect."""
     market = Marketplace(spark, data_dir)
-    raw, columns = market.raw, list(users.HISTORY_COLUMNS)
+    raw, latest = market.raw, latest_updates(market.raw.updates)
     folder = f"{target or scratch_folder(spark)}/user_metrics"
     obt, changes = run_together(
         spark,
-        lambda: market.stored_orders(*columns),
-        lambda: refresh.OrderChanges.derive(latest_updates(raw.updates), raw, columns),
+        lambda: materialize(market.order_history),
+        lambda: refresh.OrderChanges.derive(latest, raw.customers, payments=raw.payments),
     )
     table = refresh.keyed_table(users.user_metrics(obt), folder, "user_id")
     refresh.refresh_user_model(table, obt, changes)

@@ -12,13 +12,13 @@ def repurchase_diagnosis(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Run and store the whole repurchase study; return its headline figures."""
-    metrics = Marketplace(spark, data_dir).stored_users("*")
+    metrics = materialize(Marketplace(spark, data_dir).user_metrics)
     return studies.repurchase_study(metrics, target or scratch_folder(spark))
 
 
 def repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of users who buy again within 90 days, among those observed that long."""
-    windows = users.repurchase_window(Marketplace(spark, data_dir).delivered_orders)
+    windows = users.repurchase_window(Marketplace(spark, data_dir).purchases)
     return retention.repurchase_rate(windows)
 
 
@@ -29,50 +29,51 @@ def ltv_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of up to 20,000 users with their 90-day and lifetime value."""
-    values = Marketplace(spark, data_dir).stored_users("user_id", "monetary_90d", "monetary_long")
-    return retention.ltv_sample(values)
+    values = users.ltv_windows(Marketplace(spark, data_dir).order_history, horizons=[90])
+    return retention.ltv_sample(materialize(values))
 
 
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether users who never returned had other delays than those who did."""
-    return retention.delay_t_test(Marketplace(spark, data_dir).user_metrics)
+    return retention.delay_t_test(Marketplace(spark, data_dir).user_delays)
 
 
 def state_delay_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test of churned against returning users' delays, within each state."""
-    return retention.state_delay_t_tests(Marketplace(spark, data_dir).user_metrics)
+    return retention.state_delay_t_tests(Marketplace(spark, data_dir).user_delays)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three states with the most eligible users."""
-    return retention.top_states(Marketplace(spark, data_dir).user_metrics)
+    return retention.top_states(Marketplace(spark, data_dir).user_delays)
 
 
 def top_state_delay_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay of returning and churned users, with bootstrap intervals, in the top states."""
-    columns = ("user_id", "primary_state", "avg_delay_days", "eligible_repurchase_90d")
-    metrics = Marketplace(spark, data_dir).stored_users(*columns, retention.RETURNED)
-    return retention.top_state_delay_ci(metrics)
+    return retention.top_state_delay_ci(materialize(Marketplace(spark, data_dir).user_delays))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly cohort's buyers and accumulated value in every later month."""
-    return retention.cohort_retention(Marketplace(spark, data_dir).orders_obt)
+    obt = Marketplace(spark, data_dir).orders_with("customers", "payments")
+    return retention.cohort_retention(obt)
 
 
 def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of users who have bought again by each day after their first order."""
-    return retention.repurchase_survival(Marketplace(spark, data_dir).delivered_orders)
+    return retention.repurchase_survival(Marketplace(spark, data_dir).purchases)
 
 
 def first_experience_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """90-day repurchase by the first order's delay class, review and voucher."""
-    return retention.first_experience_repurchase(Marketplace(spark, data_dir).orders_obt)
+    obt = Marketplace(spark, data_dir).orders_with("customers", "payments", "reviews")
+    return retention.first_experience_repurchase(obt)
 
 
 def repurchase_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first order's delay against repurchase, with basket, freight and voucher held equal."""
-    return retention.repurchase_logit(Marketplace(spark, data_dir).orders_obt)
+    obt = Marketplace(spark, data_dir).orders_with("customers", "items", "payments")
+    return retention.repurchase_logit(obt)
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_value_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spend and lifetime values in approximate fifths."""
-    amounts = Marketplace(spark, data_dir).stored_users("user_id", *users.AMOUNT_SCORES.values())
+    metrics = Marketplace(spark, data_dir).user_metrics
+    amounts = materialize(metrics.select("user_id", *users.AMOUNT_SCORES.values()))
     return retention.approx_value_tiles(amounts)
 
 
@@ -92,5 +94,5 @@ def user_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = users.user_order_summary(Marketplace(spark, data_dir).orders_obt)
+    summary = users.user_order_summary(Marketplace(spark, data_dir).order_history)
     return materialize(summary.select("user_id", "last_order_date", "frequency", "monetary"))

@@ -67,7 +67,7 @@ def profit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_breach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's breach rate by month and over a rolling quarter."""
     market = Marketplace(spark, data_dir)
-    return sellers.seller_breach_trend(market.raw.items, market.order_facts)
+    return sellers.seller_breach_trend(market.raw.items, market.orders_with())
 
 
 def approx_heavy_breachers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ def approx_heavy_breachers(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's own effect on fulfilment time, apart from that of the states shipped to."""
     market = Marketplace(spark, data_dir)
-    return sellers.seller_delay_effects(market.orders_obt, market.raw.items)
+    return sellers.seller_delay_effects(market.orders_with("customers"), market.raw.items)

@@ -43,8 +43,8 @@ def stream_bad_review_alerts(
     market = Marketplace(spark, data_dir)
     folder = target or scratch_folder(spark)
     if "model" not in filesystem.finished_writes(spark, folder):
-        model = BadReviewModel.fit(materialize(training_rows(market.order_facts)))
-        model.save(spark, f"{folder}/model")
+        obt = market.orders_with("items", "payments", "reviews")
+        BadReviewModel.fit(materialize(training_rows(obt))).save(spark, f"{folder}/model")
     monitor = BadReviewAlerts(spark, folder, market.raw, f"{folder}/model")
     return monitor.catch_up(read_feed(spark, data_dir, "order_updates"))
 

@@ -8,7 +8,7 @@ from orderlens.functions import rules
 from orderlens.functions.times import date_of, days_between
 from orderlens.operators.bad_reviews import BadReviewModel
 from orderlens.operators.changes import PRECEDENCE, latest_updates
-from orderlens.operators.orders import order_facts, with_milestones
+from orderlens.operators.orders import of_orders, orders_obt, with_milestones
 from orderlens.sources.raw import RawTables
 from orderlens.streaming.monitor import Monitor
 
@@ -129,11 +129,11 @@ class BadReviewAlerts(Monitor):
 
     def _store(self, batch: DataFrame, version: int) -> None:
         changed = self._staged(batch)
-        order_ids = changed.select("order_id")
-        children = (
-            child.join(order_ids, "order_id", "left_semi")
-            for child in (self._raw.items, self._raw.payments, self._raw.reviews)
+        delivered = orders_obt(
+            changed,
+            items=of_orders(self._raw.items, changed),
+            payments=of_orders(self._raw.payments, changed),
         )
-        scored = self._model.score(order_facts(changed, *children), self._threshold)
-        alerts = scored.withColumn("is_alert", F.expr("predicted = 1"))
-        self._scores.upsert(order_ids.join(alerts, "order_id", "left"), version=version)
+        scored = self._model.score(delivered, self._threshold)
+        alerts = changed.select("order_id").join(scored, "order_id", "left")
+        self._scores.upsert(alerts.withColumn("is_alert", F.expr("predicted = 1")), version=version)

@@ -8,7 +8,15 @@ import pytest
 from orderlens.frames import small_table
 from orderlens.operators import orders, users
 from orderlens.plans.marketplace import Marketplace
-from tests.support import customer, keyed, order, payment, time_text, write_tables
+from tests.support import (
+    assert_same_table,
+    customer,
+    keyed,
+    order,
+    payment,
+    time_text,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -66,15 +74,14 @@ def test_delay_classes_include_their_upper_limit(market):
 
     unpromised = order("none", order_estimated_delivery_date=None)
     marketplace = market(raw_orders=[*map(late_by, (0, 1, 259200, 259201)), unpromised])
-    assert keyed(marketplace.order_facts, "order_id", "delivery_status") == {
+    assert keyed(marketplace.orders_obt, "order_id", "delivery_status") == {
         "0": "OnTime",
         "1": "Late_Small",
         "259200": "Late_Small",
         "259201": "Late_Severe",
         "none": "Late_Severe",
     }
-    raw = marketplace.raw
-    lenient = orders.order_facts(raw.orders, raw.items, raw.payments, raw.reviews, 4)
+    lenient = orders.orders_obt(marketplace.raw.orders, severe_after_days=4)
     assert keyed(lenient, "order_id", "delivery_status")["259201"] == "Late_Small"
 
 
@@ -83,18 +90,25 @@ def test_ratios_tell_missing_amounts_from_zero(market):
         raw_orders=[order("no_lines"), order("unpaid")],
         raw_order_items=[{"order_id": "unpaid", "price": "5", "freight_value": "1"}],
         raw_order_payments=[payment("no_lines", "10", None)],
-    ).order_facts
+    ).orders_obt
     assert keyed(facts, "order_id", "freight_ratio", "avg_item_price", "gmv", "payment_method") == {
         "no_lines": (None, None, 10, "unknown"),
         "unpaid": (0, None, 0, "unknown"),
     }
 
 
+def test_a_partial_order_model_equals_those_columns_of_the_whole(spark, awkward_market):
+    marketplace = Marketplace(spark, awkward_market)
+    partial = marketplace.orders_with("payments")
+    assert "gmv" in partial.columns and not {"user_id", "freight_ratio"} & set(partial.columns)
+    assert_same_table(partial, marketplace.orders_obt.select(partial.columns))
+
+
 def test_first_order_ties_go_by_bytes_and_missing_times_come_last(market):
     delivered = market(
         raw_orders=[order("9"), order("10"), order("0", order_purchase_timestamp=None)],
         raw_customers=[customer(order_id, "u") for order_id in ("9", "10", "0")],
-    ).delivered_orders
+    ).purchases
     assert keyed(users.user_first_order(delivered), "user_id", "first_order_id") == {"u": "10"}
 
 
@@ -124,7 +138,7 @@ def test_repurchase_counts_from_the_next_day_up_to_day_ninety(purchases):
 
 def test_users_not_observed_for_ninety_days_are_censored(purchases):
     marketplace = purchases({"closed": [0], "open": [1, 90]})
-    for model in (marketplace.user_metrics, users.repurchase_window(marketplace.delivered_orders)):
+    for model in (marketplace.user_metrics, users.repurchase_window(marketplace.purchases)):
         flags = keyed(model, "user_id", "eligible_repurchase_90d", "repurchase_within_90d")
         assert flags == {"closed": (1, 0), "open": (0, None)}
 

@@ -45,8 +45,8 @@ def test_the_order_model_joins_its_rollups_on_one_partitioning(spark, typical_ma
 
 def test_a_bucketed_order_model_is_joined_without_shuffling_it(spark, typical_market, tmp_path):
     market = Marketplace(spark, typical_market)
-    stored = write_bucketed(market.delivered_orders, str(tmp_path), "bucketed", "order_id", 8)
-    assert stored.count() == market.delivered_orders.count()
+    stored = write_bucketed(market.purchases, str(tmp_path), "bucketed", "order_id", 8)
+    assert stored.count() == market.purchases.count()
     assert steps(plan_of(stored.join(market.raw.reviews, "order_id")), "Exchange") == 1
 
 

@@ -70,7 +70,7 @@ def test_nothing_is_lost_or_doubled(spark, tmp_path, awkward_market, name, table
 
 def test_alerts_from_a_stored_model_do_not_depend_on_batches(spark, tmp_path, awkward_market):
     market, path = Marketplace(spark, awkward_market), str(tmp_path / "once" / "model")
-    model = BadReviewModel.fit(materialize(training_rows(market.order_facts)))
+    model = BadReviewModel.fit(materialize(training_rows(market.orders_obt)))
     model.save(spark, path)
     assert BadReviewModel.load(spark, path) == model
 

@@ -13,6 +13,7 @@ from orderlens.operators.stats.logistic import FitError
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.csv_records import MISSING_VALUE_MARKS
 from orderlens.sources.raw import EXPORT_COLUMNS
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import EmptyTableError, Namespace
 from tests.support import (
     assert_same_table,
@@ -168,7 +169,7 @@ def test_studies_refuse_empty_models(spark, empty_market, tmp_path):
 def test_the_delivery_study_fails_with_its_fit(spark, tmp_path):
     reviews = [{"order_id": "o", "review_score": "5"}]
     data_dir = write_tables(tmp_path, raw_orders=[order("o")], raw_order_reviews=reviews)
-    obt = Marketplace(spark, data_dir).stored_orders(*studies.DELIVERY_STUDY_COLUMNS)
+    obt = materialize(Marketplace(spark, data_dir).orders_obt)
     with pytest.raises(FitError):
         studies.delivery_study(obt, str(tmp_path / "study"))
     assert "headline" not in Namespace(spark, str(tmp_path / "study")).tables()
