@@ -17,6 +17,7 @@ from orderlens.sources.csv_records import (
     is_well_formed,
     parse_records,
 )
+from orderlens.sources.scratch import materialize
 
 # Characters that Spark's reader would take for the end of a line, or would drop.
 _MISREAD_CHARACTERS = "\r\N{NULL}\N{BYTE ORDER MARK}"
@@ -32,78 +33,93 @@ def read_raw_csv(
 
     Values keep their leading zeros, spaces and line breaks. Empty fields and ``null_tokens``
     become null and short records are padded. A malformed record fails the job that reads it, and
-    without ``multi_line`` so does a line break in a value. Scans the lines once when called.
+    without ``multi_line`` so does a line break in a value. Runs Spark jobs.
     """
     table = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     names = table.columns
     if not names:
         raise ValueError(f"{path} has no header")
-    lines = _lines(spark, path)
+    lines = spark.read.text(path, lineSep="\n").selectExpr("value AS line", "_metadata")
     would_be_misread = any_of(map(F.col("record").contains, _MISREAD_CHARACTERS))
     is_irregular = would_be_misread | ~is_well_formed("record", len(names))
     if _as_records(lines).where(is_irregular).isEmpty():
         return blank_missing_values(table, names, null_tokens)
-    records = _as_records(_rejoin(lines)).where(_is_data_or_fails(names, multi_line))
-    return parse_records(records.select("record"), "record", names, null_tokens)
+    records = _as_records(_rejoin(lines)).where(~_is_expected_header(names))
+    sound = records.select(_checked(len(names), multi_line))
+    return parse_records(sound, "record", names, null_tokens)
 
 
-def _is_data_or_fails(names: list[str], multi_line: bool) -> Column:
-    record = F.col("record")
-    is_malformed = ~is_well_formed("record", len(names))
-    if not multi_line:
-        is_malformed |= record.contains("\n")
+def _is_expected_header(names: list[str]) -> Column:
+    """False for data, true for a header with these names, and an error for any other header."""
     return (
-        F.when(is_malformed, F.raise_error(F.concat(F.lit("Malformed CSV record: "), record)))
-        .when(~F.col("is_header"), True)
-        .when(F.replace(record, F.lit('"')) == ",".join(names).replace('"', ""), False)
-        .otherwise(F.raise_error(F.concat(F.lit("CSV header differs between files: "), record)))
+        F.when(~F.col("is_header"), False)
+        .when(F.replace("record", F.lit('"')) == ",".join(names).replace('"', ""), True)
+        .otherwise(F.raise_error(F.concat(F.lit("CSV header differs between files: "), "record")))
     )
 
 
+def _checked(field_count: int, multi_line: bool) -> Column:
+    """The record, or an error. As a filter, Spark could move the check to unjoined lines."""
+    record = F.col("record")
+    is_sound = is_well_formed("record", field_count)
+    if not multi_line:
+        is_sound &= ~record.contains("\n")
+    malformed = F.raise_error(F.concat(F.lit("Malformed CSV record: "), record))
+    return F.when(is_sound, record).otherwise(malformed).alias("record")
+
+
 def _as_records(lines: DataFrame) -> DataFrame:
     """Lines without the carriage return of a CRLF ending; blank ones are no records."""
-    return lines.withColumn("record", F.rtrim("line", F.lit("\r"))).where("record <> ''")
+    record = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return lines.where(r"line NOT IN ('', '\r')").withColumn("record", record)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with the split it comes from, and whether its number of quotes is odd."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Each line's file, split and position, and the unbalanced lines its task has ``seen`` so far.
+
+    A line is *unbalanced* if it has an odd number of quotes. Counting them needs no window, and
+    so no shuffle: with each of them doubled, row numbers run ahead by just that count.
+    """
+    placed = lines.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS unbalanced""",
+        "monotonically_increasing_id() AS position",
+        "line",
+        """(octet_length(line) - octet_length(replace(line, '"'))) & 1 AS unbalanced""",
+    )
+    return (
+        placed.withColumn("copy", F.expr("explode(if(unbalanced = 1, array(0, 1), array(0)))"))
+        .withColumn("seen", F.monotonically_increasing_id() - F.col("position"))
+        .where("copy = unbalanced")
+        .drop("copy")
     )
 
 
 def _rejoin(lines: DataFrame) -> DataFrame:
-    """Turn lines into records.
+    """Turn lines into records, shuffling only the lines of those records that have several.
 
-    A record of several lines starts and ends with an unbalanced line and has none in between.
-    Counting unbalanced lines from the top of the file therefore numbers those records. The count
-    runs within each split, starting from the total of the splits before it.
+    Such a record starts and ends with an unbalanced line and has none in between, so counting
+    unbalanced lines from the top of the file numbers these records. The lines are stored because
+    a second scan, on a cluster that has changed size, could cut the files into other splits.
     """
+    numbered = materialize(_numbered(lines))
     in_file = Window.partitionBy("file")
     unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
-    before_split = F.sum("count").over(in_file.orderBy("split")) - F.col("count")
-    carried = (
-        lines.groupBy("file", "split")
-        .agg(F.sum("unbalanced").alias("count"))
+    correction = F.sum("count").over(in_file.orderBy("split")) - F.col("seen_at_end")
+    splits = (
+        numbered.groupBy("file", "split")
+        .agg(
+            F.sum("unbalanced").alias("count"),
+            F.max("seen").alias("seen_at_end"),
+            F.min("position").alias("start"),
+        )
         .withColumn(
-            "carried",
-            F.when(F.sum("count").over(in_file) % 2 == 1, unclosed).otherwise(before_split),
+            "correction",
+            F.when(F.sum("count").over(in_file) % 2 == 1, unclosed).otherwise(correction),
         )
     )
-    in_split = Window.partitionBy("file", "split").orderBy("position")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .join(carried, ["file", "split"])
-        .withColumns(
-            {
-                "seen": F.col("carried") + F.sum("unbalanced").over(so_far),
-                "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
-            }
-        )
+    counted = numbered.join(splits, ["file", "split"]).withColumns(
+        {"seen": F.expr("seen + correction"), "is_header": F.expr("split = 0 AND position = start")}
     )
     is_fragment = F.expr("unbalanced = 1 OR (seen & 1) = 1")
     fragments = F.sort_array(F.collect_list(F.struct("split", "position", "line")))

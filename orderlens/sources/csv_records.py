@@ -50,7 +50,8 @@ def parse_records(
 
     Fields that a short record lacks are null, as are empty fields and ``null_tokens``.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    fields = F.when(F.col(record).contains('"'), matched).otherwise(F.split(record, ","))
     parsed = (
         rows.withColumn("_fields", fields)
         .drop(record)
