@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.frames import side_by_side, small_table
 from orderlens.functions import rules
 from orderlens.functions.measures import TOTAL_TYPE, money_total
-from orderlens.functions.times import date_of, month_number
+from orderlens.functions.times import date_of, month_label, month_number
 from orderlens.operators import users as user_models
 from orderlens.operators.stats import inference
 from orderlens.operators.stats.clustering import kmeans
@@ -72,6 +72,13 @@ def state_delay_t_tests(users: DataFrame, only: Sequence[str] | None = None) ->
     return tests.withColumnsRenamed(_TEST_SIDES)
 
 
+def cohort_delay_t_tests(users: DataFrame) -> DataFrame:
+    """``delay_t_test`` within each month of first purchase, which takes the season out of it."""
+    cohorts = eligible_users(users).withColumn("cohort_month", month_label("first_order_date"))
+    tests = inference.stratified_t_test(cohorts, "avg_delay_days", RETURNED, "cohort_month")
+    return tests.withColumnsRenamed(_TEST_SIDES)
+
+
 def repurchase_diagnosis(users: DataFrame) -> DataFrame:
     """One row: the repurchase rate, the value comparison and the delay test."""
     return side_by_side(repurchase_rate(users), ltv_comparison(users), delay_t_test(users))

@@ -1,9 +1,13 @@
 """The bad-review risk model and its evaluation."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.functions import rules
+from orderlens.functions.measures import flag
 from orderlens.operators import bad_reviews
 from orderlens.operators.bad_reviews import FACTOR, LABEL, NUMBERS, BadReviewModel, training_rows
+from orderlens.operators.delivery import rated_deliveries
 from orderlens.operators.stats import evaluation, features
 from orderlens.operators.stats.logistic import INTERCEPT
 from orderlens.plans.marketplace import Marketplace
@@ -49,6 +53,13 @@ def bad_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("order_id", LABEL, "probability", "predicted")
 
 
+def logit_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk that each delivered order without a review left its buyer unhappy."""
+    silent = _orders(spark, data_dir).where("has_review = 0 AND delay_days IS NOT NULL")
+    scores = BadReviewModel.fit(_training(spark, data_dir)).score(silent)
+    return scores.select("order_id", "probability", "predicted")
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact in-sample area under the model's ROC curve."""
     return evaluation.roc_auc(_scores(spark, data_dir), LABEL, "probability")
@@ -75,6 +86,23 @@ def bad_review_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_reviews.holdout(materialize(training_rows(dated, "purchase_ts")))
 
 
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of the delay alone: the baseline that the model's curve has to beat."""
+    return evaluation.roc_curve(_labelled_delays(spark, data_dir), LABEL, "delay_days")
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the plain rule "late means a bad review", as a baseline for the model's."""
+    is_late = flag(F.col("delay_days") > 0)
+    by_rule = _labelled_delays(spark, data_dir).withColumn("predicted", is_late)
+    return bad_reviews.classification_report(by_rule)
+
+
+def _labelled_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    rated = rated_deliveries(Marketplace(spark, data_dir).order_experience)
+    return rated.withColumn(LABEL, rules.bad_review())
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marketplace(spark, data_dir).orders_with("items", "payments", "reviews")
 

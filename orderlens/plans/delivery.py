@@ -8,7 +8,7 @@ from orderlens.frames import labelled, stack
 from orderlens.jobs import studies
 from orderlens.operators import delivery, forecast, users
 from orderlens.operators.changes import current_orders
-from orderlens.operators.stats import descriptive
+from orderlens.operators.stats import descriptive, inference
 from orderlens.plans.marketplace import Marketplace
 from orderlens.session import run_together
 from orderlens.sources.raw import RawTables
@@ -67,6 +67,12 @@ def spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptive.spearman(obt, "delay_days", "review_score")
 
 
+def group_mean_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean score of each delay class with its 95% bootstrap interval."""
+    obt = Marketplace(spark, data_dir).orders_with("reviews")
+    return inference.group_mean_ci(obt, "review_score", ["delivery_status"], "order_id")
+
+
 def delay_day_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores by day of delay, and each day's worth as a cut-off for bad reviews."""
     return delivery.delay_day_score_curve(Marketplace(spark, data_dir).orders_with("reviews"))

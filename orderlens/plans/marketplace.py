@@ -57,8 +57,6 @@ class Marketplace:
 
     @cached_property
     def user_delays(self) -> DataFrame:
-        """Each user's state, mean delay and repurchase flags, which need no payments."""
+        """The user model without its amounts, which needs no payments."""
         unpriced = self.orders_with("customers").withColumn("gmv", F.lit(0))
-        flags = ("eligible_repurchase_90d", "repurchase_within_90d")
-        metrics = users.user_metrics(unpriced)
-        return metrics.select("user_id", "primary_state", "avg_delay_days", *flags)
+        return users.user_metrics(unpriced, horizons=()).drop("monetary", "monetary_long")

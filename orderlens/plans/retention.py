@@ -43,6 +43,11 @@ def state_delay_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.state_delay_t_tests(Marketplace(spark, data_dir).user_delays)
 
 
+def stratified_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of churned against returning users' delays, within each monthly cohort."""
+    return retention.cohort_delay_t_tests(Marketplace(spark, data_dir).user_delays)
+
+
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three states with the most eligible users."""
     return retention.top_states(Marketplace(spark, data_dir).user_delays)

@@ -71,6 +71,13 @@ def test_bad_review_scores(result, rated):
     assert scores == approx(dict(zip(rated.order_id, rated.chance)), abs=1e-9)
 
 
+def test_orders_without_a_review_are_scored(result, market, rated):
+    silent = sql_frame("orders_obt", market).query("has_review == 0").dropna(subset="delay_days")
+    chances = brute_force.ReviewModel.fit(rated).predict(silent)
+    scores = keyed(result("logit_score"), "order_id", "probability")
+    assert scores == approx(dict(zip(silent.order_id, chances)), abs=1e-9)
+
+
 def test_bad_review_roc(result, rated):
     area = approx(brute_force.pair_auc(rated.bad_review, rated.chance))
     assert result("roc_auc").first() == (area,)
@@ -178,6 +185,22 @@ def test_state_delay_t_tests(result, eligible):
     }
 
 
+def test_cohort_delay_t_tests(result, eligible):
+    cohorts = eligible.groupby(eligible.first_order_date.astype(str).str[:7])
+    tests = result("stratified_t_test")
+    assert keyed(tests, "cohort_month", "t_stat", "degrees_of_freedom", "p_value") == {
+        month: delay_test(users) for month, users in cohorts
+    }
+
+
+def test_mean_score_intervals(result, market):
+    reviewed = sql_frame("orders_obt", market).dropna(subset="review_score")
+    assert keyed(result("group_mean_ci"), "delivery_status", "ci_low", "mean", "ci_high") == {
+        status: approx(tuple(s.mean() + s.sem() * np.array([-1.96, 0, 1.96])), abs=s.sem() / 2)
+        for status, s in reviewed.groupby("delivery_status").review_score
+    }
+
+
 def test_top_state_delay_ci(result, market, eligible):
     top = eligible.merge(sql_frame("top_states", market))
     groups = top.groupby(["primary_state", "repurchase_within_90d", "state_users"]).avg_delay_days
