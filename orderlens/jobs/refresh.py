@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.frames import join_null_safe, stack
 from orderlens.functions.measures import flag
@@ -17,6 +18,7 @@ from orderlens.operators.changes import latest_updates, not_superseded
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize, releasing_scratch
+from orderlens.streaming.monitor import triggered
 
 
 def keyed_table(rows: DataFrame, folder: str, key: str) -> KeyedTable:
@@ -69,17 +71,19 @@ class OrderChanges:
         return stack([obt.join(self.order_ids, "order_id", "left_anti"), self.rows])
 
 
-def refresh_order_model(obt: KeyedTable, changes: OrderChanges) -> None:
+def refresh_order_model(obt: KeyedTable, changes: OrderChanges, version: int | None = None) -> None:
     """Insert or replace the changed orders that are delivered, and delete the others."""
-    obt.upsert(changes.rows, deleted=changes.order_ids.join(changes.rows, "order_id", "left_anti"))
+    undelivered = changes.order_ids.join(changes.rows, "order_id", "left_anti")
+    obt.upsert(changes.rows, undelivered, version)
 
 
 @releasing_scratch()
-def refresh_user_model(metrics: KeyedTable, obt: DataFrame, changes: OrderChanges) -> None:
+def refresh_user_model(
+    metrics: KeyedTable, obt: DataFrame, changes: OrderChanges, version: int | None = None
+) -> None:
     """Rebuild the users who gain or lose a changed order, or whose eligibility no longer holds.
 
     ``obt`` is the order model *before* the changes: only it knows whom an order was taken from.
-    So refresh the users first, and a rerun after a stop at any point ends with the same tables.
     """
     (last_day,) = changes.applied_to(obt).agg(F.max(date_of("purchase_ts")).cast("string")).first()
     end = F.lit(last_day).cast("date")
@@ -92,14 +96,20 @@ def refresh_user_model(metrics: KeyedTable, obt: DataFrame, changes: OrderChange
     user_ids = materialize(stack(rows.select("user_id") for rows in affected).distinct())
     their_orders = changes.applied_to(join_null_safe(obt, user_ids, ["user_id"], "left_semi"))
     rebuilt = materialize(users.user_metrics(their_orders, observed_until=end))
-    metrics.upsert(rebuilt, deleted=join_null_safe(user_ids, rebuilt, ["user_id"], "left_anti"))
+    without_orders = join_null_safe(user_ids, rebuilt, ["user_id"], "left_anti")
+    metrics.upsert(rebuilt, without_orders, version)
 
 
 class LiveWarehouse:
-    """The raw orders, the order model and the user model in one folder, refreshed together."""
+    """The raw orders, the order model and the user model in one folder, refreshed together.
+
+    Each model's version is that of the raw orders which it reflects. A model that was left behind
+    by a stop therefore catches up with the next batch, whichever that is.
+    """
 
     def __init__(self, raw: RawTables, folder: str):
         self._raw = raw
+        self._folder = folder
         self.orders = orders_table(raw.orders, f"{folder}/raw_orders")
         self.orders_obt = keyed_table(order_model(raw), f"{folder}/orders_obt", "order_id")
         metrics = users.user_metrics(self.orders_obt.read())
@@ -107,8 +117,18 @@ class LiveWarehouse:
 
     @releasing_scratch()
     def apply(self, updates: DataFrame) -> None:
-        """Apply one batch. Batches may come in any order, and one that stopped is applied again."""
+        """Apply one batch of updates. Batches may come in any order and more than once."""
         upsert_orders(self.orders, updates)
-        changes = OrderChanges.derive_whole(self.orders.look_up(updates), self._raw)
-        refresh_user_model(self.user_metrics, self.orders_obt.read(), changes)
-        refresh_order_model(self.orders_obt, changes)
+        obt, version = self.orders_obt, self.orders.version()
+        changed = self.orders.look_up(self.orders.changed_keys(since=obt.version()))
+        refresh_order_model(obt, OrderChanges.derive_whole(changed, self._raw), version)
+
+        reflected = self.user_metrics.version()
+        order_ids = obt.changed_keys(since=reflected)
+        changes = OrderChanges(order_ids, materialize(obt.look_up(order_ids)))
+        refresh_user_model(self.user_metrics, obt.read(as_of=reflected), changes, version)
+
+    def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Apply a stream of updates batch by batch; see ``triggered``."""
+        writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        return triggered(writer, f"{self._folder}/checkpoint", interval)

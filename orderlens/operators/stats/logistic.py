@@ -111,7 +111,7 @@ def logit_fit(
     ).dropna()
     likelihood = _Likelihood(design)
     at_zero = likelihood.at_zero()
-    counts = {level: sums.label_counts() for level, sums in at_zero.items()}
+    counts = {level: sums.label_counts for level, sums in at_zero.items()}
     # Commonest first, which is where a row's search for its level starts.
     levels = sorted((lv for lv in counts if all(counts[lv])), key=lambda lv: -sum(counts[lv]))
     if not levels:
@@ -187,17 +187,16 @@ class _LevelSums(NamedTuple):
     fit: float
     score: np.ndarray
     information: np.ndarray
-
-    def label_counts(self) -> tuple[int, int]:
-        """The zeros and ones, from sums taken at zero, where every probability is one half."""
-        half = 2 * self.information[0, 0]
-        return int(half - self.score[0]), int(half + self.score[0])
+    label_counts: tuple[int, int]
 
     def moved_to_own_rate(self) -> "_LevelSums":
-        """From sums taken at zero, those at the level's own log-odds, which saves a scan."""
-        zeros, ones = self.label_counts()
+        """From sums at zero, where every probability is one half, those at the level's own rate.
+
+        With all slopes 0 its rows weigh the same at both points, so this needs no further scan.
+        """
+        zeros, ones = self.label_counts
         rate, moments = ones / (zeros + ones), 4 * self.information
-        return _LevelSums(
+        return self._replace(
             fit=ones * math.log(rate) + zeros * math.log1p(-rate),
             score=self.score + (0.5 - rate) * moments[0],
             information=rate * (1 - rate) * moments,
@@ -208,7 +207,7 @@ class _Curvature:
     """The likelihood around one point, with the level intercepts eliminated."""
 
     def __init__(self, levels: Sequence[_LevelSums]):
-        fits, self.score, information = map(np.array, zip(*levels))
+        fits, self.score, information, _ = map(np.array, zip(*levels))
         self.log_likelihood = float(fits.sum())
         self.level_weight = np.maximum(information[:, 0, 0], np.finfo(float).eps ** 4)
         self.level_centre = information[:, 0, 1:] / self.level_weight[:, None]
@@ -224,6 +223,7 @@ class _Curvature:
         return bool((spectrum > _VANISHED_INFORMATION).all())
 
     def newton_step(self) -> np.ndarray:
+        """The change of each level's row of intercept and slopes."""
         level_score = self.score[:, 0]
         slope_score = self.score[:, 1:].sum(axis=0) - self.level_centre.T @ level_score
         slopes = np.linalg.solve(self.slope_information, slope_score)
@@ -231,9 +231,11 @@ class _Curvature:
         return np.column_stack([own - self.level_centre @ slopes, np.tile(slopes, (len(own), 1))])
 
     def slope_errors(self) -> np.ndarray:
+        """The standard errors of the slopes."""
         return np.sqrt(np.linalg.inv(self.slope_information).diagonal())
 
     def level_errors(self, baseline: int) -> np.ndarray:
+        """The standard errors of the baseline's intercept and of the others' contrasts to it."""
         is_contrast = np.arange(len(self.level_weight)) != baseline
         offset = self.level_centre - np.outer(is_contrast, self.level_centre[baseline])
         from_slopes = (offset @ np.linalg.inv(self.slope_information) * offset).sum(axis=1)
@@ -275,10 +277,11 @@ class _Likelihood:
             F.expr("sum(least(margin, 0D) - log1p(odds))"),
             F.expr(f"array({score})"),
             F.expr(f"array({curve})"),
+            F.expr("struct(count_if(y = 0), count_if(y = 1))"),
         )
         return {
-            level: _LevelSums(fit, np.array(gradient), self._symmetric(upper))
-            for level, fit, gradient, upper in collect_bounded(by_level, MAX_LEVELS, "levels")
+            level: _LevelSums(fit, np.array(gradient), self._symmetric(upper), tuple(n))
+            for level, fit, gradient, upper, n in collect_bounded(by_level, MAX_LEVELS, "levels")
         }
 
     def _symmetric(self, upper: list[float]) -> np.ndarray:

@@ -71,13 +71,18 @@ class KeyedTable:
         found = join_null_safe(self._scan(snapshot + changes), keys, self.keys, "left_semi")
         return self._live(self._newest(found) if len(snapshot + changes) > 1 else found)
 
+    def changed_keys(self, since: int) -> DataFrame:
+        """The keys upserted or deleted after a recent version, for tables that follow this one."""
+        later = (number for number, kind in self._writes() if kind == _CHANGES and number > since)
+        return self._scan([self._path(_CHANGES, n) for n in later]).select(*self.keys).distinct()
+
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``, all or nothing.
 
-        No key may occur twice in the two together. A stream passes a ``version`` that follows
-        from its batch number, so that a batch run again takes the place of its first attempt.
+        No key may occur twice in the two together. A job that follows a stream or another table
+        passes the ``version`` it has reached; run again, it takes the place of its first attempt.
         """
         if version is None:
             version = (self.version() or 0) + 1

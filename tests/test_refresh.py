@@ -5,6 +5,7 @@ import pytest
 from orderlens.jobs import refresh
 from orderlens.plans import refresh as plans
 from orderlens.sources.raw import RawTables
+from orderlens.streaming.monitor import read_feed
 from tests.support import (
     assert_same_table,
     by_sql,
@@ -16,14 +17,15 @@ from tests.support import (
 )
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_batches_out_of_order_repeated_and_stopped(spark, awkward_market, tmp_path, monkeypatch):
     raw = RawTables.in_folder(spark, awkward_market)
     newer = raw.updates.where("update_id > 500")
     older = raw.updates.where("update_id <= 500")
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "refresh_order_model", stop)
         refresh.LiveWarehouse(raw, str(tmp_path)).apply(newer)
@@ -39,6 +41,28 @@ def test_batches_out_of_order_repeated_and_stopped(spark, awkward_market, tmp_pa
         assert_same_table(table.read(), by_sql(name, awkward_market))
 
 
+def test_a_model_left_behind_by_a_stop_catches_up_with_the_next_batch(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[order("moved", customer_id="ann"), order("canceled", customer_id="di")],
+        raw_customers=[customer(name, name) for name in ("ann", "bo", "cy", "di")],
+        order_updates=[
+            update(1, 1, order("canceled", order_status="canceled")),
+            update(2, 1, order("moved", customer_id="bo")),
+            update(3, 2, order("moved", customer_id="cy")),
+        ],
+    )
+    raw, folder = RawTables.in_folder(spark, data_dir), str(tmp_path / "live")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "refresh_user_model", stop)
+        refresh.LiveWarehouse(raw, folder).apply(raw.updates.where("update_id < 3"))
+
+    restarted = refresh.LiveWarehouse(raw, folder)
+    rest = read_feed(spark, data_dir, "order_updates").where("update_id = 3")
+    restarted.follow(rest).awaitTermination()
+    assert keyed(restarted.user_metrics.read(), "user_id", "frequency") == {"cy": 1}
+
+
 @pytest.mark.parametrize(
     ("exported_day", "corrected_day", "flags"), [(50, 95, (1, 1)), (95, 50, (0, None))]
 )
