@@ -22,6 +22,11 @@ def days_between(start: str, end: str) -> Column:
     return seconds_between(start, end) / SECONDS_PER_DAY
 
 
+def exact_days_between(start: str, end: str) -> Column:
+    """Like ``days_between``, but slower, for times that can hold fractions of a second."""
+    return F.expr(f"double(CAST(`{end}` - `{start}` AS decimal(18,6)))") / SECONDS_PER_DAY
+
+
 def date_of(time: str) -> Column:
     """The calendar date of a time."""
     return F.expr(f"CAST(`{time}` AS date)")

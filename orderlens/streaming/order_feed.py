@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.frames import stack
 from orderlens.functions import rules
-from orderlens.functions.times import date_of, days_between
+from orderlens.functions.times import date_of, days_between, exact_days_between
 from orderlens.operators.bad_reviews import BadReviewModel
 from orderlens.operators.changes import PRECEDENCE, latest_updates
 from orderlens.operators.orders import of_orders, orders_obt, with_milestones
@@ -80,7 +80,7 @@ class OverdueOrders(Monitor):
         return (
             states.withColumn("now", states.agg(F.max("changed_at")).scalar())
             .where("is_open AND estimated_ts < now")
-            .withColumn("overdue_days", days_between("estimated_ts", "now"))
+            .withColumn("overdue_days", exact_days_between("estimated_ts", "now"))
             .withColumn("delivery_status", rules.delivery_status("overdue_days"))
             .drop("is_open", "changed_at", "now")
         )

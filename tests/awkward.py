@@ -107,6 +107,7 @@ class _Draws(random.Random):
         if self.random() < 0.3:
             changed |= {"order_status": "shipped", "order_delivered_customer_date": None}
         changed_at = datetime(2024, 4, 20) + timedelta(hours=12 * self.randint(0, 6))
+        changed_at += timedelta(microseconds=self.choice([0, 0, 250_000]))
         return {"update_id": number * 7919 % 1009, "changed_at": changed_at, **changed}
 
     def customer(self, customer_id: str) -> dict:
