@@ -164,11 +164,14 @@ def route_fulfillment(obt: DataFrame, items: DataFrame, sellers: DataFrame) -> D
 
     An order counts once on each route that one of its lines takes.
     """
-    origins = items.join(sellers, "seller_id", "left").select("order_id", "seller_state").distinct()
+    origins = items.join(sellers, "seller_id", "left").select("order_id", "seller_state")
     stages = ("approve_hours", "handling_days", "shipping_days")
     is_severe = flag(F.col("delivery_status") == rules.LATE_SEVERE).alias("is_severe")
     trips = materialize(
-        obt.join(origins, "order_id").select(*_ROUTE, *stages, "total_fulfill_days", is_severe)
+        origins.groupBy("order_id")
+        .agg(F.collect_set(F.struct("seller_state")).alias("states"))
+        .join(obt, "order_id")
+        .select(F.inline("states"), "customer_state", *stages, "total_fulfill_days", is_severe)
     )
     means = trips.groupBy(_ROUTE).agg(
         F.count("*").alias("orders"),

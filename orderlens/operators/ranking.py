@@ -49,8 +49,9 @@ def running_totals(
             *(F.sum(w).over(slices.rowsBetween(_START, _END)).alias(f"{w}_total") for w in weights),
         )
     )
+    # Stored, the few carried totals have a known size, and are joined without a shuffle.
     return (
-        join_null_safe(sliced, carried, [*keys, "_slice"])
+        join_null_safe(sliced, materialize(carried), [*keys, "_slice"])
         .withColumns({name: F.zeroifnull(name) + own for name, own in so_far.items()})
         .drop("_slice")
     )

@@ -223,9 +223,9 @@ def seller_delay_effects(obt: DataFrame, items: DataFrame, penalty: float = 10.0
 
     The penalty draws an effect with few observations towards 0. Runs Spark jobs.
     """
-    shipments = items.where("seller_id IS NOT NULL").select("order_id", "seller_id").distinct()
-    timed = obt.where("total_fulfill_days IS NOT NULL AND customer_state IS NOT NULL")
-    observed = shipments.join(timed, "order_id")
+    lines = items.select("order_id", "seller_id").dropna()
+    timed = obt.select("order_id", "customer_state", "total_fulfill_days").dropna()
+    observed = lines.join(timed, "order_id").distinct()
     sides = two_way_effects(observed, "total_fulfill_days", "seller_id", "customer_state", penalty)
     effects = stack(labelled(side, effect_kind=k) for side, k in zip(sides, ("seller", "state")))
     return effects.withColumnsRenamed({"key": "effect_key", "effect": "effect_days"})

@@ -52,11 +52,18 @@ def user_first_order(obt: DataFrame) -> DataFrame:
     )
 
 
-def first_order_categories(first_order: DataFrame, atomic: DataFrame) -> DataFrame:
-    """The bridge from each user to the distinct categories of their first order."""
-    first_ids = first_order.selectExpr("user_id", "first_order_id AS order_id")
+def first_order_categories(
+    first_order: DataFrame, atomic: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The bridge from each user to the distinct categories of their first order.
+
+    ``keep`` names further columns of ``first_order`` to carry along.
+    """
+    first_ids = first_order.selectExpr("user_id", "first_order_id AS order_id", *keep)
     lines = atomic.join(first_ids, "order_id")
-    return lines.select("user_id", rules.or_unknown("category")).distinct()
+    # A user has one first order, and within orders the join has brought the lines together.
+    pairs = lines.select("order_id", "user_id", rules.or_unknown("category"), *keep).distinct()
+    return pairs.drop("order_id")
 
 
 def user_metrics(

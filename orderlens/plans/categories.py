@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import studies
 from orderlens.operators import categories, users
+from orderlens.operators.retention import RETURNED
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.scratch import materialize, scratch_folder
 
@@ -23,7 +24,10 @@ def category_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90-day repurchase rate of the users that each category brought."""
-    return categories.category_repurchase_rates(category_pool(spark, data_dir))
+    market = Marketplace(spark, data_dir)
+    eligible = users.eligible_users(users.first_order_outcomes(market.purchases))
+    pool = users.first_order_categories(eligible, market.categorized_lines, keep=[RETURNED])
+    return categories.category_repurchase_rates(pool)
 
 
 def top_repurchaser_categories(spark: SparkSession, data_dir: str) -> DataFrame:

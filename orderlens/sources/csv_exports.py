@@ -118,7 +118,7 @@ def _rejoin(lines: DataFrame) -> DataFrame:
             F.when(F.sum("count").over(in_file) % 2 == 1, unclosed).otherwise(correction),
         )
     )
-    counted = numbered.join(splits, ["file", "split"]).withColumns(
+    counted = numbered.join(materialize(splits), ["file", "split"]).withColumns(
         {"seen": F.expr("seen + correction"), "is_header": F.expr("split = 0 AND position = start")}
     )
     is_fragment = F.expr("unbalanced = 1 OR (seen & 1) = 1")
