@@ -23,7 +23,9 @@ from orderlens.operators.stats.features import MAX_LEVELS, level_name
 INTERCEPT = "const"
 
 _STEP_TOLERANCE = 1e-7
-_VANISHED_INFORMATION = 1e-10
+_COLLINEAR_BELOW = 1e-10
+# A feature separates the labels if, among the rows still in doubt, so little of its spread is left.
+_VANISHED_SPREAD = 1e-12
 # Newton's method overshoots a log-odds from further away than about this.
 _MAX_LEVEL_STEP = 2.0
 
@@ -120,9 +122,9 @@ def logit_fit(
     start[:, 0] = [math.log(counts[level][1] / counts[level][0]) for level in levels]
 
     optimum, curvature, iterations = _maximise(
-        lambda point: _Curvature(likelihood.at(levels, point)),
+        lambda point, origin: _Curvature(likelihood.at(levels, point, origin), origin),
         start,
-        _Curvature([at_zero[level].moved_to_own_rate() for level in levels]),
+        _Curvature([at_zero[level].moved_to_own_rate() for level in levels], start[0, 1:]),
         max_iter,
     )
 
@@ -204,59 +206,74 @@ class _LevelSums(NamedTuple):
 
 
 class _Curvature:
-    """The likelihood around one point, with the level intercepts eliminated."""
+    """The likelihood around one point, with the level intercepts eliminated.
 
-    def __init__(self, levels: Sequence[_LevelSums]):
-        fits, self.score, information, _ = map(np.array, zip(*levels))
+    The sums take the features from ``origin``. It follows the rows still in doubt, whose spread
+    would be lost to float error if an outlier has squeezed their standard scores together.
+    """
+
+    def __init__(self, levels: Sequence[_LevelSums], origin: np.ndarray):
+        fits, score, information, _ = map(np.array, zip(*levels))
         self.log_likelihood = float(fits.sum())
         self.level_weight = np.maximum(information[:, 0, 0], np.finfo(float).eps ** 4)
-        self.level_centre = information[:, 0, 1:] / self.level_weight[:, None]
-        uncentred = information[:, 1:, 1:].sum(axis=0)
-        self.feature_scale = np.sqrt(uncentred.diagonal())
-        self.slope_information = uncentred - information[:, 0, 1:].T @ self.level_centre
-
-    def determines_slopes(self, scale: np.ndarray) -> bool:
+        self.level_score = score[:, 0]
+        offsets = information[:, 0, 1:] / self.level_weight[:, None]
+        self.level_centre = origin + offsets
+        self.centre = origin + np.average(offsets, axis=0, weights=self.level_weight)
+        moments = information[:, 1:, 1:].sum(axis=0)
+        self.spread = np.sqrt(moments.diagonal())
+        self.slope_information = moments - information[:, 0, 1:].T @ offsets
+        self.slope_score = score[:, 1:].sum(axis=0) - offsets.T @ self.level_score
+
+    def determines_slopes(self, first_spread: np.ndarray) -> bool:
         """False if features are collinear, or a slope has run off because it separates labels."""
-        if not scale.all():
+        if (self.spread <= _VANISHED_SPREAD * first_spread).any():
             return False
-        spectrum = np.linalg.eigvalsh(self.slope_information / np.outer(scale, scale))
-        return bool((spectrum > _VANISHED_INFORMATION).all())
+        spectrum = np.linalg.eigvalsh(self.slope_information / np.outer(self.spread, self.spread))
+        return bool((spectrum > _COLLINEAR_BELOW).all())
 
-    def newton_step(self) -> np.ndarray:
-        """The change of each level's row of intercept and slopes."""
-        level_score = self.score[:, 0]
-        slope_score = self.score[:, 1:].sum(axis=0) - self.level_centre.T @ level_score
-        slopes = np.linalg.solve(self.slope_information, slope_score)
-        own = np.clip(level_score / self.level_weight, -_MAX_LEVEL_STEP, _MAX_LEVEL_STEP)
-        return np.column_stack([own - self.level_centre @ slopes, np.tile(slopes, (len(own), 1))])
+    def newton_step(self, point: np.ndarray) -> tuple[np.ndarray, float]:
+        """The change of each level's row of intercept and slopes, and its relative size."""
+        slopes = self._slope_covariance() @ self.slope_score
+        own = np.clip(self.level_score / self.level_weight, -_MAX_LEVEL_STEP, _MAX_LEVEL_STEP)
+        step = np.column_stack([own - self.level_centre @ slopes, np.tile(slopes, (len(own), 1))])
+        return step, np.abs([*own, *slopes / np.maximum(np.abs(point[0, 1:]), 1)]).max()
 
     def slope_errors(self) -> np.ndarray:
         """The standard errors of the slopes."""
-        return np.sqrt(np.linalg.inv(self.slope_information).diagonal())
+        return np.sqrt(self._slope_covariance().diagonal())
 
     def level_errors(self, baseline: int) -> np.ndarray:
         """The standard errors of the baseline's intercept and of the others' contrasts to it."""
         is_contrast = np.arange(len(self.level_weight)) != baseline
         offset = self.level_centre - np.outer(is_contrast, self.level_centre[baseline])
-        from_slopes = (offset @ np.linalg.inv(self.slope_information) * offset).sum(axis=1)
+        from_slopes = (offset @ self._slope_covariance() * offset).sum(axis=1)
         from_levels = 1 / self.level_weight + is_contrast / self.level_weight[baseline]
         return np.sqrt(from_levels + from_slopes)
 
+    def _slope_covariance(self) -> np.ndarray:
+        scale = np.outer(self.spread, self.spread)
+        return np.linalg.inv(self.slope_information / scale) / scale
+
 
 class _Likelihood:
     """Takes every level's sums over a table of ``level``, ``y`` and features, in one Spark job."""
 
     def __init__(self, design: DataFrame):
         self._design = design
-        self._terms = ["1D", *design.columns[2:]]
+        features = design.columns[2:]
+        from_origin = enumerate(features, start=1 + len(features))
+        self._centred = [f"{x} - coalesce(point[{i}], 0D) AS centred_{x}" for i, x in from_origin]
+        self._terms = ["1D", *(f"centred_{x}" for x in features)]
         self._upper = np.triu_indices(len(self._terms))
 
     def at_zero(self) -> dict[str, _LevelSums]:
         return self._sums({})
 
-    def at(self, levels: list[str], point: np.ndarray) -> list[_LevelSums]:
+    def at(self, levels: list[str], point: np.ndarray, origin: np.ndarray) -> list[_LevelSums]:
         """``point`` has a row of intercept and slopes for each of ``levels``."""
-        sums = self._sums(dict(zip(levels, point.tolist())))
+        moved = ([first + np.dot(slopes, origin), *slopes, *origin] for first, *slopes in point)
+        sums = self._sums(dict(zip(levels, moved)))
         return [sums[level] for level in levels]
 
     def _sums(self, coefficients: dict[str, list[float]]) -> dict[str, _LevelSums]:
@@ -268,6 +285,7 @@ class _Likelihood:
         # In terms of the log-odds of the row's own label, nothing overflows or cancels.
         rows = rows.selectExpr(
             "*",
+            *self._centred,
             f"(2 * y - 1) * coalesce({log_odds}, 0D) AS margin",
             "exp(-abs(margin)) AS odds",
             "(2 * y - 1) * if(margin > 0, odds, 1D) / (1 + odds) AS residual",
@@ -291,21 +309,21 @@ class _Likelihood:
 
 
 def _maximise(
-    likelihood: Callable[[np.ndarray], _Curvature],
+    likelihood: Callable[[np.ndarray, np.ndarray], _Curvature],
     point: np.ndarray,
     here: _Curvature,
     max_iter: int,
 ) -> tuple[np.ndarray, _Curvature, int]:
     """Newton's method from ``point``, halving any step that would lower the likelihood."""
-    scale = here.feature_scale
+    first_spread = here.spread
     length = 1.0
     for iteration in range(1, max_iter + 1):
-        if not here.determines_slopes(scale):
+        if not here.determines_slopes(first_spread):
             raise FitError("A feature is constant, repeats others or separates the labels")
-        step = here.newton_step()
-        if np.abs(step).max() < _STEP_TOLERANCE:
+        step, size = here.newton_step(point)
+        if size < _STEP_TOLERANCE:
             return point + step, here, iteration
-        there = likelihood(point + length * step)
+        there = likelihood(point + length * step, here.centre)
         if there.log_likelihood >= here.log_likelihood * (1 + 1e-10):
             point, here, length = point + length * step, there, 1.0
         else:

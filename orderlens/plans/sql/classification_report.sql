@@ -2,6 +2,8 @@
 WITH guesses AS (
     SELECT bad_review AS label, if(delay_days > 0, 1, 0) AS guess, unnest([0, 1]) AS class
     FROM rated_orders
+    UNION ALL
+    SELECT NULL, NULL, unnest([0, 1])
 ),
 classes AS (
     SELECT if(class = 1, 'Bad Review', 'Not Bad') AS class_name,
@@ -10,7 +12,7 @@ classes AS (
         ifnull(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0)
             AS f1_score,
         count(*) FILTER (label = class) AS support,
-        avg((label = guess)::INTEGER) AS accuracy
+        ifnull(avg((label = guess)::INTEGER), 0) AS accuracy
     FROM guesses
     GROUP BY class
 )

@@ -190,6 +190,17 @@ def test_no_unique_finite_fit_is_an_error(rows, feature):
         logit_fit(rows.withColumn("f", F.expr(feature)).coalesce(1), "label", ["x", "f"])
 
 
+def test_one_absurd_value_is_not_mistaken_for_separation(rows):
+    ordinary = rows.coalesce(1)
+    absurd = ordinary.where("id = 'r0'").withColumns({"x": F.lit(1e10), "label": F.lit(1)})
+    scaling = features.Scaling.fit(ordinary.union(absurd), ["x"])
+    model = logit_fit(scaling.apply(ordinary.union(absurd)), "label", ["z_x", "y"])
+    # The absurd row is predicted with certainty, so it has no say in the fit.
+    expected, unit = logit_fit(ordinary, "label", ["x", "y"]), scaling.deviations["x"]
+    assert model.slopes["z_x"] / unit == approx(expected.slopes["x"])
+    assert model.slope_errors["z_x"] / unit == approx(expected.slope_errors["x"])
+
+
 def test_too_few_iterations_are_an_error(rows):
     with pytest.raises(FitError, match="within 2 iterations"):
         logit_fit(rows, "label", ["x"], max_iter=2)
