@@ -22,6 +22,9 @@ SELECT 'macro avg', avg(precision_score), avg(recall_score), avg(f1_score), sum(
     max(accuracy)
 FROM classes
 UNION ALL
-SELECT 'weighted avg', weighted_avg(precision_score, support), weighted_avg(recall_score, support),
-    weighted_avg(f1_score, support), sum(support)::BIGINT, max(accuracy)
+SELECT 'weighted avg',
+    sum(precision_score * support) / greatest(sum(support), 1),
+    sum(recall_score * support) / greatest(sum(support), 1),
+    sum(f1_score * support) / greatest(sum(support), 1),
+    sum(support)::BIGINT, max(accuracy)
 FROM classes
