@@ -17,6 +17,7 @@ RAW_NAMESPACE = "raw"
 EXPORT_FILES = {table: f"{table}.csv" for table in EXPORT_COLUMNS}
 
 
+@releasing_scratch()
 def ingest_raw(
     spark: SparkSession,
     data_dir: str,
@@ -28,6 +29,8 @@ def ingest_raw(
 
     ``files`` maps each table to its file, or folder of files, in ``data_dir``. A partial raw
     layer would give wrong models without any error, so nothing is written if one is missing.
+    Spark drops a table before it writes the new one, so an earlier load is replaced only after
+    every export has been parsed to its end.
     """
     raw = Namespace.named(apply_defaults(spark), warehouse, namespace)
     paths = {table: f"{data_dir}/{file}" for table, file in files.items()}
@@ -35,8 +38,8 @@ def ingest_raw(
     if missing:
         raise FileNotFoundError(f"Missing exports: {', '.join(missing)}")
 
-    @releasing_scratch()
-    def load(table: str) -> DataFrame:
-        return raw.write(table, read_raw_csv(spark, paths[table]))
-
-    return dict(zip(paths, run_together(spark, *(partial(load, table) for table in paths))))
+    exports = run_together(spark, *(partial(read_raw_csv, spark, path) for path in paths.values()))
+    if raw.tables():
+        run_together(spark, *(rows.write.format("noop").mode("append").save for rows in exports))
+    writes = (partial(raw.write, table, rows) for table, rows in zip(paths, exports))
+    return dict(zip(paths, run_together(spark, *writes)))

@@ -33,7 +33,8 @@ def read_raw_csv(
 
     Values keep their leading zeros, spaces and line breaks. Empty fields and ``null_tokens``
     become null and short records are padded. A malformed record fails the job that reads it, and
-    without ``multi_line`` so does a line break in a value. Runs Spark jobs.
+    so do bytes that are not UTF-8 and, without ``multi_line``, a line break in a value. Runs
+    Spark jobs.
     """
     table = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     names = table.columns
@@ -41,8 +42,8 @@ def read_raw_csv(
         raise ValueError(f"{path} has no header")
     lines = spark.read.text(path, lineSep="\n").selectExpr("value AS line", "_metadata")
     would_be_misread = any_of(map(F.col("record").contains, _MISREAD_CHARACTERS))
-    is_irregular = would_be_misread | ~is_well_formed("record", len(names))
-    if _as_records(lines).where(is_irregular).isEmpty():
+    is_sound = F.is_valid_utf8("line") & is_well_formed("record", len(names))
+    if _as_records(lines).where(would_be_misread | ~is_sound).isEmpty():
         return blank_missing_values(table, names, null_tokens)
     records = _as_records(_rejoin(lines)).where(~_is_expected_header(names))
     sound = records.select(_checked(len(names), multi_line))
@@ -65,7 +66,9 @@ def _checked(field_count: int, multi_line: bool) -> Column:
     if not multi_line:
         is_sound &= ~record.contains("\n")
     malformed = F.raise_error(F.concat(F.lit("Malformed CSV record: "), record))
-    return F.when(is_sound, record).otherwise(malformed).alias("record")
+    garbled = F.raise_error(F.concat(F.lit("CSV record is not UTF-8: "), F.make_valid_utf8("line")))
+    checked = F.when(~F.is_valid_utf8("line"), garbled).when(is_sound, record).otherwise(malformed)
+    return checked.alias("record")
 
 
 def _as_records(lines: DataFrame) -> DataFrame:

@@ -93,6 +93,13 @@ def test_a_malformed_record_fails_the_read(read, text, message):
         read(text).collect()
 
 
+@pytest.mark.parametrize("city", ["São Tomé", "Tomé\r", '"São\nTomé"'])
+def test_an_export_in_another_encoding_fails_the_read(spark, tmp_path, city):
+    (tmp_path / "cities.csv").write_bytes(f"id,city\n1,{city}\n".encode("latin-1"))
+    with pytest.raises(Exception, match="not UTF-8"):
+        read_raw_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("value", ["1", '"1\n"'])
 def test_files_of_one_export_must_share_their_header(read, value):
     with pytest.raises(Exception, match="header"):

@@ -173,3 +173,21 @@ def test_the_delivery_study_fails_with_its_fit(spark, tmp_path):
     with pytest.raises(FitError):
         studies.delivery_study(obt, str(tmp_path / "study"))
     assert "headline" not in Namespace(spark, str(tmp_path / "study")).tables()
+
+
+# Deliberately corrupted exports, made up for the test.
+@pytest.mark.parametrize("damaged", ["id,city\n2,x,y\n", 'id,city\n2,"x\n', "city,id\nx,2\n"])
+def test_a_damaged_export_leaves_all_tables_of_the_last_load(spark, tmp_path, damaged):
+    folder, files = str(tmp_path), {"cities": "cities", "states": "states.csv"}
+    (tmp_path / "cities").mkdir()
+    (tmp_path / "cities/first.csv").write_text("id,city\n1,Avon\n")
+    (tmp_path / "states.csv").write_text("state\nAA\n")
+    ingest_raw(spark, folder, folder, files=files)
+
+    (tmp_path / "cities/second.csv").write_text(damaged)
+    (tmp_path / "states.csv").write_text("state\nBB\n")
+    with pytest.raises(Exception, match="Malformed CSV|never closed|header"):
+        ingest_raw(spark, folder, folder, files=files)
+    raw = Namespace.named(spark, folder, "raw")
+    assert raw.read("cities").collect() == [("1", "Avon")]
+    assert raw.read("states").collect() == [("AA",)]
