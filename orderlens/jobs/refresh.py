@@ -104,7 +104,7 @@ class LiveWarehouse:
     """The raw orders, the order model and the user model in one folder, refreshed together.
 
     Each model's version is that of the raw orders which it reflects. A model that was left behind
-    by a stop therefore catches up with the next batch, whichever that is.
+    by a stop catches up before the next batch is taken, while the version it needs is still kept.
     """
 
     def __init__(self, raw: RawTables, folder: str):
@@ -118,17 +118,22 @@ class LiveWarehouse:
     @releasing_scratch()
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch of updates. Batches may come in any order and more than once."""
+        self._catch_up()
         upsert_orders(self.orders, updates)
-        obt, version = self.orders_obt, self.orders.version()
-        changed = self.orders.look_up(self.orders.changed_keys(since=obt.version()))
-        refresh_order_model(obt, OrderChanges.derive_whole(changed, self._raw), version)
-
-        reflected = self.user_metrics.version()
-        order_ids = obt.changed_keys(since=reflected)
-        changes = OrderChanges(order_ids, materialize(obt.look_up(order_ids)))
-        refresh_user_model(self.user_metrics, obt.read(as_of=reflected), changes, version)
+        self._catch_up()
 
     def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Apply a stream of updates batch by batch; see ``triggered``."""
         writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         return triggered(writer, f"{self._folder}/checkpoint", interval)
+
+    def _catch_up(self) -> None:
+        obt, version = self.orders_obt, self.orders.version()
+        if (reflected := obt.version()) < version:
+            changed = self.orders.look_up(self.orders.changed_keys(since=reflected))
+            refresh_order_model(obt, OrderChanges.derive_whole(changed, self._raw), version)
+
+        if (reflected := self.user_metrics.version()) < version:
+            order_ids = obt.changed_keys(since=reflected)
+            changes = OrderChanges(order_ids, materialize(obt.look_up(order_ids)))
+            refresh_user_model(self.user_metrics, obt.read(as_of=reflected), changes, version)

@@ -14,6 +14,7 @@ from orderlens.operators.delivery import rated_deliveries
 from orderlens.operators.stats import evaluation
 from orderlens.operators.stats.features import Scaling, factor_levels, indicator_array, standardize
 from orderlens.operators.stats.logistic import LogitModel, logit_fit, logit_score, odds_ratios
+from orderlens.sources.filesystem import marking_writer
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ class BadReviewModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store coefficients, scaling and payment levels as one line of JSON."""
         line = small_table(spark, [[json.dumps(asdict(self))]], "value string")
-        line.write.mode("overwrite").text(path)
+        marking_writer(line).mode("overwrite").text(path)
 
     def score(self, obt: DataFrame, threshold: float = 0.5, in_sample: bool = False) -> DataFrame:
         """Add each order's ``probability`` and ``predicted``; see ``logit_score``."""

@@ -3,7 +3,7 @@
 They go through Hadoop's file system API, so any path that Spark can read works here too.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,8 +18,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as finished, even on a cluster that leaves such marks out."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def finished_writes(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark write has completed."""
+    """The names of the folders in ``parent`` that a ``marking_writer`` has completed."""
     system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 

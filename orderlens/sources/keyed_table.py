@@ -25,7 +25,8 @@ _REWRITE_AT_SHARE = 0.1
 class KeyedTable:
     """A stored table with one row per key, null being a key like any other.
 
-    When there are ``compact_after`` sets of changes, they are combined.
+    When there are ``compact_after`` sets of changes, they are combined. Versions older than the
+    combination before that may then be gone, and asking for one raises ``LookupError``.
     """
 
     def __init__(
@@ -73,7 +74,7 @@ class KeyedTable:
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys upserted or deleted after a recent version, for tables that follow this one."""
-        later = (number for number, kind in self._writes() if kind == _CHANGES and number > since)
+        later = (n for n, kind in self._history(since) if kind == _CHANGES and n > since)
         return self._scan([self._path(_CHANGES, n) for n in later]).select(*self.keys).distinct()
 
     def upsert(
@@ -111,17 +112,27 @@ class KeyedTable:
         path = self._path(kind, version)
         if not filesystem.exists(self.spark, path):
             self._own_folders[path] = filesystem.OwnFolder(self.spark, path)
-        rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(path, "overwrite")
+        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
+        filesystem.marking_writer(versioned).parquet(path, "overwrite")
 
     def _writes(self) -> list[tuple[int, str]]:
         names = (name.split("-") for name in filesystem.finished_writes(self.spark, self.folder))
         return [(int(number), kind) for kind, number in names]
 
+    def _history(self, needed: int | None) -> list[tuple[int, str]]:
+        """All writes in order, provided that they reach back to the ``needed`` version."""
+        writes = set(self._writes())
+        # A combined write outlives the changes that it was made of, and so shows what is gone.
+        oldest = max((n for n, _ in writes if (n, _CHANGES) not in writes), default=0)
+        if needed is not None and needed < oldest:
+            raise LookupError(f"Version {needed} of {self.folder} is no longer kept")
+        # Within a version, the names sort in the order in which the writes are made.
+        return sorted(writes)
+
     def _parts(self, as_of: int | None) -> tuple[list[str], list[str]]:
         """The path of the latest snapshot, if any, and those that hold the changes after it."""
         snapshot, changes = [], []
-        # Within a version, the names sort in the order in which the writes are made.
-        for version, kind in sorted(self._writes()):
+        for version, kind in self._history(as_of):
             if as_of is not None and version > as_of:
                 break
             if kind == _SNAPSHOT:

@@ -37,7 +37,7 @@ def write_table(rows: DataFrame, target: str, if_exists: str = "replace") -> Dat
     if if_exists not in _SAVE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(_SAVE_MODES)}, not {if_exists!r}")
     try:
-        rows.write.mode(_SAVE_MODES[if_exists]).parquet(target)
+        filesystem.marking_writer(rows).mode(_SAVE_MODES[if_exists]).parquet(target)
     except AnalysisException as error:
         if error.getCondition() == "PATH_ALREADY_EXISTS":
             raise TableExistsError(target) from error
@@ -56,9 +56,8 @@ def write_clustered(
     """
     layout = [partition_by, *sort_by]
     (
-        rows.repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
-        .write.mode("overwrite")
+        filesystem.marking_writer(rows.repartitionByRange(*layout).sortWithinPartitions(*layout))
+        .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_by)
         .parquet(target)
@@ -73,8 +72,8 @@ def write_bucketed(rows: DataFrame, target: str, table: str, key: str, buckets:
     so this suits an evenly spread key, like the order model's ``order_id``.
     """
     (
-        rows.repartition(buckets, key)
-        .write.mode("overwrite")
+        filesystem.marking_writer(rows.repartition(buckets, key))
+        .mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .saveAsTable(table, format="parquet", path=target)

@@ -63,6 +63,25 @@ def test_a_model_left_behind_by_a_stop_catches_up_with_the_next_batch(spark, tmp
     assert keyed(restarted.user_metrics.read(), "user_id", "frequency") == {"cy": 1}
 
 
+def test_a_model_that_keeps_failing_is_not_outrun_by_compaction(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[order("moved", customer_id="ann")],
+        raw_customers=[customer(name, name) for name in ("ann", "bo")],
+        order_updates=[update(1, 1, order("moved", customer_id="bo"))],
+    )
+    raw = RawTables.in_folder(spark, data_dir)
+    live = refresh.LiveWarehouse(raw, str(tmp_path / "live"))
+    live.orders_obt.compact_after = 1
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(refresh, "refresh_user_model", stop)
+            live.apply(raw.updates)
+
+    live.apply(raw.updates)
+    assert keyed(live.user_metrics.read(), "user_id", "frequency") == {"bo": 1}
+
+
 @pytest.mark.parametrize(
     ("exported_day", "corrected_day", "flags"), [(50, 95, (1, 1)), (95, 50, (0, None))]
 )

@@ -125,6 +125,32 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, pairs):
     assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0"]
 
 
+@pytest.mark.parametrize("starting_rows", [1, 100])
+def test_versions_removed_by_compaction_are_refused(spark, tmp_path, pairs, starting_rows):
+    table = KeyedTable(spark, str(tmp_path), ["k"], PAIRS, compact_after=2)
+    table.create(pairs({str(n): 0 for n in range(starting_rows)}))
+    for n in range(1, 5):
+        table.upsert(pairs({f"new{n}": n}))
+    with pytest.raises(LookupError, match="no longer kept"):
+        table.read(as_of=1)
+    with pytest.raises(LookupError, match="no longer kept"):
+        table.changed_keys(since=0)
+    assert table.changed_keys(since=3).collect() == [("new4",)]
+    assert table.read(as_of=3).count() == starting_rows + 3
+
+
+def test_writes_are_found_where_success_markers_are_switched_off(
+    spark, configure, namespace, tmp_path, pairs
+):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["k"], PAIRS)
+    table.create(pairs({"a": 1}))
+    table.upsert(pairs({"b": 2}))
+    assert keyed(table.read(), "k", "v") == {"a": 1, "b": 2}
+    namespace.write("t", spark.range(1))
+    assert namespace.tables() == ["t"]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(5).withColumn("draw", F.rand()))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
