@@ -11,12 +11,15 @@ from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.raw import SCHEMAS
 from orderlens.sources.tables import table_path
 
+# By default Spark skips a file that was written a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A raw table as a stream of the Parquet files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _MAX_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # Braces make the path a pattern, and a pattern may match a single file as well as a folder.

@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, with a restart and a repeated batch, equal the batch result."""
 
+import os
 import random
 from pathlib import Path
 
@@ -106,3 +107,15 @@ def test_the_overdue_list_follows_a_running_feed(spark, tmp_path):
         }
     finally:
         query.stop()
+
+
+def test_a_file_written_long_before_it_is_moved_into_the_feed_counts(spark, tmp_path):
+    feed = tmp_path / "order_updates.parquet"
+    feed.mkdir()
+    for number, age_days in enumerate([0, 60]):
+        file = feed / f"{number}.parquet"
+        pq.write_table(arrow_table("order_updates", [update(number, 0, order("o"))]), file)
+        written = file.stat().st_mtime - age_days * 86400
+        os.utime(file, (written, written))
+        counts = streams.stream_daily_order_status(spark, str(tmp_path), str(tmp_path / "live"))
+    assert [row.updates for row in counts.collect()] == [2]
