@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlens.session import apply_defaults
+from orderlens.sources import filesystem
 from orderlens.sources.tables import read_table, table_path
 
 # The eight exports that make a complete raw layer, with their columns.
@@ -84,6 +85,17 @@ SCHEMAS = {
 }
 
 
+def require_columns(spark: SparkSession, folder: str) -> None:
+    """Fail if a raw table in the folder lacks a column, which a scan would read as all null."""
+    missing = []
+    for table, schema in SCHEMAS.items():
+        if filesystem.exists(spark, path := table_path(folder, table)):
+            stored = read_table(spark, path).columns
+            missing += [f"{table}.{name}" for name in schema.names if name not in stored]
+    if missing:
+        raise ValueError(f"Missing columns in {folder}: {', '.join(missing)}")
+
+
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The table ``{name}``.")
 

@@ -32,10 +32,13 @@ def table_path(folder: str, table: str) -> str:
 def write_table(rows: DataFrame, target: str, if_exists: str = "replace") -> DataFrame:
     """Store rows at ``target`` and return the stored table.
 
-    ``if_exists`` is ``replace``, ``append`` or ``fail``. A refused write changes nothing.
+    ``if_exists`` is ``replace``, ``append`` or ``fail``. Appended rows must have the table's
+    columns and types. A refused write changes nothing.
     """
     if if_exists not in _SAVE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(_SAVE_MODES)}, not {if_exists!r}")
+    if if_exists == "append":
+        _refuse_other_columns(rows, target)
     try:
         filesystem.marking_writer(rows).mode(_SAVE_MODES[if_exists]).parquet(target)
     except AnalysisException as error:
@@ -145,6 +148,20 @@ class Namespace:
             )
 
 
+def _refuse_other_columns(rows: DataFrame, target: str) -> None:
+    """Spark appends files of any schema, and a later scan reads what doesn't match as null."""
+    if not filesystem.exists(rows.sparkSession, target):
+        return
+    try:
+        stored = read_table(rows.sparkSession, target)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if sorted(stored.dtypes) != sorted(rows.dtypes):
+        raise ValueError(f"{target} has the columns {stored.dtypes}, not {rows.dtypes}")
+
+
 def _identifier(name: str) -> str:
     if not _PLAIN_IDENTIFIER.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain identifier")

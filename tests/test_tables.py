@@ -41,6 +41,16 @@ def test_write_modes(spark, namespace):
         namespace.write("t", spark.range(1), "merge")
 
 
+@pytest.mark.parametrize("columns", [["k", "v AS w"], ["k", "string(v) AS v"], ["k"]])
+def test_rows_with_other_columns_are_not_appended(namespace, pairs, columns):
+    Path(namespace.path("t")).mkdir(parents=True)
+    namespace.write("t", pairs({"a": 1}), "append")
+    with pytest.raises(ValueError, match="columns"):
+        namespace.write("t", pairs({"b": 2}).selectExpr(*columns), "append")
+    namespace.write("t", pairs({"c": 3}).select("v", "k"), "append")
+    assert keyed(namespace.read("t"), "k", "v") == {"a": 1, "c": 3}
+
+
 @pytest.mark.parametrize("name", ["", "1st", "raw; drop", "../up", "raw\n"])
 def test_names_must_be_plain_identifiers(spark, namespace, name):
     with pytest.raises(ValueError, match="plain identifier"):

@@ -135,6 +135,14 @@ def test_queries_run_on_an_ingested_raw_layer(spark, finished, as_loaded, tmp_pa
     assert_same_table(spark.read.parquet(output), by_sql("fulfillment_cliff", as_loaded))
 
 
+def test_the_query_command_names_missing_columns(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_orders=[order("o")])
+    file = tmp_path / "raw_orders.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"order_status": "status"}), file)
+    with pytest.raises(ValueError, match="raw_orders.order_status"):
+        cli.main(["query", "fulfillment_cliff", "--data", data_dir])
+
+
 def test_the_list_command_says_what_each_query_is_for(capsys):
     assert cli.main(["list"]) == 0
     assert "seller_review_queue" in capsys.readouterr().out
