@@ -57,7 +57,8 @@ class OrderChanges:
         changed = materialize(changed)
         buyers = customers.join(changed.select("customer_id").distinct(), "customer_id", "semi")
         own = {name: orders.of_orders(rows, changed) for name, rows in children.items()}
-        rows = orders.orders_obt(changed, buyers, **own)
+        # Only against stored buyers can Spark split the orders of one very frequent customer.
+        rows = orders.orders_obt(changed, materialize(buyers), **own)
         return cls(changed.select("order_id"), materialize(rows))
 
     @classmethod

@@ -17,6 +17,7 @@ from orderlens.functions.times import month_number
 from orderlens.operators.ranking import with_row_number
 from orderlens.operators.stats.descriptive import describe
 from orderlens.operators.stats.effects import two_way_effects
+from orderlens.sources.scratch import materialize
 
 # The four segments: slow and small, slow and large, punctual and large, punctual and small.
 BAD = "Bad"
@@ -71,12 +72,14 @@ def seller_stats(audit: DataFrame, sellers: DataFrame) -> DataFrame:
 def seller_peer_gap(stats: DataFrame) -> DataFrame:
     """Add the plain mean breach rate of the seller's state, and the seller's gap to it.
 
-    A seller without a state has no peers. Reads its input twice; pass a stored table.
+    A seller without a state has no peers. Runs a Spark job; pass a stored table.
     """
     benchmarks = stats.groupBy("seller_state").agg(
         F.avg("sla_breach_rate").alias("state_avg_breach_rate")
     )
-    return stats.join(benchmarks, "seller_state", "left").selectExpr(
+    # One state can hold most sellers. Spark can't split a join on the key of an aggregate that
+    # feeds it, but it broadcasts a stored table if that is small and splits the join if not.
+    return stats.join(materialize(benchmarks), "seller_state", "left").selectExpr(
         *stats.columns,
         "state_avg_breach_rate",
         "sla_breach_rate - state_avg_breach_rate AS performance_gap",
