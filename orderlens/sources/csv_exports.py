@@ -29,18 +29,21 @@ def read_raw_csv(
     null_tokens: Sequence[str] = MISSING_VALUE_MARKS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read a UTF-8 CSV file, or a folder of them with one header each, with all columns as text.
+    """Read a UTF-8 CSV file, or all files under a folder, each with a header, as text columns.
 
     Values keep their leading zeros, spaces and line breaks. Empty fields and ``null_tokens``
     become null and short records are padded. A malformed record fails the job that reads it, and
     so do bytes that are not UTF-8 and, without ``multi_line``, a line break in a value. Runs
     Spark jobs.
     """
-    table = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    table = spark.read.csv(
+        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    )
     names = table.columns
     if not names:
         raise ValueError(f"{path} has no header")
-    lines = spark.read.text(path, lineSep="\n").selectExpr("value AS line", "_metadata")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = text.selectExpr("value AS line", "_metadata")
     would_be_misread = any_of(map(F.col("record").contains, _MISREAD_CHARACTERS))
     is_sound = F.is_valid_utf8("line") & is_well_formed("record", len(names))
     if _as_records(lines).where(would_be_misread | ~is_sound).isEmpty():
@@ -74,7 +77,7 @@ def _checked(field_count: int, multi_line: bool) -> Column:
 def _as_records(lines: DataFrame) -> DataFrame:
     """Lines without the carriage return of a CRLF ending; blank ones are no records."""
     record = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.where(r"line NOT IN ('', '\r')").withColumn("record", record)
+    return lines.where(r"trim(LEADING ' \t\r' FROM line) <> ''").withColumn("record", record)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:

@@ -73,6 +73,19 @@ def test_missing_value_marks_can_be_chosen(read):
     assert read("a,b\nNA,-\n", null_tokens=["-"]).collect() == [("NA", None)]
 
 
+@pytest.mark.parametrize("value", ["x", "x\ny"])
+@pytest.mark.parametrize("subfolder", ["2024/09", "day=1"])
+def test_files_in_subfolders_belong_to_the_export(read, tmp_path, subfolder, value):
+    (tmp_path / subfolder).mkdir(parents=True)
+    (tmp_path / subfolder / "more.csv").write_text(f'a\n"{value}"\n')
+    assert sorted(read("a\ntop\n").collect()) == [("top",), (value,)]
+
+
+@pytest.mark.parametrize("value", ["x", "x\ny"])
+def test_lines_of_only_spaces_are_no_records(read, value):
+    assert read(f'a,b\n  \n1,"{value}"\n \t\r\n').collect() == [("1", value)]
+
+
 def test_a_header_alone_is_an_empty_table(read):
     table = read("a,b\n")
     assert table.columns == ["a", "b"] and table.isEmpty()
