@@ -77,17 +77,17 @@ class ByteBpe:
         # Matches come in the order of their ends, so the longest for each start comes last.
         longest = {end - len(token) + 1: token for end, token in self._automaton.iter(piece)}
         shorter, compatible = self._shorter, self._compatible
-        tokens, dead_ends, position, token = [], set(), 0, longest[0]
+        tokens, dead_ends, position, token = [""], set(), 0, longest[0]
         while True:
             end = position + len(token)
             if not token:
                 dead_ends.add(position)
                 position -= len(tokens[-1])
                 token = shorter[tokens.pop()]
-            elif end in dead_ends or (tokens and not compatible[tokens[-1], token]):
+            elif end in dead_ends or not compatible[tokens[-1], token]:
                 token = shorter[token]
             elif end == len(piece):
-                return [*tokens, token]
+                return [*tokens[1:], token]
             else:
                 tokens.append(token)
                 position, token = end, longest[end]
@@ -121,6 +121,7 @@ class ByteBpe:
         rank = self.ranks.get
 
         def stay_apart(pair: tuple[str, str]) -> bool:
+            """Whether the merges yield just these tokens. At the start, the first is empty."""
             parts = [*pair[0], *pair[1]]
             merges = [rank(left + right, _NO_MERGE) for left, right in pairwise(parts)]
             while (best := min(merges, default=_NO_MERGE)) < _NO_MERGE:
@@ -129,7 +130,7 @@ class ByteBpe:
                 del merges[at]
                 for near in range(max(at - 1, 0), min(at + 1, len(merges))):
                     merges[near] = rank(parts[near] + parts[near + 1], _NO_MERGE)
-            return tuple(parts) == pair
+            return parts == [token for token in pair if token]
 
         return Memo(stay_apart)
 
