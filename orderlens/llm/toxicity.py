@@ -46,6 +46,9 @@ _FOLDS = 4
 _MAX_THRESHOLDS = 3
 _RIDGE = 0.3
 
+# Thresholds that suspect more than this share of the windows of clean texts only measure length.
+_MAX_CLEAN_SHARE = 0.01
+
 # Toxic lengths and savings are told apart up to so many bytes.
 _LEVELS = 12
 
@@ -288,10 +291,12 @@ def _calibrate(counts: np.ndarray, toxic: np.ndarray) -> tuple[tuple[int, ...],
     """Add the thresholds that best explain the labels, for as long as each clearly helps."""
     # A few made-up clean texts without windows anchor the score of an empty text.
     counts, toxic = np.pad(counts, ((0, 4), (0, 0))), np.pad(toxic, (0, 4))
-    candidates = np.unique(counts, axis=1, return_index=True)[1].tolist()
+    in_clean = counts[toxic == 0].sum(axis=0)
+    different = np.unique(counts, axis=1, return_index=True)[1].tolist()
+    candidates = [at for at in different if in_clean[at] < _MAX_CLEAN_SHARE * in_clean[0]]
     chosen = ()
     loss, weights = _fit_logistic(_design(counts, chosen), toxic)
-    while len(chosen) < _MAX_THRESHOLDS:
+    while candidates and len(chosen) < _MAX_THRESHOLDS:
         fits = {at: _fit_logistic(_design(counts, (*chosen, at)), toxic) for at in candidates}
         best = min(fits, key=lambda at: fits[at][0])
         if fits[best][0] > loss - log(len(candidates) + 1):
@@ -301,10 +306,9 @@ def _calibrate(counts: np.ndarray, toxic: np.ndarray) -> tuple[tuple[int, ...],
 
 
 def _design(counts: np.ndarray, thresholds: tuple[int, ...]) -> np.ndarray:
-    """A constant, the text's size, and the number and density of its suspect windows."""
+    """A constant, and the number and density of the text's suspect windows."""
     size, suspect = counts[:, :1] + 30, counts[:, list(thresholds)]
-    constant = np.ones_like(size)
-    return np.hstack([constant, np.log(size / 200), np.log1p(suspect), 10 * np.sqrt(suspect / size)])
+    return np.hstack([np.ones_like(size), np.log1p(suspect), 10 * np.sqrt(suspect / size)])
 
 
 def _fit_logistic(design: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
