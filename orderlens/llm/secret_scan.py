@@ -57,7 +57,7 @@ _CANDIDATE = "|".join(
     [
         _PRIVATE_KEY,
         rf"{_URL_LEAD}[^\s/@]++",
-        rf"""{_ASSIGNMENT_LEAD}(?!-----BEGIN)[^\s"'`,;<>(){{}}\[\]]{{6,}}+""",
+        rf"""{_ASSIGNMENT_LEAD}(?!-----BEGIN|Bearer )[^\s"'`,;<>(){{}}\[\]]{{6,}}+""",
         rf"(?>{_LONG_TOKEN})(?<!=(?=[^\s,;.)])(?![\"'](?:\W|\z)))",
     ]
 )
@@ -103,7 +103,9 @@ def fit_secret_forest(
     )
     if sample.isEmpty():
         return SecretForest(("1",), tuple(dictionary))
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=1)
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="0.5", seed=1
+    )
     model = learner.fit(sample.coalesce(1).withColumn("features", array_to_vector("features")))
     described = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
     return SecretForest(tuple(map(_tree_sql, described)), tuple(dictionary))
