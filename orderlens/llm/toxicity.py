@@ -52,6 +52,9 @@ _MAX_CLEAN_SHARE = 0.01
 # Toxic lengths and savings are told apart up to so many bytes.
 _LEVELS = 12
 
+# The first column of the suspect counts that asks for any saving at all.
+_FIRST_SAVING = 2 * _LEVELS
+
 # zstandard seeks no match near the end of its input, and stores what it can barely shrink.
 _PADDING = bytes(32)
 
@@ -292,7 +295,8 @@ def _calibrate(counts: np.ndarray, toxic: np.ndarray) -> tuple[tuple[int, ...],
     # A few made-up clean texts without windows anchor the score of an empty text.
     counts, toxic = np.pad(counts, ((0, 4), (0, 0))), np.pad(toxic, (0, 4))
     in_clean = counts[toxic == 0].sum(axis=0)
-    different = np.unique(counts, axis=1, return_index=True)[1].tolist()
+    _, firsts = np.unique(counts[:, _FIRST_SAVING:], axis=1, return_index=True)
+    different = (firsts + _FIRST_SAVING).tolist()
     candidates = [at for at in different if in_clean[at] < _MAX_CLEAN_SHARE * in_clean[0]]
     chosen = ()
     loss, weights = _fit_logistic(_design(counts, chosen), toxic)
@@ -302,6 +306,7 @@ def _calibrate(counts: np.ndarray, toxic: np.ndarray) -> tuple[tuple[int, ...],
         if fits[best][0] > loss - log(len(candidates) + 1):
             break
         chosen, (loss, weights) = (*chosen, best), fits[best]
+        candidates.remove(best)
     return chosen, weights
 
 
