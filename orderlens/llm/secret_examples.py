@@ -20,7 +20,7 @@ _TAILS = ("", '"', " and so on", "\n", '", next', " in the example", "@db.exampl
 _PATHS = ("", "", "web", "src/app.py", "config/prod.yml", ".env", "tests/test_api.py", "docs/a.md")
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
     """So many made-up findings in the form that ``fit_secret_forest`` takes; always the same."""
     kinds = _kinds()
     number = F.col("id") % len(kinds)

@@ -38,7 +38,9 @@ DICTIONARY = tuple(
 _KNOWN_FORMAT = r"^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|hf_|[rs]k[-_]|xox.-|eyJ|-----BEGIN)"
 
 # Words beside a candidate, or in its path, that speak for a secret or against one.
-_SECRET_WORDS = "passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?|bearer|authorization"
+_SECRET_WORDS = (
+    r"passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?|bearer|authorization|://[^\s/]*:"
+)
 _DIGEST_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|etag|uuid|\bid|_id|revision|version"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|replace"
 _TEST_PATHS = r"test|spec|example|sample|fixture|mock|docs?/|\.md$|lock|\.sum$"
@@ -180,7 +182,7 @@ def candidate_features(
         value.rlike(_KNOWN_FORMAT),
         mentions(path, _TEST_PATHS),
         mentions(path, _CONFIG_PATHS),
-        mentions(before, rf"(?:{_SECRET_WORDS})(?: is)?\W{{0,12}}\z|://[^\s/]*:\z"),
+        mentions(before, rf"(?:{_SECRET_WORDS})(?: is)?\W{{0,12}}\z"),
         mentions(before, rf"(?:{_DIGEST_WORDS})\W{{0,12}}\z"),
         mentions(before, _SECRET_WORDS),
         mentions(F.concat_ws(" ", before, after), _EXAMPLE_WORDS),
