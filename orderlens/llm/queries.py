@@ -130,7 +130,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def packing_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> TextEncoder:
     """The tokenizer with which documents are packed."""
     path = vocabulary_path(PACKING_TOKENIZER_FILE, tokenizer_dir)
-    return TextEncoder.from_file(spark, path, END_OF_DOCUMENT, drops_spaces=True)
+    return TextEncoder.from_file(spark, path, END_OF_DOCUMENT, by_word=True)
 
 
 def _held_out() -> Column:

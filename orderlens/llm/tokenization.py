@@ -22,46 +22,60 @@ ID_BYTES = 4
 _WORD_BREAK = "\x0c"
 _WORDS_PER_CALL = 64
 
+# Latin-1 letters, which Unicode normalisation leaves alone, and any punctuation after them.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
+
 
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer in the JSON form of the ``tokenizers`` library, and the id that ends a text.
 
-    Set ``drops_spaces`` if the tokenizer splits at white space and discards it. Each distinct
-    word is then encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer lower-cases, discards white space and takes each run of
+    letters by itself. Each distinct word is then encoded only once, whatever its case and closing
+    punctuation, which gives the same ids several times faster.
     """
 
     definition: str
     end_id: int
-    drops_spaces: bool = False
+    by_word: bool = False
 
     @classmethod
     def from_file(
-        cls, spark: SparkSession, path: str, end_id: int, drops_spaces: bool = False
+        cls, spark: SparkSession, path: str, end_id: int, by_word: bool = False
     ) -> "TextEncoder":
         """Read a tokenizer's JSON file."""
-        return cls(read_vocabulary(spark, path).decode(), end_id, drops_spaces)
+        return cls(read_vocabulary(spark, path).decode(), end_id, by_word)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers, with no special token added."""
         decoded = [text.decode(errors="replace") for text in texts]
-        if not self.drops_spaces:
+        if not self.by_word:
             return [array("I", ids).tobytes() for ids in self._ids(decoded)]
         words = pc.ascii_split_whitespace(pa.array(decoded, pa.string()))
         distinct = words.values.dictionary_encode()
-        ids = pa.array(self._word_ids(distinct.dictionary.to_numpy(False).tolist()), pa.binary())
+        letters, marks = pc.extract_regex(distinct.dictionary, _PLAIN_WORD).flatten()
+        parts = pc.coalesce(pc.ascii_lower(letters), distinct.dictionary), marks.fill_null("")
+        ids = pc.binary_join_element_wise(*map(self._word_ids, parts), b"")
         by_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
         return pc.binary_join(by_text, b"").to_pylist()
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def _word_ids(self, column: pa.Array) -> pa.Array:
+        distinct = column.dictionary_encode()
+        words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._generations[0]) > GENERATION:
             self._generations[:] = {}, self._generations[0]
         recent, older = self._generations
         absent = [word for word in words if word not in recent]
-        recent.update({word: older.get(word) for word in absent})
+        recent.update({word: older.get(word) or self._merged(word) for word in absent})
         unknown = [word for word in absent if recent[word] is None]
         recent.update(zip(unknown, self._encode_words(unknown)))
-        return [*map(recent.__getitem__, words)]
+        return pa.array([*map(recent.__getitem__, words)], pa.binary()).take(distinct.indices)
+
+    def _merged(self, word: str) -> bytes | None:
+        """The ids of a word of a to z, which needs the merges alone; None for any other."""
+        if word.isascii() and word.isalpha():
+            return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
+        return None
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         calls = range(0, len(words), _WORDS_PER_CALL)
@@ -85,6 +99,6 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self.drops_spaces:
+        if self.by_word:
             tokenizer.add_special_tokens([_WORD_BREAK])
         return tokenizer
