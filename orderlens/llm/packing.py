@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.runtime import SLICE_BYTES, prepare, text_slices, utf8
 from orderlens.llm.tokenization import ID_BYTES, TextEncoder
@@ -21,6 +22,9 @@ from orderlens.sources.scratch import materialize
 # Pieces are packed in random pools of about this many. Each pool leaves one sequence part-filled.
 POOL_PIECES = 4096
 
+_PIECE_COLUMNS = "start long, length long, loss_tokens long, doc_tokens long, ids binary"
+_SEQUENCE_COLUMNS = "input_ids array<int>, segment_ids array<int>, loss_mask array<boolean>"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -58,13 +62,12 @@ def cut_examples(
                     for piece in _pieces(head + body + ending, len(head) // ID_BYTES, limits)
                 ]
                 sources, *columns = map(pa.array, zip(*pieces))
-                yield pa.record_batch([rows["doc_id"].take(sources), *columns], list(types))
+                yield pa.record_batch([rows["doc_id"].take(sources), *columns], schema.names)
 
-    types = {"doc_id": examples.select("doc_id").dtypes[0][1]}
-    types |= dict.fromkeys(["start", "length", "loss_tokens", "doc_tokens"], "long")
-    types |= {"ids": "binary"}
+    id_field = examples.select("doc_id").schema.toNullable()[0]
+    schema = StructType([id_field, *StructType.fromDDL(_PIECE_COLUMNS)])
     texts = utf8(prompt or F.lit("")).alias("prompt"), utf8("text").alias("text")
-    return examples.select("doc_id", *texts).mapInArrow(cut, ", ".join(map(" ".join, types.items())))
+    return examples.select("doc_id", *texts).mapInArrow(cut, schema)
 
 
 def place_pieces(
@@ -117,11 +120,11 @@ def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int
 
     def assemble(sequences: pa.Array) -> pa.Array:
         rows = [_assembled(pieces, limits.tokens, pad_id) for pieces in sequences.to_pylist()]
-        return pa.StructArray.from_arrays([*map(pa.array, zip(*rows))], names)
+        return pa.StructArray.from_arrays([*map(pa.array, zip(*rows))], schema.names)
 
     prepare(placed.sparkSession)
-    names = ["input_ids", "segment_ids", "loss_mask"]
-    assembled = F.arrow_udf(assemble, "{} array<int>, {} array<int>, {} array<boolean>".format(*names))
+    schema = StructType.fromDDL(_SEQUENCE_COLUMNS)
+    assembled = F.arrow_udf(assemble, schema)
     pieces = F.sort_array(F.collect_list(F.struct("offset", "loss_tokens", "ids")))
     grouped = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return grouped.withColumn("row", assembled("pieces")).select("sequence_id", "row.*")

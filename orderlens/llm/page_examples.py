@@ -22,6 +22,7 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_COLUMN_FRAMES = ("{}{}", "{}{}", "<div><div>{}</div>{}</div>", "<table><td>{}<td>{}</table>")
 _SYLLABLES = "ka lo mi ren tu vas el ori dun pe sha wi bo na ist".split()
 
 
@@ -61,7 +62,7 @@ class _Composer(Random):
         else:
             middle = ""
         columns = self.sample([middle, side], 2)
-        frame = self.choice(["{}{}", "{}{}", "<div><div>{}</div>{}</div>", "<table><td>{}<td>{}</table>"])
+        frame = self.choice(_COLUMN_FRAMES)
         bottom = self.some(self.form, self.notice) + self.maybe(0.9, self.footer())
         body = top + frame.format(*columns) + bottom if self.random() < 0.95 else middle
         wrapper = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<form>{}</form>"])
@@ -92,8 +93,8 @@ class _Composer(Random):
         elif draw < 0.2:
             extra = self.kept(self.choice(["blockquote", "pre"]), self.prose(30))
         elif draw < 0.22:
-            cells = (self.several(lambda: self.kept(cell, self.words(2, 4))) for cell in ("th", "td"))
-            extra = "<table><tr>{}<tr>{}</table>".format(*cells)
+            rows = (self.several(lambda: self.kept(c, self.words(2, 4))) for c in ("th", "td"))
+            extra = "<table><tr>{}<tr>{}</table>".format(*rows)
         elif draw < 0.32 and self.named == 1:
             extra = self.choice([self.advert, self.advert, self.sidebar, self.form, self.notice])()
         else:

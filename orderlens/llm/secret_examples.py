@@ -22,12 +22,12 @@ _PATHS = ("", "", "web", "src/app.py", "config/prod.yml", ".env", "tests/test_ap
 
 def starter_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
     """So many made-up findings in the form that ``fit_secret_forest`` takes; always the same."""
-    kinds = _kinds()
+    kinds, names = _kinds(), ("before", "value", "after", "path")
     number = F.col("id") % len(kinds)
     finding = F.when(F.lit(False), None)
     for at, (is_secret, leads, paths, value) in enumerate(kinds):
         parts = _pick("lead", leads), value, _pick("tail", _TAILS), _pick("path", paths)
-        named = (part.alias(name) for part, name in zip(parts, ("before", "value", "after", "path")))
+        named = (part.alias(name) for part, name in zip(parts, names))
         finding = finding.when(number == at, F.struct(*named, F.lit(is_secret).alias("is_secret")))
     noise = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512) for part in range(3)))
     base64 = F.regexp_replace(F.base64(F.unhex("hex")), r"\s", "")

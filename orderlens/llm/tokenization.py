@@ -74,7 +74,8 @@ class TextEncoder:
     def _merged(self, word: str) -> bytes | None:
         """The ids of a word of a to z, which needs the merges alone; None for any other."""
         if word.isascii() and word.isalpha():
-            return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
+            tokens = self._tokenizer.model.tokenize(word)
+            return array("I", [token.id for token in tokens]).tobytes()
         return None
 
     def _encode_words(self, words: list[str]) -> list[bytes]:

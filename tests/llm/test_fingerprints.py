@@ -19,7 +19,7 @@ def plain_fingerprint(text: str | None) -> int:
     for term, count in Counter(pairwise([b"", *words, b""] if words else [])).items():
         hashed = int(window_hashes(word_hashes([term]), np.zeros(2), 2)[0][0])
         weight = round(16 * math.log1p(len(b"".join(term))) * (1 + math.log(count)))
-        votes = [vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        votes = [v + (weight if hashed >> bit & 1 else -weight) for bit, v in enumerate(votes)]
     return corpus.signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 
@@ -34,8 +34,8 @@ def test_terms_vote_by_their_weight(spark):
 
 
 def test_an_edit_at_the_end_of_a_long_text_moves_some_bits_but_not_half(spark):
-    text = corpus.long_text()
-    whole, edited, other = fingerprints_of(spark, [text, text[:-300_000], corpus.prose(1, 900, "bb")])
+    text, unrelated = corpus.long_text(), corpus.prose(1, 900, "bb")
+    whole, edited, other = fingerprints_of(spark, [text, text[:-300_000], unrelated])
     assert 0 < corpus.distance(whole, edited) < 16 < corpus.distance(whole, other)
 
 
@@ -52,7 +52,7 @@ def test_classes_and_link_counts_include_copies_and_repeated_rows(spark):
     values = corpus.clustered_fingerprints()
     rows = [*enumerate(values + values[::7]), (0, values[0])]
     prints = small_table(spark, rows, "doc_id long, fingerprint long")
-    prints = prints.withColumns(dict.fromkeys(["row", "salt", "copies", "neighbours"], F.lit("own")))
+    prints = prints.withColumns(dict.fromkeys(["row", "salt", "copies", "neighbours"], F.lit(0)))
     found = fingerprints.fingerprint_classes(prints, tile_rows=16)
     labels = corpus.components(dict(rows), 3)
     assert found.columns == prints.columns

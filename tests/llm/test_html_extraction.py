@@ -32,7 +32,7 @@ LAYOUTS = [
     "<article><header>{h}</header>{a}{b}<section id=comments><article>{other}</article>{other}",
     "<div id=cookieBanner>{other}</div><div class='post has-sidebar'>{h}<div class=entry-content>"
     "{a}{b}</div></div><div class=comment-list><div class=content>{other}{other}</div></div>",
-    "<form><div class=menu>{links}</div><div id=story>{h}{a}{b}</div><div class=foot>{other}</form>",
+    "<form><div class=menu>{links}</div><div id=story>{h}{a}{b}</div><div id=foot>{other}</form>",
     "<table><tr><td>{links}<td>{h}{a}{b}<tr><td>{legal}</table>",
     "<div class=c1>{links}</div><div class=c2>{h}{a}{b}</div><div class=c3><h3>2 comments</h3>"
     "<div><b>Kim</b>{other}</div><div><b>Sam</b>{other}</div></div><div class=c4>{legal}</div>",
@@ -56,8 +56,9 @@ def extracted(spark, model, pages) -> list[str]:
     [
         ("<p>a<b>b</b> \n c&nbsp;&#233;&lt;p&gt;<p>d<br>e", ["ab c é<p>", "d", "e"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no -->a<svg><g>no</svg>b', ["ab"]),
-        ("<p hidden>no<p>a<span style='display: none'>no</span><div hidden><p>no</div>b", ["a", "b"]),
-        ("</div></b><ul><li>a<li><b>b</ul>1 < 2<![odd[ x ]]><p>c<a href='cut", [*"ab", "1 < 2", "c"]),
+        ("<p hidden>no<p>a<i style='display: none'>no</i><div hidden><p>no</div>b", ["a", "b"]),
+        ("</div></b><ul><li>a<li><b>b</ul>c", ["a", "b", "c"]),
+        ("1 < 2<![odd[ x ]]><p>c<a href='cut", ["1 < 2", "c"]),
         (f"a&#{'9' * 5000};<!-- cut", ["a\ufffd"]),
     ],
 )
@@ -82,7 +83,8 @@ def test_held_out_composed_pages(model):
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, typical_market, model):
-    for page in extract_main_text(queries.corpus_table(spark, typical_market, "pages"), model).collect():
+    pages = queries.corpus_table(spark, typical_market, "pages")
+    for page in extract_main_text(pages, model).collect():
         runs = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         assert page.text.split("\n") == [" ".join(html.unescape(r).split()) for r in runs if r]
 
@@ -109,7 +111,7 @@ def test_viterbi_and_forward_backward_equal_enumeration():
     sequences = [["ab", "c", "", "bc"], [], ["a"], ["c", "abc", "b", "a", "a"]]
     marginals, transitions, best = [], np.zeros((3, 3)), []
     for items in sequences:
-        fits = [crf.emissions[[crf.vocabulary[name] for name in item]].sum(axis=0) for item in items]
+        fits = [crf.emissions[[*map(crf.vocabulary.get, item)]].sum(axis=0) for item in items]
         paths = [*product(range(3), repeat=len(items))]
         steps = [sum(crf.transitions[step] for step in pairwise(path)) for path in paths]
         odds = np.exp(np.add(steps, [sum(map(np.take, fits, path)) for path in paths]))

@@ -34,7 +34,8 @@ def gapless_sequences(pieces) -> list[list]:
 
 
 def test_encoding_word_by_word_changes_no_id(spark, encoder):
-    texts = [*corpus.ODD_TEXTS, "ΟΔΟΣ Σ \u0301a a\x0cb J\u030c It'S Étés.$$ b,'s <|ENDOFTEXT|>", corpus.prose(0, 999, "bb")] * 2
+    awkward = "ΟΔΟΣ Σ \u0301a a\x0cb J\u030c It'S Étés.$$ b,'s <|ENDOFTEXT|>"
+    texts = [*corpus.ODD_TEXTS, awkward, corpus.prose(0, 999, "bb")] * 2
     whole = TextEncoder.from_file(spark, vocabulary_path("byte_bpe_50k.json"), end_id=50256)
     for one in (encoder, whole):
         packed = one.encode([(text or "").encode() for text in texts])

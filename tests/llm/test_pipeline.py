@@ -31,8 +31,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     docs = corpus.with_clashes(
         corpus.documents(spark, [*clean, *more_texts], [*langs, *more_langs], ids)
     )
-    columns = docs.dtypes
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[60, 61, 62], [70, 71], [80, 81, 6, None], []]):
+    columns, losses = docs.dtypes, [[60, 61, 62], [70, 71], [80, 81, 6, None], []]
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, losses):
         docs = materialize(stage(spark, docs, ""))
         for doc_id in dropped:
             ids.remove(doc_id)

@@ -1,4 +1,4 @@
-"""The Bloom filter cascade is exact, and URL verdicts equal those of a plain loop over the rules."""
+"""The Bloom filter cascade is exact, and URL verdicts equal those of a loop over the rules."""
 
 import re
 from itertools import product
@@ -59,7 +59,7 @@ def test_a_cascade_has_no_false_positive_or_negative_in_its_universe(spark):
 def test_verdicts_equal_a_plain_loop_with_no_join_shuffle_or_python(spark):
     hosts = """example.org WWW.Example.ORG notexample.org org É.com bad.example.com .com a.net
         m.bad.example.com notbad.example.com u:p@worse.net:80 worse.net. example.org:80 tie.com"""
-    paths = ["", "/", "/es/", "/ES/", "/en/1", "/en/12?x", "/en/2", "/fr/a#b", "/de/", "?/de/", "/de"]
+    paths = ["", *"/ /es/ /ES/ /en/1 /en/12?x /en/2 /fr/a#b /de/ ?/de/ /de".split()]
     urls = [f"https://{host}{path}" for host, path in product(hosts.split(), paths)]
     urls += [None, "", "example.org/es/", "://", "a://b://org/", "x://org/\n", urls[0]]
     urls += [f"http://{'a.' * 50_000}example.org/es/{'b' * 100_000}"]
