@@ -19,20 +19,18 @@ from orderlens.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_LOG = 20
-
 
 def read_raw_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse the review CSV records as text, leaving out every file that has a malformed one.
 
-    Every rejected file is named in the stored table ``rejected_files``.
+    Every rejected file is named in the log, and in the table ``rejected_files`` under ``target``.
     """
     records = RawTables.in_folder(spark, data_dir).review_records
     fields = EXPORT_COLUMNS["raw_order_reviews"]
     quality = Namespace.named(spark, target or scratch_folder(spark), QUALITY_NAMESPACE)
     rejected = quality.write("rejected_files", csv_records.rejected_files(records, len(fields)))
-    if examples := ", ".join(row.file_name for row in rejected.take(_FILES_NAMED_IN_LOG)):
-        logger.warning("Rejected %s; the full list is %s", examples, quality.path("rejected_files"))
+    for file in rejected.toLocalIterator():
+        logger.warning("Rejected %s: %d malformed records, the first with id %d", *file)
     accepted = records.join(rejected, "file_name", "left_anti").select(records.columns)
     return csv_records.parse_records(accepted, "record_text", fields)
 

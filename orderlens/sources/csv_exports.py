@@ -22,6 +22,16 @@ from orderlens.sources.scratch import materialize
 # Characters that Spark's reader would take for the end of a line, or would drop.
 _MISREAD_CHARACTERS = "\r\N{NULL}\N{BYTE ORDER MARK}"
 
+# An error quotes so many characters of a damaged record.
+_QUOTED_CHARACTERS = 120
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of an export, from its first line alone."""
+    if not (names := _spark_reader(spark, path).columns):
+        raise ValueError(f"{path} has no header")
+    return names
+
 
 def read_raw_csv(
     spark: SparkSession,
@@ -36,9 +46,7 @@ def read_raw_csv(
     so do bytes that are not UTF-8 and, without ``multi_line``, a line break in a value. Runs
     Spark jobs.
     """
-    table = spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
-    )
+    table = _spark_reader(spark, path)
     names = table.columns
     if not names:
         raise ValueError(f"{path} has no header")
@@ -48,17 +56,29 @@ def read_raw_csv(
     is_sound = F.is_valid_utf8("line") & is_well_formed("record", len(names))
     if _as_records(lines).where(would_be_misread | ~is_sound).isEmpty():
         return blank_missing_values(table, names, null_tokens)
-    records = _as_records(_rejoin(lines)).where(~_is_expected_header(names))
+    records = _as_records(_rejoin(lines, len(names))).where(~_is_expected_header(names))
     sound = records.select(_checked(len(names), multi_line))
     return parse_records(sound, "record", names, null_tokens)
 
 
+def _spark_reader(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(
+        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    )
+
+
+def _complaint(problem: str) -> Column:
+    """A short message that quotes the start of ``line`` and names its ``file``."""
+    start = F.left(F.make_valid_utf8("line"), F.lit(_QUOTED_CHARACTERS))
+    return F.concat(F.lit(f"{problem}: "), start, F.lit(" in "), "file")
+
+
 def _is_expected_header(names: list[str]) -> Column:
     """False for data, true for a header with these names, and an error for any other header."""
     return (
         F.when(~F.col("is_header"), False)
         .when(F.replace("record", F.lit('"')) == ",".join(names).replace('"', ""), True)
-        .otherwise(F.raise_error(F.concat(F.lit("CSV header differs between files: "), "record")))
+        .otherwise(F.raise_error(_complaint("CSV header differs between files")))
     )
 
 
@@ -68,8 +88,8 @@ def _checked(field_count: int, multi_line: bool) -> Column:
     is_sound = is_well_formed("record", field_count)
     if not multi_line:
         is_sound &= ~record.contains("\n")
-    malformed = F.raise_error(F.concat(F.lit("Malformed CSV record: "), record))
-    garbled = F.raise_error(F.concat(F.lit("CSV record is not UTF-8: "), F.make_valid_utf8("line")))
+    malformed = F.raise_error(_complaint("Malformed CSV record"))
+    garbled = F.raise_error(_complaint("CSV record is not UTF-8"))
     checked = F.when(~F.is_valid_utf8("line"), garbled).when(is_sound, record).otherwise(malformed)
     return checked.alias("record")
 
@@ -101,7 +121,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rejoin(lines: DataFrame) -> DataFrame:
+def _rejoin(lines: DataFrame, field_count: int) -> DataFrame:
     """Turn lines into records, shuffling only the lines of those records that have several.
 
     Such a record starts and ends with an unbalanced line and has none in between, so counting
@@ -128,11 +148,29 @@ def _rejoin(lines: DataFrame) -> DataFrame:
         {"seen": F.expr("seen + correction"), "is_header": F.expr("split = 0 AND position = start")}
     )
     is_fragment = F.expr("unbalanced = 1 OR (seen & 1) = 1")
+    _refuse_stray_quotes(counted.where(is_fragment), field_count)
     fragments = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
     rejoined = (
         counted.where(is_fragment)
         .groupBy("file", F.expr("(seen + 1) div 2"))
         .agg(F.array_join(fragments["line"], "\n").alias("line"), F.max("is_header").alias("top"))
-        .select("line", "top")
+        .select("file", "line", "top")
     )
-    return counted.where(~is_fragment).select("line", "is_header").union(rejoined)
+    return counted.where(~is_fragment).select("file", "line", "is_header").union(rejoined)
+
+
+def _refuse_stray_quotes(fragments: DataFrame, field_count: int) -> None:
+    """Check line by line that each fragment can open, continue or close a quoted field.
+
+    Otherwise two stray quotes would bring all lines between them together in one task.
+    """
+
+    def quote_if(condition: str) -> Column:
+        return F.when(F.expr(condition), '"').otherwise("")
+
+    opened, closed = quote_if("((seen - unbalanced) & 1) = 1"), quote_if("(seen & 1) = 1")
+    completed = F.regexp_replace(F.concat(opened, "line", closed), r"\r\z", "")
+    quoting = fragments.where(F.col("line").contains('"')).withColumn("record", completed)
+    damaged = quoting.where(~is_well_formed("record", field_count))
+    if found := damaged.select(_complaint("Malformed CSV record")).first():
+        raise ValueError(found[0])

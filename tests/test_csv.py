@@ -134,6 +134,18 @@ def test_a_long_text_full_of_quotes_is_parsed_whole(spark):
     assert parse_records(sound, "text", "a").collect() == [(text,)]
 
 
+def test_two_stray_quotes_far_apart_give_a_short_error_before_any_line_is_joined(read):
+    with pytest.raises(ValueError, match='Malformed CSV .*" screen in .*part0.csv') as error:
+        read('a,b\n1,5" screen\n' + "2,plain\n" * 100_000 + '3,6" screen\n')
+    assert len(str(error.value)) < 400
+
+
+def test_all_of_many_rejected_files_are_logged_without_a_target(spark, tmp_path, caplog):
+    rows = [{"record_id": n, "file_name": f"cut{n}.csv", "record_text": '"'} for n in range(25)]
+    assert storage.read_raw_csv(spark, write_tables(tmp_path, review_csv_records=rows)).isEmpty()
+    assert all(row["file_name"] in caplog.text for row in rows)
+
+
 def test_every_rejected_file_is_named(spark, tmp_path, caplog):
     records = [("ok.csv", "r1,o1,5"), ("cut.csv", "r2,o2,4"), ("cut.csv", 'r3,o3,1,"never')]
     rows = [{"record_id": n, "file_name": f, "record_text": t} for n, (f, t) in enumerate(records)]
