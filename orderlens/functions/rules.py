@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 # Order statuses, compared exactly as written.
 DELIVERED = "delivered"
-OPEN_STATUSES = ("created", "approved", "shipped")
+SHIPPED = "shipped"
+OPEN_STATUSES = ("created", "approved", SHIPPED)
+CLOSED_STATUSES = ("canceled", "unavailable")
 
 # Delay classes, and the number of days late up to which a delay is small.
 ON_TIME = "OnTime"

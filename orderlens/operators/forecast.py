@@ -8,6 +8,7 @@ arrived, so slow and lost orders are not left out in favour of those that came q
 
 import logging
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,18 @@ logger = logging.getLogger(__name__)
 WITH_SELLER = "with_seller"
 WITH_CARRIER = "with_carrier"
 
+# A past order gives at most so many training rows, spread evenly over its whole journey, so that
+# one with a mistyped year does not outweigh all others.
+MAX_LANDMARKS = 26
+
 _EVENTS = {"bought": "purchase_ts", "shipped": "carrier_ts", "arrived": "delivered_ts"}
 _LANDMARK_DAYS = 7
-# An order is replayed from half a year before its deadline, so a mistyped year adds no centuries.
-_LEAD_DAYS = 182
+
+# Each pace: what it is measured per, and the days that it measures.
+_PACES = {
+    "seller_pace": (["seller_id"], "shipped - bought"),
+    "route_pace": (["seller_state", "customer_state"], "arrived - shipped"),
+}
 # A seller's or route's pace counts as much as the overall one after this many orders.
 _PRIOR_ORDERS = 10
 
@@ -58,7 +67,8 @@ def order_journeys(
 ) -> DataFrame:
     """Open and delivered orders with their milestones, their route and the seller due last.
 
-    What is on record has happened, so a milestone dated after ``now`` is moved back to it.
+    What is on record has happened, so a milestone dated after ``now`` is moved back to it. An
+    order marked shipped is with the carrier by now, ``shipped_by``, even without a hand-over time.
     """
     last_due = F.max(F.struct(read_time("shipping_limit_date"), "seller_id"))
     lead_sellers = (
@@ -68,6 +78,7 @@ def order_journeys(
     )
     has_arrived = (F.col("order_status") == rules.DELIVERED) & F.isnotnull("delivered_ts")
     times = [F.when(F.isnotnull(t), F.least(t, _moment(now))).alias(t) for t in _EVENTS.values()]
+    times.append(F.when(F.col("order_status") == rules.SHIPPED, _moment(now)).alias("shipped_by"))
     return (
         with_buyer(with_milestones(orders).where(rules.is_open() | has_arrived), customers)
         .join(lead_sellers.join(sellers, "seller_id", "left"), "order_id", "left")
@@ -75,17 +86,21 @@ def order_journeys(
     )
 
 
-def severe_delay_forecast(journeys: DataFrame, now: datetime) -> DataFrame:
+def severe_delay_forecast(
+    journeys: DataFrame, now: datetime, max_landmarks: int = MAX_LANDMARKS
+) -> DataFrame:
     """Score the orders on their way at ``now``, learning from all orders before it.
 
     Nothing that happened after ``now`` is used. ``basis`` is ``model``, ``past_deadline`` (the
-    chance is 1) or ``no_estimate`` (the order is taken to have the usual time left). Runs Spark
-    jobs and reads its input several times; pass stored ``order_journeys``.
+    chance is 1), ``no_estimate`` (the model takes the order to have the usual time left) or
+    ``overall_rate`` (history allows no model, so all get the same chance). Runs Spark jobs and
+    reads its input several times; pass stored ``order_journeys``.
     """
-    snapshots = materialize(_snapshots(_with_paces(_as_known_at(journeys, now))))
+    snapshots = materialize(_snapshots(_with_paces(_as_known_at(journeys, now)), max_landmarks))
     basis = (
-        F.when(F.isnull("days_left"), "no_estimate")
-        .when(F.col("days_left") <= 0, "past_deadline")
+        F.when(F.col("days_left") <= 0, "past_deadline")
+        .when(~F.col("is_modelled"), "overall_rate")
+        .when(F.isnull("days_left"), "no_estimate")
         .otherwise("model")
     )
     history = snapshots.where("landmark > 0")
@@ -104,7 +119,7 @@ def severe_delay_forecast(journeys: DataFrame, now: datetime) -> DataFrame:
 def forecast_backtest(journeys: DataFrame, then: datetime, now: datetime) -> DataFrame:
     """Forecast as of ``then``, and measure it per stage against what is known ``now``.
 
-    Only orders whose outcome was open then and is certain now count.
+    Only orders that the model scored then, and whose outcome is certain now, count.
     """
     decided = (
         severe_delay_forecast(journeys, then)
@@ -128,8 +143,8 @@ def _scored(present: DataFrame, history: DataFrame) -> DataFrame:
     except FitError as error:
         logger.warning("The forecast falls back on the overall rate of severe delays: %s", error)
         overall = history.selectExpr("(count_if(is_severe = 1) + 1) / (count(*) + 2)")
-        return present.withColumn("probability", overall.scalar())
-    return logit_score(prepared(present), model)
+        return present.withColumns({"probability": overall.scalar(), "is_modelled": F.lit(False)})
+    return logit_score(prepared(present), model).withColumn("is_modelled", F.lit(True))
 
 
 def _moment(time: datetime) -> Column:
@@ -155,15 +170,24 @@ def _with_paces(known: DataFrame) -> DataFrame:
 
     An order's own duration is left out of its pace, which would otherwise give its outcome away.
     """
-    paced = known
-    for pace, keys, days in (
-        ("seller_pace", ["seller_id"], "shipped - bought"),
-        ("route_pace", ["seller_state", "customer_state"], "arrived - shipped"),
-    ):
-        duration = F.expr(f"CASE WHEN {days} >= 0 THEN log1p({days}) END")
-        history = materialize(
-            known.groupBy(keys).agg(F.sum(duration).alias("total"), F.count(duration).alias("n"))
+    durations = {
+        pace: F.expr(f"CASE WHEN {days} >= 0 THEN log1p({days}) END")
+        for pace, (_, days) in _PACES.items()
+    }
+    groups = [keys for keys, _ in _PACES.values()]
+    sums = (
+        F.struct(F.sum(duration).alias("total"), F.count(duration).alias("n")).alias(pace)
+        for pace, duration in durations.items()
+    )
+    histories = materialize(
+        known.groupingSets(groups, *chain(*groups)).agg(
+            *sums, (F.grouping("seller_id") == 0).alias("is_seller")
         )
+    )
+    paced = known
+    for (pace, duration), keys in zip(durations.items(), groups):
+        own = histories.where(F.col("is_seller") == ("seller_id" in keys))
+        history = own.select(*keys, f"{pace}.*")
         usual = history.selectExpr("try_divide(sum(total), sum(n))").scalar()
         others = F.col("n") - flag(F.isnotnull(duration))
         excess = F.col("total") - F.zeroifnull(duration) - others * usual
@@ -175,17 +199,19 @@ def _with_paces(known: DataFrame) -> DataFrame:
     return paced
 
 
-def _snapshots(known: DataFrame) -> DataFrame:
+def _snapshots(known: DataFrame, max_landmarks: int) -> DataFrame:
     """A row per open order at landmark 0, the present, and per decided one at each earlier one."""
     latest = f"floor(-least(arrived, deadline) / {_LANDMARK_DAYS}) + 1"
-    earliest = f"floor(-greatest(bought, deadline - {_LEAD_DAYS}) / {_LANDMARK_DAYS})"
+    earliest = f"floor(-bought / {_LANDMARK_DAYS})"
+    stride = f"({earliest} - ({latest})) div {max_landmarks} + 1"
     was_seen = f"is_severe IS NOT NULL AND bought IS NOT NULL AND {latest} <= {earliest}"
     present = "if(arrived IS NULL, array(0L), array())"
-    past = f"if({was_seen}, sequence({latest}, {earliest}), array())"
+    past = f"if({was_seen}, sequence({latest}, {earliest}, {stride}), array())"
+    is_shipped = "coalesce(shipped <= day, landmark = 0 AND shipped_by <= moment, false)"
     return (
         known.withColumn("landmark", F.explode(F.expr(f"concat({present}, {past})")))
         .withColumn("day", F.col("landmark") * -_LANDMARK_DAYS)
-        .withColumn("is_shipped", F.expr("coalesce(shipped <= day, false)"))
+        .withColumn("is_shipped", F.expr(is_shipped))
         .withColumns(
             {
                 "stage": F.when(F.col("is_shipped"), WITH_CARRIER).otherwise(WITH_SELLER),
@@ -194,9 +220,8 @@ def _snapshots(known: DataFrame) -> DataFrame:
             }
         )
         .selectExpr(
-            "order_id",
+            *(f"if(landmark = 0, {name}, NULL) AS {name}" for name in ("order_id", "estimated_ts")),
             "landmark",
-            "estimated_ts",
             "stage",
             "days_in_stage",
             "days_left",

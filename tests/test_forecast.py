@@ -10,7 +10,7 @@ from orderlens.frames import small_table
 from orderlens.operators import forecast
 from orderlens.plans import delivery
 from orderlens.sources.scratch import materialize
-from tests.support import assert_same_table
+from tests.support import assert_same_table, keyed, order, update, write_tables
 
 OPENING = datetime(2023, 1, 1)
 THEN = OPENING + timedelta(200)
@@ -30,13 +30,13 @@ def journeys(spark):
 
     rows = [
         (str(n), str(seller[n]), "AA", str(state[n]), time(bought[n]), time(shipped[n]))
-        + (time(arrived[n]) if n % 100 else None, time(bought[n] + 14))
+        + (time(arrived[n]) if n % 100 else None, time(bought[n] + 14), None)
         for n in range(count)
     ]
     schema = (
         "order_id string, seller_id string, seller_state string, customer_state string, "
         "purchase_ts timestamp_ntz, carrier_ts timestamp_ntz, delivered_ts timestamp_ntz, "
-        "estimated_ts timestamp_ntz"
+        "estimated_ts timestamp_ntz, shipped_by timestamp_ntz"
     )
     return materialize(small_table(spark, rows, schema))
 
@@ -65,3 +65,37 @@ def test_nothing_after_the_moment_of_the_forecast_is_used(journeys):
     assert_same_table(
         forecast.severe_delay_forecast(journeys, THEN), forecast.severe_delay_forecast(erased, THEN)
     )
+
+
+def test_orders_promised_far_ahead_still_train_the_model(journeys):
+    distant = journeys.withColumn("estimated_ts", F.expr("purchase_ts + INTERVAL 200 DAYS"))
+    arrived = distant.where("delivered_ts < purchase_ts + INTERVAL 15 DAYS")
+    new = distant.where("order_id = '0'").withColumn("estimated_ts", F.lit(None))
+    (row,) = forecast.severe_delay_forecast(arrived.union(new), THEN + timedelta(400)).collect()
+    # Without training rows the chance would be one half.
+    assert row.basis == "overall_rate" and row.severe_delay_probability < 0.001
+
+
+def test_the_basis_says_where_each_chance_comes_from(journeys):
+    with_gaps = F.when(~F.col("order_id").endswith("7"), F.col("estimated_ts"))
+    found = forecast.severe_delay_forecast(journeys.withColumn("estimated_ts", with_gaps), THEN)
+    kinds = found.selectExpr("basis", "days_left > 0", "severe_delay_probability = 1").distinct()
+    assert sorted(kinds.collect()) == [
+        ("model", True, False),
+        ("no_estimate", None, False),
+        ("past_deadline", False, True),
+    ]
+
+
+def test_a_fallback_is_not_scored_as_the_model_and_the_status_tells_the_stage(spark, tmp_path):
+    untimed = {"order_delivered_carrier_date": None, "order_delivered_customer_date": None}
+    orders = [order(status, order_status=status, **untimed) for status in ("approved", "shipped")]
+    young = write_tables(tmp_path / "young", raw_orders=orders)
+    found = delivery.in_transit_severe_delay_forecast(spark, young)
+    assert keyed(found, "order_id", "stage", "basis") == {
+        "approved": (forecast.WITH_SELLER, "overall_rate"),
+        "shipped": (forecast.WITH_CARRIER, "overall_rate"),
+    }
+    news = [update(1, 20 * 24, order("new", 19))]
+    later = write_tables(tmp_path, raw_orders=orders, order_updates=news)
+    assert delivery.in_transit_forecast_backtest(spark, later, days_back=15).isEmpty()

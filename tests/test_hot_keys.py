@@ -2,11 +2,14 @@
 
 import random
 import re
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderlens.jobs import refresh
+from orderlens.operators import forecast
 from orderlens.plans.catalog import QUERIES
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize
@@ -99,3 +102,29 @@ def test_a_refresh_splits_a_hot_customer(spark, configure, capsys, monkeypatch,
     raw = RawTables.in_folder(spark, hot_market)
     assert refresh.OrderChanges.derive(raw.orders, raw.customers).rows.count() == ORDERS
     assert "customer_id" in split_keys(capsys.readouterr().out)
+
+
+@pytest.fixture(scope="module")
+def hot_seller_market(hot_market, tmp_path_factory) -> str:
+    """The same marketplace, but one seller has all lines of every third order."""
+    folder = tmp_path_factory.mktemp("hot_seller")
+    for file in Path(hot_market).iterdir():
+        table = pq.read_table(file)
+        if file.stem == "raw_order_items":
+            rows = table.to_pylist()
+            for row in rows:
+                row["seller_id"] = "0" if int(row["order_id"]) % 3 == 0 else row["seller_id"]
+            table = table.from_pylist(rows, table.schema)
+        pq.write_table(table, folder / file.name, row_group_size=500)
+    return str(folder)
+
+
+def test_routes_and_the_forecast_lose_no_order_of_a_hot_seller(spark, configure, hot_seller_market):
+    configure(SCALED_DOWN)
+    routes = QUERIES["route_fulfillment"](spark, hot_seller_market)
+    assert_same_table(routes, by_sql("route_fulfillment", hot_seller_market))
+    raw = RawTables.in_folder(spark, hot_seller_market)
+    tables = raw.orders, raw.customers, raw.items, raw.sellers
+    journeys = forecast.order_journeys(*tables, now=datetime.max)
+    assert journeys.toArrow().num_rows == ORDERS
+    assert "seller_id" in split_keys(journeys._jdf.queryExecution().executedPlan().toString())
