@@ -11,13 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.measures import any_of, varies
 from orderlens.operators.stats.inference import DEFAULT_SEED
 from orderlens.operators.stats.logistic import FitError
 
 _MAX_CELLS = 20_000
-_ENOUGH_CELLS = 250
-_FIRST_CELL_WIDTH = 1 / 8
-_FINEST_CELL_WIDTH = 1e-9
 
 
 def kmeans(
@@ -43,40 +41,28 @@ def kmeans(
     _, centres = min(tries, key=lambda cost_and_centres: cost_and_centres[0])
 
     cluster = _nearest(features, centres)
-    means, _ = _reassign(rows, features, centres, cluster, cluster)
+    means, seeds, _ = _reassign(rows, features, centres, cluster, k)
     for _ in range(max_iter):
-        nearer = _nearest(features, means)
-        next_means, moved_share = _reassign(rows, features, means, nearer, cluster)
-        if moved_share <= max_moved_share:
+        next_centres = np.vstack([means, *seeds])
+        next_means, next_seeds, moved_share = _reassign(rows, features, next_centres, cluster, k)
+        if moved_share <= max_moved_share and len(centres) == len(means) and not seeds:
             return cluster, means
-        cluster, means = nearer, next_means
+        centres, means, seeds = next_centres, next_means, next_seeds
+        cluster = _nearest(features, centres)
     raise FitError(f"The clusters did not settle within {max_iter} iterations")
 
 
 def _grid(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and row count of each occupied cell, on a grid as fine as the bound allows."""
-    width, may_refine = _FIRST_CELL_WIDTH, True
-    is_mixed = F.expr(" OR ".join(f"min(`{name}`) < max(`{name}`)" for name in features))
-    while True:
-        cells = (
-            rows.groupBy(*(F.floor(F.col(name) / width) for name in features))
-            .agg(
-                F.array(*map(F.avg, features)).alias("mean"),
-                F.count("*").alias("n"),
-                is_mixed.alias("is_mixed"),
-            )
-            .limit(_MAX_CELLS + 1)
-            .collect()
-        )
-        too_coarse = len(cells) < _ENOUGH_CELLS and any(cell.is_mixed for cell in cells)
-        if len(cells) > _MAX_CELLS:
-            width, may_refine = width * 2, False
-        elif too_coarse and may_refine and width > _FINEST_CELL_WIDTH:
-            width /= 4
-        else:
-            cells.sort()
-            means = np.array([cell.mean for cell in cells]).reshape(-1, len(features))
-            return means, np.array([cell.n for cell in cells], dtype=float)
+    """The mean and row count of each occupied cell of a grid that is the same for all data.
+
+    The arctangent maps every axis onto a fixed number of steps, narrow near 0 and wide far out.
+    """
+    steps = int(_MAX_CELLS ** (1 / len(features)))
+    places = (F.floor(steps * (F.atan(F.col(name) / 2) / np.pi + 0.5)) for name in features)
+    summary = F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("n")
+    cells = sorted(rows.groupBy(*places).agg(*summary).collect())
+    means = np.array([cell.mean for cell in cells]).reshape(-1, len(features))
+    return means, np.array([cell.n for cell in cells], dtype=float)
 
 
 def _local_fit(
@@ -103,29 +89,40 @@ def _local_fit(
     return cost, centres
 
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
+def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow(`{name}` - ({c!r}D), 2)" for name, c in zip(features, centre))
 
-    distances = F.expr(f"array({', '.join(map(distance, centres.tolist()))})")
+    return F.expr(f"array({', '.join(map(distance, centres.tolist()))})")
+
+
+def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
+    distances = _distances(features, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _reassign(
-    rows: DataFrame, features: Sequence[str], centres: np.ndarray, cluster: Column, previous: Column
-) -> tuple[np.ndarray, float]:
-    """One Lloyd step over all rows: the new means, and the share of rows that changed cluster."""
-    clusters = (
-        rows.select(*features, cluster.alias("cluster"), previous.alias("previous"))
+    rows: DataFrame, features: Sequence[str], centres: np.ndarray, previous: Column, k: int
+) -> tuple[np.ndarray, list[list[float]], float]:
+    """One Lloyd step over all rows: the new means, seeds, and the share of rows that moved.
+
+    While there are fewer than ``k`` clusters, the farthest rows of mixed ones seed new ones.
+    """
+    gap = F.array_min(_distances(features, centres)).alias("gap")
+    cluster = _nearest(features, centres).alias("cluster")
+    clusters = sorted(
+        rows.select(*features, gap, cluster, previous.alias("previous"))
         .groupBy("cluster")
         .agg(
             F.array(*map(F.avg, features)).alias("mean"),
             F.count("*").alias("n"),
             F.expr("count_if(cluster <> previous) AS moved"),
+            F.when(any_of(map(varies, features)), F.max("gap")).alias("reach"),
+            F.array(*(F.max_by(name, "gap") for name in features)).alias("farthest"),
         )
         .collect()
     )
-    means = centres.copy()
-    for found in clusters:
-        means[found.cluster] = found.mean
-    return means, sum(found.moved for found in clusters) / sum(found.n for found in clusters)
+    mixed = sorted((found.reach, found.farthest) for found in clusters if found.reach is not None)
+    seeds = [point for _, point in mixed[::-1][: k - len(clusters)]]
+    moved_share = sum(found.moved for found in clusters) / sum(found.n for found in clusters)
+    return np.array([found.mean for found in clusters]), seeds, moved_share
