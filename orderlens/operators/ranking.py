@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from orderlens.frames import join_null_safe
+from orderlens.frames import join_null_safe, stack
 from orderlens.functions.measures import any_of, flag
 from orderlens.sources.scratch import materialize
 
@@ -20,6 +20,7 @@ def running_totals(
     order_by: Sequence[Column | str],
     weights: Sequence[str],
     keys: Sequence[str] = (),
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add, for each weight ``w``, its running total ``w_so_far`` and its group's ``w_total``.
 
@@ -27,6 +28,9 @@ def running_totals(
     slices of about equal size, whatever the size of the groups. Each task adds up one slice,
     starting from the total of the slices before it. Runs Spark jobs: the slices are stored, so
     that the totals and the sums see the same cuts even if an executor is lost in between.
+
+    ``needed`` is a condition on a slice's ``w_so_far`` before it, its own ``w_in_slice`` and
+    ``w_total``. Slices that fail it are not sorted, and their running totals may be null.
     """
     sliced = materialize(
         rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id())
@@ -45,16 +49,21 @@ def running_totals(
         .select(
             *keys,
             "_slice",
+            *(F.col(w).alias(f"{w}_in_slice") for w in weights),
             *(F.sum(w).over(slices.rowsBetween(_START, -1)).alias(f"{w}_so_far") for w in weights),
             *(F.sum(w).over(slices.rowsBetween(_START, _END)).alias(f"{w}_total") for w in weights),
         )
     )
     # Stored, the few carried totals have a known size, and are joined without a shuffle.
-    return (
-        join_null_safe(sliced, materialize(carried), [*keys, "_slice"])
-        .withColumns({name: F.zeroifnull(name) + own for name, own in so_far.items()})
-        .drop("_slice")
-    )
+    carried = materialize(carried.fillna(0, list(so_far)))
+    placed = join_null_safe(sliced, carried, [*keys, "_slice"])
+    totals = {name: F.col(name) + own for name, own in so_far.items()}
+    if needed is None:
+        summed = placed.withColumns(totals)
+    else:
+        unsorted = placed.where(~needed).drop(*so_far)
+        summed = stack([placed.where(needed).withColumns(totals), unsorted])
+    return summed.drop("_slice", *(f"{w}_in_slice" for w in weights))
 
 
 def with_row_number(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from orderlens.frames import small_table
-from orderlens.functions.measures import count_total, varies
+from orderlens.functions.measures import any_of, count_total, varies
 from orderlens.operators.ranking import running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -25,7 +25,8 @@ def describe(
 ) -> DataFrame:
     """Per group with values: their count, mean, sample deviation, extremes and ``quantiles``.
 
-    Quantiles interpolate linearly between neighbouring values. Runs Spark jobs.
+    Quantiles interpolate linearly between neighbouring values, and only the slices that hold
+    them are sorted. Runs Spark jobs.
     """
     histogram = (
         rows.select(*keys, F.col(value).cast("double").alias("value"))
@@ -35,8 +36,12 @@ def describe(
     )
     variance = F.expr("sum(n * pow(value - mass_total / n_total, 2)) / (sum(n) - 1)")
     deviation = F.when(varies("value"), F.sqrt(variance)).when(F.sum("n") > 1, 0.0)
+    holds_quantile = any_of(
+        (share * (F.col("n_total") - 1) - F.col("n_so_far")).between(-1, F.col("n_in_slice"))
+        for share in quantiles.values()
+    )
     return (
-        running_totals(histogram, ["value"], ["n", "mass"], keys)
+        running_totals(histogram, ["value"], ["n", "mass"], keys, holds_quantile)
         .groupBy(*keys)
         .agg(
             count_total("n").alias("value_count"),

@@ -28,6 +28,7 @@ _COLLINEAR_BELOW = 1e-10
 _VANISHED_SPREAD = 1e-12
 # Newton's method overshoots a log-odds from further away than about this.
 _MAX_LEVEL_STEP = 2.0
+_UNDETERMINED = "A feature is constant, repeats others or separates the labels"
 
 
 class FitError(RuntimeError):
@@ -118,6 +119,8 @@ def logit_fit(
     levels = sorted((lv for lv in counts if all(counts[lv])), key=lambda lv: -sum(counts[lv]))
     if not levels:
         raise FitError("No level has both labels")
+    if np.all([at_zero[level].splits for level in levels], axis=0).any():
+        raise FitError(_UNDETERMINED)
     start = np.zeros((len(levels), 1 + len(features)))
     start[:, 0] = [math.log(counts[level][1] / counts[level][0]) for level in levels]
 
@@ -184,12 +187,17 @@ def _level(factor: str | None) -> Column:
 
 
 class _LevelSums(NamedTuple):
-    """One level's log-likelihood, gradient and negative Hessian: its intercept, then the slopes."""
+    """One level's log-likelihood, gradient and negative Hessian: its intercept, then the slopes.
+
+    The first scan also finds ``splits``: for each feature and label, whether all rows with that
+    label lie at or above all others. Newton's method would take dozens of scans to notice.
+    """
 
     fit: float
     score: np.ndarray
     information: np.ndarray
     label_counts: tuple[int, int]
+    splits: list[bool]
 
     def moved_to_own_rate(self) -> "_LevelSums":
         """From sums at zero, where every probability is one half, those at the level's own rate.
@@ -213,7 +221,7 @@ class _Curvature:
     """
 
     def __init__(self, levels: Sequence[_LevelSums], origin: np.ndarray):
-        fits, score, information, _ = map(np.array, zip(*levels))
+        fits, score, information = map(np.array, zip(*(sums[:3] for sums in levels)))
         self.log_likelihood = float(fits.sum())
         self.level_weight = np.maximum(information[:, 0, 0], np.finfo(float).eps ** 4)
         self.level_score = score[:, 0]
@@ -265,10 +273,15 @@ class _Likelihood:
         from_origin = enumerate(features, start=1 + len(features))
         self._centred = [f"{x} - coalesce(point[{i}], 0D) AS centred_{x}" for i, x in from_origin]
         self._terms = ["1D", *(f"centred_{x}" for x in features)]
+        self._splits = [
+            f"min(if(y = {label}, {x}, NULL)) >= max(if(y = {label}, NULL, {x}))"
+            for x in features
+            for label in (0, 1)
+        ]
         self._upper = np.triu_indices(len(self._terms))
 
     def at_zero(self) -> dict[str, _LevelSums]:
-        return self._sums({})
+        return self._sums({}, self._splits)
 
     def at(self, levels: list[str], point: np.ndarray, origin: np.ndarray) -> list[_LevelSums]:
         """``point`` has a row of intercept and slopes for each of ``levels``."""
@@ -276,7 +289,9 @@ class _Likelihood:
         sums = self._sums(dict(zip(levels, moved)))
         return [sums[level] for level in levels]
 
-    def _sums(self, coefficients: dict[str, list[float]]) -> dict[str, _LevelSums]:
+    def _sums(
+        self, coefficients: dict[str, list[float]], splits: Sequence[str] = ()
+    ) -> dict[str, _LevelSums]:
         terms = self._terms
         log_odds = " + ".join(f"point[{i}] * {term}" for i, term in enumerate(terms))
         score = ", ".join(f"sum(residual * {term})" for term in terms)
@@ -296,10 +311,12 @@ class _Likelihood:
             F.expr(f"array({score})"),
             F.expr(f"array({curve})"),
             F.expr("struct(count_if(y = 0), count_if(y = 1))"),
+            F.expr(f"array({', '.join(splits)})"),
         )
+        found = collect_bounded(by_level, MAX_LEVELS, "levels")
         return {
-            level: _LevelSums(fit, np.array(gradient), self._symmetric(upper), tuple(n))
-            for level, fit, gradient, upper, n in collect_bounded(by_level, MAX_LEVELS, "levels")
+            level: _LevelSums(fit, np.array(gradient), self._symmetric(upper), tuple(n), split)
+            for level, fit, gradient, upper, n, split in found
         }
 
     def _symmetric(self, upper: list[float]) -> np.ndarray:
@@ -319,7 +336,7 @@ def _maximise(
     length = 1.0
     for iteration in range(1, max_iter + 1):
         if not here.determines_slopes(first_spread):
-            raise FitError("A feature is constant, repeats others or separates the labels")
+            raise FitError(_UNDETERMINED)
         step, size = here.newton_step(point)
         if size < _STEP_TOLERANCE:
             return point + step, here, iteration

@@ -55,8 +55,10 @@ def bad_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each delivered order without a review left its buyer unhappy."""
-    silent = _orders(spark, data_dir).where("has_review = 0 AND delay_days IS NOT NULL")
-    scores = BadReviewModel.fit(_training(spark, data_dir)).score(silent)
+    needed = "order_id", "review_score", "has_review", FACTOR, *NUMBERS
+    obt = materialize(_orders(spark, data_dir).select(*needed))
+    silent = obt.where("has_review = 0 AND delay_days IS NOT NULL")
+    scores = BadReviewModel.fit(training_rows(obt)).score(silent)
     return scores.select("order_id", "probability", "predicted")
 
 

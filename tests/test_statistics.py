@@ -201,6 +201,12 @@ def test_one_absurd_value_is_not_mistaken_for_separation(rows):
     assert model.slope_errors["z_x"] / unit == approx(expected.slope_errors["x"])
 
 
+def test_a_separating_feature_is_found_in_the_first_scan(rows):
+    telling = rows.withColumn("tells", F.expr("int(label = 1 AND x > 0)"))
+    with pytest.raises(FitError, match="separates the labels"):
+        logit_fit(telling, "label", ["y", "tells"], max_iter=1)
+
+
 def test_too_few_iterations_are_an_error(rows):
     with pytest.raises(FitError, match="within 2 iterations"):
         logit_fit(rows, "label", ["x"], max_iter=2)
