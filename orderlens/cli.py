@@ -13,8 +13,8 @@ from orderlens.jobs.models import Models, analytics_namespace, materialize_model
 from orderlens.jobs.quality import model_inventory
 from orderlens.plans.catalog import QUERIES
 from orderlens.session import apply_defaults
-from orderlens.sources.raw import RawTables, require_columns
-from orderlens.sources.tables import Namespace, write_table
+from orderlens.sources.raw import RawTables
+from orderlens.sources.tables import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -57,7 +57,6 @@ def _studies(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run one ready-made query on a folder of raw tables."""
     query = QUERIES[options.name]
-    require_columns(_spark(), options.data)
     if options.target is None:
         result = query(_spark(), options.data)
     elif "target" in inspect.signature(query).parameters:
@@ -81,7 +80,7 @@ def _spark() -> SparkSession:
 
 
 def _raw(options: argparse.Namespace) -> RawTables:
-    return RawTables(Namespace.named(_spark(), options.warehouse, RAW_NAMESPACE).read)
+    return RawTables.in_folder(_spark(), f"{options.warehouse}/{RAW_NAMESPACE}")
 
 
 def _stored(options: argparse.Namespace) -> Models:

@@ -1,14 +1,14 @@
 """From the CSV exports to the raw layer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import apply_defaults, run_together
 from orderlens.sources import filesystem
-from orderlens.sources.csv_exports import read_raw_csv
-from orderlens.sources.raw import EXPORT_COLUMNS
+from orderlens.sources.csv_exports import read_header, read_raw_csv
+from orderlens.sources.raw import EXPORT_COLUMNS, require_columns
 from orderlens.sources.scratch import releasing_scratch
 from orderlens.sources.tables import Namespace
 
@@ -28,9 +28,8 @@ def ingest_raw(
     """Replace one all-text raw table per export, and return the stored tables by name.
 
     ``files`` maps each table to its file, or folder of files, in ``data_dir``. A partial raw
-    layer would give wrong models without any error, so nothing is written if one is missing.
-    Spark drops a table before it writes the new one, so an earlier load is replaced only after
-    every export has been parsed to its end.
+    layer would give wrong models without any error, so nothing is written if an export is missing
+    or lacks a needed column. The tables of an earlier load are replaced all together or not at all.
     """
     raw = Namespace.named(apply_defaults(spark), warehouse, namespace)
     paths = {table: f"{data_dir}/{file}" for table, file in files.items()}
@@ -38,8 +37,9 @@ def ingest_raw(
     if missing:
         raise FileNotFoundError(f"Missing exports: {', '.join(missing)}")
 
-    exports = run_together(spark, *(partial(read_raw_csv, spark, path) for path in paths.values()))
-    if raw.tables():
-        run_together(spark, *(rows.write.format("noop").mode("append").save for rows in exports))
-    writes = (partial(raw.write, table, rows) for table, rows in zip(paths, exports))
-    return dict(zip(paths, run_together(spark, *writes)))
+    def read_all(read: Callable) -> dict:
+        found = run_together(spark, *(partial(read, spark, path) for path in paths.values()))
+        return dict(zip(paths, found))
+
+    require_columns(read_all(read_header))
+    return raw.replace_all(read_all(read_raw_csv))

@@ -1,20 +1,29 @@
 """From the raw layer to the six stored warehouse models."""
 
 import logging
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import orders, users
 from orderlens.session import run_together
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import releasing_scratch
-from orderlens.sources.tables import Namespace
+from orderlens.sources.tables import Namespace, write_clustered
 
 logger = logging.getLogger(__name__)
 
 ANALYTICS_NAMESPACE = "analytics"
 
+# The models that serve lookups: the column that names their folders, and their sort order.
+LAYOUTS = {
+    "orders_obt": ("purchase_month", ("user_id", "purchase_ts", "order_id")),
+    "items_atomic": (None, ("seller_id", "order_id", "order_item_id")),
+    "user_first_order": (None, ("user_id",)),
+    "first_order_categories": (None, ("user_id", "category")),
+}
+
 
 class Models(NamedTuple):
     """The six models, under the names of their tables."""
@@ -32,6 +41,27 @@ class Models(NamedTuple):
         return cls(*map(analytics.read, cls._fields))
 
 
+class _LaidOutNamespace(Namespace):
+    def write(self, table: str, rows: DataFrame, if_exists: str = "replace") -> DataFrame:
+        if table in LAYOUTS and if_exists == "replace":
+            return write_clustered(rows, self.path(table), *LAYOUTS[table])
+        return super().write(table, rows, if_exists)
+
+
+def look_up(model: DataFrame, column: str, value: Any) -> DataFrame:
+    """The rows of a stored model with exactly this value, which may be text for any type, or None.
+
+    The filter reaches the scan. A month or a purchase time opens one folder, and a user or a
+    seller only the pages that can hold it.
+    """
+    wanted = F.lit(None if value is None else str(value)).try_cast(model.schema[column].dataType)
+    found = model.where(F.isnull(column) if value is None else F.col(column) == wanted)
+    if column == "purchase_ts" and "purchase_month" in model.columns:
+        month = F.left(wanted.cast("string"), F.lit(len("YYYY-MM")))
+        return found.where(F.col("purchase_month").eqNullSafe(month))
+    return found
+
+
 def analytics_namespace(spark: SparkSession, warehouse: str) -> Namespace:
     """Where a warehouse keeps its models."""
     return Namespace.named(spark, warehouse, ANALYTICS_NAMESPACE)
@@ -43,8 +73,9 @@ def order_model(raw: RawTables) -> DataFrame:
 
 
 def materialize_models(raw: RawTables, analytics: Namespace) -> Models:
-    """Rebuild all six models. Each is computed from the stored tables that it depends on."""
+    """Rebuild all six models in their ``LAYOUTS``, each from the stored ones it depends on."""
     spark = analytics.spark
+    analytics = _LaidOutNamespace(spark, analytics.folder)
     obt = store_orders_obt(raw, analytics)
 
     def line_models() -> tuple[DataFrame, ...]:

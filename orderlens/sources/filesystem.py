@@ -3,6 +3,9 @@
 They go through Hadoop's file system API, so any path that Spark can read works here too.
 """
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -25,8 +28,47 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 
 def finished_writes(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a ``marking_writer`` has completed."""
-    system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
+    return [marker.split("/")[-2] for marker in matching(spark, f"{parent}/*/_SUCCESS")]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or ()]
+
+
+def plain_path(uri: str) -> str:
+    """An entry of ``DataFrame.inputFiles`` as a path that readers accept."""
+    return unquote(uri)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as one file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` has stored, if any."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The columns in the first Parquet file of a scan, found without a Spark job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, plain_path(files[0]))
+    file = hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
 
 
 class OwnFolder:

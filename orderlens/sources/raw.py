@@ -1,14 +1,14 @@
 """The raw layer: the marketplace's exports as tables in which every exported value is text."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlens.session import apply_defaults
 from orderlens.sources import filesystem
-from orderlens.sources.tables import read_table, table_path
+from orderlens.sources.tables import UnfinishedTableError, read_table, table_path
 
 # The eight exports that make a complete raw layer, with their columns.
 EXPORT_COLUMNS = {
@@ -69,7 +69,7 @@ def _text_fields(*names: str) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]
 
 
-# The exports and the two feeds: changed orders, and review records that are not yet parsed.
+# The exports and the feeds: changed orders, closed ones, and review records not yet parsed.
 SCHEMAS = {
     **{table: StructType(_text_fields(*columns)) for table, columns in EXPORT_COLUMNS.items()},
     "order_updates": StructType(
@@ -79,21 +79,66 @@ SCHEMAS = {
             *_text_fields(*EXPORT_COLUMNS["raw_orders"]),
         ]
     ),
+    "order_closures": StructType(
+        [StructField("closure_id", LongType()), *_text_fields("order_id", "closed_at")]
+    ),
     "review_csv_records": StructType(
         [StructField("record_id", LongType()), *_text_fields("file_name", "record_text")]
     ),
 }
 
+# The exported columns that no model or study needs. A table without one reads it as null.
+OPTIONAL_COLUMNS = frozenset(
+    {
+        "customer_zip_code_prefix",
+        "customer_city",
+        "seller_zip_code_prefix",
+        "seller_city",
+        "payment_sequential",
+        "payment_installments",
+        "product_photos_qty",
+        "product_weight_g",
+        "review_id",
+        "review_comment_title",
+        "review_comment_message",
+        "review_creation_date",
+        "review_answer_timestamp",
+    }
+)
+
+
+class MissingColumnsError(ValueError):
+    """Raw tables or exports lack needed columns; ``missing`` has them, sorted, by table."""
+
+    def __init__(self, missing: Mapping[str, Sequence[str]]):
+        names = (f"{table}.{name}" for table, columns in missing.items() for name in columns)
+        super().__init__(f"Missing columns: {', '.join(names)}")
+        self.missing = missing
 
-def require_columns(spark: SparkSession, folder: str) -> None:
-    """Fail if a raw table in the folder lacks a column, which a scan would read as all null."""
-    missing = []
-    for table, schema in SCHEMAS.items():
-        if filesystem.exists(spark, path := table_path(folder, table)):
-            stored = read_table(spark, path).columns
-            missing += [f"{table}.{name}" for name in schema.names if name not in stored]
-    if missing:
-        raise ValueError(f"Missing columns in {folder}: {', '.join(missing)}")
+
+def require_columns(present: Mapping[str, Sequence[str]]) -> None:
+    """Given the columns of some tables, fail with every needed one that is not among them."""
+    missing = {
+        table: sorted(set(SCHEMAS[table].names) - OPTIONAL_COLUMNS - set(columns))
+        for table, columns in present.items()
+        if table in SCHEMAS
+    }
+    if any(missing.values()):
+        raise MissingColumnsError({table: names for table, names in missing.items() if names})
+
+
+def open_raw_table(spark: SparkSession, folder: str, name: str, is_feed: bool = False) -> DataFrame:
+    """Scan a raw table, but not one that lacks a column, which would be read as all null.
+
+    Only a feed may be without files.
+    """
+    path = table_path(folder, name)
+    table = read_table(spark, path, schema=SCHEMAS[name])
+    if (stored := filesystem.stored_columns(table)) is not None:
+        require_columns({name: stored})
+    elif name in EXPORT_COLUMNS and not is_feed:
+        raise UnfinishedTableError(f"{path} holds no Parquet file")
+    return table
 
 
 def _table(name: str) -> property:
@@ -115,6 +160,7 @@ class RawTables:
     sellers = _table("raw_sellers")
     translation = _table("category_translation")
     updates = _table("order_updates")
+    closures = _table("order_closures")
     review_records = _table("review_csv_records")
 
     def __init__(self, load: Callable[[str], DataFrame]):
@@ -124,7 +170,7 @@ class RawTables:
     def in_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
         """The tables stored in a folder as ``<name>.parquet``."""
         apply_defaults(spark)
-        return cls(lambda name: read_table(spark, table_path(folder, name), schema=SCHEMAS[name]))
+        return cls(partial(open_raw_table, spark, folder))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)

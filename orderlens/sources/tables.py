@@ -1,18 +1,33 @@
-"""Parquet tables and the namespaces that hold them."""
+"""Parquet tables and the namespaces that hold them.
+
+Spark empties a table before it overwrites it. So rows that replace a table are first written in
+full beside it, under ``_writes``. Until then readers get the old rows; from then on they get the
+new ones, from that copy for as long as the table itself is being rewritten. The same folder notes
+that a table's first write has begun, so that one which never finished is refused.
+"""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from posixpath import basename, dirname
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlens.session import run_together
 from orderlens.sources import filesystem
 
 TABLE_SUFFIX = ".parquet"
 
-_SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+_WRITE_MODES = ("append", "fail", "replace")
+_WRITES, _READY, _COPIED = "_writes", "_READY", "_COPIED"
+
+# Parquet skips whole pages by their statistics, so short pages make for narrow lookups.
+_CLUSTERED_PAGE_ROWS = 1000
+
 _PLAIN_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -24,6 +39,10 @@ class EmptyTableError(ValueError):
     """A table that must have rows has none."""
 
 
+class UnfinishedTableError(OSError):
+    """The write of a table has begun and not finished."""
+
+
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in its folder, as one Parquet file or as a folder of them."""
     return f"{folder}/{table}{TABLE_SUFFIX}"
@@ -35,21 +54,22 @@ def write_table(rows: DataFrame, target: str, if_exists: str = "replace") -> Dat
     ``if_exists`` is ``replace``, ``append`` or ``fail``. Appended rows must have the table's
     columns and types. A refused write changes nothing.
     """
-    if if_exists not in _SAVE_MODES:
-        raise ValueError(f"if_exists must be one of {sorted(_SAVE_MODES)}, not {if_exists!r}")
-    if if_exists == "append":
+    spark, target = rows.sparkSession, target.rstrip("/")
+    if if_exists not in _WRITE_MODES:
+        raise ValueError(f"if_exists must be one of {list(_WRITE_MODES)}, not {if_exists!r}")
+    if if_exists == "replace" or not filesystem.exists(spark, target):
+        _replace(spark, _folder_of(target), {basename(target): rows}, _overwrite)
+    elif if_exists == "fail":
+        raise TableExistsError(target)
+    else:
+        _finish_replacements(spark, _folder_of(target))
         _refuse_other_columns(rows, target)
-    try:
-        filesystem.marking_writer(rows).mode(_SAVE_MODES[if_exists]).parquet(target)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_ALREADY_EXISTS":
-            raise TableExistsError(target) from error
-        raise
-    return read_table(rows.sparkSession, target, schema=rows.schema)
+        filesystem.marking_writer(rows).parquet(target, "append")
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def write_clustered(
-    rows: DataFrame, target: str, partition_by: str, sort_by: Sequence[str]
+    rows: DataFrame, target: str, partition_by: str | None, sort_by: Sequence[str]
 ) -> DataFrame:
     """Store rows with a folder per ``partition_by`` value and sorted files; return the table.
 
@@ -57,31 +77,22 @@ def write_clustered(
     lookup skip the others. Ranges also spread a very large partition over many tasks. End
     ``sort_by`` with a unique column and a very frequent sort key is spread as well.
     """
-    layout = [partition_by, *sort_by]
-    (
-        filesystem.marking_writer(rows.repartitionByRange(*layout).sortWithinPartitions(*layout))
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_by)
-        .parquet(target)
-    )
-    return read_table(rows.sparkSession, target, rows.columns, schema=rows.schema)
-
-
-def write_bucketed(rows: DataFrame, target: str, table: str, key: str, buckets: int) -> DataFrame:
-    """Store rows hashed by ``key`` as the catalog table ``table``, and return that table.
-
-    Joins and aggregations on the key then need no shuffle of it. A bucket is read by one task,
-    so this suits an evenly spread key, like the order model's ``order_id``.
-    """
-    (
-        filesystem.marking_writer(rows.repartition(buckets, key))
-        .mode("overwrite")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .saveAsTable(table, format="parquet", path=target)
-    )
-    return rows.sparkSession.table(table)
+    folders = [partition_by] if partition_by else []
+
+    def overwrite(rows: DataFrame, path: str) -> None:
+        # Folder names tell neither the type of their column nor its place among the others.
+        _note_write(rows.sparkSession, path, rows.schema.toNullable().toDDL() if folders else "")
+        layout = [*folders, *sort_by]
+        ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        (
+            filesystem.marking_writer(ordered)
+            .option("partitionOverwriteMode", "static")
+            .option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS)
+            .parquet(path, "overwrite", folders)
+        )
+
+    _replace(rows.sparkSession, _folder_of(target), {basename(target): rows}, overwrite)
+    return read_table(rows.sparkSession, target, schema=rows.schema)
 
 
 def read_table(
@@ -91,10 +102,24 @@ def read_table(
     require_rows: bool = False,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Scan a stored table or some of its columns. A known ``schema`` saves looking it up."""
-    table = (spark.read if schema is None else spark.read.schema(schema)).parquet(target)
+    """Scan a stored table or some of its columns. A known ``schema`` saves looking it up.
+
+    Raises ``UnfinishedTableError`` rather than return part of a table.
+    """
+    path = target = target.rstrip("/")
+    if filesystem.exists(spark, f"{_folder_of(target)}/{_WRITES}"):
+        staged = (f"{load}/{basename(target)}" for load in _pending(spark, _folder_of(target)))
+        path = next((copy for copy in staged if filesystem.exists(spark, copy)), target)
+        note = filesystem.read_note(spark, _note_path(path))
+        if note is not None and not filesystem.exists(spark, f"{path}/_SUCCESS"):
+            raise UnfinishedTableError(f"The write of {target} did not finish")
+        if note and schema is None:
+            schema = StructType.fromDDL(note)
+    table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     if columns is not None:
         table = table.select(*columns)
+    elif schema is not None and table.columns != schema.names:
+        table = table.select(*schema.names)
     if require_rows:
         refuse_empty(table, target)
     return table
@@ -127,6 +152,13 @@ class Namespace:
         filesystem.make_folder(self.spark, self.folder)
         return write_table(rows, self.path(table), if_exists)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables, all or none, and return them as stored."""
+        by_file = {basename(self.path(table)): rows for table, rows in tables.items()}
+        _replace(self.spark, self.folder, by_file, _overwrite)
+        scan = self.spark.read.schema
+        return {name: scan(rows.schema).parquet(self.path(name)) for name, rows in tables.items()}
+
     def read(
         self, table: str, columns: Sequence[str] | None = None, require_rows: bool = False
     ) -> DataFrame:
@@ -148,6 +180,61 @@ class Namespace:
             )
 
 
+def _replace(
+    spark: SparkSession,
+    folder: str,
+    tables: Mapping[str, DataFrame],
+    overwrite: Callable[[DataFrame, str], None],
+) -> None:
+    def write_all(rows: Mapping[str, DataFrame], parent: str, write: Callable) -> None:
+        run_together(spark, *(partial(write, rows[name], f"{parent}/{name}") for name in rows))
+
+    _finish_replacements(spark, folder)
+    if not any(filesystem.exists(spark, f"{folder}/{name}") for name in tables):
+        return write_all(tables, folder, overwrite)
+    load = filesystem.OwnFolder(spark, f"{folder}/{_WRITES}/load-{uuid.uuid4().hex}")
+    try:
+        write_all(tables, load.path, _overwrite)
+    except BaseException:
+        load.remove()
+        raise
+    filesystem.make_folder(spark, f"{load.path}/{_READY}")
+    staged = {name: read_table(spark, f"{load.path}/{name}") for name in tables}
+    write_all(staged, folder, overwrite)
+    filesystem.make_folder(spark, f"{load.path}/{_COPIED}")
+    load.remove()
+
+
+def _finish_replacements(spark: SparkSession, folder: str) -> None:
+    """Put in place the complete rows that a stopped job has left beside their tables."""
+    for load in _pending(spark, folder):
+        for name in filesystem.finished_writes(spark, load):
+            _overwrite(read_table(spark, f"{load}/{name}"), f"{folder}/{name}")
+        filesystem.make_folder(spark, f"{load}/{_COPIED}")
+
+
+def _pending(spark: SparkSession, folder: str) -> list[str]:
+    loads = map(dirname, filesystem.matching(spark, f"{folder}/{_WRITES}/load-*/{_READY}"))
+    return [load for load in loads if not filesystem.exists(spark, f"{load}/{_COPIED}")]
+
+
+def _overwrite(rows: DataFrame, path: str) -> None:
+    _note_write(rows.sparkSession, path, "")
+    filesystem.marking_writer(rows).parquet(path, "overwrite")
+
+
+def _note_write(spark: SparkSession, path: str, schema: str) -> None:
+    filesystem.write_note(spark, _note_path(path), schema)
+
+
+def _note_path(path: str) -> str:
+    return f"{_folder_of(path)}/{_WRITES}/{basename(path)}.begun"
+
+
+def _folder_of(path: str) -> str:
+    return dirname(path) or "."
+
+
 def _refuse_other_columns(rows: DataFrame, target: str) -> None:
     """Spark appends files of any schema, and a later scan reads what doesn't match as null."""
     if not filesystem.exists(rows.sparkSession, target):

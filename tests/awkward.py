@@ -38,7 +38,7 @@ BROKEN_CSV_FIELDS = ['"open', 'a"b', '"a"b', "a\nb", "a\r", ' "a"', ",,,,,,,"]
 
 
 def awkward_tables(seed: int, order_count: int = 2500) -> dict[str, list[dict]]:
-    """All ten raw tables. One user, customer, order, seller and product are each very frequent."""
+    """All raw tables. One user, customer, order, seller and product are each very frequent."""
     draw = _Draws(seed, order_count)
     order_ids = [str(number) for number in range(order_count + 50)]
     orders = [draw.order(order_id) for order_id in order_ids[:order_count]]
@@ -68,6 +68,10 @@ def awkward_tables(seed: int, order_count: int = 2500) -> dict[str, list[dict]]:
         ],
         "order_updates": updates + draw.choices(updates, k=100) + updates[:1] * 300,
         "review_csv_records": [draw.record(number) for number in range(600)],
+        "order_closures": [
+            {"closure_id": n, "order_id": key, "closed_at": draw.time(key, draw.randint(0, 30))}
+            for n, key in enumerate(draw.choices(order_ids, k=2000))
+        ],
     }
 
 

@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
@@ -59,13 +60,13 @@ def as_on_a_cluster(configure):
 @pytest.fixture(scope="session")
 def typical_market() -> str:
     """About 6,000 orders with the usual share of dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market() -> str:
     """About 60,000 orders, enough to measure a forecast on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -93,3 +94,9 @@ def market_session(spark, market, awkward_market):
     for key, value in (CLUSTER_LIKE if market == awkward_market else {}).items():
         session.conf.set(key, value)
     return session
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

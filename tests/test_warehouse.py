@@ -12,7 +12,7 @@ from orderlens.jobs.models import Models
 from orderlens.operators.stats.logistic import FitError
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.csv_records import MISSING_VALUE_MARKS
-from orderlens.sources.raw import EXPORT_COLUMNS
+from orderlens.sources.raw import EXPORT_COLUMNS, MissingColumnsError
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import EmptyTableError, Namespace
 from tests.support import (
@@ -103,6 +103,10 @@ def test_stored_models_match_sql(spark, finished, as_loaded, model):
     assert_same_table(stored, by_sql(model, as_loaded))
 
 
+def test_the_stored_order_model_has_a_folder_per_month(finished):
+    assert len([*Path(finished, "analytics/orders_obt.parquet").glob("purchase_month=*")]) >= 24
+
+
 def test_every_study_has_written_its_tables(spark, finished):
     assert {s: Namespace.named(spark, finished, s).tables() for s in STUDY_TABLES} == STUDY_TABLES
 
@@ -141,6 +145,22 @@ def test_the_query_command_names_missing_columns(spark, tmp_path):
     pq.write_table(pq.read_table(file).rename_columns({"order_status": "status"}), file)
     with pytest.raises(ValueError, match="raw_orders.order_status"):
         cli.main(["query", "fulfillment_cliff", "--data", data_dir])
+    with pytest.raises(MissingColumnsError, match="raw_orders.order_status"):
+        Marketplace(spark, data_dir).orders_with("reviews")
+
+
+def test_exports_that_lack_needed_columns_leave_the_last_load(spark, tmp_path):
+    # Made-up exports.
+    folder, files = str(tmp_path), {"raw_sellers": "sellers.csv", "raw_products": "products.csv"}
+    (tmp_path / "sellers.csv").write_text("seller_state,seller_id\nAA,1\n")
+    (tmp_path / "products.csv").write_text("product_id,product_category_name\n1,\n")
+    ingest_raw(spark, folder, folder, files=files)
+
+    (tmp_path / "sellers.csv").write_text("seller_id,Seller_State\n2,BB\n")
+    (tmp_path / "products.csv").write_text("product_id\n2\n")
+    with pytest.raises(MissingColumnsError, match="sellers.seller_state, raw_products.product_cat"):
+        ingest_raw(spark, folder, folder, files=files)
+    assert Marketplace(spark, f"{folder}/raw").raw.sellers.collect() == [("1", None, None, "AA")]
 
 
 def test_the_list_command_says_what_each_query_is_for(capsys):
