@@ -1,11 +1,14 @@
 """Keeping the stored orders, order model and user model up to date from the change feed.
 
-Only changed orders and affected users are derived and written; see ``KeyedTable``.
+Only changed orders and affected users are derived and written, and only their buckets are read;
+see ``KeyedTable`` and ``LookupTable``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,26 +18,36 @@ from orderlens.functions.times import date_of
 from orderlens.jobs.models import order_model
 from orderlens.operators import orders, users
 from orderlens.operators.changes import latest_updates, not_superseded
+from orderlens.session import run_together
+from orderlens.sources.buckets import DEFAULT_BUCKETS, LookupTable
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize, releasing_scratch
 from orderlens.streaming.monitor import triggered
 
+# What the order model takes from each table beside the orders; the key comes first.
+_SIDE_COLUMNS = {
+    "customers": ("customer_id", "customer_unique_id", "customer_state"),
+    "items": ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
+    "payments": ("order_id", "payment_type", "payment_value"),
+    "reviews": ("order_id", "review_score"),
+}
 
-def keyed_table(rows: DataFrame, folder: str, key: str) -> KeyedTable:
+
+def keyed_table(rows: DataFrame, folder: str, *keys: str, **layout) -> KeyedTable:
     """The keyed table in ``folder``; the first call stores ``rows`` as its starting contents."""
-    table = KeyedTable(rows.sparkSession, folder, [key], rows.schema)
+    table = KeyedTable(rows.sparkSession, folder, keys, rows.schema, **layout)
     table.create(rows)
     return table
 
 
-def orders_table(exported: DataFrame, folder: str) -> KeyedTable:
+def orders_table(exported: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
     """The stored raw orders, each with the id and time of the update that it stems from."""
     never_updated = {
         "update_id": F.lit(None).cast("long"),
         "changed_at": F.lit(None).cast("timestamp_ntz"),
     }
-    return keyed_table(exported.withColumns(never_updated), folder, "order_id")
+    return keyed_table(exported.withColumns(never_updated), folder, "order_id", buckets=buckets)
 
 
 def upsert_orders(table: KeyedTable, updates: DataFrame) -> None:
@@ -51,54 +64,107 @@ class OrderChanges:
 
     @classmethod
     def derive(
-        cls, changed: DataFrame, customers: DataFrame, **children: DataFrame
+        cls, changed: DataFrame, customers: DataFrame | None = None, **children: DataFrame
     ) -> "OrderChanges":
-        """Model ``changed``, the current raw rows of some orders; see ``orders_obt``."""
-        changed = materialize(changed)
-        buyers = customers.join(changed.select("customer_id").distinct(), "customer_id", "semi")
+        """Model ``changed``, the stored current raw rows of some orders; see ``orders_obt``."""
+        if customers is not None:
+            # Only against stored buyers can Spark split the orders of one very frequent customer.
+            buyer_ids = changed.select("customer_id").distinct()
+            customers = materialize(customers.join(buyer_ids, "customer_id", "semi"))
         own = {name: orders.of_orders(rows, changed) for name, rows in children.items()}
-        # Only against stored buyers can Spark split the orders of one very frequent customer.
-        rows = orders.orders_obt(changed, materialize(buyers), **own)
+        rows = orders.orders_obt(changed, customers, **own)
         return cls(changed.select("order_id"), materialize(rows))
 
-    @classmethod
-    def derive_whole(cls, changed: DataFrame, raw: RawTables) -> "OrderChanges":
-        """``derive`` with every column of the order model."""
-        children = {"items": raw.items, "payments": raw.payments, "reviews": raw.reviews}
-        return cls.derive(changed, raw.customers, **children)
 
-    def applied_to(self, obt: DataFrame) -> DataFrame:
-        """The order model as it will be after these changes."""
-        return stack([obt.join(self.order_ids, "order_id", "left_anti"), self.rows])
+class OrderSides:
+    """Narrow, bucketed copies of some of the tables that the order model joins to the orders."""
+
+    def __init__(
+        self,
+        raw: RawTables,
+        folder: str,
+        parts: Sequence[str] = tuple(_SIDE_COLUMNS),
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        def copy(part: str) -> LookupTable:
+            rows = getattr(raw, part).select(*_SIDE_COLUMNS[part])
+            return LookupTable(rows, f"{folder}/sides/{part}", rows.columns[0], buckets)
+
+        copies = run_together(raw.orders.sparkSession, *(partial(copy, part) for part in parts))
+        self.tables = dict(zip(parts, copies))
+
+    def changes(self, changed: DataFrame) -> OrderChanges:
+        """Model the current raw rows of some orders, reading only their buckets."""
+        changed = materialize(changed)
+        lookups = (partial(table.near, changed) for table in self.tables.values())
+        nearby = run_together(changed.sparkSession, *lookups)
+        return OrderChanges.derive(changed, **dict(zip(self.tables, nearby)))
 
 
 def refresh_order_model(obt: KeyedTable, changes: OrderChanges, version: int | None = None) -> None:
     """Insert or replace the changed orders that are delivered, and delete the others."""
-    undelivered = changes.order_ids.join(changes.rows, "order_id", "left_anti")
-    obt.upsert(changes.rows, undelivered, version)
+    obt.replace(changes.order_ids, changes.rows, version)
 
 
-@releasing_scratch()
-def refresh_user_model(
-    metrics: KeyedTable, obt: DataFrame, changes: OrderChanges, version: int | None = None
-) -> None:
-    """Rebuild the users who gain or lose a changed order, or whose eligibility no longer holds.
+class UserModel:
+    """The user model of a keyed order model, with the orders filed by user and by date."""
 
-    ``obt`` is the order model *before* the changes: only it knows whom an order was taken from.
-    """
-    (last_day,) = changes.applied_to(obt).agg(F.max(date_of("purchase_ts")).cast("string")).first()
-    end = F.lit(last_day).cast("date")
-    is_outdated = F.col("eligible_repurchase_90d") != flag(users.window_has_closed(end))
-    affected = [
-        obt.join(changes.order_ids, "order_id", "left_semi"),
-        changes.rows,
-        metrics.read().where(is_outdated),
-    ]
+    def __init__(self, obt: KeyedTable, folder: str, buckets: int = DEFAULT_BUCKETS):
+        def table(name: str, rows: DataFrame, *keys: str, buckets: int = buckets):
+            path = f"{folder}/{name}"
+            return partial(keyed_table, rows, path, *keys, bucket_by=keys[:1], buckets=buckets)
+
+        history = _dated_history(obt.read())
+        buyers = history.select("day", "order_id", "user_id")
+        days = history.groupBy("day").agg(F.count("*").alias("orders"))
+        self.obt = obt
+        self.metrics, self.by_user, self.by_day, self.days = run_together(
+            obt.spark,
+            table("user_metrics", users.user_metrics(history), "user_id"),
+            table("orders_by_user", history, "user_id", "order_id"),
+            table("orders_by_day", buyers, "day", "order_id"),
+            table("purchase_days", days, "day", buckets=1),
+        )
+
+    def observed_until(self, version: int) -> Column:
+        """The date of the last purchase, as of a version."""
+        days = self.days.read(version).where("orders > 0")
+        return F.lit(days.agg(F.max("day").cast("string")).first()[0]).cast("date")
+
+
+@releasing_scratch()
+def refresh_user_model(model: UserModel) -> None:
+    """Rebuild the users who gained or lost an order, or whose eligibility no longer holds."""
+    obt, reflected, version = model.obt, model.metrics.version(), model.obt.version()
+    if reflected == version:
+        return
+    before, after = changed_history(obt, reflected)
+    moves = [before.selectExpr("day", "-1L AS orders"), after.selectExpr("day", "1L AS orders")]
+    days = stack([model.days.read(reflected), *moves]).groupBy("day")
+    run_together(
+        obt.spark,
+        partial(model.by_user.replace, before, after, version),
+        partial(model.by_day.replace, before, after, version),
+        partial(model.days.upsert, days.agg(F.sum("orders").alias("orders")), version=version),
+    )
+
+    old_end, end = map(model.observed_until, (reflected, version))
+    has_flipped = flag(users.window_has_closed(old_end)) != flag(users.window_has_closed(end))
+    flipped_days = model.days.read().withColumn("first_order_date", F.col("day")).where(has_flipped)
+    affected = [before, after, model.by_day.look_up(flipped_days)]
     user_ids = materialize(stack(rows.select("user_id") for rows in affected).distinct())
-    their_orders = changes.applied_to(join_null_safe(obt, user_ids, ["user_id"], "left_semi"))
-    rebuilt = materialize(users.user_metrics(their_orders, observed_until=end))
-    without_orders = join_null_safe(user_ids, rebuilt, ["user_id"], "left_anti")
-    metrics.upsert(rebuilt, without_orders, version)
+    rebuilt = users.user_metrics(model.by_user.look_up(user_ids), observed_until=end)
+    model.metrics.replace(user_ids, materialize(rebuilt), version)
+
+
+def changed_history(obt: KeyedTable, since: int) -> list[DataFrame]:
+    """What the user models take from the orders changed since a version: then, and now."""
+    order_ids = materialize(obt.changed_keys(since))
+
+    def stored(version: int | None) -> DataFrame:
+        return materialize(_dated_history(obt.look_up(order_ids, version)))
+
+    return run_together(obt.spark, partial(stored, since), partial(stored, None))
 
 
 class LiveWarehouse:
@@ -108,13 +174,17 @@ class LiveWarehouse:
     by a stop catches up before the next batch is taken, while the version it needs is still kept.
     """
 
-    def __init__(self, raw: RawTables, folder: str):
-        self._raw = raw
+    def __init__(self, raw: RawTables, folder: str, buckets: int = DEFAULT_BUCKETS):
         self._folder = folder
-        self.orders = orders_table(raw.orders, f"{folder}/raw_orders")
-        self.orders_obt = keyed_table(order_model(raw), f"{folder}/orders_obt", "order_id")
-        metrics = users.user_metrics(self.orders_obt.read())
-        self.user_metrics = keyed_table(metrics, f"{folder}/user_metrics", "user_id")
+        obt_folder = f"{folder}/orders_obt"
+        self.orders, self.orders_obt, self._sides = run_together(
+            raw.orders.sparkSession,
+            partial(orders_table, raw.orders, f"{folder}/raw_orders", buckets),
+            partial(keyed_table, order_model(raw), obt_folder, "order_id", buckets=buckets),
+            partial(OrderSides, raw, folder, buckets=buckets),
+        )
+        self._users = UserModel(self.orders_obt, folder, buckets)
+        self.user_metrics = self._users.metrics
 
     @releasing_scratch()
     def apply(self, updates: DataFrame) -> None:
@@ -132,9 +202,13 @@ class LiveWarehouse:
         obt, version = self.orders_obt, self.orders.version()
         if (reflected := obt.version()) < version:
             changed = self.orders.look_up(self.orders.changed_keys(since=reflected))
-            refresh_order_model(obt, OrderChanges.derive_whole(changed, self._raw), version)
+            refresh_order_model(obt, self._sides.changes(changed), version)
+        self._follow_order_model(version)
+
+    def _follow_order_model(self, version: int) -> None:
+        if self.user_metrics.version() < version:
+            refresh_user_model(self._users)
+
 
-        if (reflected := self.user_metrics.version()) < version:
-            order_ids = obt.changed_keys(since=reflected)
-            changes = OrderChanges(order_ids, materialize(obt.look_up(order_ids)))
-            refresh_user_model(self.user_metrics, obt.read(as_of=reflected), changes, version)
+def _dated_history(obt: DataFrame) -> DataFrame:
+    return obt.select(*users.HISTORY_COLUMNS, date_of("purchase_ts").alias("day"))

@@ -39,9 +39,11 @@ def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 def time_slices(updates: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog into ``count`` consecutive spans of ``changed_at``. Runs a Spark job."""
-    second = F.expr("CAST(changed_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)")
-    first, last = updates.agg(F.min(second), F.max(second)).first()
+    first, last = updates.agg(F.min("changed_at"), F.max("changed_at")).first()
     if first is None:
         return []
-    span = (last - first) // count + 1
-    return [updates.where(second.between(t, t + span - 1)) for t in range(first, last + 1, span)]
+    moments = (first + (last - first) * part / count for part in range(1, count))
+    cuts = [F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in moments]
+    since = [F.lit(True), *(F.col("changed_at") >= cut for cut in cuts)]
+    until = [*(F.col("changed_at") < cut for cut in cuts), F.lit(True)]
+    return [updates.where(start & end) for start, end in zip(since, until)]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.bad_reviews import BadReviewModel, training_rows
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources import filesystem
+from orderlens.sources.buckets import DEFAULT_BUCKETS
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize, scratch_folder
 from orderlens.streaming.monitor import read_feed
@@ -20,10 +21,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def stream_daily_order_status(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Order changes and late deliveries per day and status, from the live feed."""
-    monitor = DailyOrderStatus(spark, target or scratch_folder(spark))
+    monitor = DailyOrderStatus(spark, target or scratch_folder(spark), buckets)
     return monitor.catch_up(read_feed(spark, data_dir, "order_updates"))
 
 
@@ -37,7 +38,7 @@ def stream_overdue_orders(
 
 
 def stream_bad_review_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """The bad-review risk of newly delivered orders. The first run fits and stores the model."""
     market = Marketplace(spark, data_dir)
@@ -45,32 +46,32 @@ def stream_bad_review_alerts(
     if "model" not in filesystem.finished_writes(spark, folder):
         obt = market.orders_with("items", "payments", "reviews")
         BadReviewModel.fit(materialize(training_rows(obt))).save(spark, f"{folder}/model")
-    monitor = BadReviewAlerts(spark, folder, market.raw, f"{folder}/model")
+    monitor = BadReviewAlerts(spark, folder, market.raw, f"{folder}/model", buckets)
     return monitor.catch_up(read_feed(spark, data_dir, "order_updates"))
 
 
 def stream_fulfillment_cliff(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Scores by delay class, kept current as reviews arrive."""
     raw = RawTables.in_folder(spark, data_dir)
-    monitor = FulfillmentCliff(spark, target or scratch_folder(spark), raw.orders)
+    monitor = FulfillmentCliff(spark, target or scratch_folder(spark), raw.orders, buckets)
     return monitor.catch_up(read_feed(spark, data_dir, "raw_order_reviews"))
 
 
 def stream_seller_breaches(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Each seller's volume, sales and missed deadlines, kept current as lines arrive."""
     raw = RawTables.in_folder(spark, data_dir)
-    monitor = SellerBreaches(spark, target or scratch_folder(spark), raw.orders)
+    monitor = SellerBreaches(spark, target or scratch_folder(spark), raw.orders, buckets)
     return monitor.catch_up(read_feed(spark, data_dir, "raw_order_items"))
 
 
 def stream_user_repurchase(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Each user's first purchase and first return, kept current as orders arrive."""
     raw = RawTables.in_folder(spark, data_dir)
-    monitor = UserRepurchase(spark, target or scratch_folder(spark), raw.customers)
+    monitor = UserRepurchase(spark, target or scratch_folder(spark), raw.customers, buckets)
     return monitor.catch_up(read_feed(spark, data_dir, "raw_orders"))

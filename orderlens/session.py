@@ -14,6 +14,8 @@ RUNTIME_DEFAULTS = {
     # Rows with one key compress very well, so a hot partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Listing the buckets of a lookup directly is quicker than a Spark job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams accept rows however late they come, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,6 +3,7 @@
 A keyed table is a folder of ordinary Spark writes: a ``snapshot-N`` of all rows, perhaps a
 ``merged-N`` of the changes since then, and the later ``changes-N``. Readers see only the writes
 that finished, so a job that stops halfway leaves the table as it was. One job writes at a time.
+Every write is bucketed by key, so a lookup reads only the buckets of the keys that it wants.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.frames import join_null_safe, small_table
+from orderlens.frames import join_null_safe
 from orderlens.sources import filesystem
+from orderlens.sources.buckets import DEFAULT_BUCKETS, Buckets
 
 _SNAPSHOT = "snapshot"
 _MERGED = "merged"
@@ -27,6 +29,9 @@ class KeyedTable:
 
     When there are ``compact_after`` sets of changes, they are combined. Versions older than the
     combination before that may then be gone, and asking for one raises ``LookupError``.
+
+    Lookups go by ``bucket_by``, some of the keys or by default all. A table that is not ``unique``
+    may have many rows per key, which are always replaced together.
     """
 
     def __init__(
@@ -36,12 +41,19 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str,
         compact_after: int = 16,
+        buckets: int = DEFAULT_BUCKETS,
+        bucket_by: Sequence[str] = (),
+        unique: bool = True,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.compact_after = compact_after
+        self._unique = unique
+        stored = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
+        self._buckets = Buckets(spark, folder, bucket_by or keys, stored, buckets)
+        self._scan = self._buckets.scan
         self._own_folders: dict[str, filesystem.OwnFolder] = {}
 
     def version(self) -> int | None:
@@ -61,15 +73,16 @@ class KeyedTable:
         changed = self._scan(changes)
         rows = self._newest(changed) if len(changes) > 1 else changed
         if snapshot:
-            kept = join_null_safe(self._scan(snapshot), changed, self.keys, "left_anti")
+            keys = changed if self._unique else changed.select(*self.keys).distinct()
+            kept = join_null_safe(self._scan(snapshot), keys, self.keys, "left_anti")
             rows = kept.unionByName(rows)
         return self._live(rows)
 
     def look_up(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``wanted``; only they are merged with their changes."""
+        """The rows whose ``bucket_by`` columns occur in ``wanted``. Runs a Spark job."""
         snapshot, changes = self._parts(as_of)
-        keys = wanted.select(*self.keys).distinct()
-        found = join_null_safe(self._scan(snapshot + changes), keys, self.keys, "left_semi")
+        by, nearby = self._buckets.keys, self._scan(snapshot + changes, wanted)
+        found = join_null_safe(nearby, wanted.select(*by).distinct(), by, "left_semi")
         return self._live(self._newest(found) if len(snapshot + changes) > 1 else found)
 
     def changed_keys(self, since: int) -> DataFrame:
@@ -94,6 +107,23 @@ class KeyedTable:
         self._write(_CHANGES, version, changes)
         self._compact_if_due(version)
 
+    def replace(self, stale: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Upsert ``rows``, and delete those keys of ``stale`` that are not among them."""
+        old, new = (side.select(*self.keys).distinct() for side in (stale, rows))
+        self.upsert(rows, join_null_safe(old, new, self.keys, "left_anti"), version)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders, oldest first, that neither the last combination nor a later version needs.
+
+        A run removes those that it has written itself. Those of earlier runs are safe to remove
+        in this order, and are left to whoever owns the storage.
+        """
+        history = self._history(None)
+        combined = max((number for number, kind in history if kind != _CHANGES), default=0)
+        older = [(number, kind) for number, kind in history if number < combined]
+        needed = {path for part in self._parts_of(older) for path in part}
+        return [path for n, kind in older if (path := self._path(kind, n)) not in needed]
+
     def _compact_if_due(self, version: int) -> None:
         snapshot, changes = self._parts(version)
         if len(changes) < self.compact_after:
@@ -104,16 +134,15 @@ class KeyedTable:
             kind, rows = _SNAPSHOT, self._marked_live(self.read(version))
         self._write(kind, version, rows)
         # What was just combined stays, for readers in progress and for a batch that is run again.
-        needed = {*snapshot, *changes, self._path(kind, version)}
-        for path in self._own_folders.keys() - needed:
-            self._own_folders.pop(path).remove()
+        for path in self.superseded_folders():
+            if path in self._own_folders:
+                self._own_folders.pop(path).remove()
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         path = self._path(kind, version)
         if not filesystem.exists(self.spark, path):
             self._own_folders[path] = filesystem.OwnFolder(self.spark, path)
-        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
-        filesystem.marking_writer(versioned).parquet(path, "overwrite")
+        self._buckets.write(rows.withColumn("_version", F.lit(version).cast("long")), path)
 
     def _writes(self) -> list[tuple[int, str]]:
         names = (name.split("-") for name in filesystem.finished_writes(self.spark, self.folder))
@@ -131,10 +160,12 @@ class KeyedTable:
 
     def _parts(self, as_of: int | None) -> tuple[list[str], list[str]]:
         """The path of the latest snapshot, if any, and those that hold the changes after it."""
+        writes = self._history(as_of)
+        return self._parts_of([write for write in writes if as_of is None or write[0] <= as_of])
+
+    def _parts_of(self, writes: list[tuple[int, str]]) -> tuple[list[str], list[str]]:
         snapshot, changes = [], []
-        for version, kind in self._history(as_of):
-            if as_of is not None and version > as_of:
-                break
+        for version, kind in writes:
             if kind == _SNAPSHOT:
                 snapshot, changes = [self._path(kind, version)], []
             else:
@@ -144,13 +175,10 @@ class KeyedTable:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}-{version}"
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
-        if not paths:
-            return small_table(self.spark, [], stored.toDDL())
-        return self.spark.read.schema(stored).parquet(*paths)
-
     def _newest(self, stored: DataFrame) -> DataFrame:
+        if not self._unique:
+            latest = stored.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+            return join_null_safe(stored, latest, latest.columns, "left_semi")
         # A key has at most one row in each write, so these windows hold a handful of rows.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return stored.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlens.session import apply_defaults, run_together
+from orderlens.sources import filesystem
+from orderlens.sources.buckets import DEFAULT_BUCKETS, LookupTable
 from orderlens.sources.keyed_table import KeyedTable
-from orderlens.sources.raw import SCHEMAS
+from orderlens.sources.raw import SCHEMAS, open_raw_table
+from orderlens.sources.scratch import releasing_scratch
 from orderlens.sources.tables import table_path
 
 # By default Spark skips a file that was written a week before the newest one it has seen.
@@ -19,6 +22,8 @@ def read_feed(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A raw table as a stream of the Parquet files that arrive in it, with its declared schema."""
+    if filesystem.exists(spark, table_path(folder, table)):
+        open_raw_table(spark, folder, table, is_feed=True)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _MAX_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -37,15 +42,19 @@ class Monitor(ABC):
 
     Batch ``n`` reads its tables as of version ``n`` and writes version ``n + 1``. When Spark runs
     a batch again after a failure, it therefore replaces its first attempt and counts nothing twice.
+
+    State and fixed tables are split into ``buckets`` by key, and a batch reads only its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = apply_defaults(spark)
         self.folder = folder
+        self.buckets = buckets
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed from where the last run stopped; see ``triggered``."""
 
+        @releasing_scratch()
         def handle(batch: DataFrame, number: int) -> None:
             self._store(batch, number + 1)
 
@@ -70,7 +79,14 @@ class Monitor(ABC):
         """Merge one batch of the prepared stream into the tables, as the given version."""
 
     def _table(self, name: str, keys: list[str], schema: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema, buckets=self.buckets)
+
+    def _summary_table(self, name: str, keys: list[str], schema: str) -> KeyedTable:
+        """A table that is only ever read whole, and so gains nothing from buckets."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema, buckets=1)
+
+    def _fixed_table(self, name: str, rows: DataFrame, key: str) -> LookupTable:
+        return LookupTable(rows, f"{self.folder}/sides/{name}", key, self.buckets)
 
     def _staged(self, rows: DataFrame) -> DataFrame:
         """Store what a batch reads repeatedly, in the place of the batch before it.

@@ -1,4 +1,4 @@
-"""Monitors on the order change feed. Spark's state store remembers each update or order."""
+"""Monitors on the order change feed. Spark's state store remembers each order's latest update."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orderlens.frames import stack
 from orderlens.functions import rules
 from orderlens.functions.times import date_of, days_between, exact_days_between
+from orderlens.jobs.refresh import OrderSides
 from orderlens.operators.bad_reviews import BadReviewModel
 from orderlens.operators.changes import PRECEDENCE, latest_updates
-from orderlens.operators.orders import of_orders, orders_obt, with_milestones
+from orderlens.operators.orders import with_milestones
+from orderlens.sources.buckets import DEFAULT_BUCKETS
 from orderlens.sources.raw import RawTables
 from orderlens.streaming.monitor import Monitor
 
@@ -19,9 +21,10 @@ class DailyOrderStatus(Monitor):
     _KEYS = ["change_date", "order_status"]
     _COUNTS = ("updates", "late_deliveries", "severe_deliveries")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._days = self._table(
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self._seen = self._table("seen_updates", ["update_id"], "update_id bigint")
+        self._days = self._summary_table(
             "daily_counts",
             self._KEYS,
             "change_date date, order_status string, "
@@ -33,29 +36,25 @@ class DailyOrderStatus(Monitor):
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
         is_delivered = F.col("order_status") == rules.DELIVERED
-        updates = with_milestones(feed).select(
+        return with_milestones(feed).select(
             "update_id",
             date_of("changed_at").alias("change_date"),
             "order_status",
             F.when(is_delivered, days_between("estimated_ts", "delivered_ts")).alias("delay_days"),
         )
-        # An update is new if only this batch has seen it. Unlike dropDuplicates, an aggregation
-        # combines the copies of a much repeated update before they are shuffled.
-        return (
-            updates.withColumn("batch_time", F.current_timestamp())
-            .groupBy(updates.columns)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        )
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        added = batch.where("is_new").selectExpr(
+        seen = self._seen.look_up(batch, version - 1)
+        unseen = self._staged(batch.distinct().join(seen, "update_id", "left_anti"))
+        added = unseen.selectExpr(
             *self._KEYS,
             "1L AS updates",
             "if(delay_days > 0, 1L, 0L) AS late_deliveries",
             f"if(delay_days > {rules.SEVERE_AFTER_DAYS}, 1L, 0L) AS severe_deliveries",
         )
         counts = stack([self._days.read(version - 1), added]).groupBy(self._KEYS)
-        self._days.upsert(counts.agg(*(F.sum(c).alias(c) for c in self._COUNTS)), version=version)
+        totals = counts.agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        self._upsert_all(version, {self._seen: unseen, self._days: totals})
 
 
 class OverdueOrders(Monitor):
@@ -66,7 +65,7 @@ class OverdueOrders(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str, exported_orders: DataFrame):
         super().__init__(spark, folder)
-        self._orders = self._table(
+        self._orders = self._summary_table(
             "order_states",
             ["order_id"],
             "order_id string, order_status string, estimated_ts timestamp_ntz, "
@@ -110,12 +109,13 @@ class BadReviewAlerts(Monitor):
         raw: RawTables,
         model_path: str,
         threshold: float = 0.5,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, folder)
-        self._raw = raw
+        super().__init__(spark, folder, buckets)
+        self._sides = OrderSides(raw, folder, ["items", "payments"], buckets)
         self._model = BadReviewModel.load(spark, model_path)
         self._threshold = threshold
-        self._scores = self._table(
+        self._scores = self._summary_table(
             "scores",
             ["order_id"],
             "order_id string, delay_days double, probability double, is_alert boolean",
@@ -128,12 +128,7 @@ class BadReviewAlerts(Monitor):
         return latest_updates(feed)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        changed = self._staged(batch)
-        delivered = orders_obt(
-            changed,
-            items=of_orders(self._raw.items, changed),
-            payments=of_orders(self._raw.payments, changed),
-        )
-        scored = self._model.score(delivered, self._threshold)
-        alerts = changed.select("order_id").join(scored, "order_id", "left")
+        changes = self._sides.changes(batch)
+        scored = self._model.score(changes.rows, self._threshold)
+        alerts = changes.order_ids.join(scored, "order_id", "left")
         self._scores.upsert(alerts.withColumn("is_alert", F.expr("predicted = 1")), version=version)

@@ -16,21 +16,25 @@ from orderlens.operators.delivery import summarize_scores
 from orderlens.operators.orders import deliveries, order_review_rollup, with_buyer
 from orderlens.operators.sellers import seller_sla_audit
 from orderlens.operators.users import purchase_dates, returned_within
+from orderlens.sources.buckets import DEFAULT_BUCKETS
 from orderlens.streaming.monitor import Monitor
 
 
 class FulfillmentCliff(Monitor):
     """Scores by delay class as reviews arrive. A later, lower score replaces an order's first."""
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        super().__init__(spark, folder)
-        self._statuses = (
+    def __init__(
+        self, spark: SparkSession, folder: str, orders: DataFrame, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, folder, buckets)
+        statuses = (
             deliveries(orders)
             .withColumn("delay_days", days_between("estimated_ts", "delivered_ts"))
             .select("order_id", rules.delivery_status("delay_days").alias("delivery_status"))
         )
+        self._statuses = self._fixed_table("statuses", statuses, "order_id")
         self._scores = self._table("scores", ["order_id"], "order_id string, review_score int")
-        self._summary = self._table(
+        self._summary = self._summary_table(
             "summary",
             ["delivery_status"],
             "delivery_status string, orders bigint, bad_orders bigint, mean_score double, "
@@ -46,7 +50,8 @@ class FulfillmentCliff(Monitor):
     def _store(self, batch: DataFrame, version: int) -> None:
         earlier = self._scores.look_up(batch, version - 1).toDF("order_id", "old_score")
         changed = self._staged(
-            self._statuses.join(order_review_rollup(batch), "order_id")
+            self._statuses.near(batch)
+            .join(order_review_rollup(batch), "order_id")
             .join(earlier, "order_id", "left")
             .where("review_score < old_score OR (review_score IS NOT NULL AND old_score IS NULL)")
         )
@@ -68,9 +73,12 @@ class FulfillmentCliff(Monitor):
 class SellerBreaches(Monitor):
     """Each seller's lines, distinct orders, sales and missed deadlines as order lines arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        super().__init__(spark, folder)
-        self._delivered = deliveries(orders)
+    def __init__(
+        self, spark: SparkSession, folder: str, orders: DataFrame, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, folder, buckets)
+        hand_overs = deliveries(orders).select("order_id", "carrier_ts")
+        self._delivered = self._fixed_table("hand_overs", hand_overs, "order_id")
         self._shipments = self._table(
             "seller_orders", ["seller_id", "order_id"], "seller_id string, order_id string"
         )
@@ -90,7 +98,7 @@ class SellerBreaches(Monitor):
     def _store(self, batch: DataFrame, version: int) -> None:
         shipment = self._shipments.keys
         arrived = self._staged(
-            seller_sla_audit(batch, self._delivered)
+            seller_sla_audit(batch, self._delivered.near(batch))
             .groupBy(shipment)
             .agg(
                 F.count("*").alias("line_count"),
@@ -123,9 +131,12 @@ class UserRepurchase(Monitor):
     stored row is their whole state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
-        super().__init__(spark, folder)
-        self._customers = customers
+    def __init__(
+        self, spark: SparkSession, folder: str, customers: DataFrame, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, folder, buckets)
+        buyers = customers.select("customer_id", "customer_unique_id", "customer_state")
+        self._customers = self._fixed_table("customers", buyers, "customer_id")
         self._users = self._table(
             "users",
             ["user_id"],
@@ -141,7 +152,7 @@ class UserRepurchase(Monitor):
         return dated.select("customer_id", date_of("purchase_ts").alias("day"))
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        bought = with_buyer(batch, self._customers).where("user_id IS NOT NULL")
+        bought = with_buyer(batch, self._customers.near(batch)).where("user_id IS NOT NULL")
         arrived = self._staged(bought.selectExpr("user_id", "day", "1L AS n"))
         remembered = self._users.look_up(arrived, version - 1).selectExpr(
             "user_id",

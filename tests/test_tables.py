@@ -1,5 +1,6 @@
 """Stored tables, keyed tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.frames import small_table
 from orderlens.session import RUNTIME_DEFAULTS, apply_defaults, run_together
-from orderlens.sources import scratch
+from orderlens.sources import scratch, tables
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.tables import EmptyTableError, Namespace, TableExistsError, write_clustered
 from tests.support import assert_same_table, keyed
@@ -51,6 +52,36 @@ def test_rows_with_other_columns_are_not_appended(namespace, pairs, columns):
     assert keyed(namespace.read("t"), "k", "v") == {"a": 1, "c": 3}
 
 
+def test_a_failed_replacement_keeps_all_old_tables(spark, namespace):
+    namespace.replace_all({"a": spark.range(1), "b": spark.range(2)})
+    failing = spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id")
+    with pytest.raises(Exception, match="lost"):
+        namespace.replace_all({"a": spark.range(5), "b": failing})
+    assert [namespace.read(name).count() for name in "ab"] == [1, 2]
+
+
+def test_a_table_whose_first_write_failed_is_refused(spark, namespace):
+    with pytest.raises(Exception, match="lost"):
+        namespace.write("t", spark.range(1).selectExpr("bigint(raise_error('lost')) AS id"))
+    with pytest.raises(tables.UnfinishedTableError):
+        tables.read_table(spark, namespace.path("t"), schema=spark.range(1).schema)
+
+
+def test_a_stop_amid_the_overwrite_leaves_all_new_tables_readable(spark, namespace, monkeypatch):
+    def overwrite(rows, path, write=tables._overwrite):
+        failing = rows.selectExpr("bigint(raise_error('lost')) AS id")
+        write(failing if path == namespace.path("b") else rows, path)
+
+    namespace.replace_all({"a": spark.range(1), "b": spark.range(2)})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(tables, "_overwrite", overwrite)
+        namespace.replace_all({"a": spark.range(5), "b": spark.range(6)})
+    assert [namespace.read(name).count() for name in "ab"] == [5, 6]
+    namespace.write("a", spark.range(7))
+    assert [spark.read.parquet(namespace.path(name)).count() for name in "ab"] == [7, 6]
+    assert namespace.read("a").count() == 7
+
+
 @pytest.mark.parametrize("name", ["", "1st", "raw; drop", "../up", "raw\n"])
 def test_names_must_be_plain_identifiers(spark, namespace, name):
     with pytest.raises(ValueError, match="plain identifier"):
@@ -126,6 +157,17 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
     assert (tmp_path / "snapshot-0").exists() and not (tmp_path / "changes-1").exists()
 
 
+def test_superseded_folders_of_earlier_runs_are_listed_and_removable(spark, tmp_path, pairs):
+    for run in range(5):
+        table = KeyedTable(spark, str(tmp_path), ["k"], PAIRS, compact_after=2, buckets=run + 2)
+        table.upsert(pairs({str(run): run}))
+    assert [Path(path).name for path in table.superseded_folders()] == ["changes-1", "changes-2"]
+    for path in table.superseded_folders():
+        shutil.rmtree(path)
+    expected = {str(run): run for run in range(5)}
+    assert keyed(table.look_up(pairs(expected)), "k", "v") == expected
+
+
 def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), ["k"], PAIRS, compact_after=2)
     table.create(pairs({str(n): 0 for n in range(100)}))
