@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.frames import stack
+from orderlens.frames import labelled, stack
 from orderlens.functions.measures import TOTAL_TYPE, money_total
 from orderlens.jobs.models import Models
 from orderlens.operators.quality import checks, model_reports, raw_audits
@@ -93,6 +93,16 @@ def model_inventory(models: Models) -> DataFrame:
     return stack(describe(name, model) for name, model in models._asdict().items())
 
 
+def model_changes(before: Models, after: Models) -> DataFrame:
+    """A row per model: its keys added, removed and changed, and its final size and amount."""
+    changes = stack(
+        labelled(checks.key_changes(old, new, _GRAINS[name][0]), model_name=name)
+        for name, old, new in zip(Models._fields, before, after)
+    )
+    final = model_inventory(after).select("model_name", "row_count", "total_amount")
+    return changes.join(final, "model_name")
+
+
 def quarantine_unreadable_values(
     raw: RawTables, quality: Namespace, strict: bool = False
 ) -> DataFrame:

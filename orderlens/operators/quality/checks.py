@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.frames import side_by_side
-from orderlens.functions.measures import TOTAL_TYPE, count_total
+from orderlens.frames import side_by_side, stack
+from orderlens.functions.measures import TOTAL_TYPE, any_of, count_total
 
 
 def surplus_rows(keys: Sequence[str]) -> Column:
@@ -95,6 +95,37 @@ def dq_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float = 1e-9
+) -> DataFrame:
+    """The distinct keys only in ``after``, only in ``before``, and in both with other rows.
+
+    Null is a value, and floats within ``tolerance`` are equal. A key may have many rows. Those
+    that agree in all but floats are compared by their number and by each float's range.
+    """
+    floats = [name for name, kind in after.dtypes if kind in ("float", "double")]
+    exact = [name for name in after.columns if name not in floats]
+
+    def drifts(extreme: str, name: str) -> Column:
+        old, new = (F.expr(f"{extreme}(if({s}, `{name}`, NULL))") for s in ("NOT _new", "_new"))
+        return F.coalesce(F.abs(new - old) > tolerance, old.isNull() != new.isNull())
+
+    was, now = F.count_if(~F.col("_new")), F.count_if("_new")
+    differs = any_of([was != now, *(drifts(end, n) for end in ("min", "max") for n in floats)])
+    return (
+        stack([before.withColumn("_new", F.lit(False)), after.withColumn("_new", F.lit(True))])
+        .groupBy(*exact)
+        .agg((was > 0).alias("_was"), (now > 0).alias("_is"), differs.alias("_differs"))
+        .groupBy(*keys)
+        .agg(*(F.max(name).alias(name) for name in ("_was", "_is", "_differs")))
+        .selectExpr(
+            "count_if(NOT _was) AS keys_added",
+            "count_if(NOT _is) AS keys_removed",
+            "count_if(_was AND _is AND _differs) AS keys_changed",
+        )
+    )
+
+
 def _rows_per_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Both sides counted in one aggregation; unlike a join, it is indifferent to hot keys."""
     return (

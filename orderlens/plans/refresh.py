@@ -3,53 +3,79 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import refresh
-from orderlens.operators import users
+from orderlens.jobs.quality import model_changes
+from orderlens.jobs.releases import ReleasedWarehouse
 from orderlens.operators.changes import latest_updates, time_slices
 from orderlens.plans.marketplace import Marketplace
 from orderlens.session import run_together
+from orderlens.sources.buckets import DEFAULT_BUCKETS
 from orderlens.sources.raw import RawTables
-from orderlens.sources.scratch import materialize, scratch_folder
+from orderlens.sources.scratch import scratch_folder
 
 
 def orders_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batches: int = 3,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Store the raw orders and merge the change feed into them, batch by batch."""
-    raw = RawTables.in_folder(spark, data_dir)
-    table = refresh.orders_table(raw.orders, f"{target or scratch_folder(spark)}/raw_orders")
+    raw, folder = RawTables.in_folder(spark, data_dir), target or scratch_folder(spark)
+    table = refresh.orders_table(raw.orders, f"{folder}/raw_orders", buckets)
     for batch in time_slices(raw.updates, batches):
         refresh.upsert_orders(table, batch)
     return table.read()
 
 
 def obt_incremental_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Store the order model and refresh it, rebuilding only the orders in the change feed."""
-    market = Marketplace(spark, data_dir)
+    market, folder = Marketplace(spark, data_dir), target or scratch_folder(spark)
     obt, raw = market.orders_obt, market.raw
-    folder = f"{target or scratch_folder(spark)}/orders_obt"
-    table, changes = run_together(
+    table, sides = run_together(
         spark,
-        lambda: refresh.keyed_table(obt, folder, "order_id"),
-        lambda: refresh.OrderChanges.derive_whole(latest_updates(raw.updates), raw),
+        lambda: refresh.keyed_table(obt, f"{folder}/orders_obt", "order_id", buckets=buckets),
+        lambda: refresh.OrderSides(raw, folder, buckets=buckets),
     )
-    refresh.refresh_order_model(table, changes)
+    refresh.refresh_order_model(table, sides.changes(latest_updates(raw.updates)))
     return table.read()
 
 
 def user_metrics_incremental_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Store the user model and refresh it, rebuilding only the users that the changes affect."""
-    market = Marketplace(spark, data_dir)
-    raw, latest = market.raw, latest_updates(market.raw.updates)
-    folder = f"{target or scratch_folder(spark)}/user_metrics"
-    obt, changes = run_together(
-        spark,
-        lambda: materialize(market.order_history),
-        lambda: refresh.OrderChanges.derive(latest, raw.customers, payments=raw.payments),
-    )
-    table = refresh.keyed_table(users.user_metrics(obt), folder, "user_id")
-    refresh.refresh_user_model(table, obt, changes)
-    return table.read()
+    market, folder = Marketplace(spark, data_dir), target or scratch_folder(spark)
+    history, raw = market.order_history, market.raw
+
+    def stored_model() -> refresh.UserModel:
+        obt = refresh.keyed_table(history, f"{folder}/order_history", "order_id", buckets=buckets)
+        return refresh.UserModel(obt, folder, buckets)
+
+    def derived_changes() -> refresh.OrderChanges:
+        sides = refresh.OrderSides(raw, folder, ["customers", "payments"], buckets)
+        return sides.changes(latest_updates(raw.updates))
+
+    model, changes = run_together(spark, stored_model, derived_changes)
+    # A run that stopped between the next two steps is finished first.
+    refresh.refresh_user_model(model)
+    refresh.refresh_order_model(model.obt, changes)
+    refresh.refresh_user_model(model)
+    return model.metrics.read()
+
+
+def warehouse_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batches: int = 3,
+    buckets: int = 16,
+) -> DataFrame:
+    """Store all six models, carry the change feed through them and report what has changed."""
+    raw, folder = RawTables.in_folder(spark, data_dir), target or scratch_folder(spark)
+    warehouse = ReleasedWarehouse(raw, folder, buckets, kept_releases=batches + 1)
+    for batch in time_slices(raw.updates, batches):
+        warehouse.apply(batch)
+    return model_changes(warehouse.models(release=0), warehouse.models())

@@ -1,10 +1,14 @@
 """Incremental refreshes end with the tables of a full rebuild, whatever happens on the way."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from orderlens.jobs import refresh
+from orderlens.frames import small_table
+from orderlens.jobs import refresh, releases
+from orderlens.jobs.models import Models
+from orderlens.operators.quality.checks import key_changes
 from orderlens.plans import refresh as plans
-from orderlens.sources.raw import RawTables
+from orderlens.sources.raw import EXPORT_COLUMNS, RawTables
 from orderlens.streaming.monitor import read_feed
 from tests.support import (
     assert_same_table,
@@ -112,3 +116,40 @@ def test_a_refresh_writes_only_the_changed_orders(spark, tmp_path):
         obt = plans.obt_incremental_refresh(spark, data_dir, data_dir)
         assert_same_table(obt, by_sql("obt_incremental_refresh", data_dir))
     assert spark.read.parquet(f"{data_dir}/orders_obt/changes-1").count() == 2
+
+
+def test_all_six_models_are_released_together_even_after_a_stop(
+    spark, awkward_market, tmp_path, monkeypatch
+):
+    def assert_models_of(data_dir: str) -> None:
+        for name, model in zip(Models._fields, warehouse.models()):
+            assert_same_table(model, by_sql(name, data_dir))
+        assert_same_table(warehouse.gate(), by_sql("dq_gate", data_dir))
+
+    raw, folder = RawTables.in_folder(spark, awkward_market), str(tmp_path / "live")
+    warehouse = releases.ReleasedWarehouse(raw, folder, buckets=3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(releases, "check_models", stop)
+        warehouse.apply(raw.updates.where("update_id > 500"))
+    assert_models_of(awkward_market)
+
+    report = plans.warehouse_incremental_refresh(spark, awkward_market, folder, batches=1)
+    tables = {t: pq.read_table(f"{awkward_market}/{t}.parquet").to_pylist() for t in EXPORT_COLUMNS}
+    tables["raw_orders"] = by_sql("orders_upsert", awkward_market).to_pylist()
+    updated = write_tables(tmp_path / "updated", **tables)
+    assert_models_of(updated)
+    old, new = (
+        {row["user_id"]: row for row in by_sql("user_first_order", data_dir).to_pylist()}
+        for data_dir in (awkward_market, updated)
+    )
+    changed = sum(old[user] != new[user] for user in old.keys() & new.keys())
+    counts = len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed, len(new)
+    assert ("user_first_order", *counts, None) in report.collect()
+
+
+def test_key_changes_see_repeats_and_nulls_but_not_float_noise(spark):
+    before = [("same", 1.0), (None, None), ("twice", 1.0), ("gone", 1.0), ("moved", 1.0)]
+    after = [("same", 1 + 1e-12), (None, None), ("twice", 1.0), ("new", 1.0), ("moved", None)]
+    after.append(("twice", 1.0))
+    tables = (small_table(spark, rows, "k string, v double") for rows in (before, after))
+    assert key_changes(*tables, ["k"]).collect() == [(1, 1, 2)]
