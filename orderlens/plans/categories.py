@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import studies
-from orderlens.operators import categories, users
+from orderlens.operators import categories, confounding, users
 from orderlens.operators.retention import RETURNED
 from orderlens.plans.marketplace import Marketplace
 from orderlens.sources.scratch import materialize, scratch_folder
@@ -17,6 +17,13 @@ def hook_category_screen(
     return studies.category_study(outcomes, bridge, target or scratch_folder(spark))
 
 
+def hook_confounding_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which first categories still bring users back with state, price and delay held equal."""
+    market = Marketplace(spark, data_dir)
+    firsts = materialize(users.eligible_first_orders(market.order_history, confounding.HELD_EQUAL))
+    return confounding.hook_confounding_study(firsts, market.categorized_lines)
+
+
 def category_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible users' first-order categories, each with whether the user returned."""
     return categories.category_pool(*_bridge_and_users(spark, data_dir))

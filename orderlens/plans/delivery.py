@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.frames import labelled, stack
 from orderlens.jobs import studies
-from orderlens.operators import delivery, forecast, users
+from orderlens.operators import backlog, delivery, forecast, users
 from orderlens.operators.changes import current_orders
 from orderlens.operators.stats import descriptive, inference
 from orderlens.plans.marketplace import Marketplace
@@ -127,6 +127,14 @@ def in_transit_forecast_backtest(
     return forecast.forecast_backtest(journeys, now - timedelta(days_back), now)
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders under way at every past midnight, by state and stage, and how late they were."""
+    raw = RawTables.in_folder(spark, data_dir)
+    now = forecast.present_moment(raw.orders, raw.updates)
+    current = current_orders(raw.orders, raw.updates)
+    return backlog.open_order_backlog(current, raw.closures, raw.customers, raw.payments, now)
+
+
 def _journeys_and_present(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime]:
     raw = RawTables.in_folder(spark, data_dir)
     now = forecast.present_moment(raw.orders, raw.updates)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import models as jobs
+from orderlens.jobs.lookups import probe_lookups
 from orderlens.jobs.quality import model_inventory
 from orderlens.operators import orders, users
 from orderlens.plans.marketplace import Marketplace
@@ -98,5 +99,11 @@ def materialize_models(spark: SparkSession, data_dir: str, target: str | None =
     return model_inventory(jobs.materialize_models(raw, _analytics(spark, target)))
 
 
+def model_lookups(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the models, and try each usual lookup with its least, greatest and commonest key."""
+    raw = RawTables.in_folder(spark, data_dir)
+    return probe_lookups(jobs.materialize_models(raw, _analytics(spark, target)))
+
+
 def _analytics(spark: SparkSession, target: str | None) -> Namespace:
     return jobs.analytics_namespace(spark, target or scratch_folder(spark))

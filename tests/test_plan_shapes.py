@@ -6,9 +6,9 @@ import re
 
 import pytest
 
+from orderlens.operators.changes import time_slices
 from orderlens.plans.catalog import QUERIES
 from orderlens.plans.marketplace import Marketplace
-from orderlens.sources.tables import write_bucketed
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -43,11 +43,11 @@ def test_the_order_model_joins_its_rollups_on_one_partitioning(spark, typical_ma
     assert steps(plan, "Scan") == 5
 
 
-def test_a_bucketed_order_model_is_joined_without_shuffling_it(spark, typical_market, tmp_path):
-    market = Marketplace(spark, typical_market)
-    stored = write_bucketed(market.purchases, str(tmp_path), "bucketed", "order_id", 8)
-    assert stored.count() == market.purchases.count()
-    assert steps(plan_of(stored.join(market.raw.reviews, "order_id")), "Exchange") == 1
+def test_the_time_slices_of_a_backlog_are_pushed_into_its_scan(spark, typical_market):
+    updates = Marketplace(spark, typical_market).raw.updates
+    slices = time_slices(updates, 3)
+    assert sum(rows.count() for rows in slices) == updates.count()
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(changed_at", plan_of(slices[1]))
 
 
 @pytest.mark.parametrize(
@@ -58,8 +58,10 @@ def test_a_bucketed_order_model_is_joined_without_shuffling_it(spark, typical_ma
         "cohort_retention",
         "dq_first_order_report",
         "dq_obt_report",
+        "hook_confounding_study",
         "ltv_windows",
         "next_category_transitions",
+        "open_order_backlog",
         "profit_sensitivity",
         "read_raw_csv",
         "state_delay_t_tests",
