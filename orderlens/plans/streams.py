@@ -46,7 +46,7 @@ def stream_bad_review_alerts(
     if "model" not in filesystem.finished_writes(spark, folder):
         obt = market.orders_with("items", "payments", "reviews")
         BadReviewModel.fit(materialize(training_rows(obt))).save(spark, f"{folder}/model")
-    monitor = BadReviewAlerts(spark, folder, market.raw, f"{folder}/model", buckets)
+    monitor = BadReviewAlerts(spark, folder, market.raw, f"{folder}/model", buckets=buckets)
     return monitor.catch_up(read_feed(spark, data_dir, "order_updates"))
 
 
