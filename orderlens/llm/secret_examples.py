@@ -75,6 +75,7 @@ def _kinds() -> list[tuple[bool, tuple[str, ...], tuple[str, ...], Column]]:
         (_SECRET_LEADS, uuid),
         (_SECRET_LEADS, only(r"\w+/", 10, 64)),
         (_SECRET_LEADS, only(alphanumeric, 10, 48)),
+        (_SECRET_LEADS, join(only(alphanumeric, 8, 24), word("a"), only("0-9", 0, 2))),
         (_SECRET_LEADS, only("a-z0-9", 10, 40)),
         (_SECRET_LEADS, join(F.initcap(syllables(3)), only("0-9", 1, 4), _pick("end", ("", "!")))),
     ]

@@ -27,7 +27,7 @@ DICTIONARY = tuple(
     access account admin api application auth base button cache change class client code config
     connection content context count create data default demo dummy enter env error event example
     factory fake false field file function get handler here hidden http index input insert item
-    key length list manager message model name none null number object optional os password path
+    key length list manager message model name none null number object optional password path
     placeholder process provider public read redacted replace request required response result
     sample secret server service session set string system test text the this time todo token true
     type update user value version view with word write xxx your
