@@ -56,10 +56,12 @@ def drop_near_duplicates(
     prints = docs.select(key.alias("key"), fingerprint)
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
     rooted = with_root(nodes, link_fingerprints(nodes, max_distance))
-    keepers = materialize(rooted.groupBy("root").agg(F.min("key").alias("key")).select("key"))
+    # As text the key has one type on both sides, so the join reuses the shuffle before it.
+    smallest = rooted.groupBy("root").agg(F.to_json(F.min("key")).alias("key"))
+    keepers = materialize(smallest.select("key"))
 
     details = F.to_json(F.struct(*map(column_named, docs.drop("text").columns)))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"), details.alias("details"))
+    rows = docs.select(F.to_json(key), F.struct("*"), details).toDF("key", "row", "details")
     once = rows.groupBy("key").agg(F.min_by("row", "details").alias("row"))
     return once.join(keepers, "key", "left_semi").select("row.*")
 
