@@ -8,7 +8,7 @@ number whose lowest byte is its last. One table holds many models, told apart by
 Both weights are stored under a 64-bit hash; a missing ``own`` is 0 and a missing ``backoff`` 1.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -31,7 +31,8 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xff", b"\xfe"
 
-_SLICE_BYTES = 4 * SLICE_BYTES
+_SLICE_BYTES = 2 * SLICE_BYTES
+_BLOCK_BYTES = 8 * SLICE_BYTES
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _COUNTS_PER_TASK = 1_000_000
 _KIND_SHIFT = 8 * MAX_ORDER
@@ -94,18 +95,22 @@ class SortedWeights:
         return result
 
 
-def fit_ngram_model(rows: DataFrame, order: int = ORDER) -> NgramModel:
+def fit_ngram_model(
+    rows: DataFrame, order: int = ORDER, select: Callable = lambda texts, models: (texts, models)
+) -> NgramModel:
     """Count every n-gram of every ``text``, separately for each non-null long in ``model``.
 
     Tasks add up their own counts before the shuffle, so frequent n-grams cause no skew. A context
     has at most 256 continuations, which bounds every window. Runs Spark jobs.
+
+    ``select`` may choose, in the same pass, which texts of a slice count and under which keys.
     """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 2 to {MAX_ORDER}")
     prepare(rows.sparkSession)
     longest = materialize(
         rows.select("model", utf8("text").alias("text"))
-        .mapInArrow(partial(_count_grams, order=order), "model long, gram long, n long")
+        .mapInArrow(partial(_count_grams, order, select), "model long, gram long, n long")
         .groupBy("model", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("order", F.lit(order))
@@ -132,23 +137,39 @@ def fit_ngram_model(rows: DataFrame, order: int = ORDER) -> NgramModel:
 
 
 def with_log_perplexity(
-    rows: DataFrame, model: NgramModel, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+    rows: DataFrame,
+    model: NgramModel,
+    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    describe: Callable = lambda texts, models: {"model": models},
+    described: str = "model long",
 ) -> DataFrame:
     """Replace ``text`` by its ``log_perplexity`` per byte under the row's ``model``.
 
     A model within the limit is broadcast, and the texts stay where they are. Beyond it, each
     block of texts is joined with just the entries that it needs. The results are the same.
+
+    ``describe`` may derive the columns ``described`` from a slice's texts and keys in the same
+    pass. One of them is the ``model`` that scores the text.
     """
+
+    def with_columns(compute: Callable, columns: str) -> DataFrame:
+        def on_slice(texts: list[bytes], models: pa.Array) -> dict:
+            return compute(texts, models.to_numpy())
+
+        found = over_texts(on_slice, columns, "text", "model", slice_bytes=_SLICE_BYTES)
+        return rows.withColumn("model", found).selectExpr("* EXCEPT (model)", "model.*")
+
     spark, order = prepare(rows.sparkSession), model.order
     if model.entries.count() > max_broadcast_entries:
-        return _scored_in_blocks(rows, model)
+        return _scored_in_blocks(with_columns(describe, described), model)
     shared = spark.sparkContext.broadcast(SortedWeights.of(model.entries.toArrow()))
 
-    def score(texts: list[bytes], models: pa.Array) -> np.ndarray:
-        return shared.value.log_perplexities(texts, models.to_numpy(), order)
+    def score(texts: list[bytes], models: np.ndarray) -> dict:
+        found = describe(texts, models)
+        scores = shared.value.log_perplexities(texts, found["model"], order)
+        return found | {"log_perplexity": scores}
 
-    scores = over_texts(score, "double", "text", "model", slice_bytes=_SLICE_BYTES)
-    return rows.withColumn("log_perplexity", scores).drop("text")
+    return with_columns(score, f"{described}, log_perplexity double").drop("text")
 
 
 def _scored_in_blocks(rows: DataFrame, model: NgramModel) -> DataFrame:
@@ -174,7 +195,7 @@ def _scored_in_blocks(rows: DataFrame, model: NgramModel) -> DataFrame:
         rows.withColumns({"text": utf8("text"), "block": F.monotonically_increasing_id()})
     )
     size = numbered.agg(F.sum(F.length("text") + 100)).first()[0] or 1
-    block = F.pmod(F.xxhash64("block"), F.lit(ceil(size / (4 * _SLICE_BYTES))))
+    block = F.pmod(F.xxhash64("block"), F.lit(ceil(size / _BLOCK_BYTES)))
     blocks = numbered.withColumn("block", block).groupBy("block")
     served = blocks.applyInArrow(needs, "served long, hash long").join(model.entries, "hash")
     return blocks.cogroup(served.groupBy("served")).applyInArrow(score, result.schema.toNullable())
@@ -210,7 +231,9 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("model", "order").agg(discounts)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    order: int, select: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -221,7 +244,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         for part in text_slices(batch["text"], _SLICE_BYTES):
             texts, models = batch["text"][part].to_pylist(), batch["model"][part].to_numpy()
-            for model, _, grams, _ in _grams_by_model(texts, models, order):
+            for model, _, grams, _ in _grams_by_model(*select(texts, models), order):
                 grams.sort()
                 starts, counts = runs(grams)
                 fresh = grams[starts], counts

@@ -3,6 +3,8 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from orderlens.llm.kneser_ney import (
     fit_ngram_model,
     with_log_perplexity,
 )
-from orderlens.llm.runtime import free_name, over_texts, prepare
+from orderlens.llm.runtime import free_name
 from orderlens.sources.scratch import materialize
 
 REPEAT_WINDOW = 5
@@ -24,7 +26,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _CAPITALS = string.ascii_uppercase.encode()
 _NO_NEW_WORD_CHAR = string.whitespace.encode() + bytes(range(0x80, 0xC0))
-_MEASURES = ", ".join(f"{name} long" for name in (*COUNTS, "n_capitals", "n_bytes", "family"))
+_MEASURES = ", ".join(
+    [f"{name} long" for name in (*COUNTS, "n_bytes", "family", "trains", "model")]
+    + ["base_failed boolean", "is_prose boolean"]
+)
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 _SIGMA_PER_MAD = 1.4826
@@ -74,13 +79,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     has too little prose for a model and a band, the band is null and the base rules decide.
     A value on the edge of its band is inside. Repeated rows get equal results, one each.
     """
-    prepare(docs.sparkSession)
-    measured = _measured(docs, rules)
-    half = F.col("family").bitwiseAND(1)
-    prose = measured.where("is_prose").withColumn("model", _model_key(half))
-    model = fit_ngram_model(prose, rules.order)
-    to_score = measured.withColumns({"model": _model_key(1 - half), "trains": _model_key(half)})
-    scored = materialize(with_log_perplexity(to_score, model, rules.max_broadcast_entries))
+
+    def select_prose(texts: list[bytes], languages: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        found = _measure(rules, texts, languages)
+        return [*compress(texts, found["is_prose"])], found["trains"][found["is_prose"]]
+
+    language = F.xxhash64(F.isnull("lang"), "lang").alias("model")
+    rows = docs.select("doc_id", "text", _content_hash(), language)
+    model, limit = fit_ngram_model(rows, rules.order, select_prose), rules.max_broadcast_entries
+    measure = partial(_measure, rules)
+    scored = materialize(with_log_perplexity(rows, model, limit, measure, _MEASURES))
 
     margin = rules.deviations * F.col("spread") / _root_length()
     lowest = rules.lower_factor * F.exp(F.col("centre") - margin)
@@ -107,23 +115,6 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.join(materialize(rejected), is_rejected, "left_anti")
 
 
-def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    is_prose = (
-        ~F.col("base_failed")
-        & (F.col("n_symbols") <= rules.prose_symbols_per_word * words)
-        & (F.col("n_capitals") <= rules.prose_capital_share * F.col("word_chars"))
-    )
-    measures = over_texts(_measure, _MEASURES, "text").alias("measures")
-    return (
-        docs.select("doc_id", "text", "lang", _content_hash(), measures)
-        .select("doc_id", "text", "lang", "content_hash", "measures.*")
-        .withColumn("base_failed", (words < rules.min_words) | repetitive)
-        .withColumn("is_prose", is_prose)
-    )
-
-
 def _bands(scored: DataFrame) -> DataFrame:
     """Per trained model, the ``centre`` and ``spread`` of the log-perplexity of prose."""
 
@@ -146,10 +137,6 @@ def _bands(scored: DataFrame) -> DataFrame:
     return materialize(members.join(centres, "model").groupBy("model", "centre").agg(spread))
 
 
-def _model_key(half: Column) -> Column:
-    return F.xxhash64(F.isnull("lang"), "lang", half)
-
-
 def _content_hash() -> Column:
     return F.xxhash64("text", F.isnull("lang"), "lang").alias("content_hash")
 
@@ -158,7 +145,9 @@ def _root_length() -> Column:
     return F.sqrt(F.col("n_bytes") + 1)
 
 
-def _measure(texts: Sequence[bytes]) -> dict:
+def _measure(rules: QualityRules, texts: Sequence[bytes], languages: np.ndarray) -> dict:
+    """Each text's counts, the model that it ``trains`` and the ``model`` that scores it."""
+
     def left_without(removed: bytes) -> np.ndarray:
         return lengths([text.translate(None, removed) for text in texts])
 
@@ -166,21 +155,33 @@ def _measure(texts: Sequence[bytes]) -> dict:
         lines = [line for line in text.split(b"\n") if line.strip()]
         return len(lines) - len(set(lines))
 
-    words, sizes = [text.split() for text in texts], lengths(texts)
-    owner = owners(lengths(words))
-    windows, starts = window_hashes(word_hashes(words), owner, REPEAT_WINDOW)
+    words, sizes = [word_hashes([text.split()]) for text in texts], lengths(texts)
+    n_words = lengths(words)
+    owner = owners(n_words)
+    windows, starts = window_hashes(np.concatenate(words), owner, REPEAT_WINDOW)
     in_text = windows ^ mix(owner[starts].astype(np.uint64))
     order = np.argsort(in_text)
     twice = np.flatnonzero(np.diff(in_text[order]) == 0)
     repeated = np.zeros(len(owner), bool)
     repeated[starts[order[np.r_[twice, twice + 1]], None] + np.arange(REPEAT_WINDOW)] = True
+    n_repeat_words = np.bincount(owner[repeated], minlength=len(texts))
+
+    word_chars, n_symbols = left_without(_NO_NEW_WORD_CHAR), sizes - left_without(SYMBOLS)
+    repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | repetitive
+    few_symbols = n_symbols <= rules.prose_symbols_per_word * n_words
+    few_capitals = sizes - left_without(_CAPITALS) <= rules.prose_capital_share * word_chars
+    family = families(texts, windows, owner[starts])
     return {
-        "n_words": lengths(words),
-        "word_chars": left_without(_NO_NEW_WORD_CHAR),
-        "n_symbols": sizes - left_without(SYMBOLS),
+        "n_words": n_words,
+        "word_chars": word_chars,
+        "n_symbols": n_symbols,
         "n_dup_lines": [*map(repeated_lines, texts)],
-        "n_repeat_words": np.bincount(owner[repeated], minlength=len(texts)),
-        "n_capitals": sizes - left_without(_CAPITALS),
+        "n_repeat_words": n_repeat_words,
         "n_bytes": sizes,
-        "family": families(texts, windows, owner[starts]),
+        "family": family,
+        "trains": languages ^ (family & 1),
+        "model": languages ^ (~family & 1),
+        "base_failed": base_failed,
+        "is_prose": ~base_failed & few_symbols & few_capitals,
     }

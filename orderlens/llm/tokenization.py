@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlens.llm.arrays import lengths
-from orderlens.llm.memo import GENERATION
 from orderlens.llm.vocabularies import read_vocabulary
 
 ID_BYTES = 4
@@ -22,6 +21,9 @@ ID_BYTES = 4
 _WORD_BREAK = "\x0c"
 _WORDS_PER_CALL = 64
 
+# Encoded words are remembered for two generations of about 30 MB each.
+_WORDS_PER_GENERATION = 170_000
+
 # Latin-1 letters, which Unicode normalisation leaves alone, and any punctuation after them.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
 
@@ -62,7 +64,7 @@ class TextEncoder:
     def _word_ids(self, column: pa.Array) -> pa.Array:
         distinct = column.dictionary_encode()
         words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._generations[0]) > GENERATION:
+        if len(self._generations[0]) > _WORDS_PER_GENERATION:
             self._generations[:] = {}, self._generations[0]
         recent, older = self._generations
         absent = [word for word in words if word not in recent]
