@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -57,12 +57,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits from its ancestors and the range of its blocks."""
+    """An element, with what it inherits from its ancestors and the range of its blocks.
+
+    ``regions`` maps each kind of region that it lies in to the innermost element of that kind.
+    """
 
     tag: str
     parent: "Element | None" = None
+    names: str = ""
     block_tag: str = "body"
-    regions: frozenset[str] = frozenset()
+    regions: dict[str, "Element"] = field(default_factory=dict)
     nearest_region: str = "none"
     container: "Element | None" = None
     block_depth: int = 0
@@ -124,14 +128,15 @@ class _BlockReader(HTMLParser):
                 self._close_from(depth)
 
         parent, attributes = self._open[-1], dict(attrs)
-        names = [value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES]
-        own = () if tag in ("html", "body") else _regions(tag, " ".join(names))
+        names = " ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)
+        own = () if tag in ("html", "body") else _regions(tag, names)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         element = Element(
             tag=tag,
             parent=parent,
+            names=names,
             block_tag=tag if is_block else parent.block_tag,
-            regions=parent.regions.union(own) if own else parent.regions,
+            regions=parent.regions,
             nearest_region=own[-1] if own else parent.nearest_region,
             container=parent.container,
             block_depth=len(self._open) if is_block else parent.block_depth,
@@ -139,6 +144,8 @@ class _BlockReader(HTMLParser):
             unread=parent.unread or tag in _UNREAD_TAGS or bool(hidden),
             first=len(self.blocks),
         )
+        if own:
+            element.regions = parent.regions | dict.fromkeys(own, element)
         if tag in _REGION_TAGS:
             element.container = element
         self._depths[tag].append(len(self._open))

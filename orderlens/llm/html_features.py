@@ -4,8 +4,9 @@ import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
-from orderlens.llm.html_blocks import HEADINGS, Block, Element
+from orderlens.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element
 
 # Phrases of page furniture in English, German, French and Spanish.
 _FURNITURE = re.compile(
@@ -25,7 +26,8 @@ def block_features(title: str, blocks: Sequence[Block]) -> list[list[str]]:
     if not blocks:
         return []
     words = [_words(block.text) for block in blocks]
-    regions = _own_regions(blocks)
+    standings = [_standing(block, title) for block in blocks]
+    regions = _own_regions(blocks, words, standings)
     furniture = [bool(found - {"content", "header"}) or found == {"header"} for found in regions]
     plain = [not odd and block.link_share < 0.5 for odd, block in zip(furniture, blocks)]
     groups = _groups(blocks)
@@ -33,8 +35,10 @@ def block_features(title: str, blocks: Sequence[Block]) -> list[list[str]]:
     for group, count, is_plain in zip(groups, words, plain):
         group_words[group] += count * is_plain
     most_words = max(max(group_words.values()), 1)
+    rivals = sum(count > 0 for count in group_words.values()) - 1
     has_content = any(is_plain and "content" in found for is_plain, found in zip(plain, regions))
-    headline, story, lead = _story(title, blocks, plain, words)
+    weights = [group_words[group] for group in groups]
+    headline, story, lead = _story(blocks, plain, standings, weights)
 
     features, in_discussion = [], False
     for at, block in enumerate(blocks):
@@ -42,10 +46,11 @@ def block_features(title: str, blocks: Sequence[Block]) -> list[list[str]]:
         kind = "heading" if element.block_tag in HEADINGS else "text"
         area = "furniture" if furniture[at] else "content" if regions[at] else f"bare:{has_content}"
         place = "none" if headline is None else _place(at, headline, story)
-        share = bisect((0.05, 0.2, 0.5, 1), group_words[group] / most_words)
+        share = bisect((0.05, 0.2, 0.5, 1), weights[at] / most_words)
         links = bisect((0.01, 0.3, 0.6, 0.9), block.link_share)
         size = bisect((2, 4, _LABEL_WORDS, 16, 32, 64), words[at])
-        with_lead = lead is not None and group is groups[lead]
+        with_lead = "no" if lead is None else _kinship(element, group, groups[lead])
+        opening = _opening(blocks[min(group.first, at)])
         said = block.text.lower() if words[at] < 5 * _LABEL_WORDS else ""
         is_label = words[at] < _LABEL_WORDS and block.link_share < 0.5 and said[-1:] != "."
         if lead is not None and at > lead and is_label and _DISCUSSION.search(said):
@@ -58,7 +63,12 @@ def block_features(title: str, blocks: Sequence[Block]) -> list[list[str]]:
             f"area={area} place={place}",
             f"area={area} share={share}",
             f"area={area} with_lead={with_lead}",
+            f"place={place} with_lead={with_lead}",
+            f"opens={opening} with_lead={with_lead}",
+            f"opens={opening} place={place} with_lead={with_lead} area={area}",
+            f"rivals={min(rivals, 2)} plain={plain[at]} with_lead={with_lead}",
             f"links={links} {kind}",
+            f"links={links} in_text={element.block_tag in TEXT_TAGS}",
             f"words={size} {kind}",
             f"sentence={block.text[-1] in '.!?。'} {kind}",
             f"same_group={at > 0 and group is groups[at - 1]}",
@@ -77,12 +87,34 @@ def _words(text: str) -> int:
     return max(text.count(" ") + 1, len(text.encode()) // 12)
 
 
-def _own_regions(blocks: Sequence[Block]) -> list[frozenset[str]]:
-    """Each block's regions, but for any that only wraps the whole page, as some forms do."""
-    found = [block.element.regions for block in blocks]
-    everywhere = frozenset.intersection(*found) - {"content"}
-    is_wrapper = len(set(found)) > 1 or "form" in everywhere and len(blocks) > 3
-    return [regions - everywhere for regions in found] if is_wrapper else found
+def _standing(block: Block, title: str) -> int:
+    """How much a block looks like the page's headline; 0 if not at all."""
+    if block.element.block_tag not in HEADINGS:
+        return 0
+    return 2 * (block.text[:40] in title[:400]) + (block.element.block_tag == "h1")
+
+
+def _own_regions(
+    blocks: Sequence[Block], words: Sequence[int], standings: Sequence[int]
+) -> list[set[str]]:
+    """Each block's regions, but for those that only wrap the article.
+
+    An element with a headline and most of the page's prose is no furniture, even if it is a form,
+    is named after its sidebar or was never closed.
+    """
+    prose = [0, *accumulate(n * (block.link_share < 0.5) for n, block in zip(words, blocks))]
+    headlines = [0, *accumulate(standings)]
+
+    def is_wrapper(region: str, element: Element) -> bool:
+        holds_most = 2 * (prose[element.end] - prose[element.first]) > prose[-1]
+        has_headline = headlines[element.end] > headlines[element.first]
+        is_page = element.end - element.first == len(blocks) and region == "form"
+        return region not in ("content", "header") and holds_most and (has_headline or is_page)
+
+    return [
+        {name for name, element in block.element.regions.items() if not is_wrapper(name, element)}
+        for block in blocks
+    ]
 
 
 def _groups(blocks: Sequence[Block]) -> list[Element]:
@@ -105,32 +137,49 @@ def _groups(blocks: Sequence[Block]) -> list[Element]:
 
 
 def _story(
-    title: str, blocks: Sequence[Block], plain: Sequence[bool], words: Sequence[int]
+    blocks: Sequence[Block], plain: Sequence[bool], standings: Sequence[int], weights: Sequence[int]
 ) -> tuple[int | None, Element | None, int | None]:
-    """The likely headline, the first prose after it, and the smallest element around both."""
-
-    def standing(at: int) -> tuple:
-        block = blocks[at]
-        is_titled = block.text[:40] in title[:400]
-        return is_titled + (block.element.block_tag == "h1"), "content" in block.element.regions
+    """The likely headline, the smallest element around it and its first prose, and that prose.
 
+    ``weights`` are the words of prose in each block's group.
+    """
     usable = [at for at in range(len(blocks)) if plain[at]]
-    headings = [at for at in usable if blocks[at].element.block_tag in ("h1", "h2")]
-    headline = max(headings, key=standing, default=None)
-    if headline is not None and not standing(headline)[0]:
-        headline = None
-    later = [at for at in usable if headline is None or at > headline]
-    texts = [at for at in later if blocks[at].element.block_tag not in HEADINGS]
-    prose = (at for at in texts if words[at] >= _LABEL_WORDS or blocks[at].text.endswith("."))
-    lead = next(prose, texts[0] if texts else None)
-    if headline is None:
-        return None, None, max(texts, key=words.__getitem__, default=None)
-    story = blocks[headline].element.container
-    while lead is not None and story.end <= lead:
+    texts = [at for at in usable if blocks[at].element.block_tag not in HEADINGS]
+    prose = [at for at in texts if _opening(blocks[at]) == "prose"] or texts
+
+    def lead_after(headline: int) -> int:
+        return prose[bisect(prose, headline)] if prose and prose[-1] > headline else headline
+
+    def claim(at: int) -> tuple:
+        return standings[at] * weights[lead_after(at)], at
+
+    headline = max((at for at in usable if standings[at]), key=claim, default=None)
+    # A heading that the title does not repeat, above hardly any prose, is the site's name.
+    if headline is None or (standings[headline] == 1 and 3 * claim(headline)[0] < max(weights)):
+        return None, None, max(prose, key=weights.__getitem__, default=None)
+    story, lead = blocks[headline].element.container, lead_after(headline)
+    while story.end <= lead:
         story = story.parent.container
     return headline, story, lead
 
 
+def _opening(block: Block) -> str:
+    """What a block is as the start of a group: teasers open with a link, comments with a name."""
+    if block.link_share > 0.5:
+        return "link"
+    if block.element.block_tag in HEADINGS:
+        return "heading"
+    return "prose" if block.text[-1] == "." or _words(block.text[:200]) >= _LABEL_WORDS else "label"
+
+
+def _kinship(element: Element, group: Element, lead_group: Element) -> str:
+    """Whether a block is in the group of the first prose, or in another with the same names."""
+    if group is lead_group:
+        return "same"
+    is_twin = lead_group.names and lead_group.names in (group.names, element.container.names)
+    return "twin" if is_twin else "no"
+
+
 def _place(at: int, headline: int, story: Element) -> str:
     if at <= headline:
         return "headline" if at == headline else "before"

@@ -5,6 +5,7 @@ are made up and say nothing about their region. The markup varies as it does on
 tags, telling class names, or names that mean nothing.
 """
 
+import re
 from collections.abc import Iterator
 from random import Random
 
@@ -23,10 +24,11 @@ _SEMANTIC_TAGS = {
     "form": "form",
 }
 _COLUMN_FRAMES = ("{}{}", "{}{}", "<div><div>{}</div>{}</div>", "<table><td>{}<td>{}</table>")
+_CONTAINER_END = r"(</(div|section)>)+$"
 _SYLLABLES = "ka lo mi ren tu vas el ori dun pe sha wi bo na ist".split()
 
 
-def starter_pages(spark: SparkSession, pages: int = 1200) -> DataFrame:
+def starter_pages(spark: SparkSession, pages: int = 2000) -> DataFrame:
     """So many made-up pages with their ``html`` and ``main_text``; always the same ones."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,15 +51,20 @@ class _Composer(Random):
         super().__init__(seed)
         self.main = []
         self.semantic, self.named = self.choice([(1, 1), (0.6, 1), (0, 1), (0.5, 0.6), (0, 0)])
+        self.is_bare = self.random() < 0.3
         self.wordiness = self.choice([4, 15, 40, 40, 80])
 
     def page(self) -> str:
+        if self.random() < 0.06:
+            tag = self.choice(["p", "p", "div", "body"])
+            return "".join(self.paragraph(tag) for _ in range(self.choice([1, 1, 2, 4])))
         headline = self.words(1, 12) + self.maybe(0.2, ".")
         title = self.choice([headline, headline, f"{headline} | {self.words(1, 2)}", "Home"])
         top = self.some(self.notice, self.header, self.menu, self.menu, self.advert)
         side = self.some(self.sidebar)
-        if self.random() < 0.96:
+        if self.random() < 0.94 or self.named < 1:
             middle = self.article(headline) + self.some(self.sidebar, self.advert, self.comments)
+            middle = "".join(self.sample([middle, self.some(self.teasers, chance=0.2)], 2))
             middle = f"<main>{middle}</main>" if self.random() < self.semantic / 3 else middle
         else:
             middle = ""
@@ -65,13 +72,16 @@ class _Composer(Random):
         frame = self.choice(_COLUMN_FRAMES)
         bottom = self.some(self.form, self.notice) + self.maybe(0.9, self.footer())
         body = top + frame.format(*columns) + bottom if self.random() < 0.95 else middle
+        if middle and self.random() < 0.08:
+            # Without its last end tags, the article seems to hold the footer.
+            body = f"{self.menu()}{re.sub(_CONTAINER_END, '', middle)}<p>&copy; {self.words(1, 6)}"
         wrapper = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<form>{}</form>"])
         return f"<html><head><title>{title}</title></head><body>{wrapper.format(body)}</body>"
 
     def article(self, headline: str) -> str:
         head = ""
-        if self.random() < 0.85:
-            head = self.kept(self.choice(["h1", "h1", "h1", "h2"]), headline)
+        if self.random() < 0.8:
+            head = self.kept(self.choice(["h1", "h1", "h2"]), headline)
         head += self.maybe(0.25, self.region("byline", f"By {self.link()} 3 May 2021"))
         head = self.region("header", head) if self.random() < 0.15 * self.semantic else head
         tag = self.choice(["p", "p", "p", "p", "div"])
@@ -79,9 +89,15 @@ class _Composer(Random):
         parts += (self.passage(tag) for _ in range(self.choice([0, 1, 2, 4, 6, 9, 14])))
         if self.random() < 0.15:
             parts = [f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, 15, 3)]
+        if len(parts) > 2 and not self.is_bare and self.random() < 0.12:
+            frame, half = self.region("content", "{}"), len(parts) // 2
+            pause = self.advert() if self.named == 1 else self.banner()
+            halves = head + "".join(parts[:half]), "".join(parts[half:])
+            return pause.join(map(frame.format, halves))
         body = "".join(parts)
         body = self.region("content", body) if self.random() < 0.35 else body
-        ending = self.some(self.sharing, self.sidebar, self.footer, self.comments, chance=0.1)
+        ending = self.some(self.sharing, self.sidebar, self.footer, chance=0.1)
+        ending += self.some(self.comments, chance=0.25)
         return self.region("content", head + body + ending)
 
     def passage(self, tag: str) -> str:
@@ -97,6 +113,8 @@ class _Composer(Random):
             extra = "<table><tr>{}<tr>{}</table>".format(*rows)
         elif draw < 0.32 and self.named == 1:
             extra = self.choice([self.advert, self.advert, self.sidebar, self.form, self.notice])()
+        elif draw < 0.32:
+            extra = self.banner()
         else:
             extra = ""
         return extra + ("" if 0.1 < draw < 0.22 and self.random() < 0.5 else self.paragraph(tag))
@@ -114,7 +132,8 @@ class _Composer(Random):
         return f"<{tag}>{text}</{tag}>"
 
     def header(self) -> str:
-        name = self.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self.link())
+        name = self.choice(["<h1>{}</h1>", "<div>{}</div>"])
+        name = name.format(self.choice([self.link(), self.words(2, 3)]))
         return self.region("header", name + self.maybe(0.5, f"<p>{self.prose(6)}</p>"))
 
     def menu(self) -> str:
@@ -126,10 +145,23 @@ class _Composer(Random):
         def teaser() -> str:
             return f"<li>{self.link(9)}{f'<p>{self.prose(20)}</p>' * with_summaries}</li>"
 
+        def blurb() -> str:
+            return f"<p>{self.prose(30)}</p>"
+
         with_summaries = self.random() < 0.4
         body = f"<ul>{self.several(teaser)}</ul>"
-        body = body if self.random() < 0.7 else f"<p>{self.prose(30)}</p>"
-        return self.region("sidebar", self.maybe(0.7, f"<h3>{self.words(1, 3)}</h3>") + body)
+        body = self.choice([body, body, blurb(), self.several(blurb)])
+        return self.region("sidebar", self.maybe(0.5, f"<h3>{self.words(1, 3)}</h3>") + body)
+
+    def teasers(self) -> str:
+        def teaser() -> str:
+            return frame.format(f"<h2>{self.link(8)}</h2><p>{self.prose(30)}</p>")
+
+        frame = self.choice(["<article>{}</article>", "<div>{}</div>"])
+        return f"<div>{self.several(teaser)}</div>"
+
+    def banner(self) -> str:
+        return self.region("advert", f'<a href="/">{self.prose(10)}</a>')
 
     def comments(self) -> str:
         def comment() -> str:
@@ -141,7 +173,7 @@ class _Composer(Random):
         tag, wordiness = self.choice(["div", "div", "li"]), self.choice([10, 30, 80])
         nested, signed = self.random() < 0.3 and self.named == 1, self.random() < 0.8
         reply = self.maybe(0.4, '<a href="#">Reply</a>')
-        heading = self.maybe(0.7, f"<h3>{self.choice(['3 comments', self.words(1, 2)])}</h3>")
+        heading = self.maybe(0.5, f"<h3>{self.choice(['3 comments', self.words(1, 2)])}</h3>")
         return self.region("comments", heading + self.several(comment))
 
     def advert(self) -> str:
@@ -167,7 +199,8 @@ class _Composer(Random):
         if kind in _SEMANTIC_TAGS and self.random() < self.semantic:
             return f"<{_SEMANTIC_TAGS[kind]}>{inner}</{_SEMANTIC_TAGS[kind]}>"
         tag = self.choice(["div", "div", "div", "section"])
-        name = self.choice(REGION_WORDS[kind].split()) if self.random() < self.named else "x1"
+        name = "" if self.is_bare else f"x{self.randrange(1000)}"
+        name = self.choice(REGION_WORDS[kind].split()) if self.random() < self.named else name
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def link(self, longest: int = 2) -> str:

@@ -38,6 +38,10 @@ LAYOUTS = [
     "<div><b>Kim</b>{other}</div><div><b>Sam</b>{other}</div></div><div class=c4>{legal}</div>",
     "<div>{links}</div><div><div>{h}{a}{b}</div><div><h3>About</h3>{other}</div></div>{legal}",
     "<article>{h}{a}<form>{other}<button>Go</button></form><aside>{other}</aside>{b}</article>",
+    "<nav>{links}</nav><div class=layout-sidebar><div>{h}{a}{b}</div><aside>{legal}</aside></div>",
+    "<div class=story>{h}{a}</div><div class=ad>{other}</div><div class=story>{b}</div>{legal}",
+    "<div>{links}</div><div>{h}{a}<div><a href=/buy>Buy one, get one free.</a></div>{b}</div>",
+    "<main><article>{h}{a}{b}</article><article><h2><a href=/2>Next</a></h2>{other}</article>",
 ]
 
 
@@ -96,7 +100,7 @@ def test_odd_long_deep_and_repeated_pages(spark, model):
     bare = "<nav>{links}</nav><footer>{legal}</footer>".format(**PARTS)
     pages = [None, "", "<", bare, long, deep, deep]
     assert extracted(spark, model, pages)[3:] == ["", text, OTHER, OTHER]
-    assert extracted(spark, model, pages[:2]) == ["", ""]
+    assert extracted(spark, model, [None, "", "<p>Hi.", "Bare."]) == ["", "", "Hi.", "Bare."]
 
 
 def test_empty_tables(spark, model):
