@@ -129,7 +129,10 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     assert actual.columns == expected.column_names
-    actual_rows, expected_rows = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
+    found, by_all = actual.toArrow(), [(name, "ascending") for name in actual.columns]
+    if found.sort_by(by_all).columns == expected.sort_by(by_all).columns:
+        return
+    actual_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
     for found, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same_value, found, wanted)), f"\n{found}\ninstead of\n{wanted}"
