@@ -52,13 +52,13 @@ _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+){0,2}"
     r"(?:[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)"
 )
-_URL_LEAD = r"://[^\s:/@]{0,64}+:(?=[^\s/@]{3,128}+@)"
+_URL_LEAD = r"://[^\s:/@]{0,64}+:"
 _ASSIGNMENT_LEAD = r"""(?:=>|:=|=|:(?!//))[ \t]{0,8}+["']?+"""
 _LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?=.[a-z]*+[\w+/-])[\w+/-]++(?:\.[\w-]{10,}+){0,4}={0,2}"
 _CANDIDATE = "|".join(
     [
         _PRIVATE_KEY,
-        rf"{_URL_LEAD}[^\s/@]++",
+        rf"{_URL_LEAD}[^\s/@]++(?=@)",
         rf"""{_ASSIGNMENT_LEAD}(?!-----BEGIN|Bearer )[^\s"'`,;<>(){{}}\[\]]{{6,}}+""",
         rf"(?>{_LONG_TOKEN})(?<!=(?=[^\s,;.)])(?![\"'](?:\W|\z)))",
     ]
