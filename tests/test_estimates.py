@@ -10,7 +10,8 @@ from orderlens.plans.sql import names, statement
 from tests import brute_force
 from tests.support import assert_same_table, by_sql, frame, keyed, run_sql, running_ahead, sql_frame
 
-UNSTATED = [name for name in QUERIES if name not in names()]
+TESTED_ELSEWHERE = ["hook_confounding_study", "warehouse_incremental_refresh", *names()]
+UNSTATED = [name for name in QUERIES if name not in TESTED_ELSEWHERE]
 
 
 @pytest.fixture(scope="module")
