@@ -61,15 +61,14 @@ def _kinds() -> list[tuple[bool, tuple[str, ...], tuple[str, ...], Column]]:
         return join(*(_pick(f"sound{at}", sounds) for at in range(count)))
 
     alphanumeric, unkeyed = "A-Za-z0-9", _DIGEST_LEADS + _PLAIN_LEADS
-    keyed_or_bare = _SECRET_LEADS[:4] + _PLAIN_LEADS
     prefixes = ("ghp_", "gho_", "sk-", "sk_live_", "AIza", "glpat-", "hf_", "xoxb-2048-")
     uuid = F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     body = only(r"\w+/", 120, 250)
     secrets = [
-        (keyed_or_bare, join(_pick("cloud", ("AKIA", "ASIA")), only("A-Z2-7", 16, 16))),
-        (keyed_or_bare, join(_pick("prefix", prefixes), only(alphanumeric, 20, 48))),
-        (keyed_or_bare, join("eyJ", only(r"\w", 30, 60), ".eyJ", F.reverse(only(r"\w", 60, 150)))),
-        (_PLAIN_LEADS, join("-----BEGIN PRIVATE KEY-----\n", body, "\n-----END PRIVATE KEY-----")),
+        (_ANY_LEADS, join(_pick("cloud", ("AKIA", "ASIA")), only("A-Z2-7", 16, 16))),
+        (_ANY_LEADS, join(_pick("prefix", prefixes), only(alphanumeric, 20, 48))),
+        (_ANY_LEADS, join("eyJ", only(r"\w", 30, 60), ".eyJ", F.reverse(only(r"\w", 60, 150)))),
+        (_ANY_LEADS, join("-----BEGIN PRIVATE KEY-----\n", body, "\n-----END PRIVATE KEY-----")),
         (_SECRET_LEADS, hexadecimal(10, 24)),
         (_SECRET_LEADS, hexadecimal(24, 64)),
         (_SECRET_LEADS, uuid),
