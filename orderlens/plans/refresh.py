@@ -71,7 +71,7 @@ def warehouse_incremental_refresh(
     data_dir: str,
     target: str | None = None,
     batches: int = 3,
-    buckets: int = 16,
+    buckets: int = 8,
 ) -> DataFrame:
     """Store all six models, carry the change feed through them and report what has changed."""
     raw, folder = RawTables.in_folder(spark, data_dir), target or scratch_folder(spark)

@@ -62,7 +62,7 @@ def write_table(rows: DataFrame, target: str, if_exists: str = "replace") -> Dat
     elif if_exists == "fail":
         raise TableExistsError(target)
     else:
-        _finish_replacements(spark, _folder_of(target))
+        _finish_replacements(spark, _folder_of(target), [basename(target)])
         _refuse_other_columns(rows, target)
         filesystem.marking_writer(rows).parquet(target, "append")
     return spark.read.schema(rows.schema).parquet(target)
@@ -189,7 +189,7 @@ def _replace(
     def write_all(rows: Mapping[str, DataFrame], parent: str, write: Callable) -> None:
         run_together(spark, *(partial(write, rows[name], f"{parent}/{name}") for name in rows))
 
-    _finish_replacements(spark, folder)
+    _finish_replacements(spark, folder, list(tables))
     if not any(filesystem.exists(spark, f"{folder}/{name}") for name in tables):
         return write_all(tables, folder, overwrite)
     load = filesystem.OwnFolder(spark, f"{folder}/{_WRITES}/load-{uuid.uuid4().hex}")
@@ -205,12 +205,16 @@ def _replace(
     load.remove()
 
 
-def _finish_replacements(spark: SparkSession, folder: str) -> None:
-    """Put in place the complete rows that a stopped job has left beside their tables."""
+def _finish_replacements(spark: SparkSession, folder: str, wanted: Sequence[str]) -> None:
+    """Put in place the complete rows that a stopped job has left beside any of these tables.
+
+    Replacements of other tables are left alone, since they may be running right now.
+    """
     for load in _pending(spark, folder):
-        for name in filesystem.finished_writes(spark, load):
-            _overwrite(read_table(spark, f"{load}/{name}"), f"{folder}/{name}")
-        filesystem.make_folder(spark, f"{load}/{_COPIED}")
+        if set(names := filesystem.finished_writes(spark, load)) & set(wanted):
+            for name in names:
+                _overwrite(read_table(spark, f"{load}/{name}"), f"{folder}/{name}")
+            filesystem.make_folder(spark, f"{load}/{_COPIED}")
 
 
 def _pending(spark: SparkSession, folder: str) -> list[str]:
