@@ -32,7 +32,8 @@ _IMPLIED_ENDS = {
 
 # The words by which tags, classes, ids and roles commonly name each kind of region.
 REGION_WORDS = {
-    "content": "article articlebody blogpost body content entry main post prose story text",
+    "content": "article articlebody blogpost body content entry headline lede main post prose "
+    "standfirst story text",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toc",
     "header": "banner brand hdr head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
@@ -40,18 +41,28 @@ REGION_WORDS = {
     "widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "form": "form login newsletter search signup subscribe",
-    "advert": "ad ads adv advert advertisement advertising promo promoted sponsor sponsored",
-    "comments": "comment commentlist comments discussion feedback replies reply respond responses "
+    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo promoted sponsor "
+    "sponsored",
+    "comments": "comment comments discussion disqus feedback replies reply respond responses "
     "thread",
     "byline": "author bio byline dateline meta share sharing social tags",
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _NAMING_TAGS = frozenset("article aside dialog footer form header main menu nav".split())
-_NAMING_ATTRIBUTES = frozenset("class id itemprop role".split())
+_NAMING_ATTRIBUTES = frozenset("aria-label class id itemprop role".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-# Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
+# Names such as "sitefooter" or "adbox" run a telling word together with others.
+_COMPOUND = re.compile(
+    "(?:blog|left|main|page|reader|right|site|sub|top|user)?(.+?)"
+    "(?:area|bar|block|box|container|list|panel|section|slot|unit|wrap|wrapper)?"
+)
+
+# Names such as "has-sidebar" or "margin-top" describe an element without saying what it is.
+_DESCRIPTION = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category|align|border|margin|padding)[-_]\S+"
+    r"|comments[-_](?:open|closed))"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -128,7 +139,7 @@ class _BlockReader(HTMLParser):
                 self._close_from(depth)
 
         parent, attributes = self._open[-1], dict(attrs)
-        names = " ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)
+        names = _names(tag, attributes, parent)
         own = () if tag in ("html", "body") else _regions(tag, names)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         element = Element(
@@ -140,7 +151,7 @@ class _BlockReader(HTMLParser):
             nearest_region=own[-1] if own else parent.nearest_region,
             container=parent.container,
             block_depth=len(self._open) if is_block else parent.block_depth,
-            in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_link=parent.in_link or (tag == "a" and _leads_away(attributes, parent)),
             unread=parent.unread or tag in _UNREAD_TAGS or bool(hidden),
             first=len(self.blocks),
         )
@@ -209,10 +220,24 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked, self._holder = [], 0, None
 
 
+def _names(tag: str, attributes: dict, parent: Element) -> str:
+    """What an element is called. A heading's id repeats its text, and classes in code colour it."""
+    if tag == "span" and (parent.block_tag == "pre" or parent.tag == "code"):
+        return ""
+    naming = _NAMING_ATTRIBUTES - {"id"} if tag in HEADINGS else _NAMING_ATTRIBUTES
+    return " ".join(value or "" for name, value in attributes.items() if name in naming)
+
+
+def _leads_away(attributes: dict, parent: Element) -> bool:
+    """Whether an anchor is a link, other than that of a heading to its own section."""
+    is_bookmark = parent.block_tag in HEADINGS and re.match("#.", attributes.get("href") or "")
+    return "href" in attributes and not is_bookmark
+
+
 @lru_cache(maxsize=4096)
 def _regions(tag: str, names: str) -> tuple[str, ...]:
     """The regions that an element's tag and names point to; the most telling comes last."""
     words = [*map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))]
     words += [tag] if tag in _NAMING_TAGS else []
-    found = {_REGION_OF.get(word) for word in words}
+    found = {_REGION_OF.get(word) or _REGION_OF.get(_COMPOUND.fullmatch(word)[1]) for word in words}
     return tuple(region for region in REGION_WORDS if region in found)

@@ -4,6 +4,7 @@ import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from orderlens.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element
@@ -15,6 +16,7 @@ _FURNITURE = re.compile(
     "|droits réservés|publicité|derechos reservados|publicidad"
 )
 _DISCUSSION = re.compile(r"comment|kommentar|comentario|repl(?:y|ies)|responses|(?:says|wrote):")
+_DISCUSSION_TITLE = re.compile(r"[\W\d]*(?:comments|kommentare|commentaires|comentarios)[\W\d]*")
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 # A block this short is a label rather than prose.
@@ -27,6 +29,7 @@ def block_features(title: str, blocks: Sequence[Block]) -> list[list[str]]:
         return []
     words = [_words(block.text) for block in blocks]
     standings = [_standing(block, title) for block in blocks]
+    blocks = [*map(_without_self_link, blocks, standings)]
     regions = _own_regions(blocks, words, standings)
     furniture = [bool(found - {"content", "header"}) or found == {"header"} for found in regions]
     plain = [not odd and block.link_share < 0.5 for odd, block in zip(furniture, blocks)]
@@ -73,7 +76,9 @@ def block_features(title: str, blocks: Sequence[Block]) -> list[list[str]]:
             f"sentence={block.text[-1] in '.!?。'} {kind}",
             f"same_group={at > 0 and group is groups[at - 1]}",
             f"next_is_link={at + 1 < len(blocks) and blocks[at + 1].link_share > 0.6} {kind}",
+            f"heads={_subject(blocks, at) if kind == 'heading' else ''}",
             f"furniture_words={bool(_FURNITURE.search(said))} with_lead={with_lead}",
+            f"legal_line={said.startswith(('©', 'copyright ©'))}",
             f"discussion={in_discussion} with_lead={with_lead}",
         ]
         features.append(names)
@@ -94,6 +99,21 @@ def _standing(block: Block, title: str) -> int:
     return 2 * (block.text[:40] in title[:400]) + (block.element.block_tag == "h1")
 
 
+def _without_self_link(block: Block, standing: int) -> Block:
+    """An article's headline often links to the article itself, which makes it no teaser."""
+    if standing > 1 and "content" in block.element.regions:
+        return replace(block, link_share=0.0)
+    return block
+
+
+def _subject(blocks: Sequence[Block], at: int) -> str:
+    """What a heading stands above."""
+    if _DISCUSSION_TITLE.fullmatch(blocks[at].text.lower()):
+        return "comments"
+    below = blocks[at + 1 : at + 3]
+    return "links" if sum(block.link_share > 0.6 for block in below) == 2 else "text"
+
+
 def _own_regions(
     blocks: Sequence[Block], words: Sequence[int], standings: Sequence[int]
 ) -> list[set[str]]:

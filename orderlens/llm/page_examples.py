@@ -24,6 +24,7 @@ _SEMANTIC_TAGS = {
     "form": "form",
 }
 _COLUMN_FRAMES = ("{}{}", "{}{}", "<div><div>{}</div>{}</div>", "<table><td>{}<td>{}</table>")
+_SECTION_FRAMES = ("<section>{}</section>", '<div class="row"><div class="col">{}</div></div>')
 _CONTAINER_END = r"(</(div|section)>)+$"
 _SYLLABLES = "ka lo mi ren tu vas el ori dun pe sha wi bo na ist".split()
 
@@ -82,13 +83,17 @@ class _Composer(Random):
         head = ""
         if self.random() < 0.8:
             head = self.kept(self.choice(["h1", "h1", "h2"]), headline)
+            head = self.choice(["{}", "{}", "<div>{}</div>"]).format(head)
+            if not self.is_bare and self.random() < 0.15:
+                head += self.region("content", self.several(lambda: self.paragraph("p")))
         head += self.maybe(0.25, self.region("byline", f"By {self.link()} 3 May 2021"))
         head = self.region("header", head) if self.random() < 0.15 * self.semantic else head
         tag = self.choice(["p", "p", "p", "p", "div"])
         parts = [self.paragraph(tag)]
         parts += (self.passage(tag) for _ in range(self.choice([0, 1, 2, 4, 6, 9, 14])))
-        if self.random() < 0.15:
-            parts = [f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, 15, 3)]
+        if self.random() < 0.25:
+            frame = self.choice(_SECTION_FRAMES)
+            parts = [frame.format("".join(parts[at : at + 3])) for at in range(0, 15, 3)]
         if len(parts) > 2 and not self.is_bare and self.random() < 0.12:
             frame, half = self.region("content", "{}"), len(parts) // 2
             pause = self.advert() if self.named == 1 else self.banner()
@@ -96,8 +101,10 @@ class _Composer(Random):
             return pause.join(map(frame.format, halves))
         body = "".join(parts)
         body = self.region("content", body) if self.random() < 0.35 else body
-        ending = self.some(self.sharing, self.sidebar, self.footer, chance=0.1)
+        ending = self.some(self.sharing, self.further_links, self.sidebar, self.footer, chance=0.1)
         ending += self.some(self.comments, chance=0.25)
+        if self.random() < 0.1:
+            return head + self.region("content", body + ending)
         return self.region("content", head + body + ending)
 
     def passage(self, tag: str) -> str:
@@ -173,6 +180,8 @@ class _Composer(Random):
         tag, wordiness = self.choice(["div", "div", "li"]), self.choice([10, 30, 80])
         nested, signed = self.random() < 0.3 and self.named == 1, self.random() < 0.8
         reply = self.maybe(0.4, '<a href="#">Reply</a>')
+        if self.random() < 0.15:
+            return f"<section><h2>Comments</h2>{self.several(comment)}</section>"
         heading = self.maybe(0.5, f"<h3>{self.choice(['3 comments', self.words(1, 2)])}</h3>")
         return self.region("comments", heading + self.several(comment))
 
@@ -191,6 +200,9 @@ class _Composer(Random):
     def sharing(self) -> str:
         return self.region("byline", self.several(lambda: f"{self.link()} "))
 
+    def further_links(self) -> str:
+        return f"<h3>{self.words(1, 3)}</h3><ul>{self.several(lambda: f'<li>{self.link(8)}')}</ul>"
+
     def footer(self) -> str:
         text = self.maybe(0.7, "&copy; 2021 ") + self.prose(self.choice([8, 30]))
         return self.region("footer", self.some(self.menu) + self.choice([text, f"<p>{text}</p>"]))

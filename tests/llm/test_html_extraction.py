@@ -42,6 +42,12 @@ LAYOUTS = [
     "<div class=story>{h}{a}</div><div class=ad>{other}</div><div class=story>{b}</div>{legal}",
     "<div>{links}</div><div>{h}{a}<div><a href=/buy>Buy one, get one free.</a></div>{b}</div>",
     "<main><article>{h}{a}{b}</article><article><h2><a href=/2>Next</a></h2>{other}</article>",
+    "<article>{h}{a}<div class=adbox>{other}</div>{b}<div class=cookiebar>{other}</div></article>",
+    "<article>{h}{a}<div aria-label=Advertisement>{other}</div>{b}</article>",
+    "<article>{h}<div class=margin-top>{a}</div><div class=border-bottom>{b}</div></article>",
+    "<nav>{links}</nav><article><a href=/this>{h}</a>{a}{b}</article><footer>{legal}</footer>",
+    "<nav>{links}</nav><article>{h}{a}{b}<h3>More on this</h3>{links}</article>",
+    "<article>{h}{a}{b}<section><h2>Comments</h2><div><b>Kim</b>{other}</div></section></article>",
 ]
 
 
@@ -76,6 +82,19 @@ def test_the_article_is_found_in_any_layout(model, layout):
     assert main_texts([page.encode()], model) == ["\n".join(LINES)]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<h2 id=social-life>Social life</h2>",
+        "<h2><a href=#second>Social life</a></h2>",
+        "<pre><code><span class=comment>Social life</span></code></pre>",
+    ],
+)
+def test_parts_of_an_article_that_only_look_like_furniture(model, markup):
+    page = "<nav>{links}</nav><article>{h}{a}{part}{b}</article>".format(part=markup, **PARTS)
+    assert main_texts([page.encode()], model) == ["\n".join([*LINES[:3], "Social life", LINES[3]])]
+
+
 def test_held_out_composed_pages(model):
     pages, truths = zip(*map(composed_page, range(10_000, 10_300)))
     found = main_texts([*map(str.encode, pages)], model)
