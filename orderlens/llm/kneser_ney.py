@@ -11,36 +11,47 @@ Both weights are stored under a 64-bit hash; a missing ``own`` is 0 and a missin
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrays import lengths, mix, runs
+from orderlens.llm.arrays import lengths, mix, owners, ranges, runs
 from orderlens.llm.runtime import SLICE_BYTES, SLICE_ROWS, over_texts, prepare, text_slices, utf8
 from orderlens.sources.scratch import materialize
 
 ORDER = 5
 MAX_ORDER = 6
 
-# At 12 bytes an entry, a model of up to 96 MB is broadcast.
+# At 12 bytes an entry, up to 96 MB of a model are broadcast.
 MAX_BROADCAST_ENTRIES = 8_000_000
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xff", b"\xfe"
 
 _SLICE_BYTES = 2 * SLICE_BYTES
-_BLOCK_BYTES = 8 * SLICE_BYTES
+_BLOCK_GRAMS = 1 << 20
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _COUNTS_PER_TASK = 1_000_000
 _KIND_SHIFT = 8 * MAX_ORDER
 
+# What a row adds to the size of its block, in n-grams, beside its own.
+_ROW_GRAMS = 16
+
+# Gives the weight under each of some hashes, or the second argument where there is none.
+LookUp = Callable[[np.ndarray, float], np.ndarray]
+
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A stored table with the ``hash`` and ``weight`` of every n-gram and context. None is cut."""
+    """A stored table with the ``hash`` and ``weight`` of every n-gram and context. None is cut.
+
+    An entry's ``commonness`` grows by four whenever the number of its occurrences doubles.
+    """
 
     order: int
     entries: DataFrame
@@ -60,7 +71,7 @@ class SortedWeights:
         order = np.argsort(hashes)
         return cls(hashes[order], entries["weight"].to_numpy()[order])
 
-    def look_up(self, hashes: np.ndarray, missing: float) -> np.ndarray:
+    def look_up(self, hashes: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
         """The weight under each hash, by binary search."""
         weights = np.full(len(hashes), missing)
         if len(self.hashes):
@@ -70,29 +81,15 @@ class SortedWeights:
             weights[order[found]] = self.weights[places[found]]
         return weights
 
-    def probabilities(self, model: int, grams: np.ndarray, order: int) -> np.ndarray:
-        """The probability of each n-gram's last byte after the others."""
-        if order == 0:
-            return np.full(len(grams), 1 / 256)
-        shorter, back = np.unique(_suffix(grams, order - 1), return_inverse=True)
-        own, context = _entry_hashes(model, grams, order)
-        lower = self.probabilities(model, shorter, order - 1)[back]
-        return self.look_up(own, 0.0) + self.look_up(context, 1.0) * lower
-
-    def log_perplexities(
-        self, texts: Sequence[bytes], models: np.ndarray, order: int
-    ) -> np.ndarray:
-        """The mean negative log-probability of each text's bytes and its end."""
-        result = np.empty(len(texts))
-        for model, rows, grams, sizes in _grams_by_model(texts, models, order):
-            grams <<= _ROW_BITS
-            grams |= np.repeat(np.arange(len(rows), dtype=np.uint16), sizes)
-            grams.sort()
-            starts, counts = runs(grams >> _ROW_BITS)
-            surprise = -np.log(self.probabilities(model, grams[starts] >> _ROW_BITS, order))
-            grams &= SLICE_ROWS - 1
-            result[rows] = np.bincount(grams, surprise.repeat(counts)) / sizes
-        return result
+
+def probabilities(look_up: LookUp, model: int, grams: np.ndarray, order: int) -> np.ndarray:
+    """The probability of each n-gram's last byte after the others."""
+    if order == 0:
+        return np.full(len(grams), 1 / 256)
+    shorter, back = np.unique(_suffix(grams, order - 1), return_inverse=True)
+    own, context = _entry_hashes(model, grams, order)
+    lower = probabilities(look_up, model, shorter, order - 1)[back]
+    return look_up(own, 0.0) + look_up(context, 1.0) * lower
 
 
 def fit_ngram_model(
@@ -113,8 +110,7 @@ def fit_ngram_model(
         .mapInArrow(partial(_count_grams, order, select), "model long, gram long, n long")
         .groupBy("model", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("order", F.lit(order))
-    )
+    ).withColumns({"order": F.lit(order), "uses": F.col("n")})
     counts = materialize(longest.unionByName(_continuation_counts(longest, order)))
 
     siblings = Window.partitionBy("model", "order", "context")
@@ -126,13 +122,20 @@ def fit_ngram_model(
             "*",
             ((F.col("n") - F.col("cut")) / total).alias("own"),
             (F.sum("cut").over(siblings) / total).alias("backoff"),
+            F.sum("uses").over(siblings).alias("context_uses"),
             (F.col("gram") == F.min("gram").over(siblings)).alias("leads"),
         )
     )
-    kinds = "2 * order, gram, own, 2 * order + 1, context, if(leads, backoff, NULL)"
-    entries = weights.selectExpr("model", f"stack(2, {kinds}) AS (kind, value, weight)")
-    hashed = F.arrow_udf(_hash_columns, "long")("model", "kind", "value").alias("hash")
-    stored = entries.dropna(subset="weight").select(hashed, F.col("weight").cast("float"))
+    of_gram = "2 * order, gram, own, uses"
+    of_context = "2 * order + 1, context, if(leads, backoff, NULL), context_uses"
+    entries = weights.selectExpr(
+        "model", f"stack(2, {of_gram}, {of_context}) AS (kind, value, weight, uses)"
+    )
+    stored = entries.dropna(subset="weight").select(
+        F.arrow_udf(_hash_columns, "long")("model", "kind", "value").alias("hash"),
+        F.col("weight").cast("float"),
+        (4 * F.log2("uses")).cast("short").alias("commonness"),
+    )
     return NgramModel(order, materialize(stored))
 
 
@@ -145,75 +148,126 @@ def with_log_perplexity(
 ) -> DataFrame:
     """Replace ``text`` by its ``log_perplexity`` per byte under the row's ``model``.
 
-    A model within the limit is broadcast, and the texts stay where they are. Beyond it, each
-    block of texts is joined with just the entries that it needs. The results are the same.
+    The commonest entries are broadcast, up to the limit, and the texts stay where they are. If
+    that leaves entries out, the n-grams that may need them are set aside and scored by a join.
+    So the result is that of the whole model at any limit, and only rare n-grams are shuffled.
 
     ``describe`` may derive the columns ``described`` from a slice's texts and keys in the same
     pass. One of them is the ``model`` that scores the text.
     """
+    spark, order = prepare(rows.sparkSession), model.order
+    common, rare = _split_entries(model.entries, max_broadcast_entries)
+    shared = spark.sparkContext.broadcast(SortedWeights.of(common.toArrow()))
+    is_whole = rare is None
 
-    def with_columns(compute: Callable, columns: str) -> DataFrame:
-        def on_slice(texts: list[bytes], models: pa.Array) -> dict:
-            return compute(texts, models.to_numpy())
+    def look_up(hashes: np.ndarray, missing: float) -> np.ndarray:
+        return shared.value.look_up(hashes, missing if is_whole else np.nan)
 
-        found = over_texts(on_slice, columns, "text", "model", slice_bytes=_SLICE_BYTES)
-        return rows.withColumn("model", found).selectExpr("* EXCEPT (model)", "model.*")
+    def score(texts: list[bytes], models: pa.Array) -> dict:
+        found = describe(texts, models.to_numpy())
+        return found | _score_texts(look_up, texts, found["model"], order)
 
-    spark, order = prepare(rows.sparkSession), model.order
-    if model.entries.count() > max_broadcast_entries:
-        return _scored_in_blocks(with_columns(describe, described), model)
-    shared = spark.sparkContext.broadcast(SortedWeights.of(model.entries.toArrow()))
+    columns = f"{described}, log_perplexity double, n_grams long, unscored array<long>"
+    found = over_texts(score, columns, "text", "model", slice_bytes=_SLICE_BYTES)
+    scored = rows.withColumn("model", found).selectExpr("* EXCEPT (model, text)", "model.*")
+    if not is_whole:
+        scored = _score_the_rest(scored, shared, rare, order)
+    return scored.drop("n_grams", "unscored")
 
-    def score(texts: list[bytes], models: np.ndarray) -> dict:
-        found = describe(texts, models)
-        scores = shared.value.log_perplexities(texts, found["model"], order)
-        return found | {"log_perplexity": scores}
 
-    return with_columns(score, f"{described}, log_perplexity double").drop("text")
+def _split_entries(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``limit`` of the commonest entries, and the others if there are any."""
+    levels = sorted(entries.groupBy("commonness").count().collect(), reverse=True)
+    for (level, _), reached in zip(levels, accumulate(count for _, count in levels)):
+        if reached > limit:
+            is_common = F.col("commonness") > level
+            return tuple(entries.where(side).drop("commonness") for side in (is_common, ~is_common))
+    return entries.drop("commonness"), None
 
 
-def _scored_in_blocks(rows: DataFrame, model: NgramModel) -> DataFrame:
-    order = model.order
-    result = rows.drop("text").withColumn("log_perplexity", F.lit(None).cast("double"))
+def _score_texts(look_up: LookUp, texts: Sequence[bytes], models: np.ndarray, order: int) -> dict:
+    """The mean negative log-probability of each text's ``n_grams``: its bytes and its end.
 
-    def slices(block: pa.Table) -> Iterator[tuple[list[bytes], np.ndarray]]:
-        for part in text_slices(block["text"], _SLICE_BYTES):
-            yield block["text"][part].to_pylist(), block["model"][part].to_numpy()
+    An n-gram for which ``look_up`` gives NaN adds nothing, and is listed as ``unscored``.
+    """
+    totals, unscored = np.empty(len(texts)), [np.empty(0, np.int64)]
+    for model, rows, grams, sizes in _grams_by_model(texts, models, order):
+        grams <<= _ROW_BITS
+        grams |= np.repeat(rows.astype(np.uint16), sizes)
+        grams.sort()
+        starts, counts = runs(grams >> _ROW_BITS)
+        surprise = -np.log(probabilities(look_up, model, grams[starts] >> _ROW_BITS, order))
+        unknown = np.isnan(surprise)
+        unscored.append(grams[ranges(starts[unknown], counts[unknown])])
+        surprise[unknown] = 0
+        grams &= SLICE_ROWS - 1
+        totals[rows] = np.bincount(grams, surprise.repeat(counts))[rows]
+    grams, rows = np.divmod(np.concatenate(unscored), SLICE_ROWS)
+    offsets = np.r_[0, np.bincount(rows, minlength=len(texts)).cumsum()].astype(np.int32)
+    n_grams = lengths(texts) + 1
+    return {
+        "log_perplexity": totals / n_grams,
+        "n_grams": n_grams,
+        "unscored": pa.ListArray.from_arrays(offsets, grams[np.argsort(rows, kind="stable")]),
+    }
+
+
+def _score_the_rest(rows: DataFrame, common: Broadcast, rare: DataFrame, order: int) -> DataFrame:
+    """Add the share of the ``unscored`` n-grams to ``log_perplexity``.
+
+    Rows are dealt into blocks, and each block asks once for every rare entry that it may need.
+    """
 
     def needs(block: pa.Table) -> pa.Table:
-        found = [hashes for part in slices(block) for hashes in _needed_hashes(*part, order)]
-        hashes = pa.array(np.concatenate(found)).unique()
+        wanted = [
+            hashes
+            for model, _, grams in _unscored_by_model(block)
+            for hashes in _needed_hashes(model, grams, order)
+        ]
+        hashes = np.concatenate(wanted)
+        hashes = hashes[np.isnan(common.value.look_up(hashes, np.nan))]
         return pa.table({"served": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
-        weights = SortedWeights.of(entries)
-        scores = [weights.log_perplexities(*part, order) for part in slices(block)]
-        return block.drop_columns(["text", "block"]).append_column("log_perplexity", scores)
+        served, totals = SortedWeights.of(entries), np.zeros(len(block))
+
+        def look_up(hashes: np.ndarray, missing: float) -> np.ndarray:
+            return served.look_up(hashes, common.value.look_up(hashes, missing))
 
+        for model, owner, grams in _unscored_by_model(block):
+            surprise = -np.log(probabilities(look_up, model, grams, order))
+            totals += np.bincount(owner, surprise, len(block))
+        scores = block["log_perplexity"].to_numpy() + totals / block["n_grams"].to_numpy()
+        return block.select(carried).append_column("log_perplexity", [scores])
+
+    carried = rows.drop("log_perplexity", "unscored").columns
+    schema = rows.select(*carried, "log_perplexity").schema.toNullable()
     # Stored row numbers spread even identical rows, and stay the same if a task runs again.
-    numbered = materialize(
-        rows.withColumns({"text": utf8("text"), "block": F.monotonically_increasing_id()})
-    )
-    size = numbered.agg(F.sum(F.length("text") + 100)).first()[0] or 1
-    block = F.pmod(F.xxhash64("block"), F.lit(ceil(size / _BLOCK_BYTES)))
-    blocks = numbered.withColumn("block", block).groupBy("block")
-    served = blocks.applyInArrow(needs, "served long, hash long").join(model.entries, "hash")
-    return blocks.cogroup(served.groupBy("served")).applyInArrow(score, result.schema.toNullable())
+    numbered = materialize(rows.withColumn("block", F.monotonically_increasing_id()))
+    waiting = numbered.where(F.size("unscored") > 0)
+    size = waiting.agg(F.sum(F.size("unscored") + _ROW_GRAMS)).first()[0] or 1
+    block = F.pmod(F.xxhash64("block"), F.lit(ceil(size / _BLOCK_GRAMS)))
+    blocks = waiting.withColumn("block", block).groupBy("block")
+    answers = blocks.applyInArrow(needs, "served long, hash long").join(rare, "hash")
+    finished = blocks.cogroup(answers.groupBy("served")).applyInArrow(score, schema)
+    return finished.union(numbered.where(F.size("unscored") == 0).select(schema.names))
 
 
 def _continuation_counts(longest: DataFrame, order: int) -> DataFrame:
-    """For every shorter n-gram, the number of different bytes that occur before it."""
+    """For every shorter n-gram, the number of different bytes before it, and all its ``uses``."""
 
     def last_bytes(count: str) -> str:
         return f"gram & (shiftleft(1L, 8 * ({count})) - 1) AS gram"
 
+    uses = F.sum("uses").alias("uses")
     return (
-        longest.selectExpr("model", "gram", f"explode(sequence(1, {order - 1})) AS order")
-        .selectExpr("model", "order", last_bytes("order + 1"))
-        .distinct()
-        .selectExpr("model", "order", last_bytes("order"))
+        longest.withColumn("order", F.explode(F.lit([*range(1, order)])))
+        .selectExpr("model", "order", "uses", last_bytes("order + 1"))
         .groupBy("model", "order", "gram")
-        .agg(F.count("*").alias("n"))
+        .agg(uses)
+        .selectExpr("model", "order", "uses", last_bytes("order"))
+        .groupBy("model", "order", "gram")
+        .agg(F.count("*").alias("n"), uses)
     )
 
 
@@ -276,12 +330,21 @@ def _grams_by_model(
         yield model, rows, _suffix(last_eight, order)[predicted], sizes - (order - 1)
 
 
-def _needed_hashes(texts: Sequence[bytes], models: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    for model, _, grams, _ in _grams_by_model(texts, models, order):
-        for length in range(order, 0, -1):
-            grams = np.sort(_suffix(grams, length))
-            grams = grams[runs(grams)[0]]
-            yield from _entry_hashes(model, grams, length)
+def _unscored_by_model(block: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per model: its key, the row of each unscored n-gram, and those n-grams."""
+    lists = block["unscored"].combine_chunks()
+    grams, owner = lists.flatten().to_numpy(), owners(lists.value_lengths().to_numpy())
+    models = block["model"].to_numpy()
+    for model in np.unique(models).tolist():
+        own = (models == model)[owner]
+        yield model, owner[own], grams[own]
+
+
+def _needed_hashes(model: int, grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    for length in range(order, 0, -1):
+        grams = np.sort(_suffix(grams, length))
+        grams = grams[runs(grams)[0]]
+        yield from _entry_hashes(model, grams, length)
 
 
 def _suffix(grams: np.ndarray, length: int) -> np.ndarray:

@@ -59,7 +59,7 @@ def model(spark):
     return kneser_ney.fit_ngram_model(table, ORDER)
 
 
-@pytest.mark.parametrize("max_broadcast_entries", [10**6, 0])
+@pytest.mark.parametrize("max_broadcast_entries", [10**6, 300, 0])
 def test_perplexity_equals_the_textbook_formula(spark, model, max_broadcast_entries):
     texts = [*corpus.ODD_TEXTS, TRAINING[0], corpus.prose(50), corpus.prose(51, lang="cc")]
     rows = [*((n, 7, text) for n, text in enumerate(texts)), (-1, 9, "no such model")]
@@ -69,11 +69,21 @@ def test_perplexity_equals_the_textbook_formula(spark, model, max_broadcast_entr
     assert keyed(found, "n", "log_perplexity") == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("copies", [0, 40])
+def test_repeated_rows_are_scored_alike_in_many_blocks(spark, model, monkeypatch, copies):
+    monkeypatch.setattr(kneser_ney, "_BLOCK_GRAMS", 500)
+    text = corpus.prose(52)
+    table = small_table(spark, [(7, text)] * copies, "model long, text string").coalesce(2)
+    found = kneser_ney.with_log_perplexity(table, model, max_broadcast_entries=300)
+    expected = [plain_log_perplexity(text)] * copies
+    assert [row.log_perplexity for row in found.collect()] == pytest.approx(expected, rel=1e-6)
+
+
 @pytest.mark.parametrize("context", [b" ka", b"zka", b"???", kneser_ney.START * 3])
 def test_the_next_byte_has_a_proper_distribution(model, context):
     weights = kneser_ney.SortedWeights.of(model.entries.toArrow())
     grams = int.from_bytes(context, "big") * 256 + np.arange(256)
-    assert weights.probabilities(7, grams, ORDER).sum() == pytest.approx(1)
+    assert kneser_ney.probabilities(weights.look_up, 7, grams, ORDER).sum() == pytest.approx(1)
 
 
 def test_counts_and_verdicts_even_if_most_of_a_language_is_one_text(spark):
