@@ -26,6 +26,10 @@ MAX_LANGUAGES = 256
 # The bucket for n-grams that run past the end of their text. It has no weight in any language.
 _IGNORED = 0
 
+# An n-gram is typical of a language in which its bucket is likelier than a random one. Merely
+# having occurred says nothing, because a large corpus fills every bucket.
+_LOG_CHANCE = -np.log(BUCKETS)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -55,17 +59,20 @@ class LanguageModel:
             return {"lang": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         row_starts, buckets, counts = _count_matrix(texts)
 
-        def times(weights: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(weights.take(buckets) * counts, row_starts)
+        def total(per_gram: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_gram * counts, row_starts)
 
-        joint = np.stack([*map(times, self.log_likelihoods)]) + self.log_priors[:, None]
+        joint = np.stack([total(weights.take(buckets)) for weights in self.log_likelihoods])
+        joint += self.log_priors[:, None]
         # Every character is counted once per order, which would overstate the evidence.
         posterior = 1 / np.exp((joint - joint.max(axis=0)) / MAX_ORDER).sum(axis=0)
-        familiar = times(self.seen) / np.add.reduceat((buckets != _IGNORED) * counts, row_starts)
-        best = np.array(self.languages, object)[joint.argmax(axis=0)]
+        best = joint.argmax(axis=0)
+        winners = best.repeat(np.diff(row_starts, append=len(buckets)))
+        is_typical = self.seen[buckets] & (self.log_likelihoods[winners, buckets] > _LOG_CHANCE)
+        typical_share = total(is_typical) / total(buckets != _IGNORED)
         return {
-            "lang": np.where(has_letter, best, UNDETERMINED),
-            "score": np.where(has_letter, posterior * familiar, 0.0),
+            "lang": np.where(has_letter, np.array(self.languages, object)[best], UNDETERMINED),
+            "score": np.where(has_letter, posterior * typical_share, 0.0),
         }
 
 
@@ -99,8 +106,8 @@ def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageM
 def identify_language(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:
     """Add the struct ``into``: the ``lang`` of each whole ``text`` and a ``score`` from 0 to 1.
 
-    The score is the language's posterior times the share of the text's n-grams that occurred in
-    training, so it is low for a script that the model has never seen. A null text, one without a
+    The score is the language's posterior times the share of the text's n-grams that are typical
+    of it, so it is low for a script that the model has not learned. A null text, one without a
     letter and any text under a model without languages get ``und`` and 0. Of two equally likely
     languages the one that sorts first wins. Rows are neither dropped nor shuffled.
     """

@@ -46,6 +46,16 @@ def test_the_whole_text_counts_and_an_unknown_script_scores_low(spark, model):
     assert long.lang == "aa" and foreign.score < 0.2
 
 
+@pytest.mark.parametrize("grams", [1e7, 1e13])
+def test_an_unknown_script_scores_low_when_a_large_corpus_has_filled_every_bucket(model, grams):
+    in_prose = np.exp(model.log_likelihoods) * model.seen
+    counts = grams * (0.98 * in_prose + 0.02 / language_id.BUCKETS)
+    large = language_id.LanguageModel.from_counts(model.languages, np.ones(3), counts, 0.1)
+    texts = [corpus.prose(100), "これは日本語の文章です", "Αυτό είναι ένα ελληνικό κείμενο"]
+    known, *foreign = large.predict([*map(str.encode, texts)], np.ones(3, bool))["score"]
+    assert large.seen[1:].all() and known > 0.9 and max(foreign) < 0.2
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = language_id.fit_language_model(corpus.documents(spark, ["same"] * 2, ["zz", "yy"]))
     assert identified(spark, twins, ["same"]) == [("yy", 0.5)]
