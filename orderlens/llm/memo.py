@@ -1,21 +1,29 @@
 """A bounded memory of results, for work that repeats for every occurrence of a word."""
 
 from collections.abc import Callable, Hashable
+from operator import length_hint
 
 # A generation of words and their results takes some 60 MB.
 GENERATION = 300_000
 
+# Longer words are encoded data or text without spaces. They hardly ever repeat, and remembering
+# them would make a generation as large as the texts that they came from.
+LONGEST_KEY = 64
+
 
 class Memo(dict):
     """A dictionary that computes what it lacks and forgets what has gone unused for long.
 
-    It holds two generations of keys at most. A hit is a plain dictionary lookup.
+    It holds two generations of keys at most, and computes keys longer than ``LONGEST_KEY`` anew
+    every time. A hit is a plain dictionary lookup.
     """
 
     def __init__(self, compute: Callable, generation: int = GENERATION):
         self._compute, self._generation, self._older = compute, generation, {}
 
     def __missing__(self, key: Hashable):
+        if length_hint(key) > LONGEST_KEY:
+            return self._compute(key)
         if len(self) >= self._generation:
             self._older = dict(self)
             self.clear()

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlens.llm.arrays import lengths
+from orderlens.llm.memo import LONGEST_KEY
 from orderlens.llm.vocabularies import read_vocabulary
 
 ID_BYTES = 4
@@ -71,7 +72,10 @@ class TextEncoder:
         recent.update({word: older.get(word) or self._merged(word) for word in absent})
         unknown = [word for word in absent if recent[word] is None]
         recent.update(zip(unknown, self._encode_words(unknown)))
-        return pa.array([*map(recent.__getitem__, words)], pa.binary()).take(distinct.indices)
+        ids = pa.array([*map(recent.__getitem__, words)], pa.binary())
+        for at in np.flatnonzero(lengths(absent) > LONGEST_KEY):
+            del recent[absent[at]]
+        return ids.take(distinct.indices)
 
     def _merged(self, word: str) -> bytes | None:
         """The ids of a word of a to z, which needs the merges alone; None for any other."""

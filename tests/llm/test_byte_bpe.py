@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from orderlens.frames import small_table
 from orderlens.llm import queries
 from orderlens.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
-from orderlens.llm.memo import Memo
+from orderlens.llm.memo import LONGEST_KEY, Memo
 from orderlens.llm.vocabularies import vocabulary_path
 from tests.llm import corpus
 
@@ -82,3 +82,9 @@ def test_a_memo_stays_bounded_and_keeps_what_is_in_use():
     memo = Memo(lambda key: computed.append(key) or str(key), generation=3)
     assert all((memo[key], memo["common"]) == (str(key), "common") for key in range(50))
     assert len(memo) <= 3 and computed.count("common") == 1
+
+
+def test_a_memo_computes_long_keys_without_keeping_them():
+    memo, short, long = Memo(len), "a" * LONGEST_KEY, "a" * (LONGEST_KEY + 1)
+    assert [memo[key] for key in (short, long, long)] == [len(short), len(long), len(long)]
+    assert list(memo) == [short]
