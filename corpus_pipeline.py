@@ -4,6 +4,10 @@ Each stage takes all that the last one kept, and all but the final one return th
 were given. Further columns pass through whatever their names, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from orderlens.llm.queries import corpus_table, packing_encoder
 from orderlens.llm.runtime import free_name
 from orderlens.llm.secret_examples import starter_findings
 from orderlens.llm.secret_scan import fit_secret_forest, scan_secrets
-from orderlens.sources.scratch import materialize
+from orderlens.sources.filesystem import finished_writes, marking_writer
+from orderlens.sources.scratch import releasing_scratch, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -71,9 +76,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder, storing each one's result as Parquet."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in a folder, storing each one's result as Parquet.
+
+    With a ``target``, the results stay there, and a run that was stopped goes on after its last
+    finished stage. Other documents or stages therefore need a new target.
+    """
+    docs, folder = corpus_table(spark, sf_dir, "documents"), target or scratch_folder(spark)
+    for name, stage in STAGES:
+        docs = _stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+@releasing_scratch()
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result that is finished in a folder, or else a new one, without its intermediates."""
+    if not finished_writes(spark, folder):
+        marking_writer(compute()).parquet(f"{folder}/attempt-{uuid4().hex}")
+    return spark.read.parquet(f"{folder}/{min(finished_writes(spark, folder))}")

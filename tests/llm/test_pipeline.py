@@ -1,10 +1,13 @@
 """The corpus pipeline, stage by stage. The junk and the credential are made up for the test."""
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from orderlens.llm.queries import packing_encoder
 from orderlens.llm.secret_scan import REDACTION
+from orderlens.sources.filesystem import exists
 from orderlens.sources.scratch import materialize
 from tests.llm import corpus
 
@@ -54,3 +57,30 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     corpus.documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, intermediates = [], []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            stored = materialize(docs)
+            intermediates.extend(stored.inputFiles())
+            return stored.where(condition)
+
+        return stage
+
+    def run(*conditions: str) -> list[int]:
+        stages = [(f"stage_{at}", keeping(condition)) for at, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        kept = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+        return sorted(row.doc_id for row in kept.collect())
+
+    corpus.documents(spark, "abcd").write.parquet(str(tmp_path / "documents.parquet"))
+    failing = "assert_true(doc_id < 3) IS NULL"
+    with pytest.raises(PySparkException):
+        run("doc_id > 0", failing)
+    assert run("doc_id > 0", "doc_id != 2") == [1, 3]
+    assert started == ["doc_id > 0", failing, "doc_id != 2"]
+    assert intermediates and not any(exists(spark, path) for path in intermediates)
