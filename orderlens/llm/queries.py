@@ -41,6 +41,36 @@ BLOCKED_DOMAINS = tuple(
     for ending in ("com", "net", "org")
 )
 
+# What ``url_verdicts`` returns, stated for DuckDB without a cascade.
+URL_VERDICTS_SQL = r"""
+WITH parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), ruled AS (
+    SELECT *, CASE
+        WHEN '.' || host LIKE '%.example.org' AND path LIKE '/en/1%' THEN 'example.org/en/1'
+        WHEN '.' || host LIKE '%.example.org' AND path LIKE '/es/%' THEN 'example.org/es/'
+        WHEN '.' || host LIKE '%.com' AND path LIKE '/de/%' THEN 'com/de/'
+        WHEN '.' || host LIKE '%.com' AND path LIKE '/fr/%' THEN 'com/fr/'
+        WHEN '.' || host LIKE '%.org' AND path LIKE '/%' THEN 'org/'
+    END AS rule
+    FROM parts
+)
+SELECT *, CASE
+    WHEN rule IN ('org/', 'com/fr/') THEN 'allow'
+    WHEN rule IS NOT NULL OR regexp_matches(
+        host,
+        '(^|[.@])(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)'
+        || '\.example\.(com|net|org)\.?(:\d*)?$'
+    ) THEN 'block'
+    ELSE 'allow'
+END AS verdict
+FROM ruled
+"""
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""

@@ -3,14 +3,18 @@
 import re
 from itertools import product
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.frames import small_table
 from orderlens.llm.bloom_cascade import build_cascade
-from orderlens.llm.queries import URL_RULES
+from orderlens.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
 from orderlens.llm.url_filter import judge_urls, literal_table
 from tests.llm import corpus
+from tests.support import assert_same_table
 from tests.test_plan_shapes import plan_of
 
 RULES = [
@@ -69,6 +73,18 @@ def test_verdicts_equal_a_plain_loop_with_no_join_shuffle_or_python(spark):
     assert not re.search("Join|Exchange|Python", plan_of(found))
 
 
+def test_the_query_matches_its_sql_on_sample_and_odd_pages(spark, typical_market, tmp_path):
+    hosts = "Example.ORG a.com org u@Free-Bets.example.net.:80 nofree-bets.example.net".split()
+    paths = ["", *"/ /es/ /en/12?x /fr/#a /de/ ?/de/".split()]
+    urls = [None, "", "org/", *(f"http://{host}{path}" for host, path in product(hosts, paths))]
+    urls += pq.read_table(f"{typical_market}/pages.parquet")["url"].to_pylist()
+    pages = pa.table({"page_id": range(len(urls)), "url": urls})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    with duckdb.connect() as database:
+        expected = database.register("pages", pages).sql(URL_VERDICTS_SQL).to_arrow_table()
+    assert_same_table(url_verdicts(spark, str(tmp_path)), expected)
+
+
 def test_empty_tables(spark):
     assert judged(spark, []).collect() == []
     (row,) = judged(spark, ["http://a.org/"], [], []).collect()
