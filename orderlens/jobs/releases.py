@@ -1,5 +1,6 @@
 """The routine refresh of all six models, which readers see as a series of checked releases."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,16 @@ from orderlens.sources.tables import Namespace
 
 _RELEASED = "_RELEASED"
 
+# Keyed tables keep their last 16 versions at least, which then cover four releases.
+_MAX_BATCHES_PER_RELEASE = 4
+
 
 class ReleasedWarehouse(LiveWarehouse):
     """A live warehouse with all six models, of which readers never see a half-applied batch.
 
     Lines, first orders and their categories are derived anew only for the orders and users that
     a batch touches. The scores rank all users and the gate checks all rows, so these two read
-    whole tables. Once they are stored, the batch's version is marked as released.
+    whole tables, once per release. When they are stored, the version is marked as released.
 
     A run removes the releases that it has made, except the last ``kept_releases``.
     """
@@ -53,8 +57,20 @@ class ReleasedWarehouse(LiveWarehouse):
         if self.release() is None:
             self._release(0)
 
+    def apply(self, updates: DataFrame) -> None:
+        """Apply one batch of updates and release the result."""
+        self.apply_backlog([updates])
+
+    def apply_backlog(self, batches: Iterable[DataFrame]) -> None:
+        """Apply batches in turn, with a release only after every fourth and after the last."""
+        for updates in batches:
+            super().apply(updates)
+        self._catch_up()
+        if self.release() < (version := self.orders.version()):
+            self._release(version)
+
     def release(self) -> int | None:
-        """The number of the latest release: 0 for the starting models, then one more per batch."""
+        """The number of the latest release, which is that of the batches that it reflects."""
         marks = filesystem.matching(self._spark, f"{self._release_folder('*')}/{_RELEASED}")
         return max((int(mark.split("/")[-2]) for mark in marks), default=None)
 
@@ -72,7 +88,7 @@ class ReleasedWarehouse(LiveWarehouse):
     def _follow_order_model(self, version: int) -> None:
         user_model = partial(super()._follow_order_model, version)
         run_together(self._spark, user_model, partial(self._refresh_line_models, version))
-        if self.release() < version:
+        if version - self.release() >= _MAX_BATCHES_PER_RELEASE:
             self._release(version)
 
     def _refresh_line_models(self, version: int) -> None:

@@ -76,6 +76,5 @@ def warehouse_incremental_refresh(
     """Store all six models, carry the change feed through them and report what has changed."""
     raw, folder = RawTables.in_folder(spark, data_dir), target or scratch_folder(spark)
     warehouse = ReleasedWarehouse(raw, folder, buckets, kept_releases=batches + 1)
-    for batch in time_slices(raw.updates, batches):
-        warehouse.apply(batch)
+    warehouse.apply_backlog(time_slices(raw.updates, batches))
     return model_changes(warehouse.models(release=0), warehouse.models())

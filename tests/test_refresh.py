@@ -133,7 +133,8 @@ def test_all_six_models_are_released_together_even_after_a_stop(
         warehouse.apply(raw.updates.where("update_id > 500"))
     assert_models_of(awkward_market)
 
-    report = plans.warehouse_incremental_refresh(spark, awkward_market, folder, batches=1)
+    report = plans.warehouse_incremental_refresh(spark, awkward_market, folder, batches=2)
+    assert sorted(mark.parent.name for mark in tmp_path.glob("live/**/_RELEASED")) == ["0", "3"]
     tables = {t: pq.read_table(f"{awkward_market}/{t}.parquet").to_pylist() for t in EXPORT_COLUMNS}
     tables["raw_orders"] = by_sql("orders_upsert", awkward_market).to_pylist()
     updated = write_tables(tmp_path / "updated", **tables)
