@@ -63,10 +63,12 @@ def _kinds() -> list[tuple[bool, tuple[str, ...], tuple[str, ...], Column]]:
     alphanumeric, unkeyed = "A-Za-z0-9", _DIGEST_LEADS + _PLAIN_LEADS
     prefixes = ("ghp_", "gho_", "sk-", "sk_live_", "AIza", "glpat-", "hf_", "xoxb-2048-")
     uuid = F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    body = only(r"\w+/", 120, 250)
+    body, account = only(r"\w+/", 120, 250), only("0-9", 10, 13, "hex")
     secrets = [
         (_ANY_LEADS, join(_pick("cloud", ("AKIA", "ASIA")), only("A-Z2-7", 16, 16))),
         (_ANY_LEADS, join(_pick("prefix", prefixes), only(alphanumeric, 20, 48))),
+        (_ANY_LEADS, join(_pick("prefix", ("dop_v1_", "shpat_")), only("0-9a-f", 32, 64, "hex"))),
+        (_ANY_LEADS, join("xoxb-", account, "-", F.reverse(account), "-", only(r"\w", 24, 32))),
         (_ANY_LEADS, join("eyJ", only(r"\w", 30, 60), ".eyJ", F.reverse(only(r"\w", 60, 150)))),
         (_ANY_LEADS, join("-----BEGIN PRIVATE KEY-----\n", body, "\n-----END PRIVATE KEY-----")),
         (_SECRET_LEADS, hexadecimal(10, 24)),
@@ -87,6 +89,7 @@ def _kinds() -> list[tuple[bool, tuple[str, ...], tuple[str, ...], Column]]:
         (unkeyed, join("20", only("0-9", 2, 2), "-03-14", _pick("time", ("", "T09:26:53Z")))),
         (_ANY_LEADS, F.concat_ws("_", word("a"), word("b"), word("c"), word("d"))),
         (_ANY_LEADS, F.upper(F.concat_ws("_", word("a"), word("b"), word("c")))),
+        (_ANY_LEADS, F.concat_ws("_", _pick("tool", ("hf", "npm", "sk")), word("a"), syllables(4))),
         (_ANY_LEADS, join(word("a"), *(F.initcap(word(seed)) for seed in "bcd"))),
         (_ANY_LEADS, join(word("a"), _pick("mark", (".", "/", "-", "")), word("b"))),
         (_ANY_LEADS, F.upper(F.left(syllables(12), 6 + _draw("length", 24)))),

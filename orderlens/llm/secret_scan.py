@@ -35,35 +35,46 @@ DICTIONARY = tuple(
 )
 
 # Published prefixes of cloud keys, access tokens, web tokens and PEM blocks.
-_KNOWN_FORMAT = r"^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|hf_|[rs]k[-_]|xox.-|eyJ|-----BEGIN)"
+_KNOWN_FORMAT = (
+    r"^(AKIA|ASIA|AIza|dop_v1_|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k[-_]|SG\.|shpat_"
+    r"|whsec_|xox.-|eyJ|-----BEGIN)"
+)
 
 # Words beside a candidate, or in its path, that speak for a secret or against one.
-_SECRET_WORDS = (
-    r"passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?|bearer|authorization|://[^\s/]*:"
-)
+_PASSWORD_NAMES = "password|passwd|passphrase|pwd|_pass|passwort|kennwort|mot de passe|contraseña"
+_SECRET_NAMES = f"{_PASSWORD_NAMES}|secret|token|key|credentials?"
+_SECRET_WORDS = rf"{_SECRET_NAMES}|auth\b|bearer|authorization(?:\W+basic)?|://[^\s/]*:"
 _DIGEST_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|etag|uuid|\bid|_id|revision|version"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|replace"
 _TEST_PATHS = r"test|spec|example|sample|fixture|mock|docs?/|\.md$|lock|\.sum$"
 _CONFIG_PATHS = r"\.env|conf|settings|secret|credential|deploy|\.(ya?ml|ini|pem|properties)$"
 
-# A candidate is a value, after a lead that stays in the text: the "=" of an assignment or the
-# "://user:" of a URL. Every repetition is possessive or bounded, so matching takes linear time.
+# A candidate is a value, after a lead that stays in the text: the "=" of an assignment, the
+# "://user:" of a URL, or the end of "<token>" or "password is ". Every repetition is possessive or
+# bounded, so matching takes linear time.
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+){0,2}"
     r"(?:[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)"
 )
 _URL_LEAD = r"://[^\s:/@]{0,64}+:"
 _ASSIGNMENT_LEAD = r"""(?:=>|:=|=|:(?!//))[ \t]{0,8}+["']?+"""
-_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?=.[a-z]*+[\w+/-])[\w+/-]++(?:\.[\w-]{10,}+){0,4}={0,2}"
+_NAMING_LEAD = f">(?<=(?i:{_SECRET_NAMES})>)| is (?<=(?i:{_PASSWORD_NAMES}) is )"
+
+# A value ends where another assignment begins, as in "env: TOKEN=" or "?page=2&key=".
+_VALUE = rf"""(?:(?!(?i:{_SECRET_NAMES}) ?[=:]|&\w{{1,32}}+=)[^\s"'`,;<>(){{}}\[\]]){{6,}}+"""
+_LONG_TOKEN = (
+    r"(?<![\w+/-])(?:SG\.)?+(?=[\w+/-]{16})(?=.[a-z]*+[\w+/-])"
+    r"[\w+/-]++(?:\.[\w-]{10,}+){0,4}={0,2}"
+)
 _CANDIDATE = "|".join(
     [
         _PRIVATE_KEY,
         rf"{_URL_LEAD}[^\s/@]++(?=@)",
-        rf"""{_ASSIGNMENT_LEAD}(?!-----BEGIN|Bearer )[^\s"'`,;<>(){{}}\[\]]{{6,}}+""",
+        f"(?:{_ASSIGNMENT_LEAD}|{_NAMING_LEAD})(?!-----BEGIN|Bearer ){_VALUE}",
         rf"(?>{_LONG_TOKEN})(?<!=(?=[^\s,;.)])(?![\"'](?:\W|\z)))",
     ]
 )
-_LEAD = f"^(?:{_URL_LEAD}|{_ASSIGNMENT_LEAD})?"
+_LEAD = f"^(?:{_URL_LEAD}|{_ASSIGNMENT_LEAD}|>| is )?"
 
 _SUM_BLOCK = 64
 
@@ -132,7 +143,8 @@ def scan_secrets(
     origin = F.coalesce(column_named(path).cast("string") if path else F.lit(""), F.lit(""))
 
     def describe(one: Column) -> Column:
-        before = F.right(one.before, F.lit(CONTEXT_CHARS))
+        # A long name, such as "aws_secret_access_key", is itself the previous candidate.
+        before = F.right(F.concat(one.previous, one.before), F.lit(CONTEXT_CHARS))
         return candidate_features(one.value, before, one.after, origin, forest.dictionary)
 
     def shown(one: Column, score: Column) -> Column:
@@ -191,11 +203,12 @@ def candidate_features(
 
 
 def _candidates(text: Column) -> Column:
-    """Each candidate's ``value``, all text since the last one, and a little text after it."""
+    """Each ``value``, the ``previous`` match, all text since then, and a little text after."""
 
     def between(matches: Column, gaps: Column) -> Column:
         def split_off_lead(match: Column, at: Column) -> Column:
             return F.struct(
+                F.coalesce(F.get(matches, at - 1), F.lit("")).alias("previous"),
                 F.concat(gaps[at], F.regexp_extract(match, _LEAD, 0)).alias("before"),
                 F.regexp_replace(match, _LEAD, "").alias("value"),
                 F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),

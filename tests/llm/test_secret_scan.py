@@ -29,6 +29,17 @@ def secrets(seed: int) -> list[tuple[str, str, str]]:
         ("", "AKIA" + made_up(string.ascii_uppercase + "234567", 16, seed), ""),
         ("", "ghp_" + made_up(ALPHANUMERIC, 36, seed), "."),
         ("aws_secret_access_key=", made_up(ALPHANUMERIC + "/", 40, seed), ""),
+        ("aws_secret_access_key = ", made_up(ALPHANUMERIC + "/", 40, seed), ""),
+        ("", "npm_" + made_up(ALPHANUMERIC, 36, seed), ""),
+        ("", "shpat_" + made_up(HEX, 32, seed), ""),
+        ("", f"xoxb-{made_up(string.digits, 24, seed)}-{made_up(ALPHANUMERIC, 25, seed)}", ""),
+        ("Note: token=", made_up(HEX, 32, seed), ""),
+        ("env: DATABASE_PASSWORD=", made_up(ALPHANUMERIC, 24, seed), ""),
+        ("https://example.com/v1?page=2&api_key=", made_up(ALPHANUMERIC, 32, seed), "&size=9"),
+        ("<password>", made_up(ALPHANUMERIC, 13, seed) + "7", "</password>"),
+        ("my password is ", made_up(ALPHANUMERIC, 13, seed) + "7", ""),
+        ("Passwort: ", made_up(ALPHANUMERIC, 20, seed), ""),
+        ("Authorization: Basic ", made_up(ALPHANUMERIC, 26, seed) + "==", ""),
         ("Authorization: Bearer ", made_up(ALPHANUMERIC, 32, seed), ""),
         ("mysql://root:", made_up(ALPHANUMERIC, 14, seed) + "7", "@db.example.com/shop"),
         ("\n", f"-----BEGIN RSA PRIVATE KEY-----\n{key}\n-----END RSA PRIVATE KEY-----", "\n"),
@@ -64,6 +75,8 @@ def test_the_forest_removes_false_alarms(spark, forest):
         "password = your_password_here",
         'api_key = "XXXXXXXXXXXXXXXXXXXXXXXX"',
         "token = getSessionTokenProvider",
+        "the password is incorrect",
+        "set npm_config_registry first",
         "ANTIDISESTABLISHMENTARIANISM!!",
         "order 4018709761430345 has shipped",
     ]
@@ -73,6 +86,7 @@ def test_the_forest_removes_false_alarms(spark, forest):
 
 def test_odd_long_and_repeated_texts_stay_as_they_are(spark, forest):
     texts = [*corpus.ODD_TEXTS, *corpus.ODD_TEXTS, corpus.long_text(), "=" * 9999, "A" * 99_999]
+    texts.append("fill=" + "x" * 200_000)
     assert [scan[1:] for scan in scans(spark, forest, texts)] == [([], text) for text in texts]
     assert scans(spark, forest, []) == []
 
