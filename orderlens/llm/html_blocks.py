@@ -41,10 +41,10 @@ REGION_WORDS = {
     "widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "form": "form login newsletter search signup subscribe",
-    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo promoted sponsor "
-    "sponsored",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses "
-    "thread",
+    "advert": "ad ads adsbygoogle adv advert advertisement advertising anzeige outbrain promo "
+    "promoted publicidad publicite sponsor sponsored taboola werbung",
+    "comments": "comentario comentarios comment commentaire commentaires comments discussion "
+    "disqus feedback kommentar kommentare replies reply respond responses thread",
     "byline": "author bio byline dateline meta share sharing social tags",
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}

@@ -43,6 +43,7 @@ LAYOUTS = [
     "<div>{links}</div><div>{h}{a}<div><a href=/buy>Buy one, get one free.</a></div>{b}</div>",
     "<main><article>{h}{a}{b}</article><article><h2><a href=/2>Next</a></h2>{other}</article>",
     "<article>{h}{a}<div class=adbox>{other}</div>{b}<div class=cookiebar>{other}</div></article>",
+    "<article>{h}{a}<div class=werbung>{other}</div>{b}<div id=commentaires>{other}</div>",
     "<article>{h}{a}<div aria-label=Advertisement>{other}</div>{b}</article>",
     "<article>{h}<div class=margin-top>{a}</div><div class=border-bottom>{b}</div></article>",
     "<nav>{links}</nav><article><a href=/this>{h}</a>{a}{b}</article><footer>{legal}</footer>",
