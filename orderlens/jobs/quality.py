@@ -11,6 +11,7 @@ from orderlens.functions.measures import TOTAL_TYPE, money_total
 from orderlens.jobs.models import Models
 from orderlens.operators.quality import checks, model_reports, raw_audits
 from orderlens.sources.raw import RawTables
+from orderlens.sources.scratch import releasing_scratch
 from orderlens.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ class GateVerdict:
         return not self.failures
 
 
+@releasing_scratch()
 def run_gate(
     raw: RawTables,
     obt: DataFrame,
@@ -93,13 +95,19 @@ def model_inventory(models: Models) -> DataFrame:
     return stack(describe(name, model) for name, model in models._asdict().items())
 
 
-def model_changes(before: Models, after: Models) -> DataFrame:
-    """A row per model: its keys added, removed and changed, and its final size and amount."""
-    changes = stack(
-        labelled(checks.key_changes(old, new, _GRAINS[name][0]), model_name=name)
-        for name, old, new in zip(Models._fields, before, after)
-    )
-    final = model_inventory(after).select("model_name", "row_count", "total_amount")
+def model_changes(before: Models, after: Models, whole: Models | None = None) -> DataFrame:
+    """A row per model: its keys added, removed and changed, and its final size and amount.
+
+    Given the ``whole`` final models, ``before`` and ``after`` may leave out what they share.
+    """
+
+    def compare(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+        # Only lines may repeat their key any number of times.
+        counts = checks.key_changes(old, new, _GRAINS[name][0], hot_keys=name == "items_atomic")
+        return labelled(counts, model_name=name)
+
+    changes = stack(map(compare, Models._fields, before, after))
+    final = model_inventory(whole or after).select("model_name", "row_count", "total_amount")
     return changes.join(final, "model_name")
 
 

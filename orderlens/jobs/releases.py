@@ -5,15 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderlens.frames import stack
+from orderlens.frames import join_null_safe, stack
 from orderlens.jobs.models import Models
-from orderlens.jobs.quality import QUALITY_NAMESPACE
+from orderlens.jobs.quality import QUALITY_NAMESPACE, model_changes
 from orderlens.jobs.refresh import LiveWarehouse, changed_history, keyed_table
 from orderlens.jobs.warehouse import check_models
 from orderlens.operators import orders, users
 from orderlens.session import run_together
 from orderlens.sources import filesystem
 from orderlens.sources.buckets import DEFAULT_BUCKETS, LookupTable
+from orderlens.sources.key_filter import sift
+from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize, releasing_scratch
 from orderlens.sources.tables import Namespace
@@ -85,6 +87,34 @@ class ReleasedWarehouse(LiveWarehouse):
         folder = self._release_folder(self.release())
         return Namespace.named(self._spark, folder, QUALITY_NAMESPACE).read("dq_gate")
 
+    def changes(self, since: int) -> DataFrame:
+        """``model_changes`` from an earlier release to the latest. Runs Spark jobs.
+
+        A key that was not written in between has the very same stored rows in both, so only the
+        others are compared. Scores can shift for anyone, and are compared for all users.
+        """
+        releases = since, self.release()
+
+        def rewritten(table: KeyedTable) -> list[DataFrame]:
+            keys = materialize(table.changed_keys(since))
+            return [table.look_up(keys, release) for release in releases]
+
+        def rescored() -> list[DataFrame]:
+            user_ids = materialize(self.user_metrics.changed_keys(since))
+            return [self._scores_and_metrics_of(user_ids, release) for release in releases]
+
+        steps = (partial(rewritten, table) for table in self._keyed_models())
+        before, after = zip(*run_together(self._spark, *steps, rescored))
+        return model_changes(Models(*before), Models(*after), self.models(releases[1]))
+
+    def _scores_and_metrics_of(self, user_ids: DataFrame, release: int) -> DataFrame:
+        """The scored users, with nulls for the user model's columns of all but the given ones."""
+        scored = Namespace(self._spark, self._release_folder(release)).read("user_rfm")
+        metrics = set(self.user_metrics.schema.names) - {"user_id"}
+        doubtful, others = sift(scored, user_ids, ["user_id"])
+        among = partial(join_null_safe, doubtful, user_ids, ["user_id"])
+        return stack([among("left_semi"), stack([among("left_anti"), others]).drop(*metrics)])
+
     def _follow_order_model(self, version: int) -> None:
         user_model = partial(super()._follow_order_model, version)
         run_together(self._spark, user_model, partial(self._refresh_line_models, version))
@@ -127,16 +157,18 @@ class ReleasedWarehouse(LiveWarehouse):
         release = Namespace(self._spark, folder)
         run_together(
             self._spark,
-            lambda: release.write("user_rfm", users.user_rfm(materialize(models.user_metrics))),
+            lambda: release.write("user_rfm", users.user_rfm(models.user_metrics)),
             lambda: check_models(self._spark, raw, models, folder),
         )
         filesystem.make_folder(self._spark, f"{folder}/{_RELEASED}")
         while len(self._own_releases) > max(self._kept_releases, 1):
             self._own_releases.pop(0).remove()
 
+    def _keyed_models(self) -> tuple[KeyedTable, ...]:
+        return self.orders_obt, self._lines, self._first_orders, self._bridge, self.user_metrics
+
     def _unscored_models(self, version: int) -> Models:
-        tables = self.orders_obt, self._lines, self._first_orders, self._bridge, self.user_metrics
-        return Models(*(table.read(version) for table in tables), user_rfm=None)
+        return Models(*(table.read(version) for table in self._keyed_models()), user_rfm=None)
 
     def _release_folder(self, release: int | str) -> str:
         return f"{self._folder}/releases/{release}"

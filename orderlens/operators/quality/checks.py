@@ -96,12 +96,17 @@ def dq_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def key_changes(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float = 1e-9
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    tolerance: float = 1e-9,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """The distinct keys only in ``after``, only in ``before``, and in both with other rows.
 
     Null is a value, and floats within ``tolerance`` are equal. A key may have many rows. Those
     that agree in all but floats are compared by their number and by each float's range.
+    Without ``hot_keys``, a key's rows go to one task as they are, which saves a second shuffle.
     """
     floats = [name for name, kind in after.dtypes if kind in ("float", "double")]
     exact = [name for name in after.columns if name not in floats]
@@ -112,8 +117,9 @@ def key_changes(
 
     was, now = F.count_if(~F.col("_new")), F.count_if("_new")
     differs = any_of([was != now, *(drifts(end, n) for end in ("min", "max") for n in floats)])
+    both = stack([before.withColumn("_new", F.lit(False)), after.withColumn("_new", F.lit(True))])
     return (
-        stack([before.withColumn("_new", F.lit(False)), after.withColumn("_new", F.lit(True))])
+        (both if hot_keys else both.repartition(*keys))
         .groupBy(*exact)
         .agg((was > 0).alias("_was"), (now > 0).alias("_is"), differs.alias("_differs"))
         .groupBy(*keys)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import refresh
-from orderlens.jobs.quality import model_changes
 from orderlens.jobs.releases import ReleasedWarehouse
 from orderlens.operators.changes import latest_updates, time_slices
 from orderlens.plans.marketplace import Marketplace
@@ -77,4 +76,4 @@ def warehouse_incremental_refresh(
     raw, folder = RawTables.in_folder(spark, data_dir), target or scratch_folder(spark)
     warehouse = ReleasedWarehouse(raw, folder, buckets, kept_releases=batches + 1)
     warehouse.apply_backlog(time_slices(raw.updates, batches))
-    return model_changes(warehouse.models(release=0), warehouse.models())
+    return warehouse.changes(since=0)

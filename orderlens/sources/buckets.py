@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 
 from orderlens.frames import small_table
 from orderlens.sources import filesystem
+from orderlens.sources.key_filter import sift
 
 # Enough for tables of some GB. Choose a count that gives the largest table's buckets about 50 MB.
 DEFAULT_BUCKETS = 64
 
+# Fewer stored bytes are quicker to shuffle than to sift.
+MIN_SIFTED_BYTES = 2_000_000
+
+# With more buckets, a file per task and bucket would make for too many small files.
+_MAX_FILES_PER_TASK = 16
+
 _COUNT_MARK = "_buckets-"
 
 
@@ -29,15 +36,21 @@ class Buckets:
         self.keys = list(keys)
         self._spark, self._folder, self._schema = spark, folder, schema
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Store rows sorted by key, a folder per bucket. A hot bucket is written by many tasks."""
+    def write(self, rows: DataFrame, path: str, whole_table: bool = False) -> None:
+        """Store rows sorted by key, a folder per bucket. A hot bucket is written by many tasks.
+
+        A ``whole_table`` of few buckets is not shuffled: each task has enough rows for every one.
+        """
         filesystem.make_folder(self._spark, f"{self._folder}/{_COUNT_MARK}{self.count}")
-        placed = rows.withColumn("key_bucket", self._bucket()).hint("rebalance", "key_bucket")
-        writer = filesystem.marking_writer(placed.sortWithinPartitions("key_bucket", *self.keys))
+        placed = rows.withColumn("key_bucket", self._bucket())
+        if not whole_table or self.count > _MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", "key_bucket")
+        writer = filesystem.table_writer(placed.sortWithinPartitions("key_bucket", *self.keys))
         writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "key_bucket")
 
     def scan(self, paths: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-        """The rows stored at some paths: all, or those in the buckets of the ``wanted`` keys."""
+        """The rows stored at some paths: all, or those of the ``wanted`` keys and a few others."""
+        sifting = wanted is not None and self.are_worth_sifting(paths)
         if paths and wanted is not None:
             touched = wanted.select(self._bucket()).distinct().collect()
             pattern = "key_bucket={" + ",".join(str(bucket) for (bucket,) in touched) + "}"
@@ -45,7 +58,12 @@ class Buckets:
             paths = [*chain.from_iterable(found)]
         if not paths:
             return small_table(self._spark, [], self._schema.toDDL())
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return sift(rows, wanted, self.keys)[0] if sifting else rows
+
+    def are_worth_sifting(self, paths: Sequence[str]) -> bool:
+        """Whether any of these writes is too large to be shuffled for the sake of some keys."""
+        return any(filesystem.size(self._spark, path) >= MIN_SIFTED_BYTES for path in paths)
 
     def _bucket(self) -> Column:
         typed = (F.col(key).cast(self._schema[key].dataType) for key in self.keys)
@@ -64,10 +82,10 @@ class LookupTable:
         self._buckets = Buckets(spark, folder, [key], rows.schema, buckets)
         self._path = f"{folder}/copy-{state}"
         if state is None or f"copy-{state}" not in filesystem.finished_writes(spark, folder):
-            self._buckets.write(rows, self._path)
+            self._buckets.write(rows, self._path, whole_table=True)
 
     def near(self, wanted: DataFrame) -> DataFrame:
-        """All rows with a key in ``wanted``, and the others of their buckets. Runs a Spark job."""
+        """All rows with a key in ``wanted``, and some more of their buckets. Runs a Spark job."""
         return self._buckets.scan([self._path], wanted)
 
 

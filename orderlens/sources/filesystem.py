@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     system, location = _locate(spark, path)
@@ -26,6 +32,21 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def dense_parquet(spark: SparkSession) -> dict[str, str]:
+    """Writer options for rows full of ids, which Snappy, the default codec, can hardly shrink.
+
+    A codec that the session has chosen is left alone.
+    """
+    if spark.conf.get("spark.sql.parquet.compression.codec", None):
+        return {}
+    return {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A ``marking_writer`` of ``dense_parquet``."""
+    return marking_writer(rows).options(**dense_parquet(rows.sparkSession))
+
+
 def finished_writes(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a ``marking_writer`` has completed."""
     return [marker.split("/")[-2] for marker in matching(spark, f"{parent}/*/_SUCCESS")]

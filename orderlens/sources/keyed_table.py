@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from orderlens.frames import join_null_safe
 from orderlens.sources import filesystem
 from orderlens.sources.buckets import DEFAULT_BUCKETS, Buckets
+from orderlens.sources.key_filter import sift
 
 _SNAPSHOT = "snapshot"
 _MERGED = "merged"
@@ -74,8 +75,11 @@ class KeyedTable:
         rows = self._newest(changed) if len(changes) > 1 else changed
         if snapshot:
             keys = changed if self._unique else changed.select(*self.keys).distinct()
-            kept = join_null_safe(self._scan(snapshot), keys, self.keys, "left_anti")
-            rows = kept.unionByName(rows)
+            doubtful = self._scan(snapshot)
+            if self._buckets.are_worth_sifting(snapshot):
+                doubtful, untouched = sift(doubtful, changed, self.keys)
+                rows = untouched.unionByName(rows)
+            rows = join_null_safe(doubtful, keys, self.keys, "left_anti").unionByName(rows)
         return self._live(rows)
 
     def look_up(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
@@ -142,7 +146,8 @@ class KeyedTable:
         path = self._path(kind, version)
         if not filesystem.exists(self.spark, path):
             self._own_folders[path] = filesystem.OwnFolder(self.spark, path)
-        self._buckets.write(rows.withColumn("_version", F.lit(version).cast("long")), path)
+        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
+        self._buckets.write(versioned, path, whole_table=kind == _SNAPSHOT)
 
     def _writes(self) -> list[tuple[int, str]]:
         names = (name.split("-") for name in filesystem.finished_writes(self.spark, self.folder))

@@ -40,7 +40,7 @@ def even_market(tmp_path_factory) -> str:
 
 
 @contextmanager
-def rows_read_by_stage(spark, folder: Path):
+def rows_read_by_stage(spark, folder: Path, metrics="Input Metrics", count="Records Read"):
     """Have Spark log its events into a folder, and afterwards add up each stage's input rows."""
     context, jvm, rows = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.rolling.enabled", "false")
@@ -63,7 +63,12 @@ def rows_read_by_stage(spark, folder: Path):
         log.stop()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if "Task Metrics" in event:
-            rows[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+            rows[event["Stage ID"]] += event["Task Metrics"][metrics][count]
+
+
+def rows_shuffled_by_stage(spark, folder: Path):
+    """``rows_read_by_stage`` for the rows that are written to a shuffle."""
+    return rows_read_by_stage(spark, folder, "Shuffle Write Metrics", "Shuffle Records Written")
 
 
 def test_a_refresh_reads_under_a_tenth_of_each_table(spark, even_market, tmp_path):
