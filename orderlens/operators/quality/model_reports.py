@@ -10,11 +10,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.frames import side_by_side
+from orderlens.frames import side_by_side, stack
 from orderlens.functions import rules
 from orderlens.functions.measures import TOTAL_TYPE, count_total, money_total
 from orderlens.functions.parsing import read_money, read_time
 from orderlens.operators.quality import checks
+from orderlens.sources.key_filter import sift
+from orderlens.sources.scratch import materialize
 
 # Figures that must equal another figure. Every other counter must be 0.
 EXPECTED_FIGURES = {
@@ -87,18 +89,31 @@ def dq_obt_report(obt: DataFrame, orders: DataFrame, payments: DataFrame) -> Dat
 
 
 def dq_first_order_definition(first_order: DataFrame, obt: DataFrame) -> DataFrame:
-    """Stored first orders that don't exist, aren't the user's own, or aren't the earliest."""
+    """Stored first orders that don't exist, aren't the user's own, or aren't the earliest.
+
+    One that is its user's earliest order exists and is their own. So only the others need to be
+    joined to the orders by id, together with those whose id several orders have. Runs Spark jobs.
+    """
     dated = obt.dropna(subset=["user_id", "purchase_ts", "order_id"])
-    expected = dated.groupBy("user_id").agg(
-        F.min("purchase_ts").alias("earliest_ts"),
-        F.min_by("order_id", F.struct("purchase_ts", "order_id")).alias("earliest_id"),
-    )
-    against_user = first_order.join(expected, "user_id").selectExpr(
-        "count_if(first_purchase_ts <> earliest_ts) AS first_order_not_min_purchase_ts",
-        "count_if(first_order_id <> earliest_id) AS first_order_tie_break_mismatch",
+    expected = dated.groupBy("user_id").agg(F.expr("min(struct(purchase_ts, order_id)) earliest"))
+    with_earliest = first_order.join(expected, "user_id", "left")
+    is_earliest = "first_order_id = earliest.order_id AND first_purchase_ts = earliest.purchase_ts"
+    unproven = materialize(with_earliest.where(f"({is_earliest}) IS NOT TRUE"))
+    against_user = unproven.selectExpr(
+        "count_if(first_purchase_ts <> earliest.purchase_ts) AS first_order_not_min_purchase_ts",
+        "count_if(first_order_id <> earliest.order_id) AS first_order_tie_break_mismatch",
     )
-    actual = obt.selectExpr("order_id", "user_id AS buyer", "purchase_ts")
-    with_actual = first_order.join(actual, F.expr("first_order_id = order_id"), "left")
+
+    def hashed(rows: DataFrame, order_id: str) -> DataFrame:
+        typed = F.col(order_id).cast(obt.schema["order_id"].dataType)
+        return rows.withColumn("id_hash", F.xxhash64(typed))
+
+    orders = hashed(obt.selectExpr("order_id", "user_id AS buyer", "purchase_ts"), "order_id")
+    repeated = orders.groupBy("id_hash").count().where("count > 1")
+    doubtful = stack([hashed(unproven, "first_order_id"), repeated]).select("id_hash")
+    stored, _ = sift(hashed(first_order, "first_order_id"), doubtful, ["id_hash"])
+    actual, _ = sift(orders, doubtful, ["id_hash"])
+    with_actual = stored.join(actual, F.expr("first_order_id = order_id"), "left")
     against_order = with_actual.selectExpr(
         "count_if(order_id IS NULL) AS first_order_missing_in_obt",
         "count_if(user_id <> buyer OR first_purchase_ts <> purchase_ts) AS first_order_fk_mismatch",

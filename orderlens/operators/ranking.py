@@ -83,8 +83,7 @@ def with_tiles(rows: DataFrame, scores: Mapping[str, str], key: str, tiles: int
     """
     if tiles < 2:
         raise ValueError("There must be at least two tiles")
-    values = rows.unpivot(key, sorted(set(scores.values())), "measure", "value")
-    cuts = _tile_ends(values, key, tiles)
+    cuts = _tile_ends(rows, sorted(set(scores.values())), key, tiles)
 
     def beyond(cut: Row) -> Column:
         value = F.col(cut.measure)
@@ -101,9 +100,16 @@ def with_tiles(rows: DataFrame, scores: Mapping[str, str], key: str, tiles: int
     )
 
 
-def _tile_ends(values: DataFrame, key: str, tiles: int) -> list[Row]:
+def _tile_ends(rows: DataFrame, measures: list[str], key: str, tiles: int) -> list[Row]:
     """For each measure, the value and key of the last row in each tile but the top one."""
-    histogram = values.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    values = rows.unpivot(key, measures, "measure", "value")
+    # Counted side by side, a value that several measures share is shuffled only once.
+    counts = (
+        F.struct(F.lit(name).alias("measure"), F.count_if(F.col("measure") == name).alias("n"))
+        for name in measures
+    )
+    by_value = values.groupBy("value").agg(F.array(*counts).alias("counts"))
+    histogram = by_value.select("value", F.inline("counts")).where("n > 0")
     last_rank = f"tile * (n_total div {tiles}) + least(tile, mod(n_total, {tiles}))"
     ends = (
         running_totals(histogram, ["value"], ["n"], ["measure"])

@@ -89,6 +89,9 @@ def user_metrics(
         F.count_if(F.col("delivery_status") == rules.LATE_SEVERE).alias("severe"),
         _latest_state(),
     )
+    # Between days the date alone decides, so times and order ids need not be shuffled again.
+    dated_state = F.struct(F.isnull("day"), "day", "latest.customer_state")
+    by_day = by_day.withColumn("latest", F.when(F.isnotnull("latest"), dated_state))
     first_day = F.min("day").over(Window.partitionBy("user_id"))
     aged = by_day.withColumn("age", F.when(F.isnotnull("user_id"), F.datediff("day", first_day)))
     age = F.col("age")

@@ -64,7 +64,7 @@ def write_table(rows: DataFrame, target: str, if_exists: str = "replace") -> Dat
     else:
         _finish_replacements(spark, _folder_of(target), [basename(target)])
         _refuse_other_columns(rows, target)
-        filesystem.marking_writer(rows).parquet(target, "append")
+        filesystem.table_writer(rows).parquet(target, "append")
     return spark.read.schema(rows.schema).parquet(target)
 
 
@@ -85,7 +85,7 @@ def write_clustered(
         layout = [*folders, *sort_by]
         ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         (
-            filesystem.marking_writer(ordered)
+            filesystem.table_writer(ordered)
             .option("partitionOverwriteMode", "static")
             .option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS)
             .parquet(path, "overwrite", folders)
@@ -224,7 +224,7 @@ def _pending(spark: SparkSession, folder: str) -> list[str]:
 
 def _overwrite(rows: DataFrame, path: str) -> None:
     _note_write(rows.sparkSession, path, "")
-    filesystem.marking_writer(rows).parquet(path, "overwrite")
+    filesystem.table_writer(rows).parquet(path, "overwrite")
 
 
 def _note_write(spark: SparkSession, path: str, schema: str) -> None:
