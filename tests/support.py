@@ -130,7 +130,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
         expected = expected.toArrow()
     assert actual.columns == expected.column_names
     found, by_all = actual.toArrow(), [(name, "ascending") for name in actual.columns]
-    if found.sort_by(by_all).columns == expected.sort_by(by_all).columns:
+    arrow_can_sort = not any(map(pa.types.is_nested, found.schema.types))
+    if arrow_can_sort and found.sort_by(by_all).columns == expected.sort_by(by_all).columns:
         return
     actual_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
