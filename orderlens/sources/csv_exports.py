@@ -3,6 +3,7 @@
 Spark's CSV reader splits a file only if each record is one line. In multi-line mode it gives
 the whole file to one task, and rewrites CRLF inside quoted text. So an export goes to that reader
 if every line is a sound record; otherwise the lines of each record are rejoined in parallel.
+A gzipped file cannot be split, so a large gzipped export should be a folder of many files.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from orderlens.sources.csv_records import (
     is_well_formed,
     parse_records,
 )
+from orderlens.sources.filesystem import dense_parquet
 from orderlens.sources.scratch import materialize
 
 # Characters that Spark's reader would take for the end of a line, or would drop.
@@ -128,7 +130,7 @@ def _rejoin(lines: DataFrame, field_count: int) -> DataFrame:
     unbalanced lines from the top of the file numbers these records. The lines are stored because
     a second scan, on a cluster that has changed size, could cut the files into other splits.
     """
-    numbered = materialize(_numbered(lines))
+    numbered = materialize(_numbered(lines), **dense_parquet(lines.sparkSession))
     in_file = Window.partitionBy("file")
     unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
     correction = F.sum("count").over(in_file.orderBy("split")) - F.col("seen_at_end")

@@ -20,17 +20,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` now and return a scan of the result, for input that is read repeatedly.
 
     The result is a Parquet table, so every later pass prunes columns, pushes filters down and
-    plans its joins from a measured size.
+    plans its joins from a measured size. ``options`` go to its writer.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark)
     _to_release.get([]).append(folder)
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,6 +4,8 @@ import csv
 import io
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +66,13 @@ def test_short_records_are_padded_and_blank_lines_skipped(read, note):
     assert table.count() == 2
 
 
+def test_the_lines_stored_for_rejoining_are_much_smaller_than_the_export(read):
+    draw = random.Random(0)
+    text = 'id,note\n0,"x\ny"\n' + "".join(f"{draw.randbytes(32).hex()},\n" for _ in range(5000))
+    stored = [Path(urlparse(file).path) for file in read(text).inputFiles()]
+    assert 0 < sum(file.stat().st_size for file in stored) < 0.7 * len(text)
+
+
 def test_line_breaks_in_values_can_be_forbidden(read):
     with pytest.raises(Exception, match="Malformed CSV record"):
         read('a\n"x\ny"\n', multi_line=False).collect()
