warehouse_incremental_refresh: stop rescanning snapshots

Symptom: A refresh of 0.1 GB, about 4 million input rows, read 124.0 million rows.
Evidence: The event log shows snapshots scanned for rows that a batch had just written, twice per lookup of lines, and twice for every pass of the gate. The gate on the refreshed models and the report read 21.1 million rows each, the changed orders' history 8.0 million.
Fix: Take changed rows and their versions from the change files, look up a batch's history once for all models, merge the changes once per release, and compare scores in one scan per release.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4518 -> 3683 s, shuffle 10.95 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 16.86 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 15702 -> 13466 s, shuffle 71.25 -> 66.13 GB, spill 0.00 -> 0.00 GB, read 143.93 -> 100.36 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1376 -> 1174 MB; with hot keys, at 1 GB of input CPU 3682 -> 3953 s, shuffle 10.68 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 23.97 -> 16.59 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -4,7 +4,7 @@ Only changed orders and affected users are derived and written, and only their b
 see ``KeyedTable`` and ``LookupTable``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -133,12 +133,15 @@ class UserModel:
 
 
 @releasing_scratch()
-def refresh_user_model(model: UserModel) -> None:
-    """Rebuild the users who gained or lost an order, or whose eligibility no longer holds."""
+def refresh_user_model(model: UserModel, history: list[DataFrame] | None = None) -> None:
+    """Rebuild the users who gained or lost an order, or whose eligibility no longer holds.
+
+    ``history`` is the ``changed_history`` since the model's version, if the caller has it already.
+    """
     obt, reflected, version = model.obt, model.metrics.version(), model.obt.version()
     if reflected == version:
         return
-    before, after = changed_history(obt, reflected)
+    before, after = history or changed_history(obt, reflected)
     moves = [before.selectExpr("day", "-1L AS orders"), after.selectExpr("day", "1L AS orders")]
     days = stack([model.days.read(reflected), *moves]).groupBy("day")
     run_together(
@@ -161,10 +164,10 @@ def changed_history(obt: KeyedTable, since: int) -> list[DataFrame]:
     """What the user models take from the orders changed since a version: then, and now."""
     order_ids = materialize(obt.changed_keys(since))
 
-    def stored(version: int | None) -> DataFrame:
-        return materialize(_dated_history(obt.look_up(order_ids, version)))
+    def stored(**versions: int) -> DataFrame:
+        return materialize(_dated_history(obt.look_up(order_ids, **versions)))
 
-    return run_together(obt.spark, partial(stored, since), partial(stored, None))
+    return run_together(obt.spark, partial(stored, as_of=since), partial(stored, since=since))
 
 
 class LiveWarehouse:
@@ -201,13 +204,19 @@ class LiveWarehouse:
     def _catch_up(self) -> None:
         obt, version = self.orders_obt, self.orders.version()
         if (reflected := obt.version()) < version:
-            changed = self.orders.look_up(self.orders.changed_keys(since=reflected))
+            changed = self.orders.look_up(self.orders.changed_keys(reflected), since=reflected)
             refresh_order_model(obt, self._sides.changes(changed), version)
-        self._follow_order_model(version)
+        # Only a stop leaves the followers at different versions; otherwise they share one history.
+        behind = {table.version() for table in self._followers()} - {version}
+        self._follow_order_model(version, {since: changed_history(obt, since) for since in behind})
+
+    def _follow_order_model(self, version: int, histories: Mapping[int, list[DataFrame]]) -> None:
+        if (reflected := self.user_metrics.version()) < version:
+            refresh_user_model(self._users, histories[reflected])
 
-    def _follow_order_model(self, version: int) -> None:
-        if self.user_metrics.version() < version:
-            refresh_user_model(self._users)
+    def _followers(self) -> list[KeyedTable]:
+        """The table that each group of models which follows the order model writes last."""
+        return [self.user_metrics]
 
 
 def _dated_history(obt: DataFrame) -> DataFrame:

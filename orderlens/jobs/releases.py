@@ -1,20 +1,21 @@
 """The routine refresh of all six models, which readers see as a series of checked releases."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlens.frames import join_null_safe, stack
+from orderlens.frames import stack
 from orderlens.jobs.models import Models
 from orderlens.jobs.quality import QUALITY_NAMESPACE, model_changes
-from orderlens.jobs.refresh import LiveWarehouse, changed_history, keyed_table
+from orderlens.jobs.refresh import LiveWarehouse, keyed_table
 from orderlens.jobs.warehouse import check_models
 from orderlens.operators import orders, users
 from orderlens.session import run_together
 from orderlens.sources import filesystem
 from orderlens.sources.buckets import DEFAULT_BUCKETS, LookupTable
-from orderlens.sources.key_filter import sift
+from orderlens.sources.key_filter import mark_doubtful
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize, releasing_scratch
@@ -93,48 +94,50 @@ class ReleasedWarehouse(LiveWarehouse):
         A key that was not written in between has the very same stored rows in both, so only the
         others are compared. Scores can shift for anyone, and are compared for all users.
         """
-        releases = since, self.release()
+        latest = self.release()
 
-        def rewritten(table: KeyedTable) -> list[DataFrame]:
-            keys = materialize(table.changed_keys(since))
-            return [table.look_up(keys, release) for release in releases]
-
-        def rescored() -> list[DataFrame]:
-            user_ids = materialize(self.user_metrics.changed_keys(since))
-            return [self._scores_and_metrics_of(user_ids, release) for release in releases]
+        def rewritten(table: KeyedTable) -> tuple[DataFrame, ...]:
+            keys = materialize(table.changed_keys(since, latest))
+            return keys, table.look_up(keys, since), table.look_up(keys, latest, since)
 
         steps = (partial(rewritten, table) for table in self._keyed_models())
-        before, after = zip(*run_together(self._spark, *steps, rescored))
-        return model_changes(Models(*before), Models(*after), self.models(releases[1]))
+        (*_, user_ids), before, after = zip(*run_together(self._spark, *steps))
+        old, new = (self._scores_and_metrics_of(user_ids, release) for release in (since, latest))
+        return model_changes(Models(*before, old), Models(*after, new), self.models(latest))
 
     def _scores_and_metrics_of(self, user_ids: DataFrame, release: int) -> DataFrame:
-        """The scored users, with nulls for the user model's columns of all but the given ones."""
+        """The scored users. Those who surely aren't among the given ones have null metrics."""
         scored = Namespace(self._spark, self._release_folder(release)).read("user_rfm")
-        metrics = set(self.user_metrics.schema.names) - {"user_id"}
-        doubtful, others = sift(scored, user_ids, ["user_id"])
-        among = partial(join_null_safe, doubtful, user_ids, ["user_id"])
-        return stack([among("left_semi"), stack([among("left_anti"), others]).drop(*metrics)])
-
-    def _follow_order_model(self, version: int) -> None:
-        user_model = partial(super()._follow_order_model, version)
-        run_together(self._spark, user_model, partial(self._refresh_line_models, version))
+        metrics = (name for name in self.user_metrics.schema.names if name != "user_id")
+        blanked = {name: F.when(F.col("_doubtful"), F.col(name)) for name in metrics}
+        return mark_doubtful(scored, user_ids, ["user_id"]).withColumns(blanked).drop("_doubtful")
+
+    def _follow_order_model(self, version: int, histories: Mapping[int, list[DataFrame]]) -> None:
+        run_together(
+            self._spark,
+            partial(super()._follow_order_model, version, histories),
+            partial(self._refresh_line_models, version, histories),
+        )
         if version - self.release() >= _MAX_BATCHES_PER_RELEASE:
             self._release(version)
 
-    def _refresh_line_models(self, version: int) -> None:
+    def _followers(self) -> list[KeyedTable]:
+        return [*super()._followers(), self._bridge]
+
+    def _refresh_line_models(self, version: int, histories: Mapping[int, list[DataFrame]]) -> None:
         if (reflected := self._bridge.version()) == version:
             return
 
         def refresh_lines() -> None:
             order_ids = materialize(self.orders_obt.changed_keys(reflected))
-            obt = materialize(self.orders_obt.look_up(order_ids))
+            obt = materialize(self.orders_obt.look_up(order_ids, since=reflected))
             items = materialize(orders.of_orders(self._sides.tables["items"].near(obt), obt))
             products = self._products.near(items)
             lines = orders.items_atomic(items, obt, products, self._raw.translation)
             self._lines.replace(order_ids, materialize(lines), version)
 
         def refresh_first_orders() -> tuple[DataFrame, DataFrame]:
-            before, after = changed_history(self.orders_obt, reflected)
+            before, after = histories[reflected]
             touched = stack([before, after])
             earlier = self._users.by_user.look_up(touched, reflected)
             current = stack([earlier.join(before, "order_id", "left_anti"), after])
@@ -149,7 +152,8 @@ class ReleasedWarehouse(LiveWarehouse):
 
     @releasing_scratch()
     def _release(self, version: int) -> None:
-        folder, models = self._release_folder(version), self._unscored_models(version)
+        folder = self._release_folder(version)
+        models = self._unscored_models(version, repeatedly=True)
         if not filesystem.exists(self._spark, folder):
             self._own_releases.append(filesystem.OwnFolder(self._spark, folder))
         current = {"raw_orders": self.orders.read(version)}
@@ -167,8 +171,9 @@ class ReleasedWarehouse(LiveWarehouse):
     def _keyed_models(self) -> tuple[KeyedTable, ...]:
         return self.orders_obt, self._lines, self._first_orders, self._bridge, self.user_metrics
 
-    def _unscored_models(self, version: int) -> Models:
-        return Models(*(table.read(version) for table in self._keyed_models()), user_rfm=None)
+    def _unscored_models(self, version: int, repeatedly: bool = False) -> Models:
+        reads = (partial(table.read, version, repeatedly) for table in self._keyed_models())
+        return Models(*run_together(self._spark, *reads), user_rfm=None)
 
     def _release_folder(self, release: int | str) -> str:
         return f"{self._folder}/releases/{release}"

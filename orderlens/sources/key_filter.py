@@ -7,7 +7,7 @@ however many keys there are. It lets some other rows through, so an exact join h
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With two million keys, so many words let about one in a hundred of the other rows through.
@@ -22,10 +22,24 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
     Null is a key like any other. ``wanted`` must give the same keys whenever it is read.
     """
+    words, passes = _bloom_filter(rows, wanted, keys)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def mark_doubtful(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both halves of ``sift`` from one scan; ``_doubtful`` is true for the first."""
+    words, passes = _bloom_filter(rows, wanted, keys)
+    marked = rows.join(words, passes, "left").withColumn("_doubtful", F.isnotnull("_word"))
+    return marked.drop(*words.columns)
+
+
+def _bloom_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which one of ``rows`` passes it."""
     hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     places = (F.shiftright(hashed, offset).bitwiseAND(63).cast("int") for offset in _HASH_OFFSETS)
     singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     word, bits = F.pmod(hashed, F.lit(_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), singles)
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+    return words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -16,6 +16,7 @@ from orderlens.frames import join_null_safe
 from orderlens.sources import filesystem
 from orderlens.sources.buckets import DEFAULT_BUCKETS, Buckets
 from orderlens.sources.key_filter import sift
+from orderlens.sources.scratch import materialize
 
 _SNAPSHOT = "snapshot"
 _MERGED = "merged"
@@ -66,33 +67,50 @@ class KeyedTable:
         if self.version() is None:
             self._write(_SNAPSHOT, 0, self._marked_live(rows))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
+    def read(self, as_of: int | None = None, repeatedly: bool = False) -> DataFrame:
+        """The current rows, or those of an earlier version.
+
+        For rows that are read ``repeatedly``, a Spark job merges the changes now and stores only
+        the rows that they may concern. Each pass then scans the snapshot once and shuffles none.
+        """
         snapshot, changes = self._parts(as_of)
         if not changes:
             return self._live(self._scan(snapshot))
         changed = self._scan(changes)
         rows = self._newest(changed) if len(changes) > 1 else changed
+        untouched = None
         if snapshot:
             keys = changed if self._unique else changed.select(*self.keys).distinct()
             doubtful = self._scan(snapshot)
             if self._buckets.are_worth_sifting(snapshot):
                 doubtful, untouched = sift(doubtful, changed, self.keys)
-                rows = untouched.unionByName(rows)
             rows = join_null_safe(doubtful, keys, self.keys, "left_anti").unionByName(rows)
-        return self._live(rows)
+        merged = materialize(self._live(rows)) if repeatedly else self._live(rows)
+        return merged if untouched is None else self._live(untouched).unionByName(merged)
 
-    def look_up(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose ``bucket_by`` columns occur in ``wanted``. Runs a Spark job."""
-        snapshot, changes = self._parts(as_of)
+    def look_up(
+        self, wanted: DataFrame, as_of: int | None = None, since: int | None = None
+    ) -> DataFrame:
+        """The rows whose ``bucket_by`` columns occur in ``wanted``. Runs a Spark job.
+
+        Where only keys that have changed ``since`` a version matter, pass it: the writes up to
+        that version are then not read, and the other keys may be left out.
+        """
+        snapshot, changes = self._parts(as_of, since)
         by, nearby = self._buckets.keys, self._scan(snapshot + changes, wanted)
         found = join_null_safe(nearby, wanted.select(*by).distinct(), by, "left_semi")
-        return self._live(self._newest(found) if len(snapshot + changes) > 1 else found)
-
-    def changed_keys(self, since: int) -> DataFrame:
+        if len(snapshot + changes) <= 1:
+            return self._live(found)
+        if self._unique or not snapshot:
+            return self._live(self._newest(found))
+        # The changes alone tell which rows are outdated, which saves a second scan of the snapshot.
+        return self._live(self._not_replaced(found, self._scan(changes, wanted)))
+
+    def changed_keys(self, since: int, as_of: int | None = None) -> DataFrame:
         """The keys upserted or deleted after a recent version, for tables that follow this one."""
         later = (n for n, kind in self._history(since) if kind == _CHANGES and n > since)
-        return self._scan([self._path(_CHANGES, n) for n in later]).select(*self.keys).distinct()
+        paths = [self._path(_CHANGES, n) for n in later if as_of is None or n <= as_of]
+        return self._scan(paths).select(*self.keys).distinct()
 
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
@@ -163,9 +181,9 @@ class KeyedTable:
         # Within a version, the names sort in the order in which the writes are made.
         return sorted(writes)
 
-    def _parts(self, as_of: int | None) -> tuple[list[str], list[str]]:
+    def _parts(self, as_of: int | None, since: int | None = None) -> tuple[list[str], list[str]]:
         """The path of the latest snapshot, if any, and those that hold the changes after it."""
-        writes = self._history(as_of)
+        writes = [write for write in self._history(as_of) if since is None or write[0] > since]
         return self._parts_of([write for write in writes if as_of is None or write[0] <= as_of])
 
     def _parts_of(self, writes: list[tuple[int, str]]) -> tuple[list[str], list[str]]:
@@ -182,12 +200,16 @@ class KeyedTable:
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         if not self._unique:
-            latest = stored.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            return join_null_safe(stored, latest, latest.columns, "left_semi")
+            return self._not_replaced(stored, stored)
         # A key has at most one row in each write, so these windows hold a handful of rows.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return stored.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
+    def _not_replaced(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        latest = changed.groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+        dated = join_null_safe(stored, latest, self.keys, "left")
+        return dated.where("_latest IS NULL OR _version = _latest").drop("_latest")
+
     def _marked_live(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
 

@@ -1,15 +1,18 @@
 """A refresh shuffles the rows that have changed, even when they lie in every bucket."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from orderlens.frames import small_table
+from orderlens.jobs import refresh, releases
 from orderlens.jobs.quality import model_changes
 from orderlens.jobs.refresh import keyed_table
 from orderlens.jobs.releases import ReleasedWarehouse
 from orderlens.sources import buckets
 from orderlens.sources.raw import RawTables
-from tests.support import assert_same_table, keyed
-from tests.test_batch_reads import rows_shuffled_by_stage
+from tests.support import assert_same_table, customer, keyed, order, update, write_tables
+from tests.test_batch_reads import rows_read_by_stage, rows_shuffled_by_stage
 
 ROWS = 100_000
 
@@ -43,6 +46,58 @@ def test_reads_and_lookups_do_not_shuffle_untouched_rows(spark, rows, tmp_path,
     assert shuffled.total() < ROWS / 10
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("unique", [True, False])
+def test_a_snapshot_is_scanned_once_a_pass_and_not_for_changed_keys(spark, rows, tmp_path, unique):
+    def pairs(*values: tuple):
+        return small_table(spark, values, "k string, v string")
+
+    def scans(name: str, found, expected) -> int:
+        with rows_read_by_stage(spark, tmp_path / name) as read:
+            result = found.toArrow()
+        assert_same_table(expected, result)
+        return round(read.total() / ROWS)
+
+    table = keyed_table(rows, str(tmp_path / "table"), "k", buckets=2, unique=unique)
+    table.upsert(pairs((None, "old"), ("1", "old"), ("3", None)))
+    newest = [(None, "new"), ("2", "new")] * (1 if unique else 2)
+    table.upsert(pairs(*newest), deleted=pairs(("1", "")))
+    keys, changed = table.changed_keys(0), pairs(*newest, ("3", None))
+    current = rows.where("k NOT IN ('1', '2', '3')").union(changed)
+    assert scans("lookup", table.look_up(keys), changed) == 1
+    assert scans("changed", table.look_up(keys, since=0), changed) == 0
+    assert scans("unchanged", table.look_up(keys, since=2), pairs()) == 0
+    assert scans("pass", table.read(repeatedly=True), current) == 1
+
+
+@pytest.mark.parametrize("starting_rows", [1, 100])
+def test_changed_keys_are_found_across_a_compaction(spark, rows, tmp_path, starting_rows):
+    table = keyed_table(rows.limit(starting_rows), str(tmp_path), "k", buckets=1, compact_after=2)
+    for changes in ([("a", "1")], [(None, "2"), ("b", "2")], [("b", "3")]):
+        table.upsert(small_table(spark, changes, "k string, v string"))
+        since = table.version() - 1
+        found = table.look_up(table.changed_keys(since), since=since)
+        assert keyed(found, "k", "v") == dict(changes)
+
+
+def test_a_batch_is_looked_up_once_and_not_reported_until_released(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[order("moved", customer_id="ann")],
+        raw_customers=[customer(name, name) for name in ("ann", "bo")],
+        order_updates=[update(1, 1, order("moved", customer_id="bo"))],
+    )
+    raw = RawTables.in_folder(spark, data_dir)
+    warehouse = ReleasedWarehouse(raw, str(tmp_path / "live"), buckets=1)
+    monkeypatch.setattr(refresh, "_dated_history", Mock(wraps=refresh._dated_history))
+    monkeypatch.setattr(releases, "check_models", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        warehouse.apply(raw.updates)
+    # The changed orders as they were, and as they are.
+    assert refresh._dated_history.call_count == 2
+    assert {row[1:4] for row in warehouse.changes(since=0).collect()} == {(0, 0, 0)}
+
+
 def test_changes_between_releases_are_those_of_the_whole_models(
     spark, awkward_market, tmp_path, monkeypatch
 ):
