@@ -38,8 +38,9 @@ def ingest_raw(
         raise FileNotFoundError(f"Missing exports: {', '.join(missing)}")
 
     def read_all(read: Callable) -> dict:
-        found = run_together(spark, *(partial(read, spark, path) for path in paths.values()))
-        return dict(zip(paths, found))
+        return dict(zip(paths, run_together(spark, *(partial(read, table) for table in paths))))
 
-    require_columns(read_all(read_header))
-    return raw.replace_all(read_all(read_raw_csv))
+    headers = read_all(lambda table: read_header(spark, paths[table]))
+    require_columns(headers)
+    exports = read_all(lambda table: read_raw_csv(spark, paths[table], header=headers[table]))
+    return raw.replace_all(exports)

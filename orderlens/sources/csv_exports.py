@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.functions.measures import any_of
 from orderlens.sources.csv_records import (
@@ -40,32 +41,31 @@ def read_raw_csv(
     path: str,
     null_tokens: Sequence[str] = MISSING_VALUE_MARKS,
     multi_line: bool = True,
+    header: list[str] | None = None,
 ) -> DataFrame:
     """Read a UTF-8 CSV file, or all files under a folder, each with a header, as text columns.
 
     Values keep their leading zeros, spaces and line breaks. Empty fields and ``null_tokens``
     become null and short records are padded. A malformed record fails the job that reads it, and
     so do bytes that are not UTF-8 and, without ``multi_line``, a line break in a value. Runs
-    Spark jobs.
+    Spark jobs, one fewer if it is given the ``header`` that ``read_header`` has found.
     """
-    table = _spark_reader(spark, path)
-    names = table.columns
-    if not names:
-        raise ValueError(f"{path} has no header")
+    names = header or read_header(spark, path)
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.selectExpr("value AS line", "_metadata")
     would_be_misread = any_of(map(F.col("record").contains, _MISREAD_CHARACTERS))
     is_sound = F.is_valid_utf8("line") & is_well_formed("record", len(names))
     if _as_records(lines).where(would_be_misread | ~is_sound).isEmpty():
-        return blank_missing_values(table, names, null_tokens)
+        schema = StructType([StructField(name, StringType()) for name in names])
+        return blank_missing_values(_spark_reader(spark, path, schema), names, null_tokens)
     records = _as_records(_rejoin(lines, len(names))).where(~_is_expected_header(names))
     sound = records.select(_checked(len(names), multi_line))
     return parse_records(sound, "record", names, null_tokens)
 
 
-def _spark_reader(spark: SparkSession, path: str) -> DataFrame:
+def _spark_reader(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     return spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+        path, schema, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
     )
 
 
@@ -130,7 +130,8 @@ def _rejoin(lines: DataFrame, field_count: int) -> DataFrame:
     unbalanced lines from the top of the file numbers these records. The lines are stored because
     a second scan, on a cluster that has changed size, could cut the files into other splits.
     """
-    numbered = materialize(_numbered(lines), **dense_parquet(lines.sparkSession))
+    dense = dense_parquet(lines.sparkSession)
+    numbered = materialize(_numbered(lines), **dense)
     in_file = Window.partitionBy("file")
     unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
     correction = F.sum("count").over(in_file.orderBy("split")) - F.col("seen_at_end")
@@ -150,12 +151,13 @@ def _rejoin(lines: DataFrame, field_count: int) -> DataFrame:
         {"seen": F.expr("seen + correction"), "is_header": F.expr("split = 0 AND position = start")}
     )
     is_fragment = F.expr("unbalanced = 1 OR (seen & 1) = 1")
-    _refuse_stray_quotes(counted.where(is_fragment), field_count)
-    fragments = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
+    # Picked out once, the fragments are checked and joined without a scan of all lines for each.
+    fragments = materialize(counted.where(is_fragment), **dense)
+    _refuse_stray_quotes(fragments, field_count)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
     rejoined = (
-        counted.where(is_fragment)
-        .groupBy("file", F.expr("(seen + 1) div 2"))
-        .agg(F.array_join(fragments["line"], "\n").alias("line"), F.max("is_header").alias("top"))
+        fragments.groupBy("file", F.expr("(seen + 1) div 2"))
+        .agg(F.array_join(in_order["line"], "\n").alias("line"), F.max("is_header").alias("top"))
         .select("file", "line", "top")
     )
     return counted.where(~is_fragment).select("file", "line", "is_header").union(rejoined)

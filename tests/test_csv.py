@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 
 from orderlens.frames import small_table
 from orderlens.plans import storage
-from orderlens.sources.csv_exports import read_raw_csv
+from orderlens.sources.csv_exports import read_header, read_raw_csv
 from orderlens.sources.csv_records import MISSING_VALUE_MARKS, is_well_formed, parse_records
 from orderlens.sources.tables import Namespace
 from tests.support import write_tables
+from tests.test_batch_reads import rows_read_by_stage
 
 PLAIN_PIECES = ["a", "007", ",", '"', '""', " ", "\\", "\t", "#", "é", "\U0001f600", "NA"]
 ALL_PIECES = [*PLAIN_PIECES, "\n", "\r\n", "\r", "\n\n"]
@@ -73,6 +74,28 @@ def test_the_lines_stored_for_rejoining_are_much_smaller_than_the_export(read):
     assert 0 < sum(file.stat().st_size for file in stored) < 0.7 * len(text)
 
 
+def test_the_lines_of_broken_records_are_picked_out_once(spark, read, tmp_path_factory):
+    lines = 5000
+    with rows_read_by_stage(spark, tmp_path_factory.mktemp("events") / "log") as scanned:
+        found = read("id,note\n" + ',"x\ny"\n' * 2 + "1,\n" * lines).collect()
+    assert Counter(found) == {(None, "x\ny"): 2, ("1", None): lines}
+    # To number the lines, count their quotes, pick out the fragments and parse the others.
+    assert scanned.total() < 4.1 * lines
+
+
+@pytest.mark.parametrize("note", ["x", "x\ny"])
+def test_a_known_header_is_not_read_again(spark, tmp_path, note):
+    path = str(tmp_path / "export.csv")
+    Path(path).write_text(f'id,note.1\n,"{note}"\n7\n7\n')
+    header = read_header(spark, path)
+    with rows_read_by_stage(spark, tmp_path / "unknown") as unknown:
+        read_raw_csv(spark, path)
+    with rows_read_by_stage(spark, tmp_path / "known") as known:
+        table = read_raw_csv(spark, path, header=header)
+    assert len(known) == len(unknown) - 1
+    assert Counter(table.collect()) == {(None, note): 1, ("7", None): 2}
+
+
 def test_line_breaks_in_values_can_be_forbidden(read):
     with pytest.raises(Exception, match="Malformed CSV record"):
         read('a\n"x\ny"\n', multi_line=False).collect()
