@@ -24,6 +24,9 @@ LAYOUTS = {
     "first_order_categories": (None, ("user_id", "category")),
 }
 
+# These end in aggregates. The line model's last join is cheaper to repeat than to store.
+_COMPUTED_ONCE = ("orders_obt", "user_first_order", "first_order_categories")
+
 
 class Models(NamedTuple):
     """The six models, under the names of their tables."""
@@ -44,7 +47,13 @@ class Models(NamedTuple):
 class _LaidOutNamespace(Namespace):
     def write(self, table: str, rows: DataFrame, if_exists: str = "replace") -> DataFrame:
         if table in LAYOUTS and if_exists == "replace":
-            return write_clustered(rows, self.path(table), *LAYOUTS[table])
+            return write_clustered(
+                rows,
+                self.path(table),
+                *LAYOUTS[table],
+                derived=orders.spans() if table == "orders_obt" else None,
+                compute_once=table in _COMPUTED_ONCE,
+            )
         return super().write(table, rows, if_exists)
 
 

@@ -10,6 +10,7 @@ from orderlens.frames import labelled, stack
 from orderlens.functions.measures import TOTAL_TYPE, money_total
 from orderlens.jobs.models import Models
 from orderlens.operators.quality import checks, model_reports, raw_audits
+from orderlens.sources.key_filter import sift
 from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import releasing_scratch
 from orderlens.sources.tables import Namespace
@@ -84,13 +85,17 @@ def model_inventory(models: Models) -> DataFrame:
 
     def describe(name: str, model: DataFrame) -> DataFrame:
         grain, amount = _GRAINS[name]
-        return model.agg(
-            F.lit(name).alias("model_name"),
+        totals = model.agg(
             F.count("*").alias("row_count"),
-            F.lit(len(model.columns)).alias("column_count"),
-            F.count_distinct(F.struct(*grain)).alias("distinct_keys"),
             (money_total(amount) if amount else F.lit(None)).cast(TOTAL_TYPE).alias("total_amount"),
         )
+        return totals.select(
+            F.lit(name).alias("model_name"),
+            "row_count",
+            F.lit(len(model.columns)).alias("column_count"),
+            (F.col("row_count") - _repeats(model, grain).scalar()).alias("distinct_keys"),
+            "total_amount",
+        )
 
     return stack(describe(name, model) for name, model in models._asdict().items())
 
@@ -121,3 +126,14 @@ def quarantine_unreadable_values(
         count = quarantined.count()
         raise UnreadableValuesError(f"{count} unreadable values, listed in {quality.path(table)}")
     return quarantined
+
+
+def _repeats(model: DataFrame, grain: list[str]) -> DataFrame:
+    """The exact number of rows beyond the first of their key, null being a value.
+
+    A key whose hash occurs once is not repeated, so only the other keys are shuffled in full.
+    """
+    hashed = model.select(*grain, F.xxhash64(*grain).alias("key_hash"))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1")
+    doubtful, _ = sift(hashed, repeated, ["key_hash"])
+    return doubtful.agg(F.count("*") - F.count_distinct(F.struct(*grain)))

@@ -103,6 +103,17 @@ def order_review_rollup(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.min(read_whole("review_score")).alias("review_score"))
 
 
+def spans() -> dict[str, Column]:
+    """The ``SPANS`` as they follow from the milestones."""
+    return {
+        "approve_hours": hours_between("purchase_ts", "approved_ts"),
+        "handling_days": days_between("approved_ts", "carrier_ts"),
+        "shipping_days": days_between("carrier_ts", "delivered_ts"),
+        "total_fulfill_days": days_between("purchase_ts", "delivered_ts"),
+        "delay_days": days_between("estimated_ts", "delivered_ts"),
+    }
+
+
 def orders_obt(
     orders: DataFrame,
     customers: DataFrame | None = None,
@@ -119,11 +130,7 @@ def orders_obt(
     """
     model = deliveries(orders)
     derived = {
-        "approve_hours": hours_between("purchase_ts", "approved_ts"),
-        "handling_days": days_between("approved_ts", "carrier_ts"),
-        "shipping_days": days_between("carrier_ts", "delivered_ts"),
-        "total_fulfill_days": days_between("purchase_ts", "delivered_ts"),
-        "delay_days": days_between("estimated_ts", "delivered_ts"),
+        **spans(),
         "purchase_month": month_label("purchase_ts"),
         "purchase_dow": iso_weekday("purchase_ts"),
     }

@@ -14,11 +14,12 @@ from functools import partial
 from posixpath import basename, dirname
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.session import run_together
 from orderlens.sources import filesystem
+from orderlens.sources.scratch import materialize, releasing_scratch
 
 TABLE_SUFFIX = ".parquet"
 
@@ -68,22 +69,38 @@ def write_table(rows: DataFrame, target: str, if_exists: str = "replace") -> Dat
     return spark.read.schema(rows.schema).parquet(target)
 
 
+@releasing_scratch()
 def write_clustered(
-    rows: DataFrame, target: str, partition_by: str | None, sort_by: Sequence[str]
+    rows: DataFrame,
+    target: str,
+    partition_by: str | None,
+    sort_by: Sequence[str],
+    derived: Mapping[str, Column] | None = None,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Store rows with a folder per ``partition_by`` value and sorted files; return the table.
 
     Within a folder each file covers its own range of ``sort_by``, so Parquet statistics let a
     lookup skip the others. Ranges also spread a very large partition over many tasks. End
     ``sort_by`` with a unique column and a very frequent sort key is spread as well.
+
+    ``derived`` says how some columns follow from the others; they are left out of the shuffle.
+    To find the ranges, Spark runs the last stage of ``rows`` twice, unless ``compute_once`` has
+    them stored in scratch space first.
     """
     folders = [partition_by] if partition_by else []
+    # Rows that replace a table are stored beside it anyway.
+    needs_scratch = compute_once and not filesystem.exists(rows.sparkSession, target)
 
     def overwrite(rows: DataFrame, path: str) -> None:
         # Folder names tell neither the type of their column nor its place among the others.
         _note_write(rows.sparkSession, path, rows.schema.toNullable().toDDL() if folders else "")
-        layout = [*folders, *sort_by]
-        ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        layout, narrow = [*folders, *sort_by], rows.drop(*(derived or ()))
+        if needs_scratch:
+            narrow = materialize(narrow, **filesystem.dense_parquet(rows.sparkSession))
+        ordered = narrow.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        if derived:
+            ordered = ordered.withColumns(dict(derived)).select(*rows.columns)
         (
             filesystem.table_writer(ordered)
             .option("partitionOverwriteMode", "static")

@@ -6,15 +6,58 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens.frames import small_table
+from orderlens.jobs.models import LAYOUTS, Models, _LaidOutNamespace, order_model
+from orderlens.jobs.quality import model_inventory
 from orderlens.operators.quality.model_reports import dq_first_order_definition
 from orderlens.operators.ranking import with_tiles
+from orderlens.sources.raw import RawTables
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import write_clustered, write_table
-from tests.test_batch_reads import rows_shuffled_by_stage
+from tests.support import assert_same_table
+from tests.test_batch_reads import rows_read_by_stage, rows_shuffled_by_stage
 
 ROWS = 10_000
 
 
+def bytes_shuffled_by_stage(spark, folder: Path):
+    return rows_read_by_stage(spark, folder, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_order_model_is_joined_once_and_laid_out_without_spans(spark, awkward_market, tmp_path):
+    obt = order_model(RawTables.in_folder(spark, awkward_market))
+    analytics = _LaidOutNamespace(spark, str(tmp_path / "analytics"))
+    fetches = "Shuffle Read Metrics", "Total Records Read"
+    with bytes_shuffled_by_stage(spark, tmp_path / "wide") as wide:
+        write_clustered(obt, str(tmp_path / "plain"), *LAYOUTS["orders_obt"])
+    with (
+        bytes_shuffled_by_stage(spark, tmp_path / "narrow") as narrow,
+        rows_shuffled_by_stage(spark, tmp_path / "written") as written,
+        rows_read_by_stage(spark, tmp_path / "fetched", *fetches) as fetched,
+    ):
+        stored = analytics.write("orders_obt", obt)
+    assert fetched.total() == written.total() and narrow.total() < wide.total()
+    assert_same_table(stored, obt)
+    assert_same_table(analytics.write("orders_obt", obt), obt)
+    for file in Path(analytics.path("orders_obt")).glob("*/*.parquet"):
+        users = pq.read_table(file, partitioning=None)["user_id"].drop_null().to_pylist()
+        assert users == sorted(users)
+
+
+def test_the_inventory_counts_keys_exactly_without_shuffling_them(spark, tmp_path):
+    odd = [(None, None), (None, None), ("a", None), (None, "a"), ("a", "a"), ("a", "a"), ("", "")]
+    ids = spark.range(ROWS).selectExpr("sha2(string(id), 256)", "'x'")
+    keys = materialize(small_table(spark, odd, "user_id string, category string").union(ids))
+    model = keys.selectExpr(
+        "*", "user_id AS order_id", "category AS order_item_id", "1 gmv", "1 price", "1 monetary"
+    )
+    models = Models(*[model] * 5, user_rfm=materialize(model.limit(0)))
+    with bytes_shuffled_by_stage(spark, tmp_path / "log") as shuffled:
+        found = model_inventory(models).collect()
+    assert [row.distinct_keys for row in found] == [*(ROWS + n for n in (3, 5, 3, 5, 3)), 0]
+    assert max(shuffled.values()) < 20 * ROWS
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_only_doubtful_first_orders_are_joined_by_id(spark, tmp_path):
     def with_rows(*more: tuple):
